@@ -5,8 +5,11 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from tillwatch.plans.index import with_views
+
 TABLES = ("card_transactions", "export_lines", "label_updates", "merchants", "state_regions")
 
 _SPARK_TYPES = {
@@ -30,6 +33,17 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def run_sql(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement over the folder's tables and the shared views."""
+    with connect(data_dir) as connection:
+        return connection.sql(with_views(statement)).fetchall()
+
+
+def sql_frame(data_dir: str, statement: str) -> pd.DataFrame:
+    with connect(data_dir) as connection:
+        return connection.sql(with_views(statement)).df()
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     table = rows.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))

@@ -11,23 +11,31 @@ DAY = 24 * HOUR
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-# The two layouts of a purchase time: dd/MM/yyyy HH:mm and yyyy-MM-dd HH:mm:ss.
-_DAY_FIRST = r"^\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d\z"
-_ISO = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_ISO_LAYOUT = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def parse_time(text: ColumnOrName, time_format: str | None = None) -> Column:
-    """Read a purchase time; null unless the text is a real time in exactly one of the two usual layouts.
+def parse_time(column: str, time_format: str | None = None) -> Column:
+    """Read the named text column as a real time in exactly ``dd/MM/yyyy HH:mm`` or ``yyyy-MM-dd HH:mm:ss``, else null.
 
     ``time_format`` replaces those layouts with a Spark datetime pattern.
     """
-    text = as_column(text)
     if time_format is not None:
-        instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X"))
+        instant = F.try_to_timestamp(F.concat(column, F.lit(" Z")), F.lit(f"{time_format} X"))
         return from_epoch_seconds(F.unix_seconds(instant))
-    day_and_clock = F.concat(text.substr(1, 2), text.substr(11, 6))
-    reordered = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), day_and_clock)
-    return F.when(text.rlike(_DAY_FIRST), reordered).when(text.rlike(_ISO), text).try_cast("timestamp_ntz")
+
+    def at(start: int, length: int) -> str:
+        return f"string(substr(binary(`{column}`), {start}, {length}))"
+
+    # This is the costliest step of most scans. Day-first text is put in ISO order by byte position, and the
+    # cast checks its digits, which takes under half the time of a datetime pattern or a regular expression.
+    return F.expr(
+        f"""try_cast(CASE
+            WHEN octet_length(`{column}`) = 16 AND {at(3, 1)} = '/' AND {at(6, 1)} = '/' AND {at(11, 1)} = ' '
+                AND {at(7, 4)} != '0000'
+                THEN concat({at(7, 4)}, '-', {at(4, 2)}, '-', {at(1, 2)}, {at(11, 6)}, ':00')
+            WHEN `{column}` RLIKE r'{_ISO_LAYOUT}' THEN `{column}`
+        END AS timestamp_ntz)"""
+    )
 
 
 def epoch_seconds(time: ColumnOrName) -> Column:

@@ -41,7 +41,15 @@ def has_definition(name: str) -> bool:
     return (_SQL / f"{name}.sql").is_file()
 
 
+def with_views(statement: str) -> str:
+    """A DuckDB statement preceded by the shared views, such as ``clean`` and ``once``, that it may read."""
+    return f"{_read_sql('shared_views')}SELECT * FROM (\n{statement})"
+
+
 def definition(name: str) -> str:
     """The query's result as one DuckDB statement over the input tables, written for clarity and not for scale."""
-    shared, own = ((_SQL / f"{stem}.sql").read_text(encoding="utf-8") for stem in ("shared_views", name))
-    return f"{shared}SELECT * FROM (\n{own})"
+    return with_views(_read_sql(name))
+
+
+def _read_sql(name: str) -> str:
+    return (_SQL / f"{name}.sql").read_text(encoding="utf-8")

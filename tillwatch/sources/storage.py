@@ -82,9 +82,8 @@ class MonthlyTable:
         rows = rows.select(*StructType.fromDDL(self.schema).names)
         days = {day for (day,) in rows.select(self.day).distinct().collect()}
         new = rows.distinct().join(self.read(days).select(self.key), self.key, "left_anti")
-        # Unlike a repartition, a rebalance splits a large month over many tasks.
-        laid_out = new.withColumn(self.month, F.trunc(self.day, "month")).hint("rebalance", self.month)
-        laid_out.sortWithinPartitions(self.month, self.day).write.parquet(self.path, "append", self.month)
+        laid_out = new.withColumn(self.month, F.trunc(self.day, "month")).sortWithinPartitions(self.month, self.day)
+        laid_out.write.parquet(self.path, "append", self.month)
         return days
 
 
