@@ -14,6 +14,7 @@ from tillwatch.models import anomalies, classifier, clusters, fitting, forecast,
 from tillwatch.models.scorecard import Scorecard
 from tillwatch.plans import cards, detection, trends
 from tillwatch.plans.detection import TEST_FROM
+from tillwatch.scaling.small import local_table
 from tillwatch.sources import catalog
 
 LATER = datetime(2024, 5, 1, 12)
@@ -86,6 +87,12 @@ def test_without_both_classes_every_score_is_the_fraud_share(spark, tmp_path, ro
     assert classifier.odds_ratios(cleaned(spark, payments(rows, frauds))).isEmpty()
 
 
+def test_calibration_compares_expected_and_actual_frauds(spark):
+    scores = local_table(spark, [(0.0, 1), (0.1, 0), (0.4, 1), (0.5, 2), (1.0, 1)], "fraud_probability double, is_fraud int")
+    expected = [(0.0, 0.1, 1, 1, 0.0, None), (0.1, 0.5, 2, 1, 0.5, 2.0), (0.5, 1.0, 2, 1, 1.5, 1 / 1.5)]
+    assert_same_rows(classifier.calibration(scores, (0.1, 0.5)).collect(), expected)
+
+
 def test_explanations_add_up_to_the_score(spark, awkward_data):
     reasons = detection.fraud_score_explanations(spark, awkward_data).toPandas().sort_values("reason_rank")
     assert len(reasons) and reasons.fraud_probability.min() >= 0.05

@@ -62,16 +62,16 @@ def test_medians_are_observed_amounts_and_one_row_has_no_spread(spark):
     rows = cleaned(spark, [payment(amt=amount) for amount in (1.0, 2.0, 3.0, 4.0)] + [payment(amt=9.0, is_fraud=1)])
     expected = [(0, 4, 2.5, 2.0, 1.0, 4.0, math.sqrt(5 / 3)), (1, 1, 9.0, 9.0, 9.0, 9.0, None)]
     assert_same_rows(amounts.amount_stats(rows).collect(), expected)
-    assert_same_rows(amounts.exact_amount_stats(rows).collect(), [row[:4] for row in expected])
+    assert_same_rows(amounts.amount_stats(rows, exact=True).collect(), expected)
 
 
-def test_profiles_from_one_scan_equal_the_separate_ones(spark, awkward_data):
+def test_the_report_from_one_scan_equals_the_separate_analyses(spark, awkward_data):
     rows = catalog.transactions(spark, awkward_data)
-    shared = Profiles.of(rows)
-    assert_same_rows(shared.categories.collect(), profiles.fraud_by_category(rows).collect(), ordered=True)
-    assert_same_rows(shared.states.collect(), profiles.fraud_by_state(rows).collect(), ordered=True)
-    assert_same_rows(shared.hours.collect(), profiles.fraud_by_hour(rows).collect(), ordered=True)
-    assert shared.overview.collect() == profiles.overview(rows).collect()
+    tables = build_report(rows)
+    ordered = (profiles.fraud_by_category, profiles.fraud_by_state, profiles.fraud_by_hour, amounts.amount_bands)
+    for analysis in (*ordered, profiles.overview):
+        assert_same_rows(tables[analysis.__name__].collect(), analysis(rows).collect(), ordered=True)
+    assert_same_rows(tables["amount_stats"].collect(), amounts.amount_stats(rows).collect())
 
 
 def test_all_tables_of_a_trial_report_see_one_repeatable_sample(spark, small_data):

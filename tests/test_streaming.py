@@ -19,7 +19,7 @@ from tillwatch.sources.feeds import parquet_feed, text_feed
 from tillwatch.streaming.cards import CardSessions, CardTestingAlerts, VelocityAlerts
 from tillwatch.streaming.ingest import CleanIngest, CsvIngest
 from tillwatch.streaming.job import StreamJob
-from tillwatch.streaming.journal import Arrivals
+from tillwatch.streaming.journal import days_around
 from tillwatch.streaming.rates import CategoryRisk, HourlyStateRates
 from tillwatch.streaming.scoring import FraudScoring
 from tillwatch.streaming.verdicts import LabelMatch
@@ -85,6 +85,15 @@ def test_hourly_rates_count_every_punctual_row_and_set_the_late_ones_aside(spark
     assert_same_rows(job.late_rows().select("txn_id").collect(), late)
 
 
+def test_hourly_rates_fail_loudly_if_the_feed_is_out_of_posting_order(spark, tmp_path):
+    job = HourlyStateRates(spark, str(tmp_path / "job"))
+    write_file(tmp_path / "feed" / "june.parquet", [payment(datetime(2024, 6, 1))])
+    job.catch_up(parquet_feed(spark, str(tmp_path / "feed"), FEED_SCHEMA))
+    write_file(tmp_path / "feed" / "january.parquet", [payment(datetime(2024, 1, 1))])
+    with pytest.raises(RuntimeError, match="out of posting order"):
+        job.catch_up(parquet_feed(spark, str(tmp_path / "feed"), FEED_SCHEMA))
+
+
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
     noon = datetime(2024, 1, 31, 23, 30)
     at = {minutes: payment(noon + timedelta(minutes=minutes)) for minutes in (-30, 0, 30, 60, 91)}
@@ -135,13 +144,12 @@ def test_csv_ingest_takes_each_file_once_and_outlives_a_bad_one(spark, tmp_path,
     (inbox / "export_2.csv").write_text("\n".join(csv_lines(payments(9), SOURCE_COLUMNS[1:])))
     (inbox / "2024_export_3.csv").write_text("\n".join(csv_lines(payments(2), SOURCE_COLUMNS[::-1])))
     with caplog.at_level(logging.WARNING, "tillwatch"):
-        job = CsvIngest(spark, str(tmp_path / "job")).catch_up(text_feed(spark, str(inbox), max_files=1))
+        job = CsvIngest(spark, str(tmp_path / "job")).catch_up(text_feed(spark, str(inbox), batch_bytes=1))
     assert sorted(job.result().collect()) == [(1, 3, 1, 60.0), (3, 2, 0, 40.0)]
     assert job.refused_files().select("file_id", "missing").collect() == [(2, ["trans_date_trans_time"])]
     assert "export_2.csv" in caplog.text
 
 
 def test_a_batch_looks_back_only_at_the_days_it_can_affect():
-    arrivals = Arrivals(None, frozenset({date(2024, 3, 1), date.min}))
     expected = {date(2024, 2, 29), date(2024, 3, 1), date.min}
-    assert arrivals.days_around(before=3600, after=0) == expected
+    assert days_around([date(2024, 3, 1), date.min], before=3600, after=0) == expected

@@ -80,8 +80,7 @@ def _stream(args: argparse.Namespace) -> None:
     options = {"model_path": args.model} if args.name == "fraud_scoring" else {}
     job = _STREAMS[args.name](spark, args.output, **options)
     if args.every:
-        job.start(*_feeds(spark, args), processingTime=args.every)
-        spark.streams.awaitAnyTermination()
+        job.run(*_feeds(spark, args), processingTime=args.every)
     else:
         job.catch_up(*_feeds(spark, args)).result().show(_PRINTED_ROWS, truncate=False)
 

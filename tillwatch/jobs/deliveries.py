@@ -11,18 +11,18 @@ from tillwatch.functions.times import month_of
 from tillwatch.operators.cleaning import with_event_time
 from tillwatch.operators.profiles import dimension_totals, with_fraud_rate
 from tillwatch.schema import CANONICAL_COLUMNS, CANONICAL_SCHEMA
-from tillwatch.sources.storage import BatchTable, MonthlyTable, matching_paths
-from tillwatch.workspace import new_folder
+from tillwatch.sources.paths import literal_path, matching_paths
+from tillwatch.sources.storage import BatchTable, MonthlyTable
+from tillwatch.workspace import scratch_folder
 
 
 def _by_delivery(rows: DataFrame) -> Iterator[tuple[date, DataFrame]]:
     """Split rows on their ``delivery`` month, oldest first. The source is scanned once, not once per month."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "deliveries")
-    rows.write.partitionBy("delivery").parquet(folder)
-    schema = rows.drop("delivery").schema
-    for path in sorted(matching_paths(spark, f"{folder}/delivery=*")):
-        yield date.fromisoformat(path.rpartition("=")[2]), spark.read.schema(schema).parquet(path)
+    spark, schema = rows.sparkSession, rows.drop("delivery").schema
+    with scratch_folder(spark) as folder:
+        rows.write.parquet(folder, "append", partitionBy="delivery")
+        for path in sorted(matching_paths(spark, folder, "delivery=*")):
+            yield date.fromisoformat(path.rpartition("=")[2]), spark.read.schema(schema).parquet(literal_path(path))
 
 
 class TransactionStore:

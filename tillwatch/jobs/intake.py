@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.cleaning import REJECTION_REASONS, clean, with_rejection_reason
 from tillwatch.operators.profiles import overview
-from tillwatch.operators.quality import file_audit, ragged_lines
+from tillwatch.operators.quality import audit_archive
 from tillwatch.sources.archive import ExportArchive
 from tillwatch.sources.exports import read_exports
 from tillwatch.sources.storage import write_tables
@@ -34,7 +34,7 @@ def load_exports(spark: SparkSession, input_folder: str, output_folder: str) ->
 
 def audit_exports(archive: ExportArchive, output_folder: str) -> DataFrame:
     """Write the tables ``files``, which names each file's missing columns, and ``ragged_lines``. Returns the first."""
-    return write_tables({"files": file_audit(archive), "ragged_lines": ragged_lines(archive)}, output_folder)["files"]
+    return write_tables(audit_archive(archive), output_folder)["files"]
 
 
 def quarantine_rejected(raw: DataFrame, output_folder: str) -> DataFrame:

@@ -5,28 +5,24 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import report
-from tillwatch.operators.amounts import amount_bands, amount_stats
-from tillwatch.operators.cleaning import clean, with_event_time
+from tillwatch.operators.amounts import amount_bands, stats_of_counts
+from tillwatch.operators.cleaning import clean
 from tillwatch.operators.profiles import Profiles
 from tillwatch.operators.sampling import check_fraction, sample
 from tillwatch.sources.exports import read_exports
 from tillwatch.sources.storage import write_tables
-from tillwatch.workspace import materialize, stage
+from tillwatch.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_ANALYSED_COLUMNS = ("event_time", "merchant_category", "amount", "state", "city_population", "is_fraud")
-
 
 def build_report(transactions: DataFrame, sample_fraction: float | None = None) -> dict[str, DataFrame]:
     """All tables of the report, by name, over the transactions or a seeded sample of them.
 
-    The source is read, parsed and sampled once, into a narrow staged table. Every analysis therefore sees
-    the same rows, even if a task is retried.
+    The source is read and sampled in a single scan, so every table describes the same rows.
     """
-    rows = stage(with_event_time(sample(transactions, sample_fraction)).select(*_ANALYSED_COLUMNS), "report-input")
-    profiles = Profiles.of(rows)
-    stats = materialize(amount_stats(rows))
+    profiles = Profiles.of(sample(transactions, sample_fraction), count_amounts=True)
+    stats = materialize(stats_of_counts(profiles.amount_counts))
     return {
         "overview": profiles.overview,
         "fraud_by_category": profiles.categories,
@@ -34,7 +30,7 @@ def build_report(transactions: DataFrame, sample_fraction: float | None = None)
         "fraud_by_hour": profiles.hours,
         "rates_by_dimension": report.rates_by_dimension(profiles),
         "amount_stats": stats,
-        "amount_bands": amount_bands(rows),
+        "amount_bands": amount_bands(profiles.amount_counts, weight="rows_at"),
         "category_risk_table": report.category_risk_table(profiles.categories),
         "state_ranking": report.state_ranking(profiles.states),
         "amount_summary": report.amount_summary(stats),

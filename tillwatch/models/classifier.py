@@ -3,14 +3,15 @@
 Copies of a transaction count once, and a fraud is a row labelled exactly 1.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import evaluate_once
+from tillwatch.functions.columns import constant, evaluate_once
 from tillwatch.functions.labels import hour_label, money_label
-from tillwatch.functions.money import amount_band, amount_step
+from tillwatch.functions.money import amount_band, amount_step, band_index
 from tillwatch.functions.rates import fraud_counts, sums
 from tillwatch.functions.times import month_of
 from tillwatch.models.fitting import Ridge, fit_scorecard
@@ -22,6 +23,7 @@ from tillwatch.sources.storage import write_tables
 from tillwatch.workspace import materialize
 
 FEATURES = ("merchant_category", "amount_step", "state", "hour_of_day")
+PROBABILITY_EDGES = (0.001, 0.003, 0.01, 0.03, 0.1, 0.3)
 
 # Frauds come in bursts on a few cards, so rows overstate the evidence, and the prior is kept fairly tight.
 _RIDGE = Ridge(fixed=1.0, per_row=1e-6)
@@ -67,6 +69,23 @@ def train_and_score(transactions: DataFrame, test_from: date, model_path: str) -
     return each_once(score(later, Scorecard.load(spark, model_path)), "is_fraud", "fraud_probability")
 
 
+def calibration(scores: DataFrame, edges: Sequence[float] = PROBABILITY_EDGES) -> DataFrame:
+    """Expected against actual frauds in ranges of ``fraud_probability``, to see if scores can be taken at face value."""
+    bounds = constant([0, *edges, 1], "array<double>")
+    return (
+        scores.groupBy(band_index("fraud_probability", edges).alias("band"))
+        .agg(*fraud_counts(), F.sum("fraud_probability").alias("expected_frauds"))
+        .select(
+            bounds[F.col("band") - 1].alias("from_probability"),
+            bounds[F.col("band")].alias("to_probability"),
+            "transactions",
+            "frauds",
+            "expected_frauds",
+            F.try_divide("frauds", "expected_frauds").alias("actual_to_expected"),
+        )
+    )
+
+
 def explain_scores(transactions: DataFrame, model: Scorecard, min_probability: float = 0.05) -> DataFrame:
     """For each transaction scored at least ``min_probability``, one row per attribute, the most incriminating first.
 

@@ -83,5 +83,5 @@ def cardholder_segments(transactions: DataFrame, segments: int = 5, seed: int =
     if not varying:
         return cards.withColumn("segment", F.lit(0))
     points = cards.withColumn("features", array_to_vector(F.array(*varying)))
-    model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.005, predictionCol="segment").fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.015, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -87,22 +88,34 @@ def _encode(cells: DataFrame, factors: Sequence[str], levels: list) -> DataFrame
     return materialize(cells.selectExpr("transactions", "frauds", *(f"`{name}_slot` AS `{name}`" for name in factors)))
 
 
+class _PairSums(NamedTuple):
+    """Sums over the cells in which two slots occur together. A slot paired with itself gives its own sums."""
+
+    first: np.ndarray
+    second: np.ndarray
+    loss: np.ndarray
+    slope: np.ndarray
+    curvature: np.ndarray
+
+    def per_slot(self, values: np.ndarray, slots: int) -> np.ndarray:
+        own = self.first == self.second
+        return np.bincount(self.first[own], values[own], slots)
+
+
 def _minimise(
     cells: DataFrame, factors: Sequence[str], weights: np.ndarray, penalty: np.ndarray, tolerance: float
 ) -> np.ndarray:
     """Take Newton steps, going back half way whenever one makes the objective worse."""
     best, step = math.inf, np.zeros_like(weights)
     for _ in range(_MAX_ITERATIONS):
-        pair_sums = _pair_sums(cells, factors, weights)
-        own = pair_sums["first"] == pair_sums["second"]
-        objective = pair_sums["loss"][own & (pair_sums["first"] == 0)].sum() + penalty @ weights**2 / 2
+        pairs = _pair_sums(cells, factors, weights)
+        objective = pairs.per_slot(pairs.loss, len(weights))[0] + penalty @ weights**2 / 2
         if objective > best * (1 + 1e-12):
             step /= 2
             weights = weights + step
             continue
         best = objective
-        gradient = np.bincount(pair_sums["first"][own], pair_sums["slope"][own], len(weights)) + penalty * weights
-        step = _solve(pair_sums["first"], pair_sums["second"], pair_sums["curvature"], penalty, gradient)
+        step = _newton_step(pairs, penalty, gradient=pairs.per_slot(pairs.slope, len(weights)) + penalty * weights)
         largest = np.abs(step).max()
         step /= max(1.0, largest / _MAX_STEP)
         weights = weights - step
@@ -111,41 +124,41 @@ def _minimise(
     raise RuntimeError(f"The scorecard did not converge in {_MAX_ITERATIONS} iterations")
 
 
-def _pair_sums(cells: DataFrame, factors: Sequence[str], weights: np.ndarray) -> dict[str, np.ndarray]:
-    """The loss and its first two derivatives, summed for each pair of slots that occur in a cell together."""
+def _pair_sums(cells: DataFrame, factors: Sequence[str], weights: np.ndarray) -> _PairSums:
+    """One pass over the cells, for the loss and its first two derivatives at ``weights``."""
     slots = ["0", *(f"`{factor}`" for factor in factors)]
     margin = " + ".join(f"coalesce(weights[{slot}], 0)" for slot in slots)
-    pairs = ", ".join(f"struct({a} AS first, {b} AS second)" for a, b in combinations_with_replacement(slots, 2))
+    pairs = ", ".join(f"{a} * {len(weights)}L + {b}" for a, b in combinations_with_replacement(slots, 2))
     table = (
         cells.withColumn("weights", constant(weights.tolist(), "array<double>"))
-        .selectExpr("* EXCEPT (weights)", f"{margin} AS margin", "1 / (1 + exp(-margin)) AS chance")
         .selectExpr(
-            "*",
+            "* EXCEPT (weights)",
+            f"{margin} AS margin",
+            "1 / (1 + exp(-margin)) AS chance",
             "transactions * log1p(exp(margin)) - frauds * margin AS loss",
             "transactions * chance - frauds AS slope",
             "transactions * chance * (1 - chance) AS curvature",
         )
-        .selectExpr(f"inline(array({pairs}))", "loss", "slope", "curvature")
-        .where("first IS NOT NULL AND second IS NOT NULL")
-        .groupBy("first", "second")
+        .selectExpr(f"explode(array({pairs})) AS pair", "loss", "slope", "curvature")
+        .where("pair IS NOT NULL")
+        .groupBy("pair")
         .agg(*sums("loss", "slope", "curvature"))
         .limit(MAX_LEVEL_PAIRS + 1)
         .toArrow()
     )
     if table.num_rows > MAX_LEVEL_PAIRS:
         raise ValueError(f"More than {MAX_LEVEL_PAIRS} pairs of values occur together; group the rare ones first")
-    return {name: table[name].to_numpy() for name in table.column_names}
+    pair, *totals = (column.to_numpy() for column in table.columns)
+    return _PairSums(*np.divmod(pair, len(weights)), *totals)
 
 
-def _solve(
-    first: np.ndarray, second: np.ndarray, curvature: np.ndarray, penalty: np.ndarray, gradient: np.ndarray
-) -> np.ndarray:
-    """The Newton step, by conjugate gradients on the sparse Hessian, preconditioned with its diagonal."""
-    size, own = len(gradient), first == second
-    diagonal = np.bincount(first[own], curvature[own], size) + penalty
-    rows = np.concatenate([first[~own], second[~own]])
-    columns = np.concatenate([second[~own], first[~own]])
-    entries = np.tile(curvature[~own], 2)
+def _newton_step(pairs: _PairSums, penalty: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Solve ``Hessian @ step = gradient`` by conjugate gradients, preconditioned with the diagonal."""
+    size, mixed = len(gradient), pairs.first != pairs.second
+    diagonal = pairs.per_slot(pairs.curvature, size) + penalty
+    rows = np.concatenate([pairs.first[mixed], pairs.second[mixed]])
+    columns = np.concatenate([pairs.second[mixed], pairs.first[mixed]])
+    entries = np.tile(pairs.curvature[mixed], 2)
 
     step, residual = np.zeros(size), gradient.copy()
     direction = residual / diagonal

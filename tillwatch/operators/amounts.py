@@ -10,48 +10,73 @@ from tillwatch.functions.rates import rate_percent
 from tillwatch.operators.cleaning import each_once
 from tillwatch.operators.profiles import MIN_CATEGORY_ROWS, with_fraud_rate
 from tillwatch.scaling.joins import skew_join
-from tillwatch.scaling.order_statistics import cumulative_counts, quantile
+from tillwatch.scaling.order_statistics import accumulate, cumulative_counts, quantile, value_counts
 from tillwatch.scaling.sequences import Sequences, sum_overall, sum_through
 from tillwatch.workspace import materialize
 
 # An approximate quantile of n amounts is off by at most n / QUANTILE_ACCURACY places in their order.
 QUANTILE_ACCURACY = 20_000
+_MAX_SUMMARIES = 8192
 
 
-def amount_stats(transactions: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Count, mean, approximate median, range and sample standard deviation of the amounts of each label."""
-    return transactions.groupBy("is_fraud").agg(
-        F.count("*").alias("transaction_count"),
-        F.avg("amount").alias("avg_amount"),
-        F.percentile_approx("amount", 0.5, accuracy).alias("median_amount"),
-        F.min("amount").alias("min_amount"),
-        F.max("amount").alias("max_amount"),
-        F.stddev_samp("amount").alias("stddev_amount"),
+def for_quantile_summaries(transactions: DataFrame) -> DataFrame:
+    """Limit the number of scanning tasks, because one task has to merge a group's summaries from all of them."""
+    return transactions.coalesce(_MAX_SUMMARIES)
+
+
+def amount_stats(transactions: DataFrame, exact: bool = False, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Count, mean, median, range and sample standard deviation of the amounts of each label.
+
+    The median is always an observed amount: that of 1, 2, 3, 4 is 2. It is approximate unless ``exact``.
+    """
+    if exact:
+        return stats_of_counts(value_counts(transactions, ["is_fraud"], "amount"))
+    return (
+        for_quantile_summaries(transactions)
+        .groupBy("is_fraud")
+        .agg(
+            F.count("*").alias("transaction_count"),
+            F.avg("amount").alias("avg_amount"),
+            F.percentile_approx("amount", 0.5, accuracy).alias("median_amount"),
+            F.min("amount").alias("min_amount"),
+            F.max("amount").alias("max_amount"),
+            F.stddev_samp("amount").alias("stddev_amount"),
+        )
     )
 
 
-def exact_amount_stats(transactions: DataFrame) -> DataFrame:
-    """Count, mean and exact median of the amounts of each label. The median of 1, 2, 3, 4 is 2."""
+def stats_of_counts(counts: DataFrame) -> DataFrame:
+    """Exact :func:`amount_stats` from the number of ``rows_at`` each label and amount."""
+    spent = sum_overall(F.expr("amount * rows_at"))
+    squares = "sum(rows_at * pow(amount - spent / rows_overall, 2))"
     return (
-        cumulative_counts(transactions, ["is_fraud"], "amount")
+        accumulate(counts, ["is_fraud"], "amount", spent=spent)
         .groupBy("is_fraud")
         .agg(
             F.sum("rows_at").alias("transaction_count"),
-            F.expr("sum(amount * rows_at) / sum(rows_at) AS avg_amount"),
+            F.expr("max(spent / rows_overall) AS avg_amount"),
             quantile("amount", 50).alias("median_amount"),
+            F.min("amount").alias("min_amount"),
+            F.max("amount").alias("max_amount"),
+            F.expr(f"sqrt(try_divide({squares}, sum(rows_at) - 1)) AS stddev_amount"),
         )
     )
 
 
-def _band_counts(transactions: DataFrame, edges: Sequence[float]) -> DataFrame:
-    counts = transactions.groupBy("is_fraud", band_index("amount", edges).alias("band_index")).count()
-    label = band_label("band_index", edges).alias("amount_range")
-    return counts.select("is_fraud", "band_index", label, F.col("count").alias("transaction_count"))
+def _band_counts(rows: DataFrame, edges: Sequence[float], weight: str = "1") -> DataFrame:
+    return (
+        rows.groupBy("is_fraud", band_index("amount", edges).alias("band_index"))
+        .agg(F.expr(f"sum({weight}) AS transaction_count"))
+        .select("is_fraud", "band_index", band_label("band_index", edges).alias("amount_range"), "transaction_count")
+    )
+
 
+def amount_bands(transactions: DataFrame, edges: Sequence[float] = BAND_EDGES, weight: str = "1") -> DataFrame:
+    """The number of transactions in each amount range for each label, ordered by the range's name.
 
-def amount_bands(transactions: DataFrame, edges: Sequence[float] = BAND_EDGES) -> DataFrame:
-    """The number of transactions in each amount range for each label, ordered by the range's name."""
-    counts = _band_counts(transactions, edges).select("amount_range", "is_fraud", "transaction_count")
+    If the rows are already counts, ``weight`` names the column that says how many transactions each stands for.
+    """
+    counts = _band_counts(transactions, edges, weight).select("amount_range", "is_fraud", "transaction_count")
     return counts.orderBy("amount_range", "is_fraud")
 
 

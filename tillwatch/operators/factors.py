@@ -21,6 +21,8 @@ FACTOR_COLUMNS = {
     "hour": "hour",
     "amount_range": "amount_range",
 }
+_COLUMNS = tuple(FACTOR_COLUMNS.values())
+_CODE_BITS = 7
 
 
 def _with_factors(transactions: DataFrame) -> DataFrame:
@@ -71,31 +73,46 @@ def frequent_fraud_patterns(transactions: DataFrame, min_percent: int = 1, min_f
     """
     if min_percent < 1:
         raise ValueError(f"min_percent must be at least 1, got {min_percent}")
-    columns = list(FACTOR_COLUMNS.values())
     rows = _with_factors(transactions)
+    patterns = _mine_patterns(each_once(fraud_only(rows), *_COLUMNS), min_percent, min_frauds)
+    rate = rate_percent("frauds", "transactions").alias("fraud_rate_percent")
+    return _with_match_counts(patterns, rows).select(*_COLUMNS, "transactions", "frauds", rate)
 
-    # A shape says which attributes are left open, one bit each as in grouping_id().
-    bits = {name: 1 << place for place, name in enumerate(reversed(columns))}
-    all_open = sum(bits.values())
-    set_values_known = " AND ".join(f"(shape & {bit} > 0 OR {name} IS NOT NULL)" for name, bit in bits.items())
-    fraud_cells = each_once(fraud_only(rows), *columns).groupBy(*columns).count()
-    cube = fraud_cells.cube(*columns).agg(F.sum("count").alias("frauds"), F.grouping_id().alias("shape"))
-    cube = materialize(cube.where(f"frauds >= {min_frauds} AND {set_values_known}"))
+
+def _mine_patterns(frauds: DataFrame, min_percent: int, min_frauds: int) -> DataFrame:
+    """The frequent patterns. Those that set the same attributes are disjoint, so there are at most 63 * 100."""
+    sets_a_null = " OR ".join(f"(grouping({name}) = 0 AND {name} IS NULL)" for name in _COLUMNS)
+    cells = frauds.groupBy(*_COLUMNS).agg(F.count("*").alias("frauds"))
+    cube = cells.cube(*_COLUMNS).agg(*sums("frauds"), F.expr(f"{sets_a_null} AS sets_a_null"))
+    cube = materialize(cube.where(f"frauds >= {min_frauds} AND NOT sets_a_null").drop("sets_a_null"))
     all_frauds = cube.agg(F.max("frauds")).scalar()
-    # The patterns of one shape are disjoint, so there are at most 100 of each and 6,300 in all.
-    patterns = cube.where(F.col("frauds") * 100 >= all_frauds * min_percent).where(f"shape != {all_open}")
-    used = patterns.agg(*(F.collect_set(name).alias(name) for name in ["shape", *columns])).first()
-
-    # Values that no pattern uses are blanked, which merges the cells and keeps long texts out of the shuffle.
-    relevant = [F.when(F.col(name).isin(used[name]), F.col(name)).alias(name) for name in columns]
-    cells = each_once(rows, *relevant).groupBy(*columns).agg(F.count("*").alias("transactions"))
-    views = cells.withColumn("shape", F.explode(constant(used["shape"], "array<bigint>"))).where(set_values_known)
-    views = views.withColumns({name: F.expr(f"if(shape & {bit} = 0, {name}, NULL)") for name, bit in bits.items()})
-    same_values = F.expr(" AND ".join(f"view.{name} <=> pattern.{name}" for name in columns))
+    return cube.where(F.col("frauds") * 100 >= all_frauds * min_percent).dropna("all", subset=_COLUMNS)
+
+
+def _with_match_counts(patterns: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add to each pattern the number of distinct ``transactions`` that match it.
+
+    Patterns use at most 100 values of an attribute. Numbering those, with 0 for any other, packs a row into one
+    integer ``code``, and a row matches a pattern if the codes agree under the ``mask`` of the attributes it sets.
+    """
+    shifts = {name: _CODE_BITS * index for index, name in enumerate(_COLUMNS)}
+    set_bits = (f"if({name} IS NULL, 0L, {(2**_CODE_BITS - 1) << shift}L)" for name, shift in shifts.items())
+    patterns = patterns.withColumn("mask", F.expr(" + ".join(set_bits)))
+    used = patterns.agg(*(F.collect_set(name).alias(name) for name in ("mask", *_COLUMNS))).first()
+
+    code = F.lit(0)
+    for name, data_type in patterns.select(*_COLUMNS).dtypes:
+        number = F.array_position(constant(used[name], f"array<{data_type}>"), F.col(name))
+        code += F.shiftleft(F.coalesce(number, F.lit(0)), shifts[name])
+    patterns = F.broadcast(patterns.withColumn("code", code))
     return (
-        views.alias("view")
-        .join(F.broadcast(patterns.alias("pattern")), same_values)
-        .groupBy(*(f"pattern.{name}" for name in columns))
-        .agg(*sums("transactions"), F.max("frauds").alias("frauds"))
-        .withColumn("fraud_rate_percent", rate_percent("frauds", "transactions"))
+        each_once(rows, code.alias("code"))
+        .groupBy("code")
+        .agg(F.count("*").alias("transactions"))
+        .withColumn("mask", F.explode(constant(used.mask, "array<bigint>")))
+        .withColumn("code", F.expr("code & mask"))
+        .join(patterns, ["mask", "code"], "left_semi")
+        .groupBy("code")
+        .agg(*sums("transactions"))
+        .join(patterns, "code")
     )

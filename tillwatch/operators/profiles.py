@@ -115,15 +115,23 @@ class Profiles:
     """The category, state, hour and class profiles of one set of transactions, all from a single scan."""
 
     groups: DataFrame
+    amount_counts: DataFrame | None = None
 
     @classmethod
-    def of(cls, transactions: DataFrame) -> Self:
-        """Scan the transactions now. Everything derived from the result reads only its few rows."""
-        keys = ("merchant_category", "state", "hour", "label")
-        rows = with_event_time(transactions).withColumn("label", F.col("is_fraud"))
-        grouped = rows.groupingSets([[key] for key in keys], *keys)
-        totals = grouped.agg(*label_totals(), F.expr(_AVG_AMOUNT), F.expr(_AVG_POPULATION))
-        return cls(materialize(with_fraud_rate(totals)))
+    def of(cls, transactions: DataFrame, count_amounts: bool = False) -> Self:
+        """Scan the transactions now. Everything derived from the result reads only its totals.
+
+        With ``count_amounts``, the same scan fills ``amount_counts`` with the ``rows_at`` each label and amount.
+        """
+        keys = ["merchant_category", "state", "hour", "label"]
+        groupings = [[key] for key in keys] + ([["label", "price"]] if count_amounts else [])
+        rows = with_event_time(transactions).selectExpr("*", "is_fraud AS label", "amount AS price")
+        grouped = rows.groupingSets(groupings, *keys, "price")
+        totals = materialize(with_fraud_rate(grouped.agg(*label_totals(), F.expr(_AVG_AMOUNT), F.expr(_AVG_POPULATION))))
+        if not count_amounts:
+            return cls(totals)
+        counts = totals.where("price IS NOT NULL").select("label", "price", "total_transactions")
+        return cls(materialize(totals.where("price IS NULL")), counts.toDF("is_fraud", "amount", "rows_at"))
 
     def _by(self, key: str, min_count: int = 0) -> DataFrame:
         return with_support(self.groups.where(f"{key} IS NOT NULL"), min_count)

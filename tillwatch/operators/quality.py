@@ -1,13 +1,15 @@
 """How complete and well-formed the raw input is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.rates import fraud_counts, sums
 from tillwatch.functions.text import field_count
-from tillwatch.operators.cleaning import is_clean, normalize
+from tillwatch.operators.cleaning import is_clean, normalize, with_event_time
 from tillwatch.scaling.small import named_rows
 from tillwatch.schema import SOURCE_COLUMNS
 from tillwatch.sources.archive import ExportArchive
+from tillwatch.workspace import materialize
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
@@ -31,24 +33,84 @@ def column_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def ragged_lines(archive: ExportArchive) -> DataFrame:
-    """The data lines whose number of ``fields`` differs from their file's ``header_fields``."""
-    lines = archive.data_lines().withColumn("fields", field_count("line_text"))
-    return lines.where("fields != header_fields").select("file_id", "line_no", "fields", "header_fields", "line_text")
+def feed_health_by_day(raw: DataFrame) -> DataFrame:
+    """For each day of posting, the rows delivered and what was wrong with them, to spot a feed going bad.
 
+    Apart from ``delivered_rows`` and the surplus ``repeated_rows``, the counts are of distinct transactions.
+    A late one was posted more than a day after the purchase.
+    """
+    rows = with_event_time(normalize(raw, keep=["txn_id", "posted_at"]))
+    transactions = rows.groupBy(
+        "txn_id",
+        F.expr("date(posted_at) AS posted_date"),
+        is_clean().alias("is_clean"),
+        F.expr("posted_at - event_time > INTERVAL 1 DAY AS is_late"),
+    ).agg(F.count("*").alias("copies"))
+    return transactions.groupBy("posted_date").agg(
+        F.expr("sum(copies) AS delivered_rows"),
+        F.expr("sum(copies - 1) AS repeated_rows"),
+        F.expr("count_if(NOT is_clean) AS rejected_transactions"),
+        F.expr("count_if(is_late IS NULL) AS untimed_transactions"),
+        F.expr("count_if(is_late) AS late_transactions"),
+    )
 
-def file_audit(archive: ExportArchive) -> DataFrame:
-    """For each export: the columns it lacks, its short and long lines, and the rows that survive cleaning."""
-    records = archive.records().withColumn("surplus", field_count("line_text") - F.col("header_fields"))
-    counts = (
-        normalize(records, keep=["file_id", "surplus"])
-        .groupBy("file_id")
-        .agg(
-            F.expr("count(*) AS data_lines"),
-            F.expr("count_if(surplus < 0) AS short_lines"),
-            F.expr("count_if(surplus > 0) AS long_lines"),
-            F.count_if(is_clean()).alias("clean_rows"),
-        )
+
+def spelling_variants(transactions: DataFrame) -> DataFrame:
+    """Categories and states that differ from a commoner one only in case or outer spaces.
+
+    The report compares text exactly, so each of these shows up there as a small group of its own.
+    """
+    names = "stack(2, 'category', merchant_category, 'state', state) AS (dimension, spelling)"
+    spellings = transactions.selectExpr(names, "is_fraud").groupBy("dimension", "spelling").agg(*fraud_counts())
+    alike = Window.partitionBy("dimension", F.lower(F.trim("spelling"))).orderBy(F.desc("transactions"), "spelling")
+    usual = F.first("spelling").over(alike).alias("usual_spelling")
+    return spellings.select("dimension", "spelling", usual, "transactions", "frauds").where("spelling != usual_spelling")
+
+
+def audit_archive(archive: ExportArchive) -> dict[str, DataFrame]:
+    """Two tables from one pass over the exports' data lines.
+
+    ``files`` gives the columns each export lacks, its short and long lines, and the rows that survive cleaning.
+    ``ragged_lines`` has the lines whose number of ``fields`` differs from their file's ``header_fields``.
+    """
+    records = archive.records().withColumn("fields", field_count("line_text"))
+    rows = normalize(records, keep=["file_id", "line_no", "fields", "header_fields", "line_text"])
+    # Each ragged line is a group of its own, and all other lines of a file share one.
+    ragged = F.expr("if(fields != header_fields, struct(line_no, fields, header_fields, line_text), NULL) AS ragged")
+    tallies = [F.count("*").alias("data_lines"), F.count_if(is_clean()).alias("clean_rows")]
+    groups = materialize(rows.groupBy("file_id", ragged).agg(*tallies))
+    counts = groups.groupBy("file_id").agg(
+        *sums("data_lines"),
+        F.expr("count_if(ragged.fields < ragged.header_fields) AS short_lines"),
+        F.expr("count_if(ragged.fields > ragged.header_fields) AS long_lines"),
+        *sums("clean_rows"),
     )
     files = archive.layouts.files.selectExpr("file_id", "size(missing) AS missing_columns", "missing", "repeated")
-    return files.join(counts, "file_id", "left").fillna(0)
+    return {
+        "files": files.join(counts, "file_id", "left").fillna(0),
+        "ragged_lines": groups.where("ragged IS NOT NULL").select("file_id", "ragged.*"),
+    }
+
+
+def repeated_export_lines(archive: ExportArchive) -> DataFrame:
+    """For each export, how many data lines repeat one of its own, and how many others an earlier export had.
+
+    The report counts every delivered line, so this shows how far repeats inflate it. Exports are ordered by
+    ``file_id``, and lines are compared by their SHA-256 digest so that no text is shuffled.
+    """
+    digest = F.expr("unhex(sha2(line_text, 256)) AS digest")
+    lines = materialize(archive.data_lines().groupBy("file_id", digest).agg(F.count("*").alias("copies")))
+    delivered = lines.groupBy("file_id").agg(F.sum("copies").alias("data_lines"), F.count("*").alias("different"))
+    firsts = lines.groupBy("digest").agg(F.min("file_id").alias("file_id"))
+    novel = firsts.groupBy("file_id").agg(F.count("*").alias("new_lines"))
+    return (
+        delivered.join(novel, "file_id", "left")
+        .fillna(0)
+        .selectExpr(
+            "file_id",
+            "data_lines",
+            "data_lines - different AS repeated_in_file",
+            "different - new_lines AS seen_in_earlier_file",
+            "new_lines",
+        )
+    )

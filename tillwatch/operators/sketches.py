@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import constant
 from tillwatch.functions.rates import sums
 from tillwatch.functions.times import month_of
-from tillwatch.operators.amounts import QUANTILE_ACCURACY
+from tillwatch.operators.amounts import QUANTILE_ACCURACY, for_quantile_summaries
 from tillwatch.operators.cleaning import timed
 
 PERCENT_POINTS = (5, 25, 50, 75, 95, 99)
@@ -28,9 +28,8 @@ def approx_amount_quantiles(
 ) -> DataFrame:
     """Amount percentiles for each category and label. Each is an observed amount close to the true position."""
     amounts = F.percentile_approx("amount", [point / 100 for point in percent_points], accuracy)
-    groups = transactions.groupBy("merchant_category", "is_fraud").agg(
-        F.count("*").alias("transaction_count"), amounts.alias("amounts")
-    )
+    groups = for_quantile_summaries(transactions).groupBy("merchant_category", "is_fraud")
+    groups = groups.agg(F.count("*").alias("transaction_count"), amounts.alias("amounts"))
     by_point = F.explode(F.map_from_arrays(constant(list(percent_points), "array<int>"), "amounts"))
     points = groups.select("*", by_point.alias("percent_point", "amount"))
     return points.select("merchant_category", "is_fraud", "percent_point", "transaction_count", "amount")

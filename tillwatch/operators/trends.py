@@ -103,3 +103,35 @@ def fraud_spike_days(transactions: DataFrame, days: int = 28, factor: int = 3, m
         .where(f"frauds >= {min_frauds} AND {days} * frauds > {factor} * prior_frauds")
         .where(F.datediff("txn_date", first_date) >= days)
     )
+
+
+def fraud_rate_change_breakdown(transactions: DataFrame) -> DataFrame:
+    """Why the overall fraud rate moved since the month before, in percentage points per category.
+
+    ``rate_effect`` comes from the category's own rate changing and ``mix_effect`` from its share of the
+    transactions changing. Over a month's categories they add up to the change in the overall rate. A category
+    that is in only one of the two months has only a mix effect.
+    """
+    monthly = fraud_rate_by(timed(transactions), ["merchant_category", month_of("event_time").alias("txn_month")])
+    share = F.col("total_transactions") / F.sum("total_transactions").over(Window.partitionBy("txn_month"))
+    # Each row is listed under its own month as "now", and under the next month as "before".
+    figures = "struct(share, fraud_rate_percent AS rate)"
+    roles = f"stack(2, txn_month, {figures}, NULL, add_months(txn_month, 1), NULL, {figures}) AS (txn_month, now, before)"
+    in_month = "OVER (PARTITION BY txn_month) > 0"
+    mean_share, mean_rate = "(now.share + before.share) / 2", "coalesce((now.rate + before.rate) / 2, now.rate, before.rate)"
+    return (
+        monthly.withColumn("share", share)
+        .selectExpr("merchant_category", roles)
+        .groupBy("txn_month", "merchant_category")
+        .agg(F.max("now").alias("now"), F.max("before").alias("before"))
+        .withColumn("comparable", F.expr(f"count(now) {in_month} AND count(before) {in_month}"))
+        .where("comparable")
+        .selectExpr(
+            "txn_month",
+            "merchant_category",
+            "before.rate AS previous_rate_percent",
+            "now.rate AS fraud_rate_percent",
+            f"coalesce((now.rate - before.rate) * {mean_share}, 0) AS rate_effect",
+            f"(coalesce(now.share, 0) - coalesce(before.share, 0)) * {mean_rate} AS mix_effect",
+        )
+    )

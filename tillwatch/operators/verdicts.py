@@ -58,3 +58,24 @@ def label_delay_by_month(transactions: DataFrame, updates: DataFrame) -> DataFra
             rate_percent(F.expr("sum(if(days <= 30, rows_at, 0))"), F.sum("rows_at")).alias("within_30_days_percent"),
         )
     )
+
+
+def verdict_reliability(updates: DataFrame) -> DataFrame:
+    """For each kind of reporter, how often its verdicts were overturned, to judge whose word to act on.
+
+    A verdict is overturned if its transaction's standing verdict differs. Reporters are compared without
+    case or outer spaces, and copies of an update count once.
+    """
+    reporter = F.expr("coalesce(lower(trim(reported_by)), 'unknown') AS reporter")
+    given = decided(updates).select("update_id", "txn_id", "is_fraud", reporter).distinct()
+    standing = materialize(latest_verdicts(updates).select("txn_id", "verdict"))
+    return (
+        skew_join(given, standing, ["txn_id"], "inner")
+        .groupBy("reporter")
+        .agg(
+            F.expr("count(*) AS verdicts"),
+            F.expr("count_if(is_fraud = 1) AS fraud_verdicts"),
+            F.expr("count_if(is_fraud != verdict) AS overturned"),
+        )
+        .withColumn("overturned_percent", rate_percent("overturned", "verdicts"))
+    )

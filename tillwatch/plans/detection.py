@@ -47,3 +47,8 @@ def fraud_odds_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each transaction is without labels, with the top percent flagged."""
     return anomalies.anomaly_scores(catalog.transactions(spark, data_dir))
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected against actual frauds for each range of fraud probability."""
+    return classifier.calibration(fraud_classifier_scores(spark, data_dir))

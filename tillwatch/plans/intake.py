@@ -63,3 +63,18 @@ def sample_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of the cards with their whole histories, the same under any file layout."""
     rows = sample(catalog.transactions(spark, data_dir), TRIAL_FRACTION, key="card_id")
     return rows.select("txn_id", "card_id", "merchant_category", "amount", "state", "is_fraud")
+
+
+def feed_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated, rejected, untimed and late rows for each day of posting."""
+    return quality.feed_health_by_day(catalog.raw_transactions(spark, data_dir))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories and states that differ from a commoner one only in case or spaces."""
+    return quality.spelling_variants(catalog.transactions(spark, data_dir))
+
+
+def repeated_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each CSV export, the lines that repeat within it or came in an earlier one."""
+    return quality.repeated_export_lines(catalog.export_archive(spark, data_dir))

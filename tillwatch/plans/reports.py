@@ -85,4 +85,4 @@ def peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, exact median and count of fraudulent and of legitimate amounts."""
-    return report.amount_summary(amounts.exact_amount_stats(catalog.transactions(spark, data_dir)))
+    return report.amount_summary(amounts.amount_stats(catalog.transactions(spark, data_dir), exact=True))

@@ -1,6 +1,6 @@
 -- The views that the other statements build on.
 WITH RECURSIVE
-clean AS (
+feed AS (
     SELECT
         *,
         CASE
@@ -9,7 +9,12 @@ clean AS (
                 THEN try_strptime(trans_date_trans_time, '%d/%m/%Y %H:%M')
             WHEN regexp_full_match(trans_date_trans_time, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
                 THEN try_strptime(trans_date_trans_time, '%Y-%m-%d %H:%M:%S')
-        END AS ts,
+        END AS ts
+    FROM card_transactions
+),
+clean AS (
+    SELECT
+        *,
         hour(ts)::INT AS hour,
         ts::DATE AS txn_date,
         date_trunc('month', ts)::DATE AS txn_month,
@@ -17,7 +22,7 @@ clean AS (
         ['Under $10', '$10-$50', '$50-$100', '$100-$500', 'Over $500'][band] AS amount_range,
         round(amt * 100)::BIGINT AS cents,
         (is_fraud = 1)::INT AS fraud
-    FROM card_transactions
+    FROM feed
     WHERE category IS NOT NULL AND state IS NOT NULL AND is_fraud IS NOT NULL AND amt > 0 AND amt < 10000
 ),
 timed AS (SELECT * FROM clean WHERE ts IS NOT NULL),

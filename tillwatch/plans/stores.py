@@ -40,3 +40,8 @@ def restated_category_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_delay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each month's frauds took to be reported."""
     return verdicts.label_delay_by_month(catalog.transactions(spark, data_dir), catalog.label_updates(spark, data_dir))
+
+
+def verdict_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the verdicts of cardholders, chargebacks and analysts are overturned."""
+    return verdicts.verdict_reliability(catalog.label_updates(spark, data_dir))

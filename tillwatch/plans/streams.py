@@ -36,7 +36,8 @@ def stream_category_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_state_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's fraud rate per clock hour, without rows posted over a day late."""
     job = HourlyStateRates(spark, new_folder(spark, "hourly-state-rates"))
-    return job.catch_up(catalog.transaction_stream(spark, data_dir)).result()
+    # A stored table's files need not be in posting order. Within a single batch, no row can overtake another.
+    return job.catch_up(catalog.transaction_stream(spark, data_dir, batch_bytes=None)).result()
 
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

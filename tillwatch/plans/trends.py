@@ -35,3 +35,8 @@ def fraud_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast against actual transactions and frauds for the last four weeks, by category."""
     return forecast.daily_volume_forecast(catalog.transactions(spark, data_dir))
+
+
+def fraud_rate_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in the fraud rate, split by category into rate and mix effects."""
+    return trends.fraud_rate_change_breakdown(catalog.transactions(spark, data_dir))

@@ -9,16 +9,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.scaling.sequences import Sequences, sum_before, sum_overall, sum_through
+from tillwatch.scaling.sequences import Running, Sequences, sum_before, sum_overall, sum_through
 from tillwatch.workspace import materialize
 
 
+def value_counts(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
+    """One row per key and distinct value, with the number of ``rows_at`` it. The rows are scanned now, once."""
+    return materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("rows_at"), *aggregates))
+
+
+def accumulate(counts: DataFrame, keys: Sequence[str], value: str, **more: Running) -> DataFrame:
+    """Add to :func:`value_counts` the ``rows_through`` each value, and the key's ``rows_overall``."""
+    totals = {"rows_through": sum_through("rows_at"), "rows_overall": sum_overall("rows_at"), **more}
+    return Sequences(counts, keys, [value]).with_running(counts, **totals)
+
+
 def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
-    """One row per key and distinct value, with ``rows_at`` it, ``rows_through`` it and the key's ``rows_overall``."""
-    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("rows_at"), *aggregates))
-    return Sequences(counts, keys, [value]).with_running(
-        counts, rows_through=sum_through("rows_at"), rows_overall=sum_overall("rows_at")
-    )
+    """:func:`value_counts` followed by :func:`accumulate`."""
+    return accumulate(value_counts(rows, keys, value, *aggregates), keys, value)
 
 
 def quantile(value: str, percent: int) -> Column:

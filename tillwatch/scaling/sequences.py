@@ -82,6 +82,10 @@ class Sequences:
         self._rows = rows
         self._keys = list(keys)
         self._order = list(order)
+        # Rows are sampled by content, so that every attempt of a task picks the same ones.
+        self._stride = settings.sample_stride(rows.sparkSession)
+        self._draw = F.xxhash64(*keys, order[-1])
+        self._sample = rows.where(self._draw % self._stride == 0)
         self._cuts, self._search_depth = self._find_cuts()
 
     @property
@@ -90,11 +94,11 @@ class Sequences:
         return self._cuts is not None
 
     def within(self, *more_keys: str) -> "Sequences":
-        """The same order under finer keys. If no key is long, no finer one is, and sampling is skipped."""
-        if self.is_sliced:
-            return Sequences(self._rows, [*self._keys, *more_keys], self._order)
+        """The same order under finer keys, without sampling the rows again."""
         finer = copy.copy(self)
         finer._keys = [*self._keys, *more_keys]
+        if self.is_sliced:
+            finer._cuts, finer._search_depth = finer._find_cuts()
         return finer
 
     def split(self) -> tuple[DataFrame, DataFrame]:
@@ -168,25 +172,22 @@ class Sequences:
             rows = rows.withColumn("_slice", F.expr(f"if({passed}, _slice + {step}, _slice)"))
         return rows.drop("_place")
 
-    def _sample(self, stride: int) -> DataFrame:
-        """About one row in ``stride``, chosen by content so that every attempt of a task picks the same."""
-        return self._rows.where(F.xxhash64(*self._keys, self._order[-1]) % stride == 0)
-
     def _find_cuts(self) -> tuple[DataFrame | None, int]:
         """The sorted cut rows of each long key, and the steps needed to search them; None if no key is long."""
-        stride = settings.sample_stride(self._rows.sparkSession)
         per_slice = settings.SAMPLES_PER_SLICE
-        sizes = self._sample(stride).groupBy(*self._keys).agg(F.count("*").alias("_sampled"))
-        sampled, longest = sizes.where(f"_sampled >= {2 * per_slice}").selectExpr("sum(_sampled)", "max(_sampled)").first()
+        sizes = self._sample.groupBy(*self._keys).agg(F.count("*").alias("_sampled"))
+        long_keys = sizes.where(f"_sampled >= {2 * per_slice}")
+        sampled, longest = long_keys.selectExpr("sum(_sampled)", "max(_sampled)").first()
         if sampled is None:
             return None, 0
 
+        self._sample = materialize(self._sample)
         thinning = math.ceil(sampled / (_MAX_SLICES * per_slice))
         depth = math.ceil(longest / (thinning * per_slice)).bit_length()
         cut = F.struct(F.struct(*self._order).alias("place"), F.struct(*self._rows.columns).alias("row"))
         spacing = f"greatest({per_slice}, ceil(size(_cuts) / {(1 << depth) - 1}))"
         cuts = (
-            self._sample(stride * thinning)
+            self._sample.where(self._draw % (self._stride * thinning) == 0)
             .groupBy(*self._keys)
             .agg(F.sort_array(F.collect_list(cut)).alias("_cuts"))
             .where(f"size(_cuts) >= {2 * per_slice}")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.sources.exports import Layouts, header_columns
 
-LINES_PER_PART = 500_000
+# A restored file holds between these numbers of lines, unless its export is shorter.
+_MIN_PART_LINES = 20_000
+_MAX_PART_LINES = 5_000_000
 
 _IS_DATA_LINE = "line_no != 1 AND line_text != ''"
 
@@ -28,23 +30,31 @@ class ExportArchive:
     @cached_property
     def layouts(self) -> Layouts:
         """The layout of every file, including those that have lost their header."""
-        files = self.lines.select("file_id").distinct()
-        return Layouts(files.join(self._headers(), "file_id", "left"), "file_id")
+        files = (
+            self.lines.groupBy("file_id", F.expr("if(line_no = 1, line_text, NULL) AS header"))
+            .agg(F.expr("max(octet_length(line_text)) AS longest_line"))
+            .groupBy("file_id")
+            .agg(*(F.max(name).alias(name) for name in ("header", "longest_line")))
+        )
+        return Layouts(files, "file_id")
 
     def data_lines(self) -> DataFrame:
-        """The non-empty lines below the headers, each with its file's layout."""
-        return self.layouts.attach(self.lines.where(_IS_DATA_LINE))
+        """The non-empty lines below the headers."""
+        return self.lines.where(_IS_DATA_LINE)
 
     def records(self) -> DataFrame:
-        """The data lines with the source columns added as text."""
-        return self.layouts.parse(self.data_lines())
+        """The data lines with their file's layout, and with the source columns as text."""
+        return self.layouts.parse(self.layouts.attach(self.data_lines()))
 
-    def restore(self, folder: str, lines_per_part: int = LINES_PER_PART) -> str:
+    def restore(self, folder: str, lines_per_part: int | None = None) -> str:
         """Write the exports to the new ``folder`` as CSV files under ``file_id=<id>/``, and return the folder.
 
         A long export becomes several files that each start with its header, so that many tasks can write it.
         Empty lines are left out.
         """
+        if lines_per_part is None:
+            tasks = 4 * self.lines.sparkSession.sparkContext.defaultParallelism
+            lines_per_part = min(max(self.lines.count() // tasks, _MIN_PART_LINES), _MAX_PART_LINES)
         lines = self.lines.withColumn("part", F.expr(f"line_no div {lines_per_part}"))
         parts = lines.select("file_id", "part").distinct().join(self._headers(), "file_id", "left")
         headers = parts.selectExpr("file_id", "part", "NULL AS line_no", "coalesce(header, '') AS line_text")

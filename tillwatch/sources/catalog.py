@@ -5,16 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.operators.cleaning import clean
 from tillwatch.schema import FEED_SCHEMA, VERDICT_SCHEMA
 from tillwatch.sources.archive import ExportArchive
-from tillwatch.sources.feeds import parquet_feed
+from tillwatch.sources.feeds import BATCH_BYTES, parquet_feed
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+def _stream_path(data_dir: str, name: str) -> str:
     # A file stream wants a folder or a pattern. The braces make a pattern that also matches a single file.
-    return parquet_feed(spark, f"{data_dir}/{{{name}.parquet}}", schema)
+    return f"{data_dir}/{{{name}.parquet}}"
 
 
 def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,11 +47,11 @@ def export_archive(spark: SparkSession, data_dir: str) -> ExportArchive:
     return ExportArchive(_table(spark, data_dir, "export_lines"))
 
 
-def transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_stream(spark: SparkSession, data_dir: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """The raw payment feed as a stream."""
-    return _stream(spark, data_dir, "card_transactions", FEED_SCHEMA)
+    return parquet_feed(spark, _stream_path(data_dir, "card_transactions"), FEED_SCHEMA, batch_bytes)
 
 
 def label_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts as a stream."""
-    return _stream(spark, data_dir, "label_updates", VERDICT_SCHEMA)
+    return parquet_feed(spark, _stream_path(data_dir, "label_updates"), VERDICT_SCHEMA)

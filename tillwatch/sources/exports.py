@@ -9,7 +9,7 @@ import logging
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.text import split_fields
@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 # A quote inside a quoted field is doubled, and a short or long line keeps the fields that it has.
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 
+# The CSV parser fails on a line with more fields than this, unless it is told to expect more.
+_USUAL_MAX_FIELDS = 20_480
+
 # The log names this many files or layouts. The table of files has them all.
 _LOGGED = 100
 
@@ -50,14 +53,16 @@ class Layouts:
     """
 
     def __init__(self, headers: DataFrame, file_key: str):
+        """``headers`` has one row per file, with its ``header`` line and the bytes of its ``longest_line``."""
         self._key = file_key
         wanted = f"array({', '.join(map(repr, SOURCE_COLUMNS))})"
         times_named = "size(filter(names, name -> name = source))"
         files = (
-            headers.select(file_key, header_columns("header").alias("columns"))
+            headers.select(file_key, "longest_line", header_columns("header").alias("columns"))
             .withColumn("names", F.expr("transform(columns, name -> lower(name))"))
             .selectExpr(
                 file_key,
+                "longest_line",
                 "columns",
                 f"array_except({wanted}, names) AS missing",
                 f"filter({wanted}, source -> {times_named} > 1) AS repeated",
@@ -70,8 +75,14 @@ class Layouts:
     @classmethod
     def of_lines(cls, lines: DataFrame) -> "Layouts":
         """Take each file's first line from :func:`file_lines`, which must still be in the order they were read."""
-        numbered = lines.where("in_first_block").withColumn("place", F.monotonically_increasing_id())
-        return cls(numbered.groupBy("source_file").agg(F.min_by("line_text", "place").alias("header")), "source_file")
+        # Beyond the first block, only lines long enough to trouble the parser are of interest.
+        lines = lines.where(f"in_first_block OR octet_length(line_text) >= {_USUAL_MAX_FIELDS}")
+        headers = (
+            lines.withColumn("place", F.expr("if(in_first_block, monotonically_increasing_id(), NULL)"))
+            .groupBy("source_file")
+            .agg(F.min_by("line_text", "place").alias("header"), F.expr("max(octet_length(line_text)) AS longest_line"))
+        )
+        return cls(headers, "source_file")
 
     def refused(self) -> DataFrame:
         """The files that cannot be loaded, and why."""
@@ -85,10 +96,15 @@ class Layouts:
             log.warning("Refused %s: missing columns %s, repeated columns %s", name, missing, repeated)
 
     @cached_property
-    def _positions(self) -> list[list[int]]:
-        """For each source column, the positions at which any file has it. Bounded by the widest header."""
-        used = (f"sort_array(collect_set(positions[{place}]))" for place in range(len(SOURCE_COLUMNS)))
-        return list(self.files.selectExpr(*used).first())
+    def _summary(self) -> Row:
+        """The longest line, and for each source column the positions at which any file has it."""
+        used = ", ".join(f"sort_array(collect_set(positions[{index}]))" for index in range(len(SOURCE_COLUMNS)))
+        return self.files.selectExpr("coalesce(max(longest_line), 0) AS longest", f"array({used}) AS positions").first()
+
+    @property
+    def csv_options(self) -> dict[str, str]:
+        """Parser options under which no line of these files is an error."""
+        return {**_CSV_OPTIONS, "maxColumns": str(max(_USUAL_MAX_FIELDS, self._summary.longest + 2))}
 
     @property
     def positional_schema(self) -> str:
@@ -97,7 +113,7 @@ class Layouts:
         There is one more than is used. That makes the reader select fields by index, which pads short lines
         without raising an error for each.
         """
-        last = max((place for places in self._positions for place in places), default=0)
+        last = max((place for places in self._summary.positions for place in places), default=0)
         return ", ".join(f"_c{place} string" for place in range(last + 2))
 
     def attach(self, rows: DataFrame) -> DataFrame:
@@ -108,14 +124,14 @@ class Layouts:
     def name_fields(self, fields: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Turn positional fields, after :meth:`attach`, into the source columns. All are null in a refused file."""
         columns = []
-        for index, (name, places) in enumerate(zip(SOURCE_COLUMNS, self._positions, strict=True)):
+        for index, (name, places) in enumerate(zip(SOURCE_COLUMNS, self._summary.positions, strict=True)):
             branches = " ".join(f"WHEN {place} THEN _c{place}" for place in places or [0])
             columns.append(f"CASE positions[{index}] {branches} END AS `{name}`")
         return fields.selectExpr(*keep, *columns)
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the source columns, as text, to rows of ``line_text`` that went through :meth:`attach`."""
-        fields = F.inline(F.array(F.from_csv("line_text", self.positional_schema, _CSV_OPTIONS)))
+        fields = F.inline(F.array(F.from_csv("line_text", self.positional_schema, self.csv_options)))
         return self.name_fields(lines.select("*", fields), lines.columns)
 
 
@@ -125,7 +141,8 @@ def read_exports(spark: SparkSession, folder: str) -> tuple[DataFrame, Layouts]:
     Returns the rows of the accepted files, as ``source_file`` and the source columns in text, and the layouts.
     """
     layouts = Layouts.of_lines(file_lines(spark.read.text(folder, recursiveFileLookup=True)))
-    fields = spark.read.csv(folder, layouts.positional_schema, header=True, recursiveFileLookup=True, **_CSV_OPTIONS)
+    reader = spark.read.options(**layouts.csv_options).schema(layouts.positional_schema)
+    fields = reader.csv(folder, header=True, recursiveFileLookup=True)
     fields = layouts.attach(fields.withColumn("source_file", F.col("_metadata.file_path")))
     return layouts.name_fields(fields.where("positions IS NOT NULL"), ["source_file"]), layouts
 

@@ -3,18 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 # A backlog is worked off in batches of about this size, so that a failure repeats little work.
-MAX_BATCH_BYTES = 256 * 1024**3
+BATCH_BYTES = 256 * 1024**3
 
 
-def _batch_limit(max_files: int | None) -> dict[str, int]:
-    return {"maxBytesPerTrigger": MAX_BATCH_BYTES} if max_files is None else {"maxFilesPerTrigger": max_files}
+def parquet_feed(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """The rows of Parquet files as they arrive, oldest file first. With no ``batch_bytes``, a backlog is one batch."""
+    limit = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
-def parquet_feed(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """The rows of Parquet files as they arrive, oldest file first, at most ``max_files`` to a batch."""
-    return spark.readStream.schema(schema).options(**_batch_limit(max_files)).parquet(path)
-
-
-def text_feed(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def text_feed(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The lines of text files as they arrive anywhere under ``folder``. A file is never split between batches."""
-    return spark.readStream.options(**_batch_limit(max_files)).text(folder, recursiveFileLookup=True)
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(folder, recursiveFileLookup=True)

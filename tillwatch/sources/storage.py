@@ -9,22 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.scaling.small import concurrently, local_table
+from tillwatch.sources.paths import literal_path, matching_paths
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, on any file system that Spark is set up for."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]
-
-
 def _read_partitions(spark: SparkSession, table: str, partitions: Sequence[str], schema: str) -> DataFrame:
     if not partitions:
         return local_table(spark, [], schema)
-    return spark.read.schema(schema).option("basePath", table).parquet(*partitions)
+    return spark.read.schema(schema).option("basePath", table).parquet(*map(literal_path, partitions))
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet") -> dict[str, DataFrame]:
@@ -38,7 +31,7 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str, file_format: str
         table, path = tables[name], f"{folder}/{name}"
         untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
         table.write.save(path, file_format, "overwrite", **options, **untrimmed)
-        return table.sparkSession.read.load(path, file_format, table.schema, **options)
+        return table.sparkSession.read.load(literal_path(path), file_format, table.schema, **options)
 
     spark = next(iter(tables.values())).sparkSession
     return dict(zip(tables, concurrently(spark, write, tables), strict=True))
@@ -65,27 +58,38 @@ class MonthlyTable:
 
     def read(self, days: Collection[date | None] | None = None) -> DataFrame:
         """All stored rows, or those of the given days; none if nothing was written yet."""
-        paths = matching_paths(self.spark, f"{self.path}/{self.month}=*")
-        schema = f"{self.schema}, {self.month} date"
+        paths, schema = self._partitions(), f"{self.schema}, {self.month} date"
         if days is None:
             return _read_partitions(self.spark, self.path, paths, schema)
         months = {_NULL_PARTITION if day is None else str(day.replace(day=1)) for day in days}
         paths = [path for path in paths if path.rpartition("=")[2] in months]
-        listed = ", ".join(["NULL", *(f"DATE '{day}'" for day in days if day is not None)])
-        return _read_partitions(self.spark, self.path, paths, schema).where(f"{self.day} IN ({listed}) OR {self.day} IS NULL")
+        listed = ", ".join(f"DATE '{day}'" for day in days if day is not None) or "NULL"
+        on_days = f"{self.day} IN ({listed}) OR {self.day} IS NULL"
+        return _read_partitions(self.spark, self.path, paths, schema).where(on_days)
 
-    def append_new(self, rows: DataFrame) -> set[date | None]:
-        """Append each row whose key is not stored yet, once, and return the days that ``rows`` fall on.
+    def append_new(self, rows: DataFrame) -> set[date | None] | None:
+        """Append each row whose key is not stored yet, once. Rows with equal keys must be copies.
 
-        Rows with equal keys must be copies.
+        Returns the argument with which :meth:`read` finds the rows again: their days, or None if the table
+        was empty before.
         """
         rows = rows.select(*StructType.fromDDL(self.schema).names)
-        days = {day for (day,) in rows.select(self.day).distinct().collect()}
-        new = rows.distinct().join(self.read(days).select(self.key), self.key, "left_anti")
+        new, days = rows.distinct(), None
+        if self._partitions():
+            days = distinct_days(rows, self.day)
+            new = new.join(self.read(days).select(self.key), self.key, "left_anti")
         laid_out = new.withColumn(self.month, F.trunc(self.day, "month")).sortWithinPartitions(self.month, self.day)
         laid_out.write.parquet(self.path, "append", self.month)
         return days
 
+    def _partitions(self) -> list[str]:
+        return matching_paths(self.spark, self.path, f"{self.month}=*")
+
+
+def distinct_days(rows: DataFrame, column: str) -> set[date | None]:
+    """The values of a date column. Their number is bounded by the calendar, however many rows there are."""
+    return {day for (day,) in rows.select(column).distinct().collect()}
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -101,13 +105,13 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        markers = matching_paths(self.spark, f"{self.path}/batch=*/_SUCCESS")
+        markers = matching_paths(self.spark, self.path, "batch=*/_SUCCESS")
         return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Write ``rows`` as the given batch, in place of any unfinished attempt at it."""
         folder = f"{self.path}/batch={batch}"
-        if not matching_paths(self.spark, f"{folder}/_SUCCESS"):
+        if not matching_paths(self.spark, folder, "_SUCCESS"):
             writer = rows.select(*StructType.fromDDL(self.schema).names).write
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, "overwrite")
 

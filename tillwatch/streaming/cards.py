@@ -17,7 +17,7 @@ from tillwatch.scaling.joins import skew_join
 from tillwatch.scaling.sequences import Sequences, max_before
 from tillwatch.sources.storage import BatchTable, newest_versions
 from tillwatch.streaming.job import StreamJob
-from tillwatch.streaming.journal import Arrivals, Journal
+from tillwatch.streaming.journal import Journal
 from tillwatch.workspace import materialize
 
 
@@ -39,21 +39,20 @@ class CardMonitor(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = self._journal.admit(batch, batch_id)
-        if arrivals.days:
-            self._output.write(self._changes(arrivals, batch_id), batch_id)
+        self._output.write(self._changes(arrivals, batch_id), batch_id)
 
     @abstractmethod
-    def _changes(self, arrivals: Arrivals, batch_id: int) -> DataFrame:
+    def _changes(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         """The output rows that the arrivals add or replace."""
 
-    def _with_neighbours(self, arrivals: Arrivals, batch_id: int, reach: int) -> DataFrame:
+    def _with_neighbours(self, arrivals: DataFrame, batch_id: int, reach: int) -> DataFrame:
         """The arrivals, marked ``is_new``, and at least the older events within ``reach`` seconds on their cards."""
-        new = arrivals.rows.withColumn("is_new", F.lit(True))
+        new = arrivals.withColumn("is_new", F.lit(True))
         if batch_id == 0:
             return new
         slot = f"floor(second / {reach})"
-        touched = arrivals.rows.selectExpr("card_id", f"explode(sequence({slot} - 1, {slot} + 1)) AS slot").distinct()
-        older = self._journal.read(arrivals.days_around(reach, reach)).where(f"first_batch < {batch_id}")
+        touched = arrivals.selectExpr("card_id", f"explode(sequence({slot} - 1, {slot} + 1)) AS slot").distinct()
+        older = self._journal.earlier_events(batch_id, arrivals, before=reach, after=reach)
         nearby = skew_join(older.withColumn("slot", F.expr(slot)), materialize(touched), ["card_id", "slot"], "inner")
         return new.unionByName(nearby.drop("slot").withColumn("is_new", F.lit(False)))
 
@@ -69,13 +68,18 @@ class VelocityAlerts(CardMonitor):
         super().__init__(spark, folder)
         self._min_count = min_count
 
-    def _changes(self, arrivals: Arrivals, batch_id: int) -> DataFrame:
+    def _changes(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
+        reach = HOUR // self._STEP - 1
+        around = Window.partitionBy("card_id").orderBy("quarter").rangeBetween(-reach, reach)
         any_new = F.max("is_new").alias("is_new")
+        # Only the few quarters with enough purchases around them are copied into the windows that contain them.
         return (
             self._with_neighbours(arrivals, batch_id, HOUR)
             .groupBy("card_id", F.expr(f"floor(second / {self._STEP}) AS quarter"))
             .agg(F.count("*").alias("transactions"), F.sum("amount").alias("total_amount"), any_new)
-            .withColumn("back", F.expr(f"explode(sequence(0, {HOUR // self._STEP - 1}))"))
+            .withColumn("nearby", F.sum("transactions").over(around))
+            .where(f"nearby >= {self._min_count}")
+            .withColumn("back", F.expr(f"explode(sequence(0, {reach}))"))
             .groupBy("card_id", F.expr(f"(quarter - back) * {self._STEP} AS start_second"))
             .agg(*sums("transactions", "total_amount"), any_new)
             .where(f"is_new AND transactions >= {self._min_count}")
@@ -95,7 +99,7 @@ class CardTestingAlerts(CardMonitor):
     def prepare(self, feed: DataFrame) -> DataFrame:
         return super().prepare(feed).where(f"amount < {BAND_EDGES[0]} OR amount >= {BAND_EDGES[-1]}")
 
-    def _changes(self, arrivals: Arrivals, batch_id: int) -> DataFrame:
+    def _changes(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         charges = self._with_neighbours(arrivals, batch_id, HOUR).selectExpr(
             "txn_id", "card_id", "amount", "second", "is_new", f"amount >= {BAND_EDGES[-1]} AS is_large"
         )
@@ -128,9 +132,9 @@ class CardSessions(CardMonitor):
         super().__init__(spark, folder)
         self._max_gap = max_gap
 
-    def _changes(self, arrivals: Arrivals, batch_id: int) -> DataFrame:
+    def _changes(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         # The purchases within one slot of max_gap seconds always share a session.
-        slots = arrivals.rows.groupBy("card_id", F.expr(f"floor(second / {self._max_gap}) AS slot")).agg(
+        slots = arrivals.groupBy("card_id", F.expr(f"floor(second / {self._max_gap}) AS slot")).agg(
             F.min("second").alias("start_second"),
             F.max("second").alias("end_second"),
             *fraud_counts(),
@@ -139,8 +143,9 @@ class CardSessions(CardMonitor):
         pieces = slots.drop("slot").withColumn("is_new", F.lit(True))
         if earlier := [number for number in self._output.batches() if number < batch_id]:
             # A session only ever grows, so this filter cannot keep an old version and drop the newest.
-            recent = self._output.read(earlier).where(f"end_second >= {arrivals.first_second - self._max_gap}")
-            stored = _standing(recent.join(arrivals.rows.select("card_id").distinct(), "card_id", "left_semi"))
+            (reachable,) = arrivals.agg(F.min("second") - self._max_gap).first()
+            recent = self._output.read(earlier).where(F.col("end_second") >= F.lit(reachable))
+            stored = _standing(recent.join(arrivals.select("card_id").distinct(), "card_id", "left_semi"))
             pieces = pieces.unionByName(stored.withColumn("is_new", F.lit(False)))
         return self._join_up(pieces)
 

@@ -6,6 +6,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+_CHECK_EVERY_SECONDS = 10
+
 
 class StreamJob(ABC):
     """A stream that keeps its checkpoint and its tables under one ``folder``, and resumes from them.
@@ -37,18 +39,24 @@ class StreamJob(ABC):
         writer = self.prepare(*feeds).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
         return [writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")]
 
-    def catch_up(self, *feeds: DataFrame) -> Self:
-        """Process everything that has arrived since the last run, then stop."""
-        queries = self.start(*feeds, availableNow=True)
+    def run(self, *feeds: DataFrame, **trigger) -> Self:
+        """Like :meth:`start`, but wait for the end. Raises if a query fails or a watermark drops a row."""
+        queries = self.start(*feeds, **trigger)
         try:
-            for query in queries:
-                query.awaitTermination()
-                _check_nothing_dropped(query)
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(_CHECK_EVERY_SECONDS)]
+                for query in queries:
+                    _check_nothing_dropped(query)
         finally:
             for query in queries:
                 query.stop()
         return self
 
+    def catch_up(self, *feeds: DataFrame) -> Self:
+        """Process everything that has arrived since the last run, then stop."""
+        return self.run(*feeds, availableNow=True)
+
 
 def _check_nothing_dropped(query: StreamingQuery) -> None:
     operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)

@@ -1,34 +1,20 @@
 """A stream's memory of the events it has seen, kept in a table so that it can grow without limit."""
 
-from dataclasses import dataclass
+import math
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.functions.times import DAY
-from tillwatch.sources.storage import MonthlyTable
+from tillwatch.sources.storage import MonthlyTable, distinct_days
 
-_EPOCH_ORDINAL = date(1970, 1, 1).toordinal()
 
-
-@dataclass(frozen=True)
-class Arrivals:
-    """The events that a batch was the first to deliver, and the calendar days on which the batch had any."""
-
-    rows: DataFrame
-    days: frozenset[date]
-
-    @property
-    def first_second(self) -> int:
-        """A time at or before all of the events."""
-        return (min(self.days).toordinal() - _EPOCH_ORDINAL) * DAY
-
-    def days_around(self, before: int, after: int) -> set[date]:
-        """The days that come within ``before`` seconds before, or ``after`` seconds after, one of the events."""
-        offsets = range(-before // DAY, -(-after // DAY) + 1)
-        ordinals = {day.toordinal() + offset for day in self.days for offset in offsets}
-        return {date.fromordinal(ordinal) for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()}
+def days_around(days: Iterable[date], before: int, after: int) -> set[date]:
+    """The days that come within ``before`` seconds before, or ``after`` seconds after, any time on ``days``."""
+    offsets = range(-math.ceil(before / DAY), math.ceil(after / DAY) + 1)
+    ordinals = {day.toordinal() + offset for day in days for offset in offsets}
+    return {date.fromordinal(ordinal) for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()}
 
 
 class Journal:
@@ -38,12 +24,13 @@ class Journal:
         schema = f"{schema}, second bigint, first_batch bigint, event_date date"
         self._table = MonthlyTable(spark, path, schema, key, day="event_date", month="event_month")
 
-    def admit(self, batch: DataFrame, batch_id: int) -> Arrivals:
-        """Record the batch's unseen events. A replayed batch gets the same arrivals as its first attempt."""
-        marks = {"first_batch": F.expr(f"{batch_id}L"), "event_date": F.expr(f"date_from_unix_date(floor(second / {DAY}))")}
-        days = self._table.append_new(batch.withColumns(marks))
-        return Arrivals(self.read(days).where(f"first_batch = {batch_id}"), frozenset(days))
+    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Record the batch's unseen events and return them. A replayed batch gets the same as its first attempt."""
+        marks = (f"{batch_id}L AS first_batch", f"date_from_unix_date(floor(second / {DAY})) AS event_date")
+        days = self._table.append_new(batch.selectExpr("*", *marks))
+        return self._table.read(days).where(f"first_batch = {batch_id}")
 
-    def read(self, days: set[date]) -> DataFrame:
-        """The events of the given days."""
-        return self._table.read(days)
+    def earlier_events(self, batch_id: int, near: DataFrame, before: int, after: int) -> DataFrame:
+        """The events of the batches before ``batch_id``, on the days :func:`days_around` the events ``near``."""
+        days = distinct_days(near, "event_date") if batch_id > 0 else ()
+        return self._table.read(days_around(days, before, after)).where(f"first_batch < {batch_id}")

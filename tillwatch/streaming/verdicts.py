@@ -38,9 +38,9 @@ class LabelMatch(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         purchases = self._purchases.admit(batch.where("update_id IS NULL"), batch_id)
         verdicts = self._verdicts.admit(batch.where("update_id IS NOT NULL"), batch_id)
-        disputable = self._purchases.read(verdicts.days_around(self._period, 0))
-        waiting = self._verdicts.read(purchases.days_around(0, self._period)).where(f"first_batch < {batch_id}")
-        matches = self._match(verdicts.rows, disputable).unionByName(self._match(waiting, purchases.rows))
+        older_purchases = self._purchases.earlier_events(batch_id, verdicts, before=self._period, after=0)
+        older_verdicts = self._verdicts.earlier_events(batch_id, purchases, before=0, after=self._period)
+        matches = self._match(verdicts, purchases.union(older_purchases)).union(self._match(older_verdicts, purchases))
         self._matches.write(matches, batch_id)
 
     def _match(self, verdicts: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.sources.paths import hadoop_path, literal_path
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -26,6 +30,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new, uniquely named folder for the length of the block, and remove that folder afterwards."""
+    folder = new_folder(spark, "scratch")
+    file_system, path = hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and checkpoint them, so that later steps reread them and not their source."""
     shared_folder(rows.sparkSession)
@@ -36,4 +52,4 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: better for large rows of which each reader wants a few columns."""
     path = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
