@@ -179,7 +179,8 @@ def _awkward_exports(feed: Sequence[dict]) -> list[dict]:
     usual = ["", "txn_id", *SOURCE_COLUMNS]
     first = csv_lines(rows[:500], usual)
     first += ["", " ", first[0], first[1], first[2] + ",extra,fields", first[3].rpartition(",")[0]]
-    turned = csv_lines(rows[500:], ["IS_FRAUD", "Amt", "STATE", "CATEGORY", *SOURCE_COLUMNS[3:7], *SOURCE_COLUMNS[8:12], SOURCE_COLUMNS[0], "memo, long"])
+    optional = [name for name in SOURCE_COLUMNS if name not in ("is_fraud", "amt", "state", "category")]
+    turned = csv_lines(rows[500:], ["IS_FRAUD", "Amt", "STATE", "CATEGORY", *optional, "memo, long"])
     turned += ["1,25.5,AA,food", "0,3,AA"]
     files = {
         1: first,

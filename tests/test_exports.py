@@ -31,7 +31,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, caplog, either_pla
     with caplog.at_level(logging.INFO, "tillwatch"):
         loaded = intake.load_exports(spark, str(inbox), str(tmp_path / "out"))
 
-    assert sorted(loaded.select("amount", "job").collect()) == [(1.0, 'Clerk, "senior" \\'), (2.0, "Tester"), (3.0, "Tester")]
+    jobs = sorted(loaded.select("amount", "job").collect())
+    assert jobs == [(1.0, 'Clerk, "senior" \\'), (2.0, "Tester"), (3.0, "Tester")]
     assert "unlabelled.csv: missing columns ['is_fraud']" in caplog.text
     assert f"1 file(s) have the columns {turned}" in caplog.text
     assert "Kept 3 rows, of which 1 are frauds (33.33%)" in caplog.text
@@ -66,7 +67,8 @@ def test_broken_lines_stop_nothing_and_the_audit_agrees_with_the_load(spark, tmp
 
 
 def test_the_audit_names_missing_columns_and_writes_ragged_lines(spark, awkward_data, tmp_path):
-    files = {row.file_id: row for row in intake.audit_exports(catalog.export_archive(spark, awkward_data), str(tmp_path)).collect()}
+    audit = intake.audit_exports(catalog.export_archive(spark, awkward_data), str(tmp_path))
+    files = {row.file_id: row for row in audit.collect()}
     assert (files[3].missing, files[4].repeated, files[7].missing) == (["is_fraud"], ["amt"], list(SOURCE_COLUMNS))
     ragged = spark.read.parquet(str(tmp_path / "ragged_lines"))
     assert sorted(ragged.where("file_id = 1").select("line_no", "fields").collect()) == [(503, 1), (506, 17), (507, 14)]

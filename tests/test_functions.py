@@ -14,7 +14,8 @@ from tillwatch.scaling.small import local_table
 @pytest.fixture
 def apply(spark):
     def evaluate(expression, values, data_type):
-        return [row[0] for row in local_table(spark, [(v,) for v in values], f"x {data_type}").select(expression).collect()]
+        rows = local_table(spark, [(value,) for value in values], f"x {data_type}")
+        return [result for (result,) in rows.select(expression).collect()]
 
     return evaluate
 
@@ -49,7 +50,7 @@ def test_another_time_layout_ignores_the_session_zone(apply):
 
 
 def test_epoch_seconds_and_back(apply):
-    moments = [datetime(1, 1, 1), datetime(1969, 12, 31, 23, 59, 59), datetime(2024, 3, 10, 2, 30), datetime(9999, 1, 1)]
+    moments = [datetime.min, datetime(1969, 12, 31, 23, 59, 59), datetime(2024, 3, 10, 2, 30), datetime(9999, 1, 1)]
     seconds = [int((moment - datetime(1970, 1, 1)).total_seconds()) for moment in moments]
     assert apply(times.epoch_seconds("x"), moments, "timestamp_ntz") == seconds
     assert apply(times.from_epoch_seconds("x"), seconds, "bigint") == moments

@@ -32,9 +32,8 @@ def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
 
 def test_odds_ratios_are_those_of_a_dense_fit(spark, data):
     factors = ["category", "state", "hour", "amount_range"]
-    sql = "SELECT category, state, hour::TEXT AS hour, amount_range, count(*) AS n, sum(fraud) AS f FROM timed_once GROUP BY ALL"
-    cells = sql_frame(data, sql)
-    indicators = pd.get_dummies(cells[factors], prefix_sep="=", dtype=float)
+    cells = sql_frame(data, f"SELECT {', '.join(factors)}, count(*) AS n, sum(fraud) AS f FROM timed_once GROUP BY ALL")
+    indicators = pd.get_dummies(cells[factors].astype(str), prefix_sep="=", dtype=float)
     x, n, f = indicators.assign(intercept=1.0).to_numpy(), cells.n.to_numpy(float), cells.f.to_numpy(float)
     penalty = np.append(np.full(indicators.shape[1], 2 * 0.000005 * n.sum()), 0)
     weights = np.zeros(x.shape[1])
@@ -88,7 +87,8 @@ def test_without_both_classes_every_score_is_the_fraud_share(spark, tmp_path, ro
 
 
 def test_calibration_compares_expected_and_actual_frauds(spark):
-    scores = local_table(spark, [(0.0, 1), (0.1, 0), (0.4, 1), (0.5, 2), (1.0, 1)], "fraud_probability double, is_fraud int")
+    rows = [(0.0, 1), (0.1, 0), (0.4, 1), (0.5, 2), (1.0, 1)]
+    scores = local_table(spark, rows, "fraud_probability double, is_fraud int")
     expected = [(0.0, 0.1, 1, 1, 0.0, None), (0.1, 0.5, 2, 1, 0.5, 2.0), (0.5, 1.0, 2, 1, 1.5, 1 / 1.5)]
     assert_same_rows(classifier.calibration(scores, (0.1, 0.5)).collect(), expected)
 
@@ -140,13 +140,15 @@ def test_anomaly_scores_ignore_labels_and_break_ties_by_id(spark, awkward_data,
     rows = catalog.transactions(spark, awkward_data)
     scores = anomalies.anomaly_scores(rows).drop("is_fraud")
     assert_top_percent_is_flagged(scores.toPandas())
-    assert_same_rows(anomalies.anomaly_scores(rows.withColumn("is_fraud", F.lit(0))).drop("is_fraud").collect(), scores.collect())
+    unlabelled = anomalies.anomaly_scores(rows.withColumn("is_fraud", F.lit(0))).drop("is_fraud")
+    assert_same_rows(unlabelled.collect(), scores.collect())
     assert_top_percent_is_flagged(anomalies.anomaly_scores(cleaned(spark, payments(301, at=None))).toPandas())
 
 
 def test_segments_are_compact_clusters_of_the_card_profiles(spark, large_data):
     found = cards.cardholder_segments(spark, large_data)
-    sql = "SELECT card_id, count(*), sum(fraud), avg(amt), avg((hour >= 22 OR hour < 4)::INT) FROM card_events GROUP BY 1"
+    night_share = "avg((hour >= 22 OR hour < 4)::INT)"
+    sql = f"SELECT card_id, count(*), sum(fraud), avg(amt), {night_share} FROM card_events GROUP BY card_id"
     assert_same_rows(found.drop("segment").collect(), run_sql(large_data, sql))
     found = found.toPandas()
     points = np.column_stack([np.log(found.transactions), np.log(found.avg_amount), found.night_share])
@@ -182,7 +184,8 @@ def test_the_forecast_beats_a_flat_recent_mean(spark, large_data):
 def test_the_forecast_repeats_a_steady_week_and_ignores_the_held_out_days(spark):
     days = [datetime(2024, 1, 1) + timedelta(offset) for offset in range(56)]
     rows = [row for day in days[:28] for row in payments(day.isoweekday(), at=day)] + payments(90, 90, at=days[-1])
-    found = forecast.daily_volume_forecast(cleaned(spark, rows)).select("txn_date", "forecast_transactions", "forecast_frauds")
+    found = forecast.daily_volume_forecast(cleaned(spark, rows))
+    found = found.select("txn_date", "forecast_transactions", "forecast_frauds")
     assert_same_rows(found.collect(), [(day.date(), float(day.isoweekday()), 0.0) for day in days[28:]])
 
 

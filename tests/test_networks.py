@@ -24,6 +24,7 @@ def test_busy_merchants_and_cards_are_never_expanded_into_pairs(spark):
     """Pairing the victims of either marketplace, or the merchants of the busy card, would give over 10**9 rows."""
     victims = spark.range(50_000).selectExpr("id AS card_id", "explode(array(-1L, -2L)) AS merchant_id")
     busy_card = spark.range(50_000).selectExpr("-1L AS card_id", "id AS merchant_id")
-    frauds = victims.union(busy_card).selectExpr("*", "xxhash64(card_id, merchant_id) AS txn_id", "1D AS amount", "1 AS is_fraud")
+    one_dollar_fraud = ("xxhash64(card_id, merchant_id) AS txn_id", "1D AS amount", "1 AS is_fraud")
+    frauds = victims.union(busy_card).selectExpr("*", *one_dollar_fraud)
     rings = fraud_rings(frauds).drop("card_id").distinct()
     assert sorted(rings.collect()) == [(-1, 1, 50_000.0), (0, 50_000, 100_000.0)]

@@ -46,13 +46,15 @@ def test_running_aggregates_and_previous_rows(spark, skewed_events, either_plan,
         values = [event[3] for event in group]
         before, peaks = [0, *accumulate(values)], [None, *accumulate(values, max)]
         for index, event in enumerate(group):
-            expected.append((*event, index + 1, before[index], before[-1], peaks[index], group[index - 1][2] if index else None))
+            previous_id = group[index - 1][2] if index else None
+            expected.append((*event, index + 1, before[index], before[-1], peaks[index], previous_id))
 
     rows = local_table(spark, skewed_events[::-1], EVENT_SCHEMA)
     ordered = Sequences(rows, keys, ["second", "txn_id"])
     assert ordered.is_sliced == (either_plan == "large_scale")
-    rows = ordered.with_running(rows, a=position(), b=sum_before("value"), c=sum_overall("value"), d=max_before("value"))
-    assert_same_rows(ordered.with_previous(rows, e="txn_id").collect(), expected)
+    totals = {"before": sum_before("value"), "overall": sum_overall("value"), "peak": max_before("value")}
+    rows = ordered.with_running(rows, place=position(), **totals)
+    assert_same_rows(ordered.with_previous(rows, previous_id="txn_id").collect(), expected)
 
 
 def test_a_hot_key_is_spread_over_tasks(spark, large_scale_plans):
@@ -84,7 +86,8 @@ def test_trailing_totals(spark, skewed_events, either_plan):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_skew_join_equals_a_plain_join(spark, skewed_events, either_plan, how):
     facts = local_table(spark, skewed_events + [(None, 0, 0, 0)] * 100, EVENT_SCHEMA)
-    table = local_table(spark, [(key, f"name {key}") for key in [0, 0, None, *range(2, 200, 2)]], "key int, name string")
+    names = [(key, f"name {key}") for key in [0, 0, None, *range(2, 200, 2)]]
+    table = local_table(spark, names, "key int, name string")
     assert_same_rows(skew_join(facts, table, ["key"], how).collect(), facts.join(table, "key", how).collect())
 
 
@@ -97,7 +100,8 @@ def test_skew_join_spreads_even_identical_rows(spark, large_scale_plans, hot_key
 def test_the_broadcast_check_measures_text(spark):
     limit = settings.broadcast_bytes(spark)
     assert fits_broadcast(spark.range(1000).selectExpr("id", "repeat('x', 10) AS name"))
-    assert not fits_broadcast(spark.range(1000).selectExpr("id", f"repeat('x', {limit // 1000}) AS name"), max_rows=1000)
+    few_but_long = spark.range(1000).selectExpr("id", f"repeat('x', {limit // 1000}) AS name")
+    assert not fits_broadcast(few_but_long, max_rows=1000)
     assert not fits_broadcast(spark.range(limit // 8))
 
 

@@ -44,16 +44,17 @@ def fail_after_writing(job: StreamJob, *feeds) -> None:
         job.catch_up(*feeds)
 
 
-def run_in_parts(spark, new_job, inbox: Path, parts: list[list[dict]]) -> StreamJob:
-    """Deliver the parts one by one to a restarted job. The second is processed twice."""
+def run_in_parts(spark, folder: Path, parts: list[list[dict]], job_class: type[StreamJob], **options) -> StreamJob:
+    """Deliver the parts one by one, restarting the job for each. The second is processed twice."""
     for number, part in enumerate(parts):
-        write_file(inbox / f"{number}.parquet", part)
-        feed = parquet_feed(spark, str(inbox), FEED_SCHEMA)
+        write_file(folder / "feed" / f"{number}.parquet", part)
+        feed = parquet_feed(spark, str(folder / "feed"), FEED_SCHEMA)
+        job = job_class(spark, str(folder / "job"), **options)
         if number == 1:
-            fail_after_writing(new_job(), feed)
+            fail_after_writing(job, feed)
         else:
-            new_job().catch_up(feed)
-    return new_job()
+            job.catch_up(feed)
+    return job
 
 
 @pytest.mark.parametrize(
@@ -66,12 +67,12 @@ def run_in_parts(spark, new_job, inbox: Path, parts: list[list[dict]]) -> Stream
     ],
 )
 def test_arrival_order_and_restarts_do_not_matter(spark, tmp_path, awkward_data, job, name):
-    finished = run_in_parts(spark, lambda: job(spark, str(tmp_path / "job")), tmp_path / "feed", thirds(FEED))
+    finished = run_in_parts(spark, tmp_path, thirds(FEED), job)
     assert_matches_sql(finished.result(), definition(name), awkward_data)
 
 
 def test_clean_ingest_stores_each_transaction_once_and_quarantines_the_rest(spark, tmp_path, awkward_data):
-    job = run_in_parts(spark, lambda: CleanIngest(spark, str(tmp_path / "job")), tmp_path / "feed", thirds(FEED))
+    job = run_in_parts(spark, tmp_path, thirds(FEED), CleanIngest)
     assert_matches_sql(job.result(), definition("stream_clean_ingest"), awkward_data)
     rejected = job.rejected().select("txn_id", "reason", "category", "state", "is_fraud")
     assert_matches_sql(rejected, definition("rejected_rows_quarantine"), awkward_data)
@@ -79,7 +80,7 @@ def test_clean_ingest_stores_each_transaction_once_and_quarantines_the_rest(spar
 
 def test_hourly_rates_count_every_punctual_row_and_set_the_late_ones_aside(spark, tmp_path, awkward_data):
     in_posting_order = thirds(sorted(FEED, key=lambda row: row["posted_at"]))
-    job = run_in_parts(spark, lambda: HourlyStateRates(spark, str(tmp_path / "job")), tmp_path / "feed", in_posting_order)
+    job = run_in_parts(spark, tmp_path, in_posting_order, HourlyStateRates)
     assert_matches_sql(job.result(), definition("stream_hourly_state_rates"), awkward_data)
     late = run_sql(awkward_data, "SELECT txn_id FROM timed WHERE posted_at > ts + INTERVAL 24 HOURS")
     assert_same_rows(job.late_rows().select("txn_id").collect(), late)
@@ -95,12 +96,13 @@ def test_hourly_rates_fail_loudly_if_the_feed_is_out_of_posting_order(spark, tmp
 
 
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
-    noon = datetime(2024, 1, 31, 23, 30)
-    at = {minutes: payment(noon + timedelta(minutes=minutes)) for minutes in (-30, 0, 30, 60, 91)}
+    origin = datetime(2024, 1, 31, 23, 30)
+    at = {minutes: payment(origin + timedelta(minutes=minutes)) for minutes in (-30, 0, 30, 60, 91)}
     parts = [[at[0], at[60], at[91]], [at[30], at[0]], [at[-30]]]
-    job = run_in_parts(spark, lambda: CardSessions(spark, str(tmp_path / "job")), tmp_path / "feed", parts)
+    job = run_in_parts(spark, tmp_path, parts, CardSessions)
     spans = job.result().select("start_time", "end_time", "transactions").collect()
-    minutes = [((start - noon) / timedelta(minutes=1), (end - noon) / timedelta(minutes=1), n) for start, end, n in spans]
+    minute = timedelta(minutes=1)
+    minutes = [((start - origin) / minute, (end - origin) / minute, size) for start, end, size in spans]
     assert sorted(minutes) == [(-30, 60, 4), (91, 91, 1)]
 
 
@@ -125,7 +127,7 @@ def test_streamed_scores_equal_batch_scores(spark, tmp_path, awkward_data):
     transactions, model_path = catalog.transactions(spark, awkward_data), str(tmp_path / "model")
     model = classifier.train(transactions)
     model.save(spark, model_path)
-    job = run_in_parts(spark, lambda: FraudScoring(spark, str(tmp_path / "job"), model_path), tmp_path / "feed", thirds(FEED))
+    job = run_in_parts(spark, tmp_path, thirds(FEED), FraudScoring, model_path=model_path)
     expected = classifier.score(transactions, model).select("txn_id", "posted_at", "fraud_probability").distinct()
     assert_same_rows(job.result().collect(), expected.collect())
 

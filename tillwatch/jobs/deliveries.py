@@ -34,13 +34,13 @@ class TransactionStore:
 
     def load(self, delivery: DataFrame) -> None:
         """Add the delivery's transactions that are not stored yet. Late ones join their earlier month."""
-        self._table.append_new(with_event_time(delivery).withColumn("txn_date", F.expr("date(event_time)")))
+        self._table.append_new(self._stored_form(delivery))
 
     def load_all(self, transactions: DataFrame) -> None:
-        """Load a backlog one delivery at a time, oldest first."""
-        rows = with_event_time(transactions).select("txn_id", "posted_at", *CANONICAL_COLUMNS, "event_time")
+        """Load a backlog one delivery at a time, oldest first. Copies are removed from all of it at once."""
+        rows = self._stored_form(transactions).distinct()
         for _, delivery in _by_delivery(rows.withColumn("delivery", month_of("posted_at"))):
-            self.load(delivery)
+            self._table.append_new(delivery, has_copies=False)
 
     def read(self) -> DataFrame:
         """The stored transactions. ``txn_date`` and ``txn_month`` are null where the time is unreadable."""
@@ -51,6 +51,11 @@ class TransactionStore:
         late = F.count_if(month_of("posted_at") > F.col("txn_month")).alias("late_transactions")
         return self.read().groupBy("txn_month").agg(*fraud_counts(), F.sum("amount").alias("total_amount"), late)
 
+    @staticmethod
+    def _stored_form(transactions: DataFrame) -> DataFrame:
+        txn_date = F.expr("date(event_time) AS txn_date")
+        return with_event_time(transactions).select("txn_id", "posted_at", *CANONICAL_COLUMNS, txn_date)
+
 
 class ProfileStore:
     """Running category, state and hour totals, with a snapshot kept after every delivery.
@@ -88,5 +93,5 @@ class ProfileStore:
             return
         if applied and number < applied[-1]:
             raise ValueError(f"The delivery of {month:%Y-%m} comes after a later one, whose snapshot would lack it")
-        stored = self._table.read(applied[-1:]).drop("batch")
-        self._table.write(stored.unionByName(totals).groupBy("dimension", "subject").agg(*pooled_label_totals()), number)
+        both = self._table.read(applied[-1:]).drop("batch").unionByName(totals)
+        self._table.write(both.groupBy("dimension", "subject").agg(*pooled_label_totals()), number)

@@ -53,7 +53,8 @@ def _score_cells(cells: DataFrame) -> DataFrame:
 def _is_in_top(scored: DataFrame, cells: DataFrame, percent: int) -> Column:
     """Find the cut from the cells' counts, so that only the rows tied at it have to be put in order."""
     levels = cells.groupBy(F.expr("-anomaly_score AS negated")).agg(F.sum("transactions").alias("tied"))
-    levels = Sequences(levels, [], ["negated"]).with_running(levels, above=sum_before("tied"), total=sum_overall("tied"))
+    highest_first = Sequences(levels, [], ["negated"])
+    levels = highest_first.with_running(levels, above=sum_before("tied"), total=sum_overall("tied"))
     levels = levels.withColumn("places", F.expr(f"(total * {percent} + 99) div 100 - above"))
     cut = levels.where("places BETWEEN 1 AND tied").first()
     if cut is None:

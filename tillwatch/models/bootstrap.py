@@ -17,8 +17,9 @@ _MAX_DRAWS = 11
 def _poisson_count(random_int: str) -> Column:
     """Turn a uniform 32-bit integer into a Poisson count with mean 1."""
     chances = accumulate(math.exp(-1) / math.factorial(count) for count in range(_MAX_DRAWS))
-    limits = (f"WHEN {random_int} < {int(2**32 * at_most) - 2**31} THEN {count}" for count, at_most in enumerate(chances))
-    return F.expr(f"CASE {' '.join(limits)} ELSE {_MAX_DRAWS} END")
+    limits = (int(2**32 * at_most) - 2**31 for at_most in chances)
+    branches = " ".join(f"WHEN {random_int} < {limit} THEN {count}" for count, limit in enumerate(limits))
+    return F.expr(f"CASE {branches} ELSE {_MAX_DRAWS} END")
 
 
 def fraud_rate_uncertainty(

@@ -32,9 +32,8 @@ _VALUES_PER_FEATURE = 1000
 
 def with_features(transactions: DataFrame) -> DataFrame:
     """Add the model's inputs. An unreadable time is an hour of its own."""
-    return with_event_time(transactions).withColumns(
-        {"amount_step": amount_step("amount").cast("string"), "hour_of_day": F.expr("coalesce(string(hour), 'unknown')")}
-    )
+    step, hour = amount_step("amount").cast("string"), F.expr("coalesce(string(hour), 'unknown')")
+    return with_event_time(transactions).withColumns({"amount_step": step, "hour_of_day": hour})
 
 
 def _cells(transactions: DataFrame, *columns: str) -> DataFrame:
@@ -70,7 +69,7 @@ def train_and_score(transactions: DataFrame, test_from: date, model_path: str) -
 
 
 def calibration(scores: DataFrame, edges: Sequence[float] = PROBABILITY_EDGES) -> DataFrame:
-    """Expected against actual frauds in ranges of ``fraud_probability``, to see if scores can be taken at face value."""
+    """Expected against actual frauds in ranges of ``fraud_probability``, to see if the scores can be trusted."""
     bounds = constant([0, *edges, 1], "array<double>")
     return (
         scores.groupBy(band_index("fraud_probability", edges).alias("band"))
@@ -137,12 +136,12 @@ def monthly_backtest(transactions: DataFrame, output_folder: str, months: int =
     tested = tested.take(months + 1)[:-1]
 
     def fit_before(month: date) -> Scorecard:
-        earlier = cells.where(F.col("txn_month") < F.lit(month))
-        return _fit(earlier.groupBy(*FEATURES).agg(*sums("transactions", "frauds")))
+        return _fit(cells.where(F.col("txn_month") < F.lit(month)))
 
     test_months = [row.txn_month for row in tested]
     models = dict(zip(test_months, concurrently(spark, fit_before, test_months), strict=True))
-    scores = each_once(rows.where(F.col("txn_month").isin(test_months)), "txn_month", "is_fraud", "amount", _by_month(models))
+    test_rows = rows.where(F.col("txn_month").isin(test_months))
+    scores = each_once(test_rows, "txn_month", "is_fraud", "amount", _by_month(models))
     scores = write_tables({"scores": scores}, output_folder)["scores"]
 
     rankings = "stack(2, 'amount_auc', amount, 'model_auc', fraud_probability) AS (measure, value)"

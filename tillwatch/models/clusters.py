@@ -61,7 +61,8 @@ def _assign(amounts: DataFrame, centres: list[float]) -> DataFrame:
 
 
 def _mean_x(condition: str) -> str:
-    return f"sum(x * total_transactions) FILTER (WHERE {condition}) / sum(total_transactions) FILTER (WHERE {condition})"
+    only = f"FILTER (WHERE {condition})"
+    return f"sum(x * total_transactions) {only} / sum(total_transactions) {only}"
 
 
 def cardholder_segments(transactions: DataFrame, segments: int = 5, seed: int = SEED) -> DataFrame:

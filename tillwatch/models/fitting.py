@@ -85,7 +85,8 @@ def _encode(cells: DataFrame, factors: Sequence[str], levels: list) -> DataFrame
     for factor in factors:
         own = slots.where(f"factor = '{factor}'").selectExpr(f"value AS `{factor}`", f"slot AS `{factor}_slot`")
         cells = cells.join(F.broadcast(own), factor, "left")
-    return materialize(cells.selectExpr("transactions", "frauds", *(f"`{name}_slot` AS `{name}`" for name in factors)))
+    by_slots = cells.groupBy(*(F.col(f"{factor}_slot").alias(factor) for factor in factors))
+    return materialize(by_slots.agg(*sums("transactions", "frauds")))
 
 
 class _PairSums(NamedTuple):

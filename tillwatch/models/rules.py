@@ -103,7 +103,8 @@ def _learn(cells: DataFrame, max_rules: int) -> list[Rule]:
         gain = F.col("frauds") - F.col("transactions") * (frauds / rows) ** 0.5
         conditions = [field.name for field in fields(Rule)]
         candidates = _candidates(cells.where(first_matching_rule(rules).isNull()))
-        best = candidates.where(gain >= max(2, frauds / 200)).orderBy(gain.desc(), *conditions).select(*conditions).first()
+        worthwhile = candidates.where(gain >= max(2, frauds / 200))
+        best = worthwhile.orderBy(gain.desc(), *conditions).select(*conditions).first()
         if best is None:
             break
         rules.append(Rule(*best))
@@ -119,6 +120,8 @@ def _candidates(cells: DataFrame) -> DataFrame:
     places = "stack(3, merchant_category, NULL, NULL, state, NULL, NULL) AS (merchant_category, state)"
     cells = cells.selectExpr(places, "amount", "hour", "transactions", "frauds")
     cells = cells.groupBy("merchant_category", "state", "amount", "hour").agg(*counts)
+    # A place has at most 120 cells, and partitioning by it once serves both expansions below.
+    cells = cells.repartition("merchant_category", "state")
 
     cells = cells.withColumn("bound", F.explode(constant([None, *AMOUNT_LIMITS], "array<int>")))
     limits = ["if(amount >= bound, bound, NULL) AS min_amount", "if(amount < bound, bound, NULL) AS max_amount"]
@@ -131,7 +134,7 @@ def _candidates(cells: DataFrame) -> DataFrame:
 
 
 def _outcomes(cells: DataFrame, rules: list[Rule]) -> DataFrame:
-    """One row per rule with its alerts and frauds in both periods. Only two counts per rule and period are collected."""
+    """One row per rule with its alerts and frauds in both periods."""
     tallies = cells.groupBy("is_tested", first_matching_rule(rules)).agg(*sums("transactions", "frauds")).collect()
     history = {number: (alerts, frauds) for is_tested, number, alerts, frauds in tallies if not is_tested}
     tested = {number: (alerts, frauds) for is_tested, number, alerts, frauds in tallies if is_tested}
@@ -140,7 +143,8 @@ def _outcomes(cells: DataFrame, rules: list[Rule]) -> DataFrame:
     for number, rule in enumerate(rules, start=1):
         alerts, frauds = tested.get(number, (0, 0))
         alerts_so_far, frauds_so_far = alerts_so_far + alerts, frauds_so_far + frauds
-        lines.append((number, rule.describe(), *astuple(rule), *history[number], alerts, frauds, alerts_so_far, frauds_so_far))
+        counts = (*history[number], alerts, frauds, alerts_so_far, frauds_so_far)
+        lines.append((number, rule.describe(), *astuple(rule), *counts))
 
     all_tested = sum(alerts for alerts, _ in tested.values())
     all_frauds = sum(frauds for _, frauds in tested.values())
@@ -149,4 +153,5 @@ def _outcomes(cells: DataFrame, rules: list[Rule]) -> DataFrame:
         "cumulative_recall_percent": rate_percent("frauds_so_far", F.lit(all_frauds)),
         "cumulative_alert_percent": rate_percent("alerts_so_far", F.lit(all_tested)),
     }
-    return local_table(cells.sparkSession, lines, _OUTCOME_SCHEMA).withColumns(rates).drop("alerts_so_far", "frauds_so_far")
+    outcomes = local_table(cells.sparkSession, lines, _OUTCOME_SCHEMA)
+    return outcomes.withColumns(rates).drop("alerts_so_far", "frauds_so_far")

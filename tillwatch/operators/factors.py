@@ -1,13 +1,12 @@
-"""Which attributes of a payment go with fraud, alone and in combination."""
+"""Which attributes of a payment go with fraud."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import constant
 from tillwatch.functions.money import amount_band
-from tillwatch.functions.rates import fraud_counts, label_totals, pooled_label_totals, rate_percent, sums
+from tillwatch.functions.rates import fraud_counts, label_totals, pooled_label_totals
 from tillwatch.functions.times import completed_years
-from tillwatch.operators.cleaning import each_once, fraud_only, with_event_time
+from tillwatch.operators.cleaning import with_event_time
 from tillwatch.operators.profiles import RATE_COLUMNS, with_fraud_rate, with_support
 from tillwatch.scaling.small import named_rows
 from tillwatch.workspace import materialize
@@ -21,11 +20,10 @@ FACTOR_COLUMNS = {
     "hour": "hour",
     "amount_range": "amount_range",
 }
-_COLUMNS = tuple(FACTOR_COLUMNS.values())
-_CODE_BITS = 7
 
 
-def _with_factors(transactions: DataFrame) -> DataFrame:
+def with_factors(transactions: DataFrame) -> DataFrame:
+    """Add the two attributes that are derived: ``hour`` and ``amount_range``."""
     return with_event_time(transactions).withColumn("amount_range", amount_band("amount"))
 
 
@@ -47,7 +45,7 @@ def fraud_by_demographics(transactions: DataFrame, min_count: int = 10) -> DataF
 def risk_factor_strength(transactions: DataFrame) -> DataFrame:
     """Pearson's chi-square and Cramér's V of each attribute against fraud. Null is a value of its own."""
     pairs = ", ".join(f"'{factor}', string({column})" for factor, column in FACTOR_COLUMNS.items())
-    values = _with_factors(transactions).selectExpr("is_fraud", f"stack({len(FACTOR_COLUMNS)}, {pairs})")
+    values = with_factors(transactions).selectExpr("is_fraud", f"stack({len(FACTOR_COLUMNS)}, {pairs})")
     levels = materialize(values.toDF("is_fraud", "factor", "value").groupBy("factor", "value").agg(*fraud_counts()))
     share = levels.selectExpr("sum(frauds) / sum(transactions)").scalar()
     # With two classes, a value's two cells deviate equally, and their terms collapse into this one.
@@ -63,56 +61,3 @@ def risk_factor_strength(transactions: DataFrame) -> DataFrame:
             F.expr(f"sqrt(sum({term}) / sum(transactions)) AS cramers_v"),
         )
     )
-
-
-def frequent_fraud_patterns(transactions: DataFrame, min_percent: int = 1, min_frauds: int = 3) -> DataFrame:
-    """Combinations of attribute values found in at least ``min_percent`` of the frauds, with their fraud rates.
-
-    Attributes that a pattern leaves open are null. Patterns are mined from the frauds alone, and all
-    transactions are then matched against just those.
-    """
-    if min_percent < 1:
-        raise ValueError(f"min_percent must be at least 1, got {min_percent}")
-    rows = _with_factors(transactions)
-    patterns = _mine_patterns(each_once(fraud_only(rows), *_COLUMNS), min_percent, min_frauds)
-    rate = rate_percent("frauds", "transactions").alias("fraud_rate_percent")
-    return _with_match_counts(patterns, rows).select(*_COLUMNS, "transactions", "frauds", rate)
-
-
-def _mine_patterns(frauds: DataFrame, min_percent: int, min_frauds: int) -> DataFrame:
-    """The frequent patterns. Those that set the same attributes are disjoint, so there are at most 63 * 100."""
-    sets_a_null = " OR ".join(f"(grouping({name}) = 0 AND {name} IS NULL)" for name in _COLUMNS)
-    cells = frauds.groupBy(*_COLUMNS).agg(F.count("*").alias("frauds"))
-    cube = cells.cube(*_COLUMNS).agg(*sums("frauds"), F.expr(f"{sets_a_null} AS sets_a_null"))
-    cube = materialize(cube.where(f"frauds >= {min_frauds} AND NOT sets_a_null").drop("sets_a_null"))
-    all_frauds = cube.agg(F.max("frauds")).scalar()
-    return cube.where(F.col("frauds") * 100 >= all_frauds * min_percent).dropna("all", subset=_COLUMNS)
-
-
-def _with_match_counts(patterns: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add to each pattern the number of distinct ``transactions`` that match it.
-
-    Patterns use at most 100 values of an attribute. Numbering those, with 0 for any other, packs a row into one
-    integer ``code``, and a row matches a pattern if the codes agree under the ``mask`` of the attributes it sets.
-    """
-    shifts = {name: _CODE_BITS * index for index, name in enumerate(_COLUMNS)}
-    set_bits = (f"if({name} IS NULL, 0L, {(2**_CODE_BITS - 1) << shift}L)" for name, shift in shifts.items())
-    patterns = patterns.withColumn("mask", F.expr(" + ".join(set_bits)))
-    used = patterns.agg(*(F.collect_set(name).alias(name) for name in ("mask", *_COLUMNS))).first()
-
-    code = F.lit(0)
-    for name, data_type in patterns.select(*_COLUMNS).dtypes:
-        number = F.array_position(constant(used[name], f"array<{data_type}>"), F.col(name))
-        code += F.shiftleft(F.coalesce(number, F.lit(0)), shifts[name])
-    patterns = F.broadcast(patterns.withColumn("code", code))
-    return (
-        each_once(rows, code.alias("code"))
-        .groupBy("code")
-        .agg(F.count("*").alias("transactions"))
-        .withColumn("mask", F.explode(constant(used.mask, "array<bigint>")))
-        .withColumn("code", F.expr("code & mask"))
-        .join(patterns, ["mask", "code"], "left_semi")
-        .groupBy("code")
-        .agg(*sums("transactions"))
-        .join(patterns, "code")
-    )

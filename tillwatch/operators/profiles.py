@@ -126,8 +126,8 @@ class Profiles:
         keys = ["merchant_category", "state", "hour", "label"]
         groupings = [[key] for key in keys] + ([["label", "price"]] if count_amounts else [])
         rows = with_event_time(transactions).selectExpr("*", "is_fraud AS label", "amount AS price")
-        grouped = rows.groupingSets(groupings, *keys, "price")
-        totals = materialize(with_fraud_rate(grouped.agg(*label_totals(), F.expr(_AVG_AMOUNT), F.expr(_AVG_POPULATION))))
+        aggregates = [*label_totals(), F.expr(_AVG_AMOUNT), F.expr(_AVG_POPULATION)]
+        totals = materialize(with_fraud_rate(rows.groupingSets(groupings, *keys, "price").agg(*aggregates)))
         if not count_amounts:
             return cls(totals)
         counts = totals.where("price IS NOT NULL").select("label", "price", "total_transactions")
@@ -154,7 +154,8 @@ class Profiles:
     @property
     def classes(self) -> DataFrame:
         """The number of transactions and the mean amount for each label."""
-        return self._by("label").selectExpr("label AS is_fraud", "total_transactions AS transaction_count", "avg_amount")
+        labels = self._by("label")
+        return labels.selectExpr("label AS is_fraud", "total_transactions AS transaction_count", "avg_amount")
 
     @property
     def overview(self) -> DataFrame:

@@ -64,7 +64,8 @@ def spelling_variants(transactions: DataFrame) -> DataFrame:
     spellings = transactions.selectExpr(names, "is_fraud").groupBy("dimension", "spelling").agg(*fraud_counts())
     alike = Window.partitionBy("dimension", F.lower(F.trim("spelling"))).orderBy(F.desc("transactions"), "spelling")
     usual = F.first("spelling").over(alike).alias("usual_spelling")
-    return spellings.select("dimension", "spelling", usual, "transactions", "frauds").where("spelling != usual_spelling")
+    spellings = spellings.select("dimension", "spelling", usual, "transactions", "frauds")
+    return spellings.where("spelling != usual_spelling")
 
 
 def audit_archive(archive: ExportArchive) -> dict[str, DataFrame]:

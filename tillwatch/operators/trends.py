@@ -116,12 +116,13 @@ def fraud_rate_change_breakdown(transactions: DataFrame) -> DataFrame:
     share = F.col("total_transactions") / F.sum("total_transactions").over(Window.partitionBy("txn_month"))
     # Each row is listed under its own month as "now", and under the next month as "before".
     figures = "struct(share, fraud_rate_percent AS rate)"
-    roles = f"stack(2, txn_month, {figures}, NULL, add_months(txn_month, 1), NULL, {figures}) AS (txn_month, now, before)"
+    roles = f"stack(2, txn_month, {figures}, NULL, add_months(txn_month, 1), NULL, {figures})"
     in_month = "OVER (PARTITION BY txn_month) > 0"
-    mean_share, mean_rate = "(now.share + before.share) / 2", "coalesce((now.rate + before.rate) / 2, now.rate, before.rate)"
+    mean_share = "(now.share + before.share) / 2"
+    mean_rate = "coalesce((now.rate + before.rate) / 2, now.rate, before.rate)"
     return (
         monthly.withColumn("share", share)
-        .selectExpr("merchant_category", roles)
+        .selectExpr("merchant_category", f"{roles} AS (txn_month, now, before)")
         .groupBy("txn_month", "merchant_category")
         .agg(F.max("now").alias("now"), F.max("before").alias("before"))
         .withColumn("comparable", F.expr(f"count(now) {in_month} AND count(before) {in_month}"))

@@ -61,7 +61,7 @@ def label_delay_by_month(transactions: DataFrame, updates: DataFrame) -> DataFra
 
 
 def verdict_reliability(updates: DataFrame) -> DataFrame:
-    """For each kind of reporter, how often its verdicts were overturned, to judge whose word to act on.
+    """For each kind of reporter, how often its verdicts were overturned, to decide whose word to act on.
 
     A verdict is overturned if its transaction's standing verdict differs. Reporters are compared without
     case or outer spaces, and copies of an update count once.

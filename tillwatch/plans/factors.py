@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.models import bootstrap
-from tillwatch.operators import factors
+from tillwatch.operators import factors, patterns
 from tillwatch.sources import catalog
 
 
@@ -19,7 +19,7 @@ def risk_factor_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_fraud_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combinations of attributes that recur among frauds, with their fraud rates."""
-    return factors.frequent_fraud_patterns(catalog.transactions(spark, data_dir))
+    return patterns.frequent_fraud_patterns(catalog.transactions(spark, data_dir))
 
 
 def fraud_rate_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ class ExportArchive:
 
     def columns(self) -> DataFrame:
         """One row per file and header field, with its ``position`` from 0 and its ``column_name``."""
-        return self._headers().select("file_id", F.posexplode(header_columns("header")).alias("position", "column_name"))
+        fields = F.posexplode(header_columns("header")).alias("position", "column_name")
+        return self._headers().select("file_id", fields)
 
     @cached_property
     def layouts(self) -> Layouts:

@@ -67,14 +67,14 @@ class MonthlyTable:
         on_days = f"{self.day} IN ({listed}) OR {self.day} IS NULL"
         return _read_partitions(self.spark, self.path, paths, schema).where(on_days)
 
-    def append_new(self, rows: DataFrame) -> set[date | None] | None:
+    def append_new(self, rows: DataFrame, has_copies: bool = True) -> set[date | None] | None:
         """Append each row whose key is not stored yet, once. Rows with equal keys must be copies.
 
-        Returns the argument with which :meth:`read` finds the rows again: their days, or None if the table
-        was empty before.
+        Passing ``has_copies=False`` saves a shuffle. Returns the argument with which :meth:`read` finds the
+        rows again: their days, or None if the table was empty before.
         """
         rows = rows.select(*StructType.fromDDL(self.schema).names)
-        new, days = rows.distinct(), None
+        new, days = rows.distinct() if has_copies else rows, None
         if self._partitions():
             days = distinct_days(rows, self.day)
             new = new.join(self.read(days).select(self.key), self.key, "left_anti")

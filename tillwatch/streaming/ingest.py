@@ -17,7 +17,8 @@ _FILE_ID = r"""try_cast(coalesce(
 
 def table_by_posting_date(spark: SparkSession, path: str, schema: str) -> MonthlyTable:
     """A table of transactions laid out by ``posted_date``. Copies share it, and a live batch spans few such days."""
-    return MonthlyTable(spark, path, f"{schema}, posted_date date", key="txn_id", day="posted_date", month="posted_month")
+    schema = f"{schema}, posted_date date"
+    return MonthlyTable(spark, path, schema, key="txn_id", day="posted_date", month="posted_month")
 
 
 class CleanIngest(StreamJob):

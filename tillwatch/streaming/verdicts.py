@@ -29,10 +29,11 @@ class LabelMatch(StreamJob):
         self._matches = BatchTable(spark, f"{folder}/matches", match)
 
     def prepare(self, feed: DataFrame, updates: DataFrame) -> DataFrame:
-        purchases = timed(clean(feed)).withColumn("second", epoch_seconds("event_time"))
-        purchases = purchases.selectExpr("txn_id", "merchant_category", "amount", "is_fraud AS original_label", "second")
-        verdicts = decided(updates).withColumn("second", epoch_seconds("reported_at"))
-        verdicts = verdicts.selectExpr("update_id", "txn_id", "is_fraud AS reported_label", "reported_at", "second")
+        bought, reported = (epoch_seconds(time).alias("second") for time in ("event_time", "reported_at"))
+        purchases = timed(clean(feed)).withColumnRenamed("is_fraud", "original_label")
+        purchases = purchases.select("txn_id", "merchant_category", "amount", "original_label", bought)
+        verdicts = decided(updates).withColumnRenamed("is_fraud", "reported_label")
+        verdicts = verdicts.select("update_id", "txn_id", "reported_label", "reported_at", reported)
         return purchases.unionByName(verdicts, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
