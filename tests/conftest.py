@@ -1,6 +1,5 @@
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -28,22 +27,11 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
-@contextmanager
-def _configured(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
-
-
 @pytest.fixture
 def large_scale_plans(spark) -> Iterator[None]:
     """Make tiny inputs take the plans meant for huge ones: long keys are sliced and no lookup is broadcast."""
     limits = {settings.SLICE_ROWS: "20", settings.BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with _configured(spark, limits):
+    with settings.overridden(spark, limits):
         yield
 
 

@@ -5,6 +5,7 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.made_up import csv_lines, frame, payment, payments
+from tillwatch import settings
 from tillwatch.jobs import intake
 from tillwatch.operators.cleaning import clean
 from tillwatch.schema import SOURCE_COLUMNS
@@ -40,12 +41,9 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, caplog, either_pla
 
 def test_a_file_split_over_many_tasks_keeps_its_header(spark, tmp_path):
     (tmp_path / "long.csv").write_text("\n".join(csv_lines(payment(amt=float(n)) for n in range(1, 2001))))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
-    try:
+    with settings.overridden(spark, {"spark.sql.files.maxPartitionBytes": "8192"}):
         records, _ = read_exports(spark, str(tmp_path))
         assert sorted(row.amount for row in clean(records).collect()) == list(range(1, 2001))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_restored_parts_each_start_with_the_header_and_keep_the_line_order(spark, tmp_path):

@@ -48,6 +48,16 @@ def test_odds_ratios_are_those_of_a_dense_fit(spark, data):
     assert [found[name].odds_ratio for name in indicators] == pytest.approx(np.exp(weights[:-1]), rel=0.005)
 
 
+def test_a_fit_converges_on_a_trillion_rows_with_rare_and_pure_values(spark):
+    counts = [(f"a{a}", f"b{b}", 10**11, int(10**11 / (1 + math.exp(7 - a - b)))) for a in range(3) for b in range(3)]
+    counts += [("rare", "b0", 1, 1), ("always", "b1", 10**6, 10**6), ("never", "b2", 10**9, 0)]
+    cells = local_table(spark, counts, "a string, b string, transactions bigint, frauds bigint")
+    model = fitting.fit_scorecard(cells, dict.fromkeys("ab", fitting.Ridge(fixed=1)))
+    fitted = [row[0] for row in cells.select(model.probability()).collect()]
+    assert fitted[:9] == pytest.approx([frauds / rows for *_, rows, frauds in counts[:9]], rel=1e-4)
+    assert fitted[9] < 0.1 and fitted[10] > 0.999 and fitted[11] < 1e-6
+
+
 def test_too_many_values_for_one_model_are_refused(spark, monkeypatch):
     monkeypatch.setattr(fitting, "MAX_LEVELS", 5)
     with pytest.raises(ValueError, match="more than 5 values"):
@@ -97,7 +107,7 @@ def test_explanations_add_up_to_the_score(spark, awkward_data):
     reasons = detection.fraud_score_explanations(spark, awkward_data).toPandas().sort_values("reason_rank")
     assert len(reasons) and reasons.fraud_probability.min() >= 0.05
     for _, own in reasons.groupby("txn_id"):
-        assert sorted(own.attribute) == ["amount", "category", "hour", "state"]
+        assert sorted(own.attribute) == ["amount", "amount for category", "category", "hour", "state"]
         assert own.contribution.is_monotonic_decreasing
         log_odds = own.baseline_log_odds.iloc[0] + own.contribution.sum()
         assert 1 / (1 + math.exp(-log_odds)) == pytest.approx(own.fraud_probability.iloc[0])

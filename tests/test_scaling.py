@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import accumulate, groupby, pairwise
 from types import SimpleNamespace
 
@@ -29,12 +30,8 @@ def skewed_events() -> list[tuple]:
 
 def largest_task_share(rows) -> float:
     """The share of the rows that the busiest task of the last shuffle gets."""
-    spark = rows.sparkSession
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        sizes = rows.rdd.glom().map(len).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
+    with settings.overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()).values()
     return max(sizes) / sum(sizes)
 
 

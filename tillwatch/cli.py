@@ -46,6 +46,10 @@ def _report(args: argparse.Namespace) -> None:
         tables[name].orderBy(tables[name].columns[0]).show(_PRINTED_ROWS, truncate=False)
 
 
+def _restore(args: argparse.Namespace) -> None:
+    catalog.export_archive(build_session(), args.data).restore(args.output)
+
+
 def _list(args: argparse.Namespace) -> None:
     for name, query in all_queries().items():
         print(f"{name:30}{inspect.getdoc(query)}")
@@ -96,6 +100,11 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     report.add_argument("--format", choices=_FORMATS, default="parquet")
     report.set_defaults(run=_report)
 
+    restore = commands.add_parser("restore", help="turn the archived exports back into CSV files")
+    restore.add_argument("data", help="folder with the input tables")
+    restore.add_argument("output", help="new folder for the files")
+    restore.set_defaults(run=_restore)
+
     commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list)
 
     query = commands.add_parser("query", help="run a ready-made query")

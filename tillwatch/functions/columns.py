@@ -22,6 +22,6 @@ def evaluate_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def constant(value: list | dict, data_type: str) -> Column:
+def constant(value: list | dict | None, data_type: str) -> Column:
     """An array or map literal of any length, handed to the JVM in a single call."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

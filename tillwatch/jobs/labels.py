@@ -41,7 +41,7 @@ class LabelStore:
         touched = skew_join(self._transactions.read(), mentioned, ["txn_id"], "inner")
         touched = materialize(newest_versions(touched, "txn_id"))
 
-        unknown = updates.distinct().join(touched.select("txn_id"), "txn_id", "left_anti")
+        unknown = skew_join(updates, mentioned.join(touched, "txn_id", "left_anti"), ["txn_id"], "inner")
         self._set_aside.append_new(unknown.withColumn("reported_date", F.expr("date(reported_at)")))
 
         is_newer = "update_id IS NULL OR struct(verdict_at, verdict_id) > struct(reported_at, update_id)"

@@ -22,18 +22,35 @@ from tillwatch.scaling.small import concurrently, local_table
 from tillwatch.sources.storage import write_tables
 from tillwatch.workspace import materialize
 
-FEATURES = ("merchant_category", "amount_step", "state", "hour_of_day")
+# The model's inputs, with the penalty on each. Frauds come in bursts on a card, and a card stays in its state,
+# so a state's rows overstate the evidence about it, and its weight is held much closer to zero.
+FEATURES = {
+    "merchant_category": Ridge(fixed=1),
+    "amount_step": Ridge(fixed=1),
+    "amount_in_category": Ridge(fixed=2),
+    "hour_of_day": Ridge(fixed=1),
+    "state": Ridge(fixed=30),
+}
+_VALUES_PER_FEATURE = 1000
+
 PROBABILITY_EDGES = (0.001, 0.003, 0.01, 0.03, 0.1, 0.3)
 
-# Frauds come in bursts on a few cards, so rows overstate the evidence, and the prior is kept fairly tight.
-_RIDGE = Ridge(fixed=1.0, per_row=1e-6)
-_VALUES_PER_FEATURE = 1000
+# What the features are made from. These few narrow columns are all that training shuffles.
+_ATTRIBUTES = ("merchant_category", "step", "hour", "state")
 
 
-def with_features(transactions: DataFrame) -> DataFrame:
-    """Add the model's inputs. An unreadable time is an hour of its own."""
-    step, hour = amount_step("amount").cast("string"), F.expr("coalesce(string(hour), 'unknown')")
-    return with_event_time(transactions).withColumns({"amount_step": step, "hour_of_day": hour})
+def _with_attributes(transactions: DataFrame) -> DataFrame:
+    return with_event_time(transactions).withColumn("step", amount_step("amount"))
+
+
+def _with_features(attributes: DataFrame) -> DataFrame:
+    """An unreadable time is an hour of its own, and amounts within a category are taken three steps at a time."""
+    return attributes.selectExpr(
+        "*",
+        "string(step) AS amount_step",
+        "concat(floor(step / 3), ' in ', merchant_category) AS amount_in_category",
+        "coalesce(string(hour), 'unknown') AS hour_of_day",
+    )
 
 
 def _cells(transactions: DataFrame, *columns: str) -> DataFrame:
@@ -41,17 +58,18 @@ def _cells(transactions: DataFrame, *columns: str) -> DataFrame:
 
 
 def _fit(cells: DataFrame) -> Scorecard:
-    return fit_scorecard(cells, FEATURES, _RIDGE, tolerance=0.2, commonest=_VALUES_PER_FEATURE)
+    return fit_scorecard(_with_features(cells), FEATURES, tolerance=0.2, commonest=_VALUES_PER_FEATURE)
 
 
 def train(transactions: DataFrame) -> Scorecard:
     """Learn a fraud model from labelled transactions."""
-    return _fit(_cells(with_features(transactions), *FEATURES))
+    return _fit(_cells(_with_attributes(transactions), *_ATTRIBUTES))
 
 
 def score(transactions: DataFrame, model: Scorecard) -> DataFrame:
     """Add ``fraud_probability``. Labels are not read."""
-    return with_features(transactions).withColumn("fraud_probability", evaluate_once(model.probability()))
+    features = _with_features(_with_attributes(transactions))
+    return features.withColumn("fraud_probability", evaluate_once(model.probability()))
 
 
 def split_at(transactions: DataFrame, test_from: date) -> tuple[DataFrame, DataFrame]:
@@ -89,12 +107,13 @@ def explain_scores(transactions: DataFrame, model: Scorecard, min_probability: f
     """For each transaction scored at least ``min_probability``, one row per attribute, the most incriminating first.
 
     ``contribution`` is what the attribute adds to the log-odds of an average training row, and ``odds_factor``
-    is the same as a multiplier. The model is additive, so these are exact Shapley values: with
-    ``baseline_log_odds`` they add up to the log-odds of the score.
+    is the same as a multiplier. The model is additive, so the contributions and ``baseline_log_odds`` add up
+    to exactly the log-odds of the score.
     """
     shown = {
         "merchant_category": ("category", F.col("merchant_category")),
         "amount_step": ("amount", money_label("amount")),
+        "amount_in_category": ("amount for category", F.concat_ws(" in ", money_label("amount"), "merchant_category")),
         "state": ("state", F.col("state")),
         "hour_of_day": ("hour", hour_label("hour")),
     }
@@ -129,8 +148,8 @@ def monthly_backtest(transactions: DataFrame, output_folder: str, months: int =
     computed exactly from that table.
     """
     spark = transactions.sparkSession
-    rows = with_features(timed(transactions)).withColumn("txn_month", month_of("event_time"))
-    cells = _cells(rows, "txn_month", *FEATURES)
+    rows = _with_attributes(timed(transactions)).withColumn("txn_month", month_of("event_time"))
+    cells = _cells(rows, "txn_month", *_ATTRIBUTES)
     # The earliest of these has nothing to learn from, or is one too many.
     tested = cells.groupBy("txn_month").agg(*sums("transactions", "frauds")).orderBy(F.desc("txn_month"))
     tested = tested.take(months + 1)[:-1]
@@ -140,7 +159,7 @@ def monthly_backtest(transactions: DataFrame, output_folder: str, months: int =
 
     test_months = [row.txn_month for row in tested]
     models = dict(zip(test_months, concurrently(spark, fit_before, test_months), strict=True))
-    test_rows = rows.where(F.col("txn_month").isin(test_months))
+    test_rows = _with_features(rows.where(F.col("txn_month").isin(test_months)))
     scores = each_once(test_rows, "txn_month", "is_fraud", "amount", _by_month(models))
     scores = write_tables({"scores": scores}, output_folder)["scores"]
 
@@ -171,5 +190,5 @@ def odds_ratios(transactions: DataFrame, penalty: float = 0.000005) -> DataFrame
         "amount_range": amount_band("amount"),
     }
     cells = _cells(timed(transactions).withColumns(factors), *factors)
-    model = fit_scorecard(cells, list(factors), Ridge(per_row=penalty))
+    model = fit_scorecard(cells, dict.fromkeys(factors, Ridge(per_row=penalty)))
     return model.table(transactions.sparkSession).withColumn("odds_ratio", F.exp("weight")).drop("weight")

@@ -7,7 +7,7 @@ penalty make the problem badly conditioned.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 from typing import NamedTuple
@@ -39,26 +39,30 @@ class Ridge:
 
 
 def fit_scorecard(
-    cells: DataFrame, factors: Sequence[str], ridge: Ridge, tolerance: float = 0.02, commonest: int | None = None
+    cells: DataFrame, ridges: Mapping[str, Ridge], tolerance: float = 0.02, commonest: int | None = None
 ) -> Scorecard:
-    """Fit to ``cells``: one non-null text column per factor, with counts in ``transactions`` and ``frauds``.
+    """Fit to ``cells``, which have counts in ``transactions`` and ``frauds``, and a non-null text column per factor.
 
-    ``cells`` is read twice, so it should be materialized. Fitting ends with the first step that moves no
-    weight by more than ``tolerance``; the error left is about its square. With ``commonest``, only that many
-    values of each factor get a weight. If either class is absent, the model gives every row the fraud share.
+    ``ridges`` names the factors, each with the penalty on its weights. ``cells`` is read twice, so it should be
+    materialized. Fitting ends with the first step that moves no weight by more than ``tolerance``; the error
+    left is about its square. With ``commonest``, only that many values of each factor get a weight. If either
+    class is absent, the model gives every row the fraud share.
     """
+    factors = list(ridges)
     levels, rows, frauds = _count_levels(cells, factors, commonest)
     if frauds in (0, rows):
         return Scorecard(math.inf if frauds else -math.inf, rows)
 
     # Slot 0 holds the intercept, which is not penalised. Each weight starts from its level's own fraud rate.
-    strength = 2 * (ridge.fixed + ridge.per_row * rows)
-    penalty = np.array([0.0] + [strength] * len(levels))
-    lifts = [(level.frauds + strength + 1) / (level.transactions * frauds / rows + strength + 1) for level in levels]
-    start = np.log([frauds / (rows - frauds), *lifts])
-    weights = _minimise(_encode(cells, factors, levels), factors, start, penalty, tolerance).tolist()
-    fitted = (Level(it.factor, it.value, it.transactions, w) for it, w in zip(levels, weights[1:], strict=True))
-    return Scorecard(weights[0], rows, tuple(fitted))
+    penalty, start = [0.0], [frauds / (rows - frauds)]
+    for level in levels:
+        strength = 2 * (ridges[level.factor].fixed + ridges[level.factor].per_row * rows)
+        penalty.append(strength)
+        start.append((level.frauds + strength + 1) / (level.transactions * frauds / rows + strength + 1))
+    encoded = _encode(cells, factors, levels)
+    intercept, *weights = _minimise(encoded, factors, np.log(start), np.array(penalty), tolerance).tolist()
+    fitted = (Level(it.factor, it.value, it.transactions, weight) for it, weight in zip(levels, weights, strict=True))
+    return Scorecard(intercept, rows, tuple(fitted))
 
 
 def _count_levels(cells: DataFrame, factors: Sequence[str], commonest: int | None) -> tuple[list, int, int]:

@@ -100,18 +100,15 @@ def repeated_export_lines(archive: ExportArchive) -> DataFrame:
     ``file_id``, and lines are compared by their SHA-256 digest so that no text is shuffled.
     """
     digest = F.expr("unhex(sha2(line_text, 256)) AS digest")
-    lines = materialize(archive.data_lines().groupBy("file_id", digest).agg(F.count("*").alias("copies")))
-    delivered = lines.groupBy("file_id").agg(F.sum("copies").alias("data_lines"), F.count("*").alias("different"))
-    firsts = lines.groupBy("digest").agg(F.min("file_id").alias("file_id"))
-    novel = firsts.groupBy("file_id").agg(F.count("*").alias("new_lines"))
-    return (
-        delivered.join(novel, "file_id", "left")
-        .fillna(0)
-        .selectExpr(
-            "file_id",
-            "data_lines",
-            "data_lines - different AS repeated_in_file",
-            "different - new_lines AS seen_in_earlier_file",
-            "new_lines",
-        )
+    lines = archive.data_lines().groupBy("file_id", digest).agg(F.count("*").alias("copies"))
+    # One row per export with its totals, and one per distinct line, credited to the first export that had it.
+    tallies = lines.groupingSets([["file_id"], ["digest"]], "file_id", "digest").agg(
+        F.min("file_id").alias("export"), F.sum("copies").alias("copies"), F.count("*").alias("different")
+    )
+    exports = tallies.groupBy(F.col("export").alias("file_id")).agg(
+        F.expr("max(copies) FILTER (WHERE digest IS NULL) AS data_lines"),
+        F.expr("max(different) FILTER (WHERE digest IS NULL) AS different"),
+        F.expr("count(digest) AS new_lines"),
     )
+    repeats = ("data_lines - different AS repeated_in_file", "different - new_lines AS seen_in_earlier_file")
+    return exports.selectExpr("file_id", "data_lines", *repeats, "new_lines")

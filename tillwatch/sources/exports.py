@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import constant
 from tillwatch.functions.text import split_fields
 from tillwatch.scaling.joins import skew_join
 from tillwatch.schema import SOURCE_COLUMNS
@@ -97,9 +98,13 @@ class Layouts:
 
     @cached_property
     def _summary(self) -> Row:
-        """The longest line, and for each source column the positions at which any file has it."""
+        """The ``longest`` line, the ``usual`` layout, and the ``positions`` at which any file has each column."""
         used = ", ".join(f"sort_array(collect_set(positions[{index}]))" for index in range(len(SOURCE_COLUMNS)))
-        return self.files.selectExpr("coalesce(max(longest_line), 0) AS longest", f"array({used}) AS positions").first()
+        return self.files.selectExpr(
+            "coalesce(max(longest_line), 0) AS longest",
+            "mode(struct(positions, size(columns)), true) AS usual",
+            f"array({used}) AS positions",
+        ).first()
 
     @property
     def csv_options(self) -> dict[str, str]:
@@ -117,9 +122,19 @@ class Layouts:
         return ", ".join(f"_c{place} string" for place in range(last + 2))
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Add ``positions`` and the number of ``header_fields`` of each row's file."""
-        layout = self.files.selectExpr(self._key, "positions", "size(columns) AS header_fields")
-        return skew_join(rows, layout, [self._key], "inner")
+        """Add ``positions`` and the number of ``header_fields`` of each row's file.
+
+        Only the files that depart from the usual layout are joined, which keeps that side small or empty.
+        """
+        positions, width = self._summary.usual or (None, 0)
+        usual_positions = constant(positions, "array<int>")
+        layouts = self.files.selectExpr(self._key, "positions", "size(columns) AS header_fields")
+        unusual = layouts.where(~F.col("positions").eqNullSafe(usual_positions) | (F.col("header_fields") != width))
+        return (
+            skew_join(rows, unusual, [self._key])
+            .withColumn("positions", F.when(F.isnull("header_fields"), usual_positions).otherwise(F.col("positions")))
+            .fillna({"header_fields": width})
+        )
 
     def name_fields(self, fields: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Turn positional fields, after :meth:`attach`, into the source columns. All are null in a refused file."""

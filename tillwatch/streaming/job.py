@@ -6,7 +6,10 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch import settings
+
 _CHECK_EVERY_SECONDS = 10
+_SMALL_STATE_PARTITIONS = 8
 
 
 class StreamJob(ABC):
@@ -58,6 +61,18 @@ class StreamJob(ABC):
         return self.run(*feeds, availableNow=True)
 
 
+class SmallStateJob(StreamJob):
+    """A job whose aggregate has few keys, however much data flows through it.
+
+    Spark gives a new stream one state store per shuffle partition, and commits each in every batch. A session
+    sized for large shuffles would have thousands of nearly empty ones, so the stream starts with a few.
+    """
+
+    def start(self, *feeds: DataFrame, **trigger) -> list[StreamingQuery]:
+        with settings.overridden(self.spark, {"spark.sql.shuffle.partitions": str(_SMALL_STATE_PARTITIONS)}):
+            return super().start(*feeds, **trigger)
+
+
 def _check_nothing_dropped(query: StreamingQuery) -> None:
     operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
     if any(operator.numRowsDroppedByWatermark for operator in operators):

@@ -11,11 +11,11 @@ from tillwatch.operators.profiles import MIN_CATEGORY_ROWS, fraud_rate_by, with_
 from tillwatch.operators.ranking import with_risk_level
 from tillwatch.scaling.sequences import Sequences, position
 from tillwatch.sources.storage import BatchTable, newest_versions
-from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.job import SmallStateJob
 from tillwatch.workspace import materialize
 
 
-class CategoryRisk(StreamJob):
+class CategoryRisk(SmallStateJob):
     """Keeps the ranked category risk table current. The state is one row of totals per category."""
 
     output_mode = "complete"
@@ -41,7 +41,7 @@ class CategoryRisk(StreamJob):
         return self._snapshots.latest()
 
 
-class HourlyStateRates(StreamJob):
+class HourlyStateRates(SmallStateJob):
     """Each state's fraud rate per clock hour of purchase time. The feed must come in posting order.
 
     A row posted more than ``max_delay`` seconds after its purchase is not counted, and goes to a side table.

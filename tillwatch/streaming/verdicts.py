@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import DAY, epoch_seconds, from_epoch_seconds
 from tillwatch.operators.cleaning import clean, timed
 from tillwatch.operators.verdicts import decided
+from tillwatch.scaling.joins import skew_join
 from tillwatch.sources.storage import BatchTable
 from tillwatch.streaming.job import StreamJob
 from tillwatch.streaming.journal import Journal
@@ -45,11 +46,11 @@ class LabelMatch(StreamJob):
         self._matches.write(matches, batch_id)
 
     def _match(self, verdicts: DataFrame, purchases: DataFrame) -> DataFrame:
-        """Both sides go straight into the shuffle, so Spark can split a purchase that has very many verdicts."""
         bought_at = from_epoch_seconds("second").alias("bought_at")
+        purchases = purchases.select("txn_id", "merchant_category", "amount", "original_label", bought_at)
+        verdicts = verdicts.select("update_id", "txn_id", "reported_label", "reported_at")
         return (
-            verdicts.select("update_id", "txn_id", "reported_label", "reported_at")
-            .join(purchases.select("txn_id", "merchant_category", "amount", "original_label", bought_at), "txn_id")
+            skew_join(verdicts, purchases, ["txn_id"], "inner")
             .where(f"reported_at BETWEEN bought_at AND bought_at + INTERVAL {self._period} SECONDS")
             .withColumn("delay_seconds", F.expr("bigint(reported_at - bought_at)"))
         )
