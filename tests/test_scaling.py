@@ -68,6 +68,12 @@ def test_slices_grow_rather_than_multiply(spark, large_scale_plans, monkeypatch)
     assert ordered.with_running(rows, rank=position()).where("rank = id + 1").count() == 5000
 
 
+def test_the_greatest_number_of_slices_is_planned_and_searched_quickly(spark, large_scale_plans):
+    rows = spark.range(650_000).selectExpr("id div 1000000 AS key", "id")
+    ranked = Sequences(rows, ["key"], ["id"]).with_running(rows, rank=position())
+    assert ranked.where("rank = id + 1").count() == 650_000
+
+
 def test_trailing_totals(spark, skewed_events, either_plan):
     expected = []
     for event in skewed_events:

@@ -14,10 +14,10 @@ def as_column(value: ColumnOrName) -> Column:
 
 
 def evaluate_once(value: Column) -> Column:
-    """Select a costly expression so that later filters read its result.
+    """Select a costly expression so that later steps read its result.
 
-    Spark pushes a filter below a projection by copying the projected expression into it, which would
-    parse the same text once per mention. It does not push a filter through ``explode``.
+    Spark moves a filter below a projection by copying the projected expression into it, which would
+    parse the same text once per mention. It never copies the result of ``explode``.
     """
     return F.explode(F.array(value))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch import settings
-from tillwatch.functions.columns import ColumnOrName
+from tillwatch.functions.columns import ColumnOrName, evaluate_once
 from tillwatch.workspace import materialize
 
 # Slices grow once there would be more than this many, which bounds the two tables that are broadcast.
@@ -170,7 +170,8 @@ class Sequences:
             step = 1 << bit
             passed = f"get(_cuts, _slice + {step - 1}).place < _place"
             rows = rows.withColumn("_slice", F.expr(f"if({passed}, _slice + {step}, _slice)"))
-        return rows.drop("_place")
+        # Spark traces a join key back by inlining its definition, which here would triple with every step.
+        return rows.drop("_place").withColumn("_slice", evaluate_once(F.col("_slice")))
 
     def _find_cuts(self) -> tuple[DataFrame | None, int]:
         """The sorted cut rows of each long key, and the steps needed to search them; None if no key is long."""

@@ -1,7 +1,7 @@
 """Streams that watch each card's activity. Copies count once, and a late row corrects earlier output.
 
-Each batch recomputes only the cards and times that it touches, and stores the rows that changed. Before any
-window, a card's events are reduced to slots of the calendar, so a very busy card cannot overload a task.
+Each batch recomputes only the cards and times that it touches, and stores the rows that changed. A card's
+events are either sliced or reduced to slots of the calendar first, so a very busy card cannot overload a task.
 """
 
 from abc import abstractmethod
@@ -147,7 +147,8 @@ class CardSessions(CardMonitor):
             recent = self._output.read(earlier).where(F.col("end_second") >= F.lit(reachable))
             stored = _standing(recent.join(arrivals.select("card_id").distinct(), "card_id", "left_semi"))
             pieces = pieces.unionByName(stored.withColumn("is_new", F.lit(False)))
-        return self._join_up(pieces)
+        # Written in this order, the sessions that a later batch cannot reach are skipped by their statistics.
+        return self._join_up(pieces).sortWithinPartitions("end_second")
 
     def _join_up(self, pieces: DataFrame) -> DataFrame:
         """Merge pieces that come within the gap. The first piece of a session stands for it and absorbs the rest."""
