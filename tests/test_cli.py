@@ -6,18 +6,23 @@ from tillwatch.plans.index import all_queries
 from tillwatch.schema import SOURCE_COLUMNS
 
 
-def test_the_report_command_writes_every_table(spark, tmp_path, capsys):
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_the_report_command_writes_every_table(spark, tmp_path, capsys, file_format):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "good.csv").write_text("\n".join(csv_lines(payments(400, 100))))
     (tmp_path / "in" / "bad.csv").write_text("\n".join(csv_lines(payments(5), SOURCE_COLUMNS[:-1])))
-    assert main(["report", str(tmp_path / "in"), str(tmp_path / "out"), "--sample-fraction", "0.5"]) == 0
+    options = ["--sample-fraction", "0.5", "--format", file_format]
+    assert main(["report", str(tmp_path / "in"), str(tmp_path / "out"), *options]) == 0
+
+    def first_row(table: str):
+        return spark.read.load(str(tmp_path / "out" / table), file_format, header=True).first()
 
     expected = {"fraud_by_category", "amount_stats", "amount_bands", "fraud_by_state", "fraud_by_hour", "key_findings"}
     expected |= {"category_risk_table", "state_ranking", "amount_summary", "hourly_report"}
     expected |= {"category_series", "amount_series", "hour_series", "state_series"}
     assert expected <= {path.name for path in (tmp_path / "out").iterdir()}
-    assert 150 < spark.read.parquet(str(tmp_path / "out" / "overview")).first().total_records < 250
-    assert spark.read.parquet(str(tmp_path / "out" / "refused_files")).first().source_file.endswith("bad.csv")
+    assert 150 < int(first_row("overview").total_records) < 250
+    assert first_row("refused_files").source_file.endswith("bad.csv")
     assert "Key findings" in capsys.readouterr().out
 
 
@@ -28,6 +33,12 @@ def test_a_failed_run_logs_its_error_and_ends_as_failed(spark, tmp_path, caplog,
     assert not (tmp_path / "out").exists()
 
 
+def test_archived_exports_are_restored_only_into_a_new_folder(spark, awkward_data, tmp_path):
+    assert main(["restore", awkward_data, str(tmp_path / "exports")]) == 0
+    assert len(list(tmp_path.glob("exports/file_id=*"))) == 7
+    assert main(["restore", awkward_data, str(tmp_path / "exports")]) == 1
+
+
 def test_queries_are_listed_and_run_by_name(spark, small_data, tmp_path, capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

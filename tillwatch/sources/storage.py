@@ -13,6 +13,14 @@ from tillwatch.sources.paths import literal_path, matching_paths
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Spark trims values when it writes CSV, which would merge categories that differ only in spaces.
+_CSV_TABLE_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def _read_partitions(spark: SparkSession, table: str, partitions: Sequence[str], schema: str) -> DataFrame:
     if not partitions:
@@ -23,14 +31,17 @@ def _read_partitions(spark: SparkSession, table: str, partitions: Sequence[str],
 def write_tables(tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet") -> dict[str, DataFrame]:
     """Write each table to ``folder/<name>``, replacing that table of an earlier run, and return them read back.
 
-    The folder is created if it is missing. Nothing else in it is touched.
+    The folder is created if it is missing, and nothing else in it is touched. CSV has no lists, so in that
+    format their items are joined with semicolons.
     """
-    options = {"header": True, "escape": '"'} if file_format == "csv" else {}
+    options = _CSV_TABLE_OPTIONS if file_format == "csv" else {}
 
     def write(name: str) -> DataFrame:
         table, path = tables[name], f"{folder}/{name}"
-        untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        table.write.save(path, file_format, "overwrite", **options, **untrimmed)
+        if file_format == "csv":
+            lists = [column for column, data_type in table.dtypes if data_type == "array<string>"]
+            table = table.withColumns({column: F.array_join(column, ";") for column in lists})
+        table.write.save(path, file_format, "overwrite", **options)
         return table.sparkSession.read.load(literal_path(path), file_format, table.schema, **options)
 
     spark = next(iter(tables.values())).sparkSession
