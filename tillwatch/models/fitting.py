@@ -26,6 +26,9 @@ from tillwatch.workspace import materialize
 MAX_LEVELS = 200_000
 MAX_LEVEL_PAIRS = 20_000_000
 
+# A weight starts at only part of its level's own effect, because the factors overlap.
+_STARTING_SHARE = 0.6
+
 _MAX_ITERATIONS = 100
 _MAX_STEP = 3.0
 
@@ -53,14 +56,15 @@ def fit_scorecard(
     if frauds in (0, rows):
         return Scorecard(math.inf if frauds else -math.inf, rows)
 
-    # Slot 0 holds the intercept, which is not penalised. Each weight starts from its level's own fraud rate.
-    penalty, start = [0.0], [frauds / (rows - frauds)]
+    # Slot 0 holds the intercept, which is not penalised.
+    penalty, start = [0.0], [math.log(frauds / (rows - frauds))]
     for level in levels:
         strength = 2 * (ridges[level.factor].fixed + ridges[level.factor].per_row * rows)
         penalty.append(strength)
-        start.append((level.frauds + strength + 1) / (level.transactions * frauds / rows + strength + 1))
+        lift = (level.frauds + strength + 1) / (level.transactions * frauds / rows + strength + 1)
+        start.append(_STARTING_SHARE * math.log(lift))
     encoded = _encode(cells, factors, levels)
-    intercept, *weights = _minimise(encoded, factors, np.log(start), np.array(penalty), tolerance).tolist()
+    intercept, *weights = _minimise(encoded, factors, np.array(start), np.array(penalty), tolerance).tolist()
     fitted = (Level(it.factor, it.value, it.transactions, weight) for it, weight in zip(levels, weights, strict=True))
     return Scorecard(intercept, rows, tuple(fitted))
 
