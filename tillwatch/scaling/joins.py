@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
 from tillwatch import settings
 from tillwatch.workspace import materialize
@@ -16,22 +16,25 @@ _MAX_HOT_KEYS = 10_000
 _MAX_WAYS = 4096
 _ROW_OVERHEAD_BYTES = 16
 _SLOT_BYTES = 8
+_SALTABLE = ("left", "inner")
 
 
 def fits_broadcast(table: DataFrame, max_rows: int | None = None) -> bool:
     """Whether ``table`` is within the broadcast limit.
 
     The table is measured with one aggregate, unless ``max_rows``, a known upper bound on its rows, already
-    shows that it fits. Arrays are taken to hold fixed-width elements.
+    shows that it fits. Nested values other than arrays of numbers count as the length of their JSON text.
     """
     limit = settings.broadcast_bytes(table.sparkSession)
     fixed = _ROW_OVERHEAD_BYTES + _SLOT_BYTES * len(table.columns)
     variable = []
     for field in table.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             variable.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, ArrayType):
+        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
             variable.append(f"coalesce(array_size(`{field.name}`), 0) * {_SLOT_BYTES}")
+        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+            variable.append(f"coalesce(octet_length(to_json(`{field.name}`)), 0)")
     if max_rows is not None and not variable and max_rows * fixed <= limit:
         return True
     row_bytes = " + ".join([str(fixed), *variable])
@@ -50,6 +53,11 @@ def skew_join(
     return SkewedSide(facts, keys).join(table, how, max_rows)
 
 
+def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """:func:`skew_join` for a ``table`` that grows with the facts, and so is never worth measuring."""
+    return SkewedSide(facts, keys).shuffle_join(table, how)
+
+
 class SkewedSide:
     """The large side of :func:`skew_join`.
 
@@ -73,10 +81,14 @@ class SkewedSide:
 
     def join(self, table: DataFrame, how: str = "left", max_rows: int | None = None) -> DataFrame:
         """Join the facts to ``table``."""
-        if how not in ("left", "inner"):
-            raise ValueError(f"Only left and inner joins can be salted, got {how!r}")
-        if fits_broadcast(table, max_rows):
+        if how in _SALTABLE and fits_broadcast(table, max_rows):
             return self._facts.join(F.broadcast(table), self._keys, how)
+        return self.shuffle_join(table, how)
+
+    def shuffle_join(self, table: DataFrame, how: str = "left") -> DataFrame:
+        """Join by shuffling both sides, with the rows of each hot key spread over several tasks."""
+        if how not in _SALTABLE:
+            raise ValueError(f"Only left and inner joins can be salted, got {how!r}")
         copies = (
             table.join(F.broadcast(self._hot_keys), self._keys, "left")
             .withColumn("_salt", F.expr("explode(sequence(0, coalesce(_ways, 1) - 1))"))

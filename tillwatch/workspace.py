@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,15 +12,20 @@ from tillwatch.sources.paths import hadoop_path, literal_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The temporary folders made so far in the innermost ``releasing`` block.
+_owned: ContextVar[list[str] | None] = ContextVar("owned_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can read and write")
         folder = tempfile.mkdtemp(prefix="tillwatch-")
+        file_system, path = hadoop_path(spark, folder)
+        file_system.deleteOnExit(path)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -30,16 +36,44 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder that lasts until the enclosing :func:`releasing` block ends, or else the application."""
+    folder = new_folder(spark, purpose)
+    file_system, path = hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    if (owned := _owned.get()) is not None:
+        owned.append(folder)
+    return folder
+
+
+@contextmanager
+def releasing(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the temporary folders made in it. Write results out before then."""
+    owned: list[str] = []
+    token = _owned.set(owned)
+    try:
+        yield
+    finally:
+        _owned.reset(token)
+        for folder in owned:
+            _remove(spark, folder)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """Make a new, uniquely named folder for the length of the block, and remove that folder afterwards."""
-    folder = new_folder(spark, "scratch")
-    file_system, path = hadoop_path(spark, folder)
-    file_system.mkdirs(path)
+    folder = temporary_folder(spark, "scratch")
     try:
         yield folder
     finally:
-        file_system.delete(path, True)
+        _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = hadoop_path(spark, own_folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,8 +82,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet: better for large rows of which each reader wants a few columns."""
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+def stage(rows: DataFrame, purpose: str, scratch: str | None = None) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: better for large rows of which each reader wants a few columns.
+
+    The files go into ``scratch``, a :func:`scratch_folder`, or else into a :func:`temporary_folder` of their own.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch or temporary_folder(spark, 'staged')}/{purpose}-{uuid.uuid4().hex}"
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
