@@ -42,8 +42,9 @@ def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
 
 def restore(rows: DataFrame, **added: Column) -> DataFrame:
     """Undo :func:`set_aside` and append the given columns, in place of any of the same name."""
-    own = [F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names if name.lower() not in added]
-    return rows.select(*own, *(value.alias(name) for name, value in added.items()))
+    own = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
+    # Named only afterwards, the caller's columns cannot be mistaken for working ones within the same projection.
+    return rows.select(*(F.col("row")[name] for name in own), *added.values()).toDF(*own, *added)
 
 
 def settle(rows: DataFrame, purpose: str, scratch: str | None = None) -> DataFrame:
