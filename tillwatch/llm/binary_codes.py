@@ -58,19 +58,20 @@ def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarra
 def fit_index(sample: np.ndarray, key_bits: int, min_cosine: float, recall: float, seed: int) -> CodeIndex:
     """Learn codes from a sample of unit vectors, with as many tables as it takes to reach ``recall``.
 
-    Recall is measured on the hardest pairs there can be: sample vectors with partners at exactly ``min_cosine``. The
-    code grows by further rotations, each learned from its own start, until it has enough bits for the tables.
+    Half of the sample is learned from. Recall is measured on the other half, and on the hardest pairs there can be:
+    with partners at exactly ``min_cosine``. The code grows by further rotations, each learned from its own start, until
+    it has enough bits for the tables. The radius is wide enough for all trial pairs of both halves.
     """
     random = np.random.default_rng(seed)
     mean = sample.mean(axis=0)
     centre = mean * _MAX_CENTRE_NORM / max(np.linalg.norm(mean), _MAX_CENTRE_NORM)
-    components = np.linalg.svd(sample - centre, full_matrices=False)[2][:_MAX_COMPONENTS].T
-    points = (sample - centre) @ components
+    components = np.linalg.svd(sample[::2] - centre, full_matrices=False)[2][:_MAX_COMPONENTS].T
+    points = (sample[::2] - centre) @ components
     first, second = (side - centre for side in _trial_pairs(sample, min_cosine, random))
 
     projection, differs = np.empty((len(centre), 0)), np.empty((_TRIAL_PAIRS, 0), bool)
     tables, found = 0, np.zeros(_TRIAL_PAIRS, bool)
-    while not tables or found.mean() < recall:
+    while not tables or found[1::2].mean() < recall:
         if tables == _MAX_TABLES:
             key_bits, tables, found = key_bits - 1, 0, np.zeros_like(found)
         tables += 1
@@ -88,7 +89,7 @@ def fit_index(sample: np.ndarray, key_bits: int, min_cosine: float, recall: floa
 
 def _trial_pairs(sample: np.ndarray, cosine: float, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Sample vectors, and the same turned towards other sample vectors until their cosine is the given one."""
-    first, towards = sample[random.integers(len(sample), size=(2, _TRIAL_PAIRS))]
-    towards = towards + 1e-6 * random.standard_normal(towards.shape)
+    first = sample[np.arange(_TRIAL_PAIRS) % len(sample)]
+    towards = random.permutation(first) + 1e-6 * random.standard_normal(first.shape)
     aside = unit_rows(towards - first * (first * towards).sum(axis=1, keepdims=True))
     return first, cosine * first + np.sqrt(1 - cosine**2) * aside
