@@ -3,7 +3,6 @@
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +15,9 @@ from tillwatch.workspace import materialize
 
 UNDETERMINED = "und"
 
+# A longer text is labelled as several chains, one after another, which bounds the working arrays.
+_CHAIN_CHARS = 1 << 19
+
 _SCHEMA = "lang_pred string, score double, lang_spans array<struct<start: bigint, end: bigint, lang: string>>"
 
 
@@ -67,21 +69,25 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
 
 
 def _label(model: LanguageModel, texts: list[bytes]) -> Columns:
-    words = Words([text.decode(errors="replace") for text in texts])
-    if not len(words.text) or not model.languages:
-        return [UNDETERMINED] * len(texts), [0.0] * len(texts), [[]] * len(texts)
-
-    opens = np.diff(words.text, prepend=-1) != 0
-    marginals, _ = model.infer(words, opens)
-    letters = np.array([np.bincount(words.text, row * words.length, len(texts)) for row in marginals])
-    shares = np.round(letters / np.maximum(letters.sum(axis=0), 0.5), 6)
-    names = pa.array([*model.languages, UNDETERMINED])
-    predicted = names.take(np.where(shares.any(axis=0), shares.argmax(axis=0), len(model.languages)))
-
-    labels = marginals.argmax(axis=0)
-    first = np.flatnonzero(opens | (np.diff(labels, prepend=-1) != 0))
-    last = np.append(first[1:], len(labels)) - 1
-    fields = [words.start[first], words.start[last] + words.length[last], names.take(labels[first])]
-    spans = pa.StructArray.from_arrays(fields, ["start", "end", "lang"])
-    offsets = np.searchsorted(words.text[first], np.arange(len(texts) + 1))
-    return predicted, shares.max(axis=0), pa.ListArray.from_arrays(offsets, spans)
+    decoded = [text.decode(errors="replace") for text in texts]
+    letters, spans = np.zeros((len(texts), len(model.languages))), [[] for _ in texts]
+    for offset in range(0, max(map(len, decoded)), _CHAIN_CHARS):
+        words = Words([text[offset : offset + _CHAIN_CHARS] for text in decoded])
+        if not len(words.text) or not model.languages:
+            continue
+        opens = np.diff(words.text, prepend=-1) != 0
+        marginals, _ = model.infer(words, opens)
+        letters += np.column_stack([np.bincount(words.text, row * words.length, len(texts)) for row in marginals])
+
+        labels = marginals.argmax(axis=0)
+        firsts = np.flatnonzero(opens | (np.diff(labels, prepend=-1) != 0))
+        ends = (words.start + words.length)[np.append(firsts[1:], len(labels)) - 1]
+        runs = np.column_stack([words.text[firsts], offset + words.start[firsts], offset + ends, labels[firsts]])
+        for owner, start, end, label in runs.tolist():
+            if spans[owner] and spans[owner][-1][-1] == model.languages[label]:
+                start, _, _ = spans[owner].pop()
+            spans[owner].append((start, end, model.languages[label]))
+
+    shares = np.round(letters / np.maximum(letters.sum(axis=1, keepdims=True), 0.5), 6)
+    predicted = [model.languages[row.argmax()] if row.any() else UNDETERMINED for row in shares]
+    return predicted, shares.max(axis=1, initial=0), spans
