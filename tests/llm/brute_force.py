@@ -94,13 +94,18 @@ def base_statistics(text: str | None) -> dict[str, int]:
     }
 
 
-def greedy_pieces(word: str, vocabulary: set[str]) -> int | None:
-    """The number of pieces that longest-match-first gives a word; None if it gets stuck."""
-    count, start, longest = 0, 0, max(map(len, vocabulary), default=0)
-    while start < len(word):
-        prefix, stops = "##" * bool(start), range(min(len(word), start + longest), start, -1)
-        start = next((stop for stop in stops if prefix + word[start:stop] in vocabulary), None)
-        if start is None:
-            return None
-        count += 1
-    return count
+def greedy_pieces(tokens: Iterable[str], vocabulary: set[str]) -> list[int | None]:
+    """The number of pieces that longest-match-first gives each word; None where it gets stuck."""
+    longest = max(map(len, vocabulary), default=0)
+
+    def pieces(word: str) -> int | None:
+        count, start = 0, 0
+        while start < len(word):
+            prefix, stops = "##" * bool(start), range(min(len(word), start + longest), start, -1)
+            start = next((stop for stop in stops if prefix + word[start:stop] in vocabulary), None)
+            if start is None:
+                return None
+            count += 1
+        return count
+
+    return list(map(pieces, tokens))
