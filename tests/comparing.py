@@ -49,6 +49,17 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a query that has no shuffle, and return how many rows its scan decoded."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
+    frauds = (labels == 1).sum()
+    return (scores.rank()[labels == 1].sum() - frauds * (frauds + 1) / 2) / (frauds * (len(labels) - frauds))
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Exact values first, so that noise in a double cannot reorder rows that differ elsewhere."""
     exact = [repr(value) for value in row if not isinstance(value, float)]

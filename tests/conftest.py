@@ -8,6 +8,9 @@ from tests import made_up
 from tillwatch import settings
 from tillwatch.session import build_session
 
+# Thousands of tiny jobs end before the optimising compiler would pay off.
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -15,7 +18,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -43,14 +46,20 @@ def either_plan(request) -> str:
     return request.param
 
 
+def _sample_data(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _sample_data("sf0.1")
 
 
 @pytest.fixture(scope="session")

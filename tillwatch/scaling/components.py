@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.scaling.joins import skew_join
-from tillwatch.workspace import materialize
+from tillwatch.workspace import materialize, stage
+
+# Checkpoints are quicker, but only staging resets the size estimate that every pass multiplies.
+_STAGE_EVERY = 4
 
 
 def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
@@ -25,8 +28,10 @@ def _star_forest(links: DataFrame) -> DataFrame:
     links = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     links = materialize(links.distinct())
     remaining = moved = links.count()
+    passes = 0
     while moved:
-        rewired = materialize(_small_star(_large_star(links, remaining), remaining))
+        rewired, passes = _small_star(_large_star(links, remaining), remaining), passes + 1
+        rewired = materialize(rewired) if passes % _STAGE_EVERY else stage(rewired, "links")
         remaining, moved = rewired.selectExpr("count(*)", "count_if(moved)").first()
         links = rewired.drop("moved")
     return links

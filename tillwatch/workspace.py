@@ -47,6 +47,11 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def run_folder(spark: SparkSession, purpose: str) -> str:
+    """A path that does not exist yet, within a :func:`temporary_folder`, for the output of a one-off run."""
+    return f"{temporary_folder(spark, 'run')}/{purpose}"
+
+
 @contextmanager
 def releasing(spark: SparkSession) -> Iterator[None]:
     """Remove, when the block ends, the temporary folders made in it. Write results out before then."""
@@ -85,6 +90,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame, purpose: str, scratch: str | None = None) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: better for large rows of which each reader wants a few columns.
 
+    Loops that join a table with its own descendants need it too. A checkpoint keeps Spark's estimate of its size, which
+    each such join squares, until merely multiplying that number takes minutes. Files are measured afresh.
+
     The files go into ``scratch``, a :func:`scratch_folder`, or else into a :func:`temporary_folder` of their own.
     """
     spark = rows.sparkSession
