@@ -13,10 +13,10 @@ from tillwatch.operators.profiles import dimension_totals, with_fraud_rate
 from tillwatch.schema import CANONICAL_COLUMNS, CANONICAL_SCHEMA
 from tillwatch.sources.paths import literal_path, matching_paths
 from tillwatch.sources.storage import BatchTable, MonthlyTable
-from tillwatch.workspace import scratch_folder
+from tillwatch.workspace import materialize, scratch_folder
 
 
-def _by_delivery(rows: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+def by_delivery(rows: DataFrame) -> Iterator[tuple[date, DataFrame]]:
     """Split rows on their ``delivery`` month, oldest first. The source is scanned once, not once per month."""
     spark, schema = rows.sparkSession, rows.drop("delivery").schema
     with scratch_folder(spark) as folder:
@@ -25,6 +25,16 @@ def _by_delivery(rows: DataFrame) -> Iterator[tuple[date, DataFrame]]:
             yield date.fromisoformat(path.rpartition("=")[2]), spark.read.schema(schema).parquet(literal_path(path))
 
 
+def next_batch(table: BatchTable, month: date) -> int | None:
+    """The batch number, such as 202403, under which a delivery goes into ``table``; None if it is there already."""
+    number, applied = month.year * 100 + month.month, table.batches()
+    if number in applied:
+        return None
+    if applied and number < applied[-1]:
+        raise ValueError(f"The delivery of {month:%Y-%m} comes after a later one, which was applied without it")
+    return number
+
+
 class TransactionStore:
     """Clean transactions, each once, partitioned by the month of the purchase."""
 
@@ -39,9 +49,34 @@ class TransactionStore:
     def load_all(self, transactions: DataFrame) -> None:
         """Load a backlog one delivery at a time, oldest first. Copies are removed from all of it at once."""
         rows = self._stored_form(transactions).distinct()
-        for _, delivery in _by_delivery(rows.withColumn("delivery", month_of("posted_at"))):
+        for _, delivery in by_delivery(rows.withColumn("delivery", month_of("posted_at"))):
             self._table.append_new(delivery, has_copies=False)
 
+    def load_days(self, transactions: DataFrame) -> None:
+        """Load a backlog in one job, leaving the same files as one :meth:`load` for each day of posting would."""
+        posting_day = F.col("posted_at").cast("date")
+        self._table.append_new(self._stored_form(transactions), load=posting_day)
+
+    def compact(self) -> DataFrame:
+        """Merge the small files of each month, and describe the months with their files before and after.
+
+        New files replace old ones only once they are known to hold the same rows, and in one step, so readers see each
+        row once whenever the job stops. Compact months are left alone. Replaced files that this run did not write
+        stay on disk unread; :meth:`leftovers` lists them.
+        """
+        before = materialize(self._files().withColumnRenamed("files", "files_before"))
+        self._table.segments.compact()
+        posting_days = F.count_distinct(F.col("posted_at").cast("date")).alias("posting_days")
+        months = self.read().groupBy("txn_month")
+        months = months.agg(*fraud_counts(), F.sum("amount").alias("total_amount"), posting_days)
+        for files in (before, self._files().withColumnRenamed("files", "files_after")):
+            months = months.join(files, F.expr("txn_month <=> month")).drop("month")
+        return months
+
+    def leftovers(self) -> list[str]:
+        """The folders of the store that no reader uses any more."""
+        return self._table.segments.leftovers()
+
     def read(self) -> DataFrame:
         """The stored transactions. ``txn_date`` and ``txn_month`` are null where the time is unreadable."""
         return self._table.read()
@@ -51,6 +86,10 @@ class TransactionStore:
         late = F.count_if(month_of("posted_at") > F.col("txn_month")).alias("late_transactions")
         return self.read().groupBy("txn_month").agg(*fraud_counts(), F.sum("amount").alias("total_amount"), late)
 
+    def _files(self) -> DataFrame:
+        files = self.read().select(F.col("txn_month").alias("month"), F.input_file_name().alias("file"))
+        return files.groupBy("month").agg(F.count_distinct("file").alias("files"))
+
     @staticmethod
     def _stored_form(transactions: DataFrame) -> DataFrame:
         txn_date = F.expr("date(event_time) AS txn_date")
@@ -75,7 +114,7 @@ class ProfileStore:
     def refresh_all(self, transactions: DataFrame) -> None:
         """Apply a backlog of deliveries, oldest first. They are all totalled in a single scan."""
         totals = dimension_totals(transactions.withColumn("delivery", month_of("posted_at")), "delivery")
-        for month, delivery_totals in _by_delivery(totals):
+        for month, delivery_totals in by_delivery(totals):
             self._merge(month, delivery_totals)
 
     def current(self) -> DataFrame:
@@ -88,10 +127,6 @@ class ProfileStore:
         return with_fraud_rate(self._table.read().selectExpr(as_of_month, "*").drop("batch"))
 
     def _merge(self, month: date, totals: DataFrame) -> None:
-        number, applied = month.year * 100 + month.month, self._table.batches()
-        if number in applied:
-            return
-        if applied and number < applied[-1]:
-            raise ValueError(f"The delivery of {month:%Y-%m} comes after a later one, whose snapshot would lack it")
-        both = self._table.read(applied[-1:]).drop("batch").unionByName(totals)
-        self._table.write(both.groupBy("dimension", "subject").agg(*pooled_label_totals()), number)
+        if (batch := next_batch(self._table, month)) is not None:
+            both = self._table.latest().unionByName(totals)
+            self._table.write(both.groupBy("dimension", "subject").agg(*pooled_label_totals()), batch)

@@ -1,18 +1,28 @@
 """Ways of writing Parquet tables so that a job can be stopped at any point and simply run again."""
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.scaling.small import concurrently, local_table
 from tillwatch.sources.paths import literal_path, matching_paths
+from tillwatch.sources.segments import Segment, Segments
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Up to this many rows of a batch are looked up one by one. The days of the others are read whole.
+_MAX_LOOKUPS = 1000
+
+# Parquet skips pages value by value only for lists up to this length.
+_VALUES_PER_LIST = 10
+
 # Spark trims values when it writes CSV, which would merge categories that differ only in spaces.
 _CSV_TABLE_OPTIONS = {
     "header": True,
@@ -21,43 +31,68 @@ _CSV_TABLE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Left to itself, Spark cuts times to milliseconds when it writes JSON.
+_JSON_TABLE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-def _read_partitions(spark: SparkSession, table: str, partitions: Sequence[str], schema: str) -> DataFrame:
-    if not partitions:
-        return local_table(spark, [], schema)
-    return spark.read.schema(schema).option("basePath", table).parquet(*map(literal_path, partitions))
 
-
-def write_tables(tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet") -> dict[str, DataFrame]:
+def write_tables(
+    tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet", partition_by: str | None = None
+) -> dict[str, DataFrame]:
     """Write each table to ``folder/<name>``, replacing that table of an earlier run, and return them read back.
 
     The folder is created if it is missing, and nothing else in it is touched. CSV has no lists, so in that
     format their items are joined with semicolons.
     """
-    options = _CSV_TABLE_OPTIONS if file_format == "csv" else {}
+    options = {"csv": _CSV_TABLE_OPTIONS, "json": _JSON_TABLE_OPTIONS}.get(file_format, {})
 
     def write(name: str) -> DataFrame:
         table, path = tables[name], f"{folder}/{name}"
         if file_format == "csv":
             lists = [column for column, data_type in table.dtypes if data_type == "array<string>"]
             table = table.withColumns({column: F.array_join(column, ";") for column in lists})
-        table.write.save(path, file_format, "overwrite", **options)
-        return table.sparkSession.read.load(literal_path(path), file_format, table.schema, **options)
+        table.write.save(path, file_format, "overwrite", partition_by, **options)
+        return spark.read.load(literal_path(path), file_format, table.schema, **options).select(table.columns)
 
     spark = next(iter(tables.values())).sparkSession
     return dict(zip(tables, concurrently(spark, write, tables), strict=True))
 
 
+class Lookup(NamedTuple):
+    """The stored rows from one day to another, or those without a day if both are None.
+
+    With ``values``, only the rows that have one of them in the table's ``sorted_by`` column are wanted.
+    """
+
+    first_day: date | None
+    last_day: date | None
+    values: Sequence[int] | None = None
+
+    def reaches(self, month: str) -> bool:
+        """Whether the partition with this value can hold any of the rows."""
+        if self.first_day is None:
+            return month == _NULL_PARTITION
+        return str(self.first_day.replace(day=1)) <= month <= str(self.last_day)
+
+    def condition(self, day: str, column: str) -> str:
+        """The lookup as a filter that reaches the Parquet reader."""
+        days = f"BETWEEN DATE '{self.first_day}' AND DATE '{self.last_day}'" if self.first_day else "IS NULL"
+        if self.values is None:
+            return f"{day} {days}"
+        lists = (self.values[at : at + _VALUES_PER_LIST] for at in range(0, len(self.values), _VALUES_PER_LIST))
+        listed = " OR ".join(f"{column} IN ({', '.join(f'{value}L' for value in part)})" for part in lists)
+        return f"{day} {days} AND ({listed})"
+
+
 @dataclass(frozen=True)
 class MonthlyTable:
-    """A plain Parquet table, partitioned by month, in which every ``key`` lands once.
+    """A Parquet table, partitioned by month, in which every ``key`` lands once.
 
-    ``day`` is a date column on which copies of a row agree, and the partition column ``month`` is derived
-    from it. New rows are therefore checked only against stored rows of the same days: other months are not
-    listed, and other days are skipped by their file statistics. No commit log is needed. Whatever part of an
-    interrupted append became visible is recognised by its keys, and the rerun adds the rest.
+    Copies of a row agree on the date column ``day``, from which the partition column ``month`` is derived, and on the
+    integer column ``sorted_by``, which is the key unless given. New rows are therefore checked only against stored rows
+    of the same days, and a few stragglers only against the pages, of ``page_rows`` rows, that can hold their values.
 
-    A table takes one writer at a time.
+    An append is written aside and then published month by month. Whatever part of an interrupted one became visible is
+    recognised by its keys, and the rerun adds the rest. A table takes one writer at a time.
     """
 
     spark: SparkSession
@@ -66,74 +101,119 @@ class MonthlyTable:
     key: str
     day: str
     month: str
-
-    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
-        """All stored rows, or those of the given days; none if nothing was written yet."""
-        paths, schema = self._partitions(), f"{self.schema}, {self.month} date"
-        if days is None:
-            return _read_partitions(self.spark, self.path, paths, schema)
-        months = {_NULL_PARTITION if day is None else str(day.replace(day=1)) for day in days}
-        paths = [path for path in paths if path.rpartition("=")[2] in months]
-        listed = ", ".join(f"DATE '{day}'" for day in days if day is not None) or "NULL"
-        on_days = f"{self.day} IN ({listed}) OR {self.day} IS NULL"
-        return _read_partitions(self.spark, self.path, paths, schema).where(on_days)
-
-    def append_new(self, rows: DataFrame, has_copies: bool = True) -> set[date | None] | None:
+    sorted_by: str | None = None
+    page_rows: int = 2048
+
+    @property
+    def segments(self) -> Segments:
+        """The table's folders, through which it is compacted."""
+        order = [self.day, self.sorted_by or self.key, self.key]
+        options = {"parquet.page.row.count.limit": self.page_rows}
+        return Segments(self.spark, self.path, self.schema, order, f"{self.month}=*/", options)
+
+    def read(self, lookups: Collection[Lookup] | None = None) -> DataFrame:
+        """All stored rows, or those that the lookups ask for; none if nothing was written yet."""
+        live, schema = self.segments.live(), f"{self.schema}, {self.month} date"
+        if lookups is not None:
+            live = [it for it in live if any(lookup.reaches(_month_of(it)) for lookup in lookups)]
+        if not live:
+            return local_table(self.spark, [], schema)
+        reader = self.spark.read.schema(f"{schema}, batch string").option("basePath", self.path)
+        rows = reader.parquet(*(literal_path(segment.path) for segment in live)).drop("batch")
+        if lookups is None:
+            return rows
+        return rows.where(" OR ".join(lookup.condition(self.day, self.sorted_by or self.key) for lookup in lookups))
+
+    def lookups(self, rows: DataFrame) -> list[Lookup]:
+        """Where stored copies of ``rows`` would be. The list is bounded by the calendar, however many rows come."""
+        column = self.sorted_by or self.key
+        days = sorted(rows.groupBy(self.day).count().collect(), key=lambda it: it["count"])
+        totals = accumulate(count for _, count in days)
+        sparse = [Lookup(day, day) for (day, _), total in zip(days, totals, strict=True) if total <= _MAX_LOOKUPS]
+        values = {}
+        if sparse:
+            few = rows.where(" OR ".join(lookup.condition(self.day, column) for lookup in sparse))
+            listed = F.when(F.every(F.isnotnull(column)), F.collect_set(column))
+            values = dict(few.groupBy(self.day).agg(listed).collect())
+        return [Lookup(day, day, values.get(day)) for day, _ in days]
+
+    def append_new(self, rows: DataFrame, has_copies: bool = True, load: Column | None = None) -> list[Lookup] | None:
         """Append each row whose key is not stored yet, once. Rows with equal keys must be copies.
 
-        Passing ``has_copies=False`` saves a shuffle. Returns the argument with which :meth:`read` finds the
-        rows again: their days, or None if the table was empty before.
+        Passing ``has_copies=False`` saves a shuffle. Rows that differ in the expression ``load`` are stored as if they
+        had been appended separately. Returns the argument with which :meth:`read` finds the rows again.
         """
         rows = rows.select(*StructType.fromDDL(self.schema).names)
-        new, days = rows.distinct() if has_copies else rows, None
-        if self._partitions():
-            days = distinct_days(rows, self.day)
-            new = new.join(self.read(days).select(self.key), self.key, "left_anti")
-        laid_out = new.withColumn(self.month, F.trunc(self.day, "month")).sortWithinPartitions(self.month, self.day)
-        laid_out.write.parquet(self.path, "append", self.month)
-        return days
+        new, lookups = rows.distinct() if has_copies else rows, None
+        next_number = defaultdict(int, {_month_of(it): it.last + 1 for it in self.segments.live()})
+        if next_number:
+            lookups = self.lookups(rows)
+            new = new.join(self.read(lookups).select(self.key), self.key, "left_anti")
 
-    def _partitions(self) -> list[str]:
-        return matching_paths(self.spark, self.path, f"{self.month}=*")
+        folders = {"load": F.lit(0) if load is None else load, self.month: F.trunc(self.day, "month")}
+        with self.segments.attempt() as attempt:
+            laid_out = new.withColumns(folders).sortWithinPartitions(*folders, *self.segments.order)
+            self.segments.write(laid_out, attempt, *folders)
+            moves = []
+            for written in sorted(matching_paths(self.spark, attempt, "load=*/*")):
+                month = written.rpartition("=")[2]
+                moves.append((written, f"{self.path}/{self.month}={month}", next_number[month], next_number[month]))
+                next_number[month] += 1
+            concurrently(self.spark, lambda move: self.segments.publish(*move), moves)
+        return lookups
 
 
-def distinct_days(rows: DataFrame, column: str) -> set[date | None]:
-    """The values of a date column. Their number is bounded by the calendar, however many rows there are."""
-    return {day for (day,) in rows.select(column).distinct().collect()}
+def _month_of(segment: Segment) -> str:
+    return segment.partition.rpartition("=")[2]
 
 
 @dataclass(frozen=True)
 class BatchTable:
     """A Parquet table written in numbered batches, each in its own ``batch=<number>`` folder.
 
-    A batch counts once Spark has put its ``_SUCCESS`` marker there, so readers never see half of one, and
-    writing a finished batch again does nothing. A table takes one writer at a time.
+    Readers never see half of a batch, and writing a finished batch again does nothing. If the batches are numbered
+    without gaps, old ones can be merged, and are then sorted by ``sorted_by``. A table takes one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: str
+    sorted_by: str = "batch"
+
+    @property
+    def segments(self) -> Segments:
+        """The table's folders, through which old batches are merged."""
+        first_column = self.schema.split()[0]
+        return Segments(self.spark, self.path, f"{self.schema}, batch bigint", [self.sorted_by, first_column])
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        markers = matching_paths(self.spark, self.path, "batch=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+        return [number for segment in self.segments.live() for number in segment.batches]
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Write ``rows`` as the given batch, in place of any unfinished attempt at it."""
-        folder = f"{self.path}/batch={batch}"
-        if not matching_paths(self.spark, folder, "_SUCCESS"):
-            writer = rows.select(*StructType.fromDDL(self.schema).names).write
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, "overwrite")
-
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all finished ones, with their ``batch`` number."""
-        paths = [f"{self.path}/batch={batch}" for batch in (self.batches() if batches is None else batches)]
-        return _read_partitions(self.spark, self.path, paths, f"{self.schema}, batch bigint")
+        """Write ``rows`` as the given batch, unless it is finished already."""
+        if not any(batch in segment.batches for segment in self.segments.live()):
+            numbered = rows.select(*StructType.fromDDL(self.schema).names, F.lit(batch).cast("long").alias("batch"))
+            with self.segments.attempt() as attempt:
+                self.segments.write(numbered, attempt)
+                self.segments.publish(attempt, self.path, batch, batch)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """:meth:`write` the next batch of an endless series, after merging old ones so that they stay few."""
+        self.segments.merge_small()
+        self.write(rows, batch)
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches, with their ``batch`` number."""
+        return self._read(self.segments.live())
 
     def latest(self) -> DataFrame:
         """The last finished batch, for a table in which each batch is a whole snapshot."""
-        return self.read(self.batches()[-1:]).drop("batch")
+        newest = self.segments.live()[-1:]
+        return self._read(newest).where(F.col("batch").isin([it.last for it in newest])).drop("batch")
+
+    def _read(self, segments: Sequence[Segment]) -> DataFrame:
+        return self.segments.read(segments) if segments else local_table(self.spark, [], self.segments.schema)
 
 
 def newest_versions(rows: DataFrame, *keys: str) -> DataFrame:
