@@ -1,12 +1,14 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from tests.comparing import assert_same_rows
 from tests.made_up import cleaned, frame, payment, payments, verdict
+from tests.stopping import stop_while_writing
 from tillwatch.jobs.deliveries import ProfileStore, TransactionStore
 from tillwatch.jobs.labels import LabelStore
+from tillwatch.sources import segments
 from tillwatch.sources.storage import BatchTable, newest_versions
 
 JANUARY, FEBRUARY, MARCH = date(2024, 1, 1), date(2024, 2, 1), date(2024, 3, 1)
@@ -41,13 +43,77 @@ def test_late_and_repeated_rows_land_once_in_their_month(spark, tmp_path):
     assert_same_rows(store.summary().collect(), expected)
 
     # As if the second load had stopped with only its January file in place.
-    for path in tmp_path.glob("txn_month=2024-02-01/*.parquet"):
+    for path in tmp_path.glob("txn_month=2024-02-01/*/*.parquet"):
         path.unlink()
     store.load(cleaned(spark, second))
     assert_same_rows(store.summary().collect(), expected)
     assert spark.read.parquet(str(tmp_path)).count() == 7
 
 
+def test_a_load_that_stops_in_mid_write_doubles_nothing(spark, tmp_path):
+    store = TransactionStore(spark, str(tmp_path / "store"))
+    for loaded, at in enumerate((datetime(2024, 1, 20), datetime(2024, 1, 21))):
+        delivery = cleaned(spark, payments(3, at=at))
+        with stop_while_writing(tmp_path / "store"):
+            store.load(delivery)
+        assert store.read().count() == 3 * loaded
+        store.load(delivery)
+    assert store.read().count() == spark.read.parquet(str(tmp_path / "store")).count() == 6
+
+
+def test_a_hundred_batches_stay_in_few_files(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    for batch in [*range(100), 3, 99]:
+        table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+        assert len(list(tmp_path.rglob("*.parquet"))) <= 3 * segments.FAN_IN
+    assert sorted(table.read().collect()) == [(batch, batch) for batch in range(100)]
+    assert table.batches() == list(range(100)) and table.latest().collect() == [(99,)]
+
+
+@pytest.fixture
+def fragmented(spark, tmp_path) -> TransactionStore:
+    rows = [payment(datetime(2024, 1, 29) + timedelta(days), is_fraud=days % 2) for days in range(4)]
+    rows += [payment(None, posted_at=datetime(2024, 2, day)) for day in (1, 2)]
+    store = TransactionStore(spark, str(tmp_path / "store"))
+    store.load_days(cleaned(spark, rows + rows))
+    return store
+
+
+def test_compaction_merges_each_month_once_and_the_store_goes_on(spark, tmp_path, fragmented):
+    rows, february = fragmented.read().collect(), list(tmp_path.glob("store/txn_month=2024-02-01/*/*"))
+    expected = [(JANUARY, 3, 1, 60.0, 3, 3, 1), (FEBRUARY, 1, 1, 20.0, 1, 1, 1), (None, 2, 0, 40.0, 2, 2, 1)]
+    assert_same_rows(fragmented.compact().collect(), expected)
+    assert_same_rows(fragmented.read().collect(), rows)
+    files = sorted(tmp_path.rglob("*.parquet"))
+    assert len(files) == 3 and all(path.exists() for path in february) and fragmented.leftovers() == []
+    fragmented.compact()
+    assert sorted(tmp_path.rglob("*.parquet")) == files
+
+    stored_before = payment(datetime(2024, 1, 29), txn_id=min(row.txn_id for row in rows))
+    fragmented.load(cleaned(spark, [stored_before, payment(datetime(2024, 1, 29))]))
+    assert fragmented.read().count() == 7
+
+
+def test_a_stopped_compaction_shows_each_row_once_and_can_be_rerun(tmp_path, fragmented, monkeypatch):
+    rows = fragmented.read().collect()
+    with stop_while_writing(tmp_path / "store"):
+        fragmented.compact()
+    assert_same_rows(fragmented.read().collect(), rows)
+
+    # The rerun is another process, which removes nothing that the first one wrote.
+    monkeypatch.setattr(segments, "_written", set())
+    assert [month.files_after for month in fragmented.compact().collect()] == [1, 1, 1]
+    assert_same_rows(fragmented.read().collect(), rows)
+    assert len(fragmented.leftovers()) == 5 + 2
+
+
+def test_compaction_keeps_the_old_files_if_the_new_ones_differ(fragmented, monkeypatch):
+    monkeypatch.setattr(segments.Segments, "write", lambda self, rows, folder: rows.limit(1).write.parquet(folder))
+    with pytest.raises(segments.CompactionError):
+        fragmented.compact()
+    assert fragmented.read().count() == 6 and fragmented.leftovers() == []
+
+
 def test_profile_totals_count_each_delivery_once_and_resume(spark, tmp_path):
     january, march = cleaned(spark, payments(4, 1)), cleaned(spark, payments(6, 3) + [payment(None, state="BB")])
     store = ProfileStore(spark, str(tmp_path))
@@ -95,6 +161,8 @@ def test_a_stopped_or_repeated_merge_does_no_harm(spark, tmp_path, disputed):
     store = LabelStore(spark, str(tmp_path))
     store.add_transactions(frame(spark, feed))
     before = labels_of(store)
+    with stop_while_writing(tmp_path / "unmatched_updates"):
+        store.merge(updates)
     store.merge(updates)
     after = labels_of(store)
     interrupt(tmp_path / "transactions" / "batch=1")
@@ -108,3 +176,11 @@ def test_a_stopped_or_repeated_merge_does_no_harm(spark, tmp_path, disputed):
     store.add_transactions(frame(spark, [*feed, payment(txn_id=99)]))
     store.merge(store.unmatched_updates())
     assert labels_of(store) == [*after, (99, 0, 1, True, 60)]
+
+
+def test_reading_merged_labels_neither_sorts_nor_shuffles_the_transactions(spark, tmp_path, disputed):
+    store = LabelStore(spark, str(tmp_path))
+    store.add_transactions(frame(spark, disputed[0]))
+    store.merge(frame(spark, disputed[1], "label_updates"))
+    plan = store.read()._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and " Exchange" not in plan

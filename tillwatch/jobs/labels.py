@@ -52,8 +52,15 @@ class LabelStore:
             self._commit(changed)
 
     def read(self) -> DataFrame:
-        """The transactions as they stand. ``changed`` tells whether the label differs from the delivered one."""
-        current = newest_versions(self._transactions.read(), "txn_id")
+        """The transactions as they stand. ``changed`` tells whether the label differs from the delivered one.
+
+        Only the changed rows are reduced to their newest versions. While those fit a broadcast, the others stay put.
+        """
+        stored, verdict = self._transactions.read(), ("is_fraud", "update_id", "reported_at")
+        changes = stored.where("update_id IS NOT NULL").select("txn_id", "batch", F.struct(*verdict).alias("newest"))
+        delivered = stored.where("update_id IS NULL").drop("batch")
+        overlaid = skew_join(delivered, materialize(newest_versions(changes, "txn_id")), ["txn_id"])
+        current = overlaid.withColumns({name: F.coalesce(f"newest.{name}", name) for name in verdict}).drop("newest")
         return current.withColumn("changed", F.expr("NOT is_fraud <=> original_label"))
 
     def unmatched_updates(self) -> DataFrame:
