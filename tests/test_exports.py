@@ -1,5 +1,7 @@
 import gzip
 import logging
+import random
+from pathlib import Path
 
 import pytest
 
@@ -40,10 +42,35 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, caplog, either_pla
 
 
 def test_a_file_split_over_many_tasks_keeps_its_header(spark, tmp_path):
-    (tmp_path / "long.csv").write_text("\n".join(csv_lines(payment(amt=float(n)) for n in range(1, 2001))))
+    lengths = (2000, 6000, 7000)
+    for turn, length in enumerate(lengths):
+        rows = (payment(amt=float(n)) for n in range(1, length + 1))
+        (tmp_path / f"{turn}.csv").write_text("\n".join(csv_lines(rows, SOURCE_COLUMNS[turn:] + SOURCE_COLUMNS[:turn])))
     with settings.overridden(spark, {"spark.sql.files.maxPartitionBytes": "8192"}):
         records, _ = read_exports(spark, str(tmp_path))
-        assert sorted(row.amount for row in clean(records).collect()) == list(range(1, 2001))
+        amounts = sorted(row.amount for row in clean(records).collect())
+    assert amounts == sorted(n + 1 for length in lengths for n in range(length))
+
+
+def test_finding_the_header_of_a_large_file_reads_only_its_beginning(spark, tmp_path):
+    # The end of this file is cut off on purpose for the test, so reading all of it would fail.
+    text = "\n".join(csv_lines(payment(job=random.Random(n).randbytes(100).hex()) for n in range(10_000)))
+    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(text.encode(), compresslevel=1)[:-1000])
+    _, layouts = read_exports(spark, str(tmp_path))
+    assert layouts.files.first().columns == list(SOURCE_COLUMNS)
+
+
+def test_an_export_in_several_parts_is_reported_once(spark, tmp_path, caplog):
+    unlabelled = archive_of(spark, csv_lines(payments(30), SOURCE_COLUMNS[:-1]))
+    with caplog.at_level(logging.INFO, "tillwatch"):
+        intake.load_exports(spark, unlabelled.restore(str(tmp_path / "files"), 10), str(tmp_path / "out"))
+    assert caplog.text.count("Refused") == spark.read.parquet(str(tmp_path / "out" / "files")).count() == 1
+
+
+def test_a_load_can_keep_a_sample_and_restored_files_are_released(spark, tmp_path):
+    with archive_of(spark, csv_lines(payments(1000))).restored() as exports:
+        loaded = intake.load_exports(spark, exports, str(tmp_path), sample_fraction=0.2)
+    assert 150 < loaded.count() < 250 and not Path(exports).exists()
 
 
 def test_restored_parts_each_start_with_the_header_and_keep_the_line_order(spark, tmp_path):

@@ -24,7 +24,7 @@ from tillwatch.streaming.verdicts import LabelMatch
 log = logging.getLogger("tillwatch")
 
 _FORMATS = ("parquet", "csv", "json", "orc")
-_PRINTED_TABLES = ("category_risk_table", "amount_summary", "state_ranking", "hourly_report", "key_findings")
+_SHOWN_TABLES = ("overview", "category_risk_table", "amount_summary", "state_ranking", "hourly_report", "key_findings")
 _PRINTED_ROWS = 30
 _STREAMS = {
     "csv_ingest": CsvIngest,
@@ -41,7 +41,7 @@ _STREAMS = {
 
 def _report(args: argparse.Namespace) -> None:
     tables = report_on_exports(build_session(), args.input, args.output, args.sample_fraction, args.format)
-    for name in _PRINTED_TABLES:
+    for name in _SHOWN_TABLES:
         print(name.replace("_", " ").capitalize())
         tables[name].orderBy(tables[name].columns[0]).show(_PRINTED_ROWS, truncate=False)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.cleaning import REJECTION_REASONS, clean, with_rejection_reason
 from tillwatch.operators.profiles import overview
 from tillwatch.operators.quality import audit_archive
+from tillwatch.operators.sampling import check_fraction, sample
 from tillwatch.sources.archive import ExportArchive
 from tillwatch.sources.exports import read_exports
 from tillwatch.sources.storage import write_tables
@@ -19,15 +20,19 @@ class ReconciliationError(RuntimeError):
     """The clean and the rejected rows do not add up to the input."""
 
 
-def load_exports(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
-    """Write the clean rows of the CSV exports as the table ``transactions``, and return it.
+def load_exports(
+    spark: SparkSession, input_folder: str, output_folder: str, sample_fraction: float | None = None
+) -> DataFrame:
+    """Write the clean rows of the CSV exports, or a sample of them, as the table ``transactions``, and return it.
 
-    The table ``files`` beside it lists every file's columns and what it lacks. The log gets the layouts, the
+    The table ``files`` beside it lists every export's columns and what it lacks. The log gets the layouts, the
     refused files, and the number of rows and frauds kept.
     """
+    check_fraction(sample_fraction)
     records, layouts = read_exports(spark, input_folder)
     layouts.log_findings()
-    loaded = write_tables({"transactions": clean(records), "files": layouts.files}, output_folder)["transactions"]
+    tables = {"transactions": sample(clean(records), sample_fraction), "files": layouts.exports()}
+    loaded = write_tables(tables, output_folder)["transactions"]
     log.info("Kept %d rows, of which %d are frauds (%.2f%%)", *overview(loaded).first())
     return loaded
 

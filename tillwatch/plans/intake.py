@@ -7,7 +7,7 @@ from tillwatch.operators import cleaning, quality
 from tillwatch.operators.sampling import TRIAL_FRACTION, sample
 from tillwatch.schema import CANONICAL_COLUMNS
 from tillwatch.sources import catalog
-from tillwatch.workspace import new_folder
+from tillwatch.workspace import run_folder
 
 
 def source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,13 +17,13 @@ def source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean transactions of the CSV exports, read as files and matched to columns by header."""
-    exports = catalog.export_archive(spark, data_dir).restore(new_folder(spark, "exports"))
-    return intake.load_exports(spark, exports, new_folder(spark, "loaded-exports"))
+    with catalog.export_archive(spark, data_dir).restored() as exports:
+        return intake.load_exports(spark, exports, run_folder(spark, "loaded-exports"))
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each CSV export: missing columns, ragged lines and rows that survive cleaning."""
-    files = intake.audit_exports(catalog.export_archive(spark, data_dir), new_folder(spark, "export-audit"))
+    files = intake.audit_exports(catalog.export_archive(spark, data_dir), run_folder(spark, "export-audit"))
     return files.drop("missing", "repeated")
 
 
@@ -44,7 +44,7 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that cleaning drops, each with its reason, as written to a quarantine table."""
-    rejected = intake.quarantine_rejected(catalog.raw_transactions(spark, data_dir), new_folder(spark, "quarantine"))
+    rejected = intake.quarantine_rejected(catalog.raw_transactions(spark, data_dir), run_folder(spark, "quarantine"))
     return rejected.select("txn_id", "reason", "category", "state", "is_fraud")
 
 

@@ -1,11 +1,15 @@
 """CSV exports archived as a table of ``file_id``, ``line_no`` and ``line_text``. Line 1 is the header."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.scaling.joins import skew_join
 from tillwatch.sources.exports import Layouts, header_columns
+from tillwatch.workspace import materialize, scratch_folder
 
 # A restored file holds between these numbers of lines, unless its export is shorter.
 _MIN_PART_LINES = 20_000
@@ -31,13 +35,17 @@ class ExportArchive:
     @cached_property
     def layouts(self) -> Layouts:
         """The layout of every file, including those that have lost their header."""
-        files = (
+        return Layouts(self._files(), "file_id")
+
+    def _files(self) -> DataFrame:
+        """For each file its ``header``, its number of ``lines`` and its ``last_line``, from a single scan."""
+        # Grouping by the header keeps text out of the first aggregate's buffer, and so avoids sorting all lines.
+        return (
             self.lines.groupBy("file_id", F.expr("if(line_no = 1, line_text, NULL) AS header"))
-            .agg(F.expr("max(octet_length(line_text)) AS longest_line"))
+            .agg(F.count("*").alias("lines"), F.max("line_no").alias("last_line"))
             .groupBy("file_id")
-            .agg(*(F.max(name).alias(name) for name in ("header", "longest_line")))
+            .agg(F.sum("lines").alias("lines"), *(F.max(name).alias(name) for name in ("header", "last_line")))
         )
-        return Layouts(files, "file_id")
 
     def data_lines(self) -> DataFrame:
         """The non-empty lines below the headers."""
@@ -53,14 +61,18 @@ class ExportArchive:
         A long export becomes several files that each start with its header, so that many tasks can write it.
         Empty lines are left out.
         """
+        files = materialize(self._files())
         if lines_per_part is None:
             tasks = 4 * self.lines.sparkSession.sparkContext.defaultParallelism
-            lines_per_part = min(max(self.lines.count() // tasks, _MIN_PART_LINES), _MAX_PART_LINES)
-        lines = self.lines.withColumn("part", F.expr(f"line_no div {lines_per_part}"))
-        parts = lines.select("file_id", "part").distinct().join(self._headers(), "file_id", "left")
-        headers = parts.selectExpr("file_id", "part", "NULL AS line_no", "coalesce(header, '') AS line_text")
+            total = files.agg(F.sum("lines")).first()[0] or 0
+            lines_per_part = min(max(total // tasks, _MIN_PART_LINES), _MAX_PART_LINES)
+        files = files.withColumn("numbers_per_part", F.expr(f"ceil(last_line / ceil(lines / {lines_per_part}))"))
+        parts = "explode(sequence(0, (last_line - 1) div numbers_per_part)) AS part"
+        headers = files.selectExpr("file_id", parts, "NULL AS line_no", "coalesce(header, '') AS line_text")
+        lines = skew_join(self.data_lines(), files.select("file_id", "numbers_per_part"), ["file_id"], "inner")
         (
-            headers.unionByName(lines.where(_IS_DATA_LINE))
+            lines.selectExpr("file_id", "(line_no - 1) div numbers_per_part AS part", "line_no", "line_text")
+            .unionByName(headers)
             .repartition("file_id", "part")
             .sortWithinPartitions("file_id", "part", F.asc_nulls_first("line_no"))
             .drop("line_no")
@@ -69,3 +81,9 @@ class ExportArchive:
             .text(folder)
         )
         return folder
+
+    @contextmanager
+    def restored(self) -> Iterator[str]:
+        """A folder with the exports as files, for the length of the block."""
+        with scratch_folder(self.lines.sparkSession) as scratch:
+            yield self.restore(f"{scratch}/exports")

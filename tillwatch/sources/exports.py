@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch import settings
 from tillwatch.functions.columns import constant
 from tillwatch.functions.text import split_fields
 from tillwatch.scaling.joins import skew_join
@@ -25,6 +26,13 @@ _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 
 # The CSV parser fails on a line with more fields than this, unless it is told to expect more.
 _USUAL_MAX_FIELDS = 20_480
+_FIELD_AND_COMMA = r'(?:(?:"[^"]*+")*+[^,]*+,)'
+
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "64t",
+    "spark.sql.files.openCostInBytes": "64t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
 
 # The log names this many files or layouts. The table of files has them all.
 _LOGGED = 100
@@ -39,11 +47,9 @@ def header_columns(header: str) -> Column:
     return F.transform(split_fields(header), named)
 
 
-def file_lines(text: DataFrame) -> DataFrame:
-    """Lines read by Spark's text source, with their ``source_file`` and whether they are in its first block."""
-    return text.selectExpr(
-        "_metadata.file_path AS source_file", "_metadata.file_block_start = 0 AS in_first_block", "value AS line_text"
-    )
+def export_path(source_file: str) -> Column:
+    """The export that a file belongs to: its ``file_id=<id>`` folder if it is one part of several, or else itself."""
+    return F.regexp_replace(source_file, r"(/file_id=-?\d+)/part=\d+/[^/]+$", "$1")
 
 
 class Layouts:
@@ -54,16 +60,15 @@ class Layouts:
     """
 
     def __init__(self, headers: DataFrame, file_key: str):
-        """``headers`` has one row per file, with its ``header`` line and the bytes of its ``longest_line``."""
+        """``headers`` has one row per file, with its ``header`` line."""
         self._key = file_key
         wanted = f"array({', '.join(map(repr, SOURCE_COLUMNS))})"
         times_named = "size(filter(names, name -> name = source))"
         files = (
-            headers.select(file_key, "longest_line", header_columns("header").alias("columns"))
+            headers.select(file_key, header_columns("header").alias("columns"))
             .withColumn("names", F.expr("transform(columns, name -> lower(name))"))
             .selectExpr(
                 file_key,
-                "longest_line",
                 "columns",
                 f"array_except({wanted}, names) AS missing",
                 f"filter({wanted}, source -> {times_named} > 1) AS repeated",
@@ -73,53 +78,29 @@ class Layouts:
         )
         self.files = materialize(files)
 
-    @classmethod
-    def of_lines(cls, lines: DataFrame) -> "Layouts":
-        """Take each file's first line from :func:`file_lines`, which must still be in the order they were read."""
-        # Beyond the first block, only lines long enough to trouble the parser are of interest.
-        lines = lines.where(f"in_first_block OR octet_length(line_text) >= {_USUAL_MAX_FIELDS}")
-        headers = (
-            lines.withColumn("place", F.expr("if(in_first_block, monotonically_increasing_id(), NULL)"))
-            .groupBy("source_file")
-            .agg(F.min_by("line_text", "place").alias("header"), F.expr("max(octet_length(line_text)) AS longest_line"))
-        )
-        return cls(headers, "source_file")
+    def exports(self) -> DataFrame:
+        """Like ``files``, but with one row for all the parts of an export."""
+        if self._key != "source_file":
+            return self.files
+        return self.files.withColumn("source_file", export_path("source_file")).distinct()
 
     def refused(self) -> DataFrame:
-        """The files that cannot be loaded, and why."""
-        return self.files.where("positions IS NULL").select(self._key, "missing", "repeated")
+        """The exports that cannot be loaded, and why."""
+        return self.exports().where("positions IS NULL").select(self._key, "missing", "repeated")
 
     def log_findings(self) -> None:
         """Log the column names that were found, and name the refused files."""
-        for columns, files in self.files.groupBy("columns").count().orderBy(F.desc("count")).take(_LOGGED):
+        for columns, files in self.exports().groupBy("columns").count().orderBy(F.desc("count")).take(_LOGGED):
             log.info("%d file(s) have the columns %s", files, columns)
         for name, missing, repeated in self.refused().orderBy(self._key).take(_LOGGED):
             log.warning("Refused %s: missing columns %s, repeated columns %s", name, missing, repeated)
 
     @cached_property
     def _summary(self) -> Row:
-        """The ``longest`` line, the ``usual`` layout, and the ``positions`` at which any file has each column."""
+        """The ``usual`` layout, and the ``positions`` at which any file has each column."""
         used = ", ".join(f"sort_array(collect_set(positions[{index}]))" for index in range(len(SOURCE_COLUMNS)))
-        return self.files.selectExpr(
-            "coalesce(max(longest_line), 0) AS longest",
-            "mode(struct(positions, size(columns)), true) AS usual",
-            f"array({used}) AS positions",
-        ).first()
-
-    @property
-    def csv_options(self) -> dict[str, str]:
-        """Parser options under which no line of these files is an error."""
-        return {**_CSV_OPTIONS, "maxColumns": str(max(_USUAL_MAX_FIELDS, self._summary.longest + 2))}
-
-    @property
-    def positional_schema(self) -> str:
-        """Text fields ``_c0``, ``_c1`` and so on, as far as any file needs.
-
-        There is one more than is used. That makes the reader select fields by index, which pads short lines
-        without raising an error for each.
-        """
-        last = max((place for places in self._summary.positions for place in places), default=0)
-        return ", ".join(f"_c{place} string" for place in range(last + 2))
+        usual = "mode(struct(positions, size(columns)), true) AS usual"
+        return self.files.selectExpr(usual, f"array({used}) AS positions").first()
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``positions`` and the number of ``header_fields`` of each row's file.
@@ -136,30 +117,48 @@ class Layouts:
             .fillna({"header_fields": width})
         )
 
-    def name_fields(self, fields: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Turn positional fields, after :meth:`attach`, into the source columns. All are null in a refused file."""
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """Add the source columns, as text, to rows of ``line_text`` that went through :meth:`attach`.
+
+        All of them are null in a refused file.
+        """
+        # Asking for one field more than is used makes the parser pad short lines without raising an error for each.
+        width = max((place for places in self._summary.positions for place in places), default=0) + 2
+        schema = ", ".join(f"_c{place} string" for place in range(width))
+        options = {**_CSV_OPTIONS, "maxColumns": str(_USUAL_MAX_FIELDS + width)}
+        # A line long enough to have too many fields for the parser is cut after the last one that any file needs.
+        leading = F.regexp_substr("line_text", F.lit(f"^{_FIELD_AND_COMMA}{{{width}}}+"))
+        line = F.coalesce(F.when(F.octet_length("line_text") >= _USUAL_MAX_FIELDS, leading), "line_text")
+
         columns = []
         for index, (name, places) in enumerate(zip(SOURCE_COLUMNS, self._summary.positions, strict=True)):
             branches = " ".join(f"WHEN {place} THEN _c{place}" for place in places or [0])
             columns.append(f"CASE positions[{index}] {branches} END AS `{name}`")
-        return fields.selectExpr(*keep, *columns)
-
-    def parse(self, lines: DataFrame) -> DataFrame:
-        """Add the source columns, as text, to rows of ``line_text`` that went through :meth:`attach`."""
-        fields = F.inline(F.array(F.from_csv("line_text", self.positional_schema, self.csv_options)))
-        return self.name_fields(lines.select("*", fields), lines.columns)
+        fields = lines.select("*", F.inline(F.array(F.from_csv(line, schema, options))))
+        return fields.selectExpr(*lines.columns, *columns)
 
 
-def read_exports(spark: SparkSession, folder: str) -> tuple[DataFrame, Layouts]:
-    """Read every file under ``folder`` as a CSV export with a header.
+def read_exports(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, Layouts]:
+    """Read every file at or under ``paths`` as a CSV export with a header, in one pass over the text.
 
     Returns the rows of the accepted files, as ``source_file`` and the source columns in text, and the layouts.
     """
-    layouts = Layouts.of_lines(file_lines(spark.read.text(folder, recursiveFileLookup=True)))
-    reader = spark.read.options(**layouts.csv_options).schema(layouts.positional_schema)
-    fields = reader.csv(folder, header=True, recursiveFileLookup=True)
-    fields = layouts.attach(fields.withColumn("source_file", F.col("_metadata.file_path")))
-    return layouts.name_fields(fields.where("positions IS NOT NULL"), ["source_file"]), layouts
+    text = spark.read.text(paths, recursiveFileLookup=True)
+    lines = text.selectExpr("_metadata.file_path AS source_file", "value AS line_text")
+    with settings.overridden(spark, _ONE_TASK_PER_FILE):
+        layouts = Layouts(_first_of_each_task(lines.withColumnRenamed("line_text", "header")), "source_file")
+    records = layouts.parse(layouts.attach(lines).where("positions IS NOT NULL AND line_text != ''"))
+    is_header = F.lower("amt").eqNullSafe("amt")
+    return records.where(~is_header).select("source_file", *SOURCE_COLUMNS), layouts
+
+
+def _first_of_each_task(rows: DataFrame) -> DataFrame:
+    """Stop every task after one row.
+
+    A limit is applied within each task and then over all of them. PySpark offers only both, so this drops the second.
+    """
+    spark, per_task = rows.sparkSession, rows.limit(1)._jdf.logicalPlan().child()
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, per_task), spark)
 
 
 def read_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:

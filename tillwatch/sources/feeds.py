@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 BATCH_BYTES = 256 * 1024**3
 
 
-def parquet_feed(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
-    """The rows of Parquet files as they arrive, oldest file first. With no ``batch_bytes``, a backlog is one batch."""
-    limit = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
-    return spark.readStream.schema(schema).options(**limit).parquet(path)
+def parquet_feed(spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The rows of Parquet files as they arrive, oldest file first."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def text_feed(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The lines of text files as they arrive anywhere under ``folder``. A file is never split between batches."""
-    return spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(folder, recursiveFileLookup=True)
+    """The ``path`` of each file as it arrives anywhere under ``folder``. The files are not opened."""
+    reader = spark.readStream.format("binaryFile").option("maxBytesPerTrigger", batch_bytes)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.schema(schema).load(folder, recursiveFileLookup=True).select("path")

@@ -1,18 +1,20 @@
 """Streams that clean incoming data and append it to a table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.cleaning import clean, with_event_time, with_rejection_reason
 from tillwatch.schema import CANONICAL_SCHEMA, FEED_SCHEMA
-from tillwatch.sources.exports import Layouts, file_lines
+from tillwatch.sources.exports import export_path, read_exports
+from tillwatch.sources.paths import literal_path
 from tillwatch.sources.storage import BatchTable, MonthlyTable
 from tillwatch.streaming.job import StreamJob
 
-# An export's id is the number after "file_id=" in its path, or else the last number in its name.
-_FILE_ID = r"""try_cast(coalesce(
-    regexp_substr(source_file, '(?<=/file_id=)-?\\d+(?=/)'),
-    regexp_substr(source_file, '\\d+(?=[^/\\d]*$)')) AS bigint)"""
+
+def _file_id() -> Column:
+    """An export's id: the number of its ``file_id=`` folder, or else a hash of its path."""
+    numbered = F.regexp_substr("source_file", F.lit(r"(?<=/file_id=)-?\d+(?=/|$)"))
+    return F.coalesce(numbered.try_cast("bigint"), F.xxhash64("source_file"))
 
 
 def table_by_posting_date(spark: SparkSession, path: str, schema: str) -> MonthlyTable:
@@ -37,8 +39,9 @@ class CleanIngest(StreamJob):
         return feed
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._clean.segments.merge_small()
         self._clean.append_new(with_event_time(clean(batch)).withColumn("posted_date", F.expr("date(posted_at)")))
-        self._rejected.write(with_rejection_reason(batch).where("reason IS NOT NULL"), batch_id)
+        self._rejected.append(with_rejection_reason(batch).where("reason IS NOT NULL"), batch_id)
 
     def result(self) -> DataFrame:
         return self._clean.read().drop("posted_date", "posted_month")
@@ -56,20 +59,22 @@ class CsvIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._clean = BatchTable(spark, f"{folder}/transactions", f"{CANONICAL_SCHEMA}, file_id bigint")
-        refusal = "file_id bigint, source_file string, missing array<string>, repeated array<string>"
+        origin = "file_id bigint, source_file string"
+        self._clean = BatchTable(spark, f"{folder}/transactions", f"{CANONICAL_SCHEMA}, {origin}")
+        refusal = f"{origin}, missing array<string>, repeated array<string>"
         self._refused = BatchTable(spark, f"{folder}/refused_files", refusal)
 
-    def prepare(self, text: DataFrame) -> DataFrame:
-        return file_lines(text)
+    def prepare(self, files: DataFrame) -> DataFrame:
+        return files
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        layouts = Layouts.of_lines(batch)
+        # Spark's file source already holds a batch's list of files in this process.
+        paths = [literal_path(path) for (path,) in batch.collect()]
+        records, layouts = read_exports(batch.sparkSession, paths)
         layouts.log_findings()
-        # Header lines go through the parser too, and cleaning drops them, since their amount is not a number.
-        records = layouts.parse(layouts.attach(batch).where("positions IS NOT NULL"))
-        self._clean.write(clean(records, keep=["source_file"]).withColumn("file_id", F.expr(_FILE_ID)), batch_id)
-        self._refused.write(layouts.refused().withColumn("file_id", F.expr(_FILE_ID)), batch_id)
+        rows = clean(records, keep=["source_file"]).withColumn("source_file", export_path("source_file"))
+        self._clean.append(rows.withColumn("file_id", _file_id()), batch_id)
+        self._refused.append(layouts.refused().withColumn("file_id", _file_id()), batch_id)
 
     def result(self) -> DataFrame:
         """What each export has contributed to the table."""
@@ -88,5 +93,5 @@ class CsvIngest(StreamJob):
         return self._clean.read().drop("batch")
 
     def refused_files(self) -> DataFrame:
-        """The files that were not loaded, with the columns that they lack or repeat."""
-        return self._refused.read().drop("batch")
+        """The exports that were not loaded, with the columns that they lack or repeat."""
+        return self._refused.read().drop("batch").distinct()
