@@ -2,17 +2,18 @@
 
 import math
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, run_sql, sql_frame
+from tests.comparing import area_under_roc, assert_same_rows, run_sql, sql_frame
 from tests.made_up import cleaned, payment, payments
 from tillwatch.models import anomalies, classifier, clusters, fitting, forecast, rules
 from tillwatch.models.scorecard import Scorecard
-from tillwatch.plans import cards, detection, trends
+from tillwatch.plans import cards, detection, streams, trends
 from tillwatch.plans.detection import TEST_FROM
 from tillwatch.scaling.small import local_table
 from tillwatch.sources import catalog
@@ -25,12 +26,11 @@ def data(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
-    frauds = (labels == 1).sum()
-    return (scores.rank()[labels == 1].sum() - frauds * (frauds + 1) / 2) / (frauds * (len(labels) - frauds))
-
-
-def test_odds_ratios_are_those_of_a_dense_fit(spark, data):
+@pytest.mark.parametrize(
+    ("data", "joint_levels"), [("large_data", 2000), ("awkward_data", 2000), ("large_data", 50)], indirect=["data"]
+)
+def test_odds_ratios_are_those_of_a_dense_fit(spark, data, joint_levels, monkeypatch):
+    monkeypatch.setattr(classifier, "fit_scorecard", partial(fitting.fit_scorecard, joint_levels=joint_levels))
     factors = ["category", "state", "hour", "amount_range"]
     cells = sql_frame(data, f"SELECT {', '.join(factors)}, count(*) AS n, sum(fraud) AS f FROM timed_once GROUP BY ALL")
     indicators = pd.get_dummies(cells[factors].astype(str), prefix_sep="=", dtype=float)
@@ -53,15 +53,26 @@ def test_a_fit_converges_on_a_trillion_rows_with_rare_and_pure_values(spark):
     counts += [("rare", "b0", 1, 1), ("always", "b1", 10**6, 10**6), ("never", "b2", 10**9, 0)]
     cells = local_table(spark, counts, "a string, b string, transactions bigint, frauds bigint")
     model = fitting.fit_scorecard(cells, dict.fromkeys("ab", fitting.Ridge(fixed=1)))
-    fitted = [row[0] for row in cells.select(model.probability()).collect()]
+    fitted = [row.fraud_probability for row in model.score(cells, "ab").collect()]
     assert fitted[:9] == pytest.approx([frauds / rows for *_, rows, frauds in counts[:9]], rel=1e-4)
     assert fitted[9] < 0.1 and fitted[10] > 0.999 and fitted[11] < 1e-6
 
 
-def test_too_many_values_for_one_model_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(fitting, "MAX_LEVELS", 5)
-    with pytest.raises(ValueError, match="more than 5 values"):
-        classifier.odds_ratios(cleaned(spark, [payment(category=str(n), is_fraud=n % 2) for n in range(9)]))
+def test_a_rare_category_of_frauds_scores_high_among_more_than_a_thousand(spark):
+    common = spark.range(84_000).selectExpr("string(id % 1200) AS merchant_category", "int(id % 149 = 0) AS is_fraud")
+    rows = common.union(spark.range(60).selectExpr("'rare'", "1")).selectExpr(
+        "*", "monotonically_increasing_id() AS txn_id", "'' AS transaction_time", "20D AS amount", "'AA' AS state"
+    )
+    model = classifier.train(rows)
+    assert model.levels.where("factor = 'merchant_category'").count() == 1201
+    scores = dict(classifier.score(rows, model).select("merchant_category", "fraud_probability").distinct().collect())
+    assert scores.pop("rare") == pytest.approx(0.85, abs=0.02) and max(scores.values()) < 0.05
+
+
+def test_streamed_scores_rank_frauds_better_than_the_amount(spark, large_data):
+    scores = streams.stream_fraud_scoring(spark, large_data).toPandas()
+    both = sql_frame(large_data, "SELECT txn_id, is_fraud, amt FROM once").merge(scores, validate="1:1")
+    assert area_under_roc(both.fraud_probability, both.is_fraud) > max(0.85, area_under_roc(both.amt, both.is_fraud))
 
 
 def test_the_classifier_beats_the_amount_and_is_calibrated(spark, large_data):
@@ -74,12 +85,14 @@ def test_the_classifier_beats_the_amount_and_is_calibrated(spark, large_data):
     assert share / 2 < scores.fraud_probability.mean() < share * 2
 
 
-def test_a_saved_model_scores_alike_and_ignores_later_labels(spark, awkward_data, tmp_path):
+def test_a_saved_model_scores_alike_and_ignores_later_labels(spark, awkward_data, tmp_path, either_plan):
     rows = catalog.transactions(spark, awkward_data)
     past, later = classifier.split_at(rows, TEST_FROM)
     model = classifier.train(past)
     model.save(spark, str(tmp_path / "saved"))
-    assert Scorecard.load(spark, str(tmp_path / "saved")) == model
+    saved = Scorecard.load(spark, str(tmp_path / "saved"))
+    assert (saved.intercept, saved.training_rows) == (model.intercept, model.training_rows)
+    assert sorted(saved.levels.collect()) == sorted(model.levels.collect())
 
     relabelled = past.union(later.withColumn("is_fraud", F.lit(1)))
     scores = classifier.train_and_score(relabelled, TEST_FROM, str(tmp_path / "again")).drop("is_fraud")
@@ -199,6 +212,15 @@ def test_the_forecast_repeats_a_steady_week_and_ignores_the_held_out_days(spark)
     assert_same_rows(found.collect(), [(day.date(), float(day.isoweekday()), 0.0) for day in days[28:]])
 
 
+def test_history_older_than_a_year_reaches_the_forecast(spark):
+    sunday = date(2024, 6, 30)
+    flat_year = [("food", sunday - timedelta(age), 10, 0) for age in range(364)]
+    busy_sundays = [("food", sunday - timedelta(age), 10 if age % 7 else 150, 0) for age in range(364, 728)]
+    schema = "merchant_category string, txn_date date, transactions bigint, frauds bigint"
+    week = sorted(forecast.forecast(local_table(spark, flat_year + busy_sundays, schema), sunday, 7).collect())
+    assert week[-1].forecast_transactions == pytest.approx(8 * week[0].forecast_transactions)
+
+
 def test_planted_rules_are_recovered(spark):
     def period(month: int) -> list[dict]:
         return [

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import constant, evaluate_once
+from tillwatch.functions.columns import constant
 from tillwatch.functions.labels import hour_label, money_label
 from tillwatch.functions.money import amount_band, amount_step, band_index
 from tillwatch.functions.rates import fraud_counts, sums
@@ -18,9 +18,9 @@ from tillwatch.models.fitting import Ridge, fit_scorecard
 from tillwatch.models.scorecard import Scorecard
 from tillwatch.operators.cleaning import each_once, timed, with_event_time
 from tillwatch.scaling.order_statistics import area_under_roc
-from tillwatch.scaling.small import concurrently, local_table
+from tillwatch.scaling.small import concurrently, local_table, stacked
 from tillwatch.sources.storage import write_tables
-from tillwatch.workspace import materialize
+from tillwatch.workspace import materialize, stage
 
 # The model's inputs, with the penalty on each. Frauds come in bursts on a card, and a card stays in its state,
 # so a state's rows overstate the evidence about it, and its weight is held much closer to zero.
@@ -31,7 +31,6 @@ FEATURES = {
     "hour_of_day": Ridge(fixed=1),
     "state": Ridge(fixed=30),
 }
-_VALUES_PER_FEATURE = 1000
 
 PROBABILITY_EDGES = (0.001, 0.003, 0.01, 0.03, 0.1, 0.3)
 
@@ -58,7 +57,7 @@ def _cells(transactions: DataFrame, *columns: str) -> DataFrame:
 
 
 def _fit(cells: DataFrame) -> Scorecard:
-    return fit_scorecard(_with_features(cells), FEATURES, tolerance=0.2, commonest=_VALUES_PER_FEATURE)
+    return fit_scorecard(_with_features(cells), FEATURES, tolerance=0.2)
 
 
 def train(transactions: DataFrame) -> Scorecard:
@@ -67,9 +66,8 @@ def train(transactions: DataFrame) -> Scorecard:
 
 
 def score(transactions: DataFrame, model: Scorecard) -> DataFrame:
-    """Add ``fraud_probability``. Labels are not read."""
-    features = _with_features(_with_attributes(transactions))
-    return features.withColumn("fraud_probability", evaluate_once(model.probability()))
+    """Add ``fraud_probability``, and the features and weights behind it. Labels are not read."""
+    return model.score(_with_features(_with_attributes(transactions)), FEATURES)
 
 
 def split_at(transactions: DataFrame, test_from: date) -> tuple[DataFrame, DataFrame]:
@@ -117,18 +115,20 @@ def explain_scores(transactions: DataFrame, model: Scorecard, min_probability: f
         "state": ("state", F.col("state")),
         "hour_of_day": ("hour", hour_label("hour")),
     }
+    means = model.mean_weights()
     parts = [
         F.struct(
-            (model.weight(feature) - model.mean_weight(feature)).alias("contribution"),
+            (F.col(f"{feature}_weight") - means.get(feature, 0.0)).alias("contribution"),
             F.lit(attribute).alias("attribute"),
             value.alias("attribute_value"),
         )
         for feature, (attribute, value) in shown.items()
     ]
     suspects = score(transactions, model).where(F.col("fraud_probability") >= min_probability)
-    suspects = each_once(suspects, *FEATURES, "amount", "hour", "fraud_probability")
+    weights = [f"{feature}_weight" for feature in FEATURES]
+    suspects = each_once(suspects, *FEATURES, *weights, "amount", "hour", "fraud_probability")
     ranked = F.posexplode(F.sort_array(F.array(*parts), asc=False)).alias("place", "part")
-    baseline = F.lit(model.intercept + sum(map(model.mean_weight, FEATURES))).alias("baseline_log_odds")
+    baseline = F.lit(model.intercept + sum(means.values())).alias("baseline_log_odds")
     return suspects.select("txn_id", "fraud_probability", baseline, ranked).selectExpr(
         "txn_id",
         "fraud_probability",
@@ -159,9 +159,7 @@ def monthly_backtest(transactions: DataFrame, output_folder: str, months: int =
 
     test_months = [row.txn_month for row in tested]
     models = dict(zip(test_months, concurrently(spark, fit_before, test_months), strict=True))
-    test_rows = _with_features(rows.where(F.col("txn_month").isin(test_months)))
-    scores = each_once(test_rows, "txn_month", "is_fraud", "amount", _by_month(models))
-    scores = write_tables({"scores": scores}, output_folder)["scores"]
+    scores = write_tables({"scores": _scores_by_month(rows, models)}, output_folder)["scores"]
 
     rankings = "stack(2, 'amount_auc', amount, 'model_auc', fraud_probability) AS (measure, value)"
     areas = area_under_roc(scores.selectExpr("txn_month", "is_fraud", rankings), ["txn_month", "measure"], "value")
@@ -171,10 +169,14 @@ def monthly_backtest(transactions: DataFrame, output_folder: str, months: int =
     return local_table(spark, sizes, schema).join(areas, "txn_month", "left")
 
 
-def _by_month(models: dict[date, Scorecard]) -> Column:
-    """Each row's ``fraud_probability`` under the model for its month."""
-    choices = (F.when(F.col("txn_month") == F.lit(month), model.probability()) for month, model in models.items())
-    return F.coalesce(*choices, F.lit(None).cast("double")).alias("fraud_probability")
+def _scores_by_month(rows: DataFrame, models: dict[date, Scorecard]) -> DataFrame:
+    """The transactions of the months that have a model, each with its ``fraud_probability`` under that model."""
+    shown = ["txn_month", "is_fraud", "amount"]
+    tested = each_once(rows.where(F.col("txn_month").isin(list(models))), *shown, *_ATTRIBUTES)
+    tested = _with_features(stage(tested, "tested"))
+    months = [model.score(tested.where(f"txn_month = DATE '{month}'"), FEATURES) for month, model in models.items()]
+    scores = stacked(months) if months else tested.withColumn("fraud_probability", F.lit(0.0))
+    return scores.select("txn_id", *shown, "fraud_probability")
 
 
 def odds_ratios(transactions: DataFrame, penalty: float = 0.000005) -> DataFrame:
@@ -191,4 +193,4 @@ def odds_ratios(transactions: DataFrame, penalty: float = 0.000005) -> DataFrame
     }
     cells = _cells(timed(transactions).withColumns(factors), *factors)
     model = fit_scorecard(cells, dict.fromkeys(factors, Ridge(per_row=penalty)))
-    return model.table(transactions.sparkSession).withColumn("odds_ratio", F.exp("weight")).drop("weight")
+    return model.levels.withColumn("odds_ratio", F.exp("weight")).drop("weight")

@@ -4,6 +4,10 @@ With only indicator features, the gradient is a sum per level and the Hessian a
 iteration is one grouped aggregate in Spark, and only model-sized sums come back. Newton's method needs under
 ten such passes. MLlib's L-BFGS needs several hundred for the same accuracy, because rare levels and a weak
 penalty make the problem badly conditioned.
+
+A Hessian grows with the square of the levels, so only the commonest ones are solved for jointly. Any others of a
+factor share one joint weight, and each has its own deviation from it. The deviations stay in Spark and take Newton
+steps of their own, in turn with the joint ones. The optimum is the same however the levels are divided.
 """
 
 import math
@@ -13,25 +17,26 @@ from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import constant
 from tillwatch.functions.rates import sums
-from tillwatch.models.scorecard import Level, Scorecard
-from tillwatch.scaling.small import local_table
-from tillwatch.workspace import materialize
-
-# The model and its sparse Hessian are held in memory, so their sizes are checked against these.
-MAX_LEVELS = 200_000
-MAX_LEVEL_PAIRS = 20_000_000
+from tillwatch.models.scorecard import LEVEL_SCHEMA, Scorecard
+from tillwatch.scaling.joins import skew_join
+from tillwatch.scaling.small import local_table, stacked
+from tillwatch.workspace import materialize, stage
 
 # A weight starts at only part of its level's own effect, because the factors overlap.
 _STARTING_SHARE = 0.6
 
 _MAX_ITERATIONS = 100
+_MAX_SWEEPS = 1000
 _MAX_STEP = 3.0
 
+# Deviations converge linearly, not quadratically, so they must settle this much further.
+_SWEEP_PRECISION = 0.1
+
 
 @dataclass(frozen=True)
 class Ridge:
@@ -41,60 +46,141 @@ class Ridge:
     per_row: float = 0.0
 
 
+class _Slot(NamedTuple):
+    """A joint weight: that of one ``level``, or the one that a factor's other ``levels`` share if that is None."""
+
+    factor: str
+    level: int | None
+    levels: int
+    transactions: int
+    frauds: int
+
+
 def fit_scorecard(
-    cells: DataFrame, ridges: Mapping[str, Ridge], tolerance: float = 0.02, commonest: int | None = None
+    cells: DataFrame, ridges: Mapping[str, Ridge], tolerance: float = 0.02, joint_levels: int = 2000
 ) -> Scorecard:
     """Fit to ``cells``, which have counts in ``transactions`` and ``frauds``, and a non-null text column per factor.
 
-    ``ridges`` names the factors, each with the penalty on its weights. ``cells`` is read twice, so it should be
-    materialized. Fitting ends with the first step that moves no weight by more than ``tolerance``; the error
-    left is about its square. With ``commonest``, only that many values of each factor get a weight. If either
+    ``ridges`` names the factors, each with the penalty on its weights. Every observed value gets a weight, and
+    ``joint_levels`` changes only how they are found. ``cells`` is read twice, so it should be materialized. Fitting
+    ends with the first step that moves no weight by more than ``tolerance``; the error left is far smaller. If either
     class is absent, the model gives every row the fraud share.
     """
     factors = list(ridges)
-    levels, rows, frauds = _count_levels(cells, factors, commonest)
+    levels = _count_levels(cells, factors)
+    slots = _choose_slots(levels, joint_levels)
+    rows = sum(slot.transactions for slot in slots) // len(factors)
+    frauds = sum(slot.frauds for slot in slots) // len(factors)
     if frauds in (0, rows):
-        return Scorecard(math.inf if frauds else -math.inf, rows)
+        return Scorecard(math.inf if frauds else -math.inf, rows, local_table(cells.sparkSession, [], LEVEL_SCHEMA))
 
-    # Slot 0 holds the intercept, which is not penalised.
+    # The first weight is the intercept, which is not penalised.
+    strengths = {factor: 2 * (ridge.fixed + ridge.per_row * rows) for factor, ridge in ridges.items()}
     penalty, start = [0.0], [math.log(frauds / (rows - frauds))]
-    for level in levels:
-        strength = 2 * (ridges[level.factor].fixed + ridges[level.factor].per_row * rows)
+    for slot in slots:
+        strength = strengths[slot.factor] * slot.levels
         penalty.append(strength)
-        lift = (level.frauds + strength + 1) / (level.transactions * frauds / rows + strength + 1)
+        lift = (slot.frauds + strength + 1) / (slot.transactions * frauds / rows + strength + 1)
         start.append(_STARTING_SHARE * math.log(lift))
-    encoded = _encode(cells, factors, levels)
-    intercept, *weights = _minimise(encoded, factors, np.array(start), np.array(penalty), tolerance).tolist()
-    fitted = (Level(it.factor, it.value, it.transactions, weight) for it, weight in zip(levels, weights, strict=True))
-    return Scorecard(intercept, rows, tuple(fitted))
 
+    numbered = [(slot.level, number) for number, slot in enumerate(slots, start=1) if slot.level is not None]
+    joint = F.broadcast(local_table(cells.sparkSession, numbered, "level bigint, slot int"))
+    shared = {slot.factor: number for number, slot in enumerate(slots, start=1) if slot.level is None}
+    cells, weights, deviations = _encode(cells, factors, joint, shared), np.array(start), {}
+    for _ in range(_MAX_SWEEPS):
+        weights, largest = _minimise(cells, factors, weights, np.array(penalty), tolerance), 0.0
+        for factor, slot in shared.items():
+            stepped = _step_deviations(cells, factors, weights, factor, weights[slot], strengths[factor])
+            mean, moved = stepped.agg(F.avg("deviation"), F.max("moved")).first()
+            # While the deviations average zero, the penalty on the shared weight does not depend on them.
+            weights[slot], largest = weights[slot] + mean, max(largest, moved)
+            deviations[factor] = stepped.select("level", (F.col("deviation") - mean).alias("deviation"))
+            cells = _with_deviations(cells, factor, deviations[factor], slots[slot - 1].levels)
+        if largest <= tolerance * _SWEEP_PRECISION:
+            return Scorecard(float(weights[0]), rows, _weighted(levels, joint, shared, weights, deviations))
+    raise RuntimeError(f"The scorecard did not converge in {_MAX_SWEEPS} sweeps")
 
-def _count_levels(cells: DataFrame, factors: Sequence[str], commonest: int | None) -> tuple[list, int, int]:
-    """The levels that get a weight, sorted, and the numbers of training rows and frauds."""
+
+def _level(factor: Column, value: Column) -> Column:
+    return F.xxhash64(factor, value)
+
+
+def _count_levels(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
     pairs = ", ".join(f"'{factor}', `{factor}`" for factor in factors)
-    values = f"stack({len(factors) + 1}, '', '', {pairs}) AS (factor, value)"
-    counts = cells.selectExpr("*", values).groupBy("factor", "value").agg(*sums("transactions", "frauds"))
-    if commonest is not None:
-        by_size = Window.partitionBy("factor").orderBy(F.desc("transactions"), "value")
-        counts = counts.withColumn("place", F.row_number().over(by_size)).where(f"place <= {commonest}")
-    found = sorted(counts.take(MAX_LEVELS + 2))
-    if len(found) > MAX_LEVELS + 1:
-        raise ValueError(f"The factors {list(factors)} have more than {MAX_LEVELS} values; group the rare ones first")
-    if not found:
-        return [], 0, 0
-    everything, *levels = found
-    return levels, everything.transactions, everything.frauds
-
-
-def _encode(cells: DataFrame, factors: Sequence[str], levels: list) -> DataFrame:
-    """Replace each factor's values by their slots in the weight vector; null for a value without a weight."""
-    numbered = [(level.factor, level.value, slot) for slot, level in enumerate(levels, start=1)]
-    slots = local_table(cells.sparkSession, numbered, "factor string, value string, slot int")
+    values = cells.selectExpr("transactions", "frauds", f"stack({len(factors)}, {pairs}) AS (factor, factor_value)")
+    counts = values.groupBy("factor", "factor_value").agg(*sums("transactions", "frauds"))
+    return materialize(counts.withColumn("level", _level(F.col("factor"), F.col("factor_value"))))
+
+
+def _choose_slots(levels: DataFrame, joint_levels: int) -> list[_Slot]:
+    """A slot for each of the commonest levels, and one for the rest of each factor that has more."""
+    single = levels.select("factor", "level", F.lit(1).alias("levels"), "transactions", "frauds")
+    commonest = single.orderBy(F.desc("transactions"), "level").limit(joint_levels)
+    slots = commonest.collect()
+    if len(slots) == joint_levels:
+        others = single.join(F.broadcast(commonest), "level", "left_anti").withColumn("level", F.lit(None))
+        slots += sorted(others.groupBy("factor", "level").agg(*sums("levels", "transactions", "frauds")).collect())
+    return [_Slot(*row) for row in slots]
+
+
+def _encode(cells: DataFrame, factors: Sequence[str], joint: DataFrame, shared: Mapping[str, int]) -> DataFrame:
+    """Replace each factor's values by their slots. One that shares its slot also keeps its level and a deviation."""
     for factor in factors:
-        own = slots.where(f"factor = '{factor}'").selectExpr(f"value AS `{factor}`", f"slot AS `{factor}_slot`")
-        cells = cells.join(F.broadcast(own), factor, "left")
-    by_slots = cells.groupBy(*(F.col(f"{factor}_slot").alias(factor) for factor in factors))
-    return materialize(by_slots.agg(*sums("transactions", "frauds")))
+        cells = cells.withColumn("level", _level(F.lit(factor), F.col(factor))).join(joint, "level", "left")
+        slot = F.coalesce("slot", F.lit(shared.get(factor)))
+        cells = cells.withColumns({factor: slot, f"{factor}_level": F.when(F.isnull("slot"), F.col("level"))})
+        cells = cells.drop("level", "slot")
+    merged = cells.groupBy(*factors, *(f"{factor}_level" for factor in shared)).agg(*sums("transactions", "frauds"))
+    return materialize(merged.withColumns({f"{factor}_deviation": F.lit(0.0) for factor in shared}))
+
+
+def _with_derivatives(cells: DataFrame, factors: Sequence[str], weights: np.ndarray) -> DataFrame:
+    """Add each cell's ``loss``, and its ``slope`` and ``curvature`` in the log-odds."""
+    terms = ["weights[0]", *(f"weights[`{factor}`]" for factor in factors)]
+    terms += [f"`{name}`" for name in cells.columns if name.endswith("_deviation")]
+    return cells.withColumn("weights", constant(weights.tolist(), "array<double>")).selectExpr(
+        "* EXCEPT (weights)",
+        f"{' + '.join(terms)} AS margin",
+        "1 / (1 + exp(-margin)) AS chance",
+        "transactions * log1p(exp(margin)) - frauds * margin AS loss",
+        "transactions * chance - frauds AS slope",
+        "transactions * chance * (1 - chance) AS curvature",
+    )
+
+
+def _step_deviations(
+    cells: DataFrame, factors: Sequence[str], weights: np.ndarray, factor: str, shared_weight: float, strength: float
+) -> DataFrame:
+    """A Newton step for each deviation of one factor. No cell has two of them, so they can all step at once."""
+    own = _with_derivatives(cells, factors, weights).where(F.isnotnull(f"{factor}_level"))
+    totals = own.groupBy(F.col(f"{factor}_level").alias("level"), F.col(f"{factor}_deviation").alias("deviation"))
+    step = (F.sum("slope") + strength * (F.col("deviation") + float(shared_weight))) / (F.sum("curvature") + strength)
+    # Shortened like this, a step on the logistic loss never overshoots.
+    moved = F.log1p(F.abs(step))
+    stepped = totals.agg((F.col("deviation") - F.signum(step) * moved).alias("stepped"), moved.alias("moved"))
+    return stage(stepped.selectExpr("level", "stepped AS deviation", "moved"), "deviations")
+
+
+def _with_deviations(cells: DataFrame, factor: str, deviations: DataFrame, levels: int) -> DataFrame:
+    level, deviation = f"{factor}_level", f"{factor}_deviation"
+    joined = skew_join(cells.drop(deviation), deviations.toDF(level, deviation), [level], max_rows=levels)
+    return materialize(joined.fillna({deviation: 0.0}))
+
+
+def _weighted(
+    levels: DataFrame,
+    joint: DataFrame,
+    shared: Mapping[str, int],
+    weights: np.ndarray,
+    deviations: Mapping[str, DataFrame],
+) -> DataFrame:
+    """The levels with their fitted weights."""
+    slot = F.coalesce("slot", F.try_element_at(constant(dict(shared), "map<string, int>"), "factor"))
+    levels = levels.join(joint, "level", "left").withColumn("weight", constant(weights.tolist(), "array<double>")[slot])
+    if deviations:
+        levels = levels.join(stacked(deviations.values()), "level", "left")
+        levels = levels.withColumn("weight", F.expr("weight + coalesce(deviation, 0)"))
+    return materialize(levels.select("factor", "factor_value", "transactions", "weight"))
 
 
 class _PairSums(NamedTuple):
@@ -136,27 +222,14 @@ def _minimise(
 def _pair_sums(cells: DataFrame, factors: Sequence[str], weights: np.ndarray) -> _PairSums:
     """One pass over the cells, for the loss and its first two derivatives at ``weights``."""
     slots = ["0", *(f"`{factor}`" for factor in factors)]
-    margin = " + ".join(f"coalesce(weights[{slot}], 0)" for slot in slots)
     pairs = ", ".join(f"{a} * {len(weights)}L + {b}" for a, b in combinations_with_replacement(slots, 2))
     table = (
-        cells.withColumn("weights", constant(weights.tolist(), "array<double>"))
-        .selectExpr(
-            "* EXCEPT (weights)",
-            f"{margin} AS margin",
-            "1 / (1 + exp(-margin)) AS chance",
-            "transactions * log1p(exp(margin)) - frauds * margin AS loss",
-            "transactions * chance - frauds AS slope",
-            "transactions * chance * (1 - chance) AS curvature",
-        )
+        _with_derivatives(cells, factors, weights)
         .selectExpr(f"explode(array({pairs})) AS pair", "loss", "slope", "curvature")
-        .where("pair IS NOT NULL")
         .groupBy("pair")
         .agg(*sums("loss", "slope", "curvature"))
-        .limit(MAX_LEVEL_PAIRS + 1)
         .toArrow()
     )
-    if table.num_rows > MAX_LEVEL_PAIRS:
-        raise ValueError(f"More than {MAX_LEVEL_PAIRS} pairs of values occur together; group the rare ones first")
     pair, *totals = (column.to_numpy() for column in table.columns)
     return _PairSums(*np.divmod(pair, len(weights)), *totals)
 

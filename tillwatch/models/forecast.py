@@ -11,8 +11,7 @@ from tillwatch.operators.profiles import MIN_CATEGORY_ROWS
 from tillwatch.operators.trends import daily_counts
 from tillwatch.workspace import materialize
 
-# Volume is learned from the last 52 weeks, a day counting half as much for every three weeks of age.
-_LOOKBACK_DAYS = 364
+# In a category's level, a day counts half as much for every three weeks of age.
 _HALF_LIFE_DAYS = 21
 
 # Each category's fraud share is blended with this many rows at the overall share.
@@ -36,16 +35,15 @@ def forecast(history: DataFrame, last_day: date, days: int, min_count: int = MIN
     """Forecast the ``days`` after ``last_day`` from daily counts up to it, for categories with ``min_count`` rows.
 
     Volume is the category's recent level times a weekday factor that all categories share. Frauds are that
-    volume times the category's fraud share over the whole history.
+    volume times the category's fraud share. The factors and the shares come from the whole history.
     """
     history = history.withColumn("age", F.datediff(F.lit(last_day), "txn_date"))
-    recent = history.where(f"age < {_LOOKBACK_DAYS}").groupBy("age").agg(F.sum("transactions"))
-    volume_by_age = dict(recent.collect())
+    volume_by_age = dict(history.groupBy("age").agg(F.sum("transactions")).collect())
     volumes = [volume_by_age.get(age, 0) for age in range(max(volume_by_age, default=0) + 1)]
     factors = _weekly_factors(volumes)
     exposure = sum(0.5 ** (age / _HALF_LIFE_DAYS) * factors[age % 7] for age in range(len(volumes)))
 
-    weighted = F.expr(f"sum(if(age < {_LOOKBACK_DAYS}, transactions * pow(0.5, age / {_HALF_LIFE_DAYS}), 0))")
+    weighted = F.expr(f"sum(transactions * pow(0.5, age / {_HALF_LIFE_DAYS}))")
     overall_share = history.selectExpr("sum(frauds) / sum(transactions)").scalar()
     fraud_share = (F.col("frauds") + overall_share * _PRIOR_ROWS) / (F.col("transactions") + _PRIOR_ROWS)
     volume = F.col("level") * constant(factors, "array<double>")[F.expr("pmod(-lead, 7)")]

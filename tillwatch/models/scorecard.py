@@ -1,72 +1,58 @@
 """A fraud model that adds one weight per attribute value to an intercept, on the log-odds scale."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
-from typing import NamedTuple, Self
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import constant
+from tillwatch.scaling.joins import fits_broadcast, skew_join
 from tillwatch.scaling.small import local_table
 
-_SCHEMA = "factor string, factor_value string, transactions bigint, weight double"
+LEVEL_SCHEMA = "factor string, factor_value string, transactions bigint, weight double"
 _INTERCEPT = "intercept"
 
 
-class Level(NamedTuple):
-    """One value of a factor, the number of training rows that had it, and its weight."""
-
-    factor: str
-    value: str
-    transactions: int
-    weight: float
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Scorecard:
     """A fitted model. It scores rows that have one text column per factor; unseen values weigh 0.
 
-    Scoring is a plain expression with no join, so it works the same on a table and on a stream.
+    ``levels`` has a row for every value of every factor, with the number of training ``transactions`` that had it and
+    its ``weight``. It stays in Spark, so a model may be of any size.
     """
 
     intercept: float
     training_rows: int
-    levels: tuple[Level, ...] = ()
-
-    @property
-    def factors(self) -> list[str]:
-        """The names of the columns that the model reads."""
-        return sorted({level.factor for level in self.levels})
-
-    def weight(self, factor: str) -> Column:
-        """The weight of the row's value of ``factor``."""
-        # Spark searches a map from its start, so the common values go first.
-        levels = sorted((it for it in self.levels if it.factor == factor), key=lambda it: -it.transactions)
-        weights = constant({it.value: it.weight for it in levels}, "map<string, double>")
-        return F.coalesce(F.try_element_at(weights, factor), F.lit(0.0))
-
-    def mean_weight(self, factor: str) -> float:
-        """The weight of ``factor`` averaged over the training rows."""
-        total = sum(level.weight * level.transactions for level in self.levels if level.factor == factor)
-        return total / max(self.training_rows, 1)
-
-    def probability(self) -> Column:
-        """The row's probability of being a fraud."""
-        log_odds = sum(map(self.weight, self.factors), F.lit(self.intercept))
-        return 1 / (1 + F.exp(-log_odds))
-
-    def table(self, spark: SparkSession) -> DataFrame:
-        """The levels as rows of ``factor``, ``factor_value``, ``transactions`` and ``weight``."""
-        return local_table(spark, self.levels, _SCHEMA)
+    levels: DataFrame
+
+    def score(self, rows: DataFrame, factors: Collection[str]) -> DataFrame:
+        """Add the weight of each factor's value as ``<factor>_weight``, and the row's ``fraud_probability``."""
+        weights = self.levels.selectExpr("concat(factor, '=', factor_value) AS _level", "weight AS _weight")
+        is_small = fits_broadcast(weights)
+        for factor in factors:
+            rows = rows.withColumn("_level", F.concat(F.lit(f"{factor}="), factor))
+            if is_small:
+                rows = rows.join(F.broadcast(weights), "_level", "left")
+            else:
+                rows = skew_join(rows, weights.where(F.col("_level").startswith(f"{factor}=")), ["_level"])
+            rows = rows.withColumn(f"{factor}_weight", F.coalesce("_weight", F.lit(0.0))).drop("_level", "_weight")
+        log_odds = sum((F.col(f"{factor}_weight") for factor in factors), F.lit(self.intercept))
+        return rows.withColumn("fraud_probability", 1 / (1 + F.exp(-log_odds)))
+
+    def mean_weights(self) -> dict[str, float]:
+        """The weight of each factor, averaged over the training rows."""
+        mean = F.expr("sum(weight * transactions) / sum(transactions)")
+        return dict(self.levels.groupBy("factor").agg(mean).collect())
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as a small Parquet table at a new ``path``."""
-        rows = [(_INTERCEPT, None, self.training_rows, self.intercept), *self.levels]
-        local_table(spark, rows, _SCHEMA).coalesce(1).write.parquet(path)
+        """Write the model as a Parquet table at a new ``path``."""
+        intercept = local_table(spark, [(_INTERCEPT, None, self.training_rows, self.intercept)], LEVEL_SCHEMA)
+        intercept.unionByName(self.levels).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        """Read a model written by :meth:`save`."""
-        rows = [Level(*row) for row in spark.read.schema(_SCHEMA).parquet(path).collect()]
-        (intercept,) = (row for row in rows if row.factor == _INTERCEPT)
-        return cls(intercept.weight, intercept.transactions, tuple(sorted(row for row in rows if row is not intercept)))
+        """Open a model written by :meth:`save`."""
+        table = spark.read.schema(LEVEL_SCHEMA).parquet(path)
+        (intercept,) = table.where("factor_value IS NULL").collect()
+        return cls(intercept.weight, intercept.transactions, table.where("factor_value IS NOT NULL"))

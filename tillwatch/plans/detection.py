@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.models import anomalies, classifier, rules
 from tillwatch.operators import screening
 from tillwatch.sources import catalog
-from tillwatch.workspace import new_folder
+from tillwatch.workspace import run_folder
 
 # Rules and models learn from what came before this day, and are tried on the rest.
 TEST_FROM = date(2024, 4, 1)
@@ -25,7 +25,7 @@ def learned_screening_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fraud probability for every later transaction, from a model of the earlier ones."""
-    return classifier.train_and_score(catalog.transactions(spark, data_dir), TEST_FROM, new_folder(spark, "model"))
+    return classifier.train_and_score(catalog.transactions(spark, data_dir), TEST_FROM, run_folder(spark, "model"))
 
 
 def fraud_score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def fraud_score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model retrained for each of the last three months, against ranking by amount."""
-    return classifier.monthly_backtest(catalog.transactions(spark, data_dir), new_folder(spark, "backtest"))
+    return classifier.monthly_backtest(catalog.transactions(spark, data_dir), run_folder(spark, "backtest"))
 
 
 def fraud_odds_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Scoring live transactions with a saved fraud model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.models.classifier import score
 from tillwatch.models.scorecard import Scorecard
@@ -10,7 +11,7 @@ from tillwatch.streaming.job import StreamJob
 
 
 class FraudScoring(StreamJob):
-    """Appends one fraud probability per transaction. The model is read from ``model_path`` at every start."""
+    """Appends one fraud probability per transaction. The model is read from ``model_path`` for every batch."""
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str):
         super().__init__(spark, folder)
@@ -19,11 +20,12 @@ class FraudScoring(StreamJob):
         self._scores = table_by_posting_date(spark, f"{folder}/scores", schema)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        scored = score(clean(feed), Scorecard.load(self.spark, self._model_path))
-        return scored.selectExpr("txn_id", "posted_at", "fraud_probability", "date(posted_at) AS posted_date")
+        return clean(feed)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._scores.append_new(batch)
+        scored = score(batch, Scorecard.load(batch.sparkSession, self._model_path))
+        self._scores.segments.merge_small()
+        self._scores.append_new(scored.withColumn("posted_date", F.col("posted_at").cast("date")))
 
     def result(self) -> DataFrame:
         return self._scores.read().drop("posted_date", "posted_month")
