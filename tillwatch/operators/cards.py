@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import evaluate_once
 from tillwatch.functions.geo import distance_km
+from tillwatch.functions.money import BAND_EDGES
 from tillwatch.functions.times import DAY, HOUR, MINUTE, from_epoch_seconds
 from tillwatch.operators.cleaning import events, fraud_only
 from tillwatch.operators.geography import located_stores
 from tillwatch.scaling.joins import skew_join
-from tillwatch.scaling.sequences import Sequences, sum_before, sum_through
+from tillwatch.scaling.sequences import Sequences, max_before, sum_before, sum_through
 from tillwatch.scaling.trailing import Trailing, with_trailing_totals
 
+PROBE_OR_LARGE = f"amount < {BAND_EDGES[0]} OR amount >= {BAND_EDGES[-1]}"
+
 _TIME_ORDER = ("second", "txn_id")
 
 
@@ -107,3 +110,19 @@ def double_charges(transactions: DataFrame, max_gap: int = 5 * MINUTE) -> DataFr
     gap = "second - previous_second AS gap_seconds"
     repeats = paired.selectExpr("txn_id", "previous_txn_id", "card_id", "merchant_id", "amount", gap)
     return repeats.where(f"gap_seconds <= {max_gap}")
+
+
+def card_testing(charges: DataFrame, *carried: str) -> DataFrame:
+    """The charges of $500 or more that follow a ``probe``, a charge under $10, within an hour on their card.
+
+    ``charges`` are :func:`~tillwatch.operators.cleaning.events` with an ``amount``. The probe is the latest one, as a
+    struct of its ``second``, its ``txn_id`` and the ``carried`` columns.
+    """
+    charges = charges.where(PROBE_OR_LARGE).withColumn("is_large", F.col("amount") >= BAND_EDGES[-1])
+    latest_probe = max_before(F.when(~F.col("is_large"), F.struct("second", "txn_id", *carried)))
+    # Within one second the probes are ordered first, so a large charge sees them.
+    return (
+        Sequences(charges, ["card_id"], ["second", "is_large", "txn_id"])
+        .with_running(charges, probe=latest_probe)
+        .where(f"is_large AND second - probe.second <= {HOUR}")
+    )

@@ -9,6 +9,7 @@ from tillwatch.functions.columns import ColumnOrName, evaluate_once
 from tillwatch.functions.text import parse_number
 from tillwatch.functions.times import epoch_seconds, parse_time
 from tillwatch.schema import FEED_EXTRAS, NUMERIC_TYPES, SOURCE_TO_CANONICAL
+from tillwatch.workspace import stage
 
 # A plausible amount lies strictly between these, in dollars.
 MIN_AMOUNT = 0
@@ -139,6 +140,9 @@ def each_once(transactions: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 
 def events(transactions: DataFrame, key: str, *columns: ColumnOrName) -> DataFrame:
-    """Each transaction that has a time and a ``key``, once, with the time as epoch seconds in ``second``."""
+    """Each transaction that has a time and a ``key``, once, with the time as epoch seconds in ``second``.
+
+    The source is scanned now, once. Sampling, slicing and carrying totals over then reread only this narrow copy.
+    """
     keyed = timed(transactions.where(f"`{key}` IS NOT NULL"))
-    return each_once(keyed, key, epoch_seconds("event_time").alias("second"), *columns)
+    return stage(each_once(keyed, key, epoch_seconds("event_time").alias("second"), *columns), "events")

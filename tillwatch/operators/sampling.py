@@ -16,9 +16,10 @@ def check_fraction(fraction: float | None) -> None:
 def sample(rows: DataFrame, fraction: float | None = None, seed: int = SEED, key: str | None = None) -> DataFrame:
     """Keep about ``fraction`` of the rows, without replacement; all of them if it is None.
 
-    Without ``key`` each row is drawn on its own, and the same files give the same sample. With ``key`` the
-    MD5 digest of ``seed:value`` decides, so all rows of a value are kept or dropped together, on any cluster
-    and under any file layout. Rows with a null key are then dropped.
+    Without ``key`` each row is drawn on its own, and the sample repeats only if the same files are split into the
+    same tasks, which also depends on the number of cores. With ``key`` the MD5 digest of ``seed:value`` decides, so
+    all rows of a value are kept or dropped together, on any cluster and under any file layout. Rows with a null key
+    are then dropped.
     """
     check_fraction(fraction)
     if fraction is None:
