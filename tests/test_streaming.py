@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import made_up
-from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_scanned, run_sql
 from tests.made_up import csv_lines, payment, payments, write_file
+from tests.stopping import stop_while_writing
 from tillwatch.models import classifier
 from tillwatch.plans import streams
 from tillwatch.plans.index import definition
@@ -19,13 +20,22 @@ from tillwatch.sources.feeds import parquet_feed, text_feed
 from tillwatch.streaming.cards import CardSessions, CardTestingAlerts, VelocityAlerts
 from tillwatch.streaming.ingest import CleanIngest, CsvIngest
 from tillwatch.streaming.job import StreamJob
-from tillwatch.streaming.journal import days_around
+from tillwatch.streaming.journal import Journal, days_around
 from tillwatch.streaming.rates import CategoryRisk, HourlyStateRates
 from tillwatch.streaming.scoring import FraudScoring
 from tillwatch.streaming.verdicts import LabelMatch
 
 FEED = made_up.awkward_payments()
 
+# The table in whose write each job is stopped.
+STOPPED_IN = {
+    CategoryRisk: "category_risk",
+    CleanIngest: "transactions",
+    FraudScoring: "scores",
+    HourlyStateRates: "late_rows",
+    **dict.fromkeys((VelocityAlerts, CardSessions, CardTestingAlerts), "journal"),
+}
+
 
 def thirds(rows: list[dict]) -> list[list[dict]]:
     return [rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3] for part in range(3)]
@@ -45,12 +55,17 @@ def fail_after_writing(job: StreamJob, *feeds) -> None:
 
 
 def run_in_parts(spark, folder: Path, parts: list[list[dict]], job_class: type[StreamJob], **options) -> StreamJob:
-    """Deliver the parts one by one, restarting the job for each. The second is processed twice."""
+    """Deliver the parts one by one, restarting the job for each.
+
+    The second is processed three times: the job stops in the middle of a write, and then again after all its writes.
+    """
     for number, part in enumerate(parts):
         write_file(folder / "feed" / f"{number}.parquet", part)
         feed = parquet_feed(spark, str(folder / "feed"), FEED_SCHEMA)
         job = job_class(spark, str(folder / "job"), **options)
         if number == 1:
+            with stop_while_writing(folder / "job" / STOPPED_IN[job_class]):
+                job.catch_up(feed)
             fail_after_writing(job, feed)
         else:
             job.catch_up(feed)
@@ -79,20 +94,20 @@ def test_clean_ingest_stores_each_transaction_once_and_quarantines_the_rest(spar
 
 
 def test_hourly_rates_count_every_punctual_row_and_set_the_late_ones_aside(spark, tmp_path, awkward_data):
-    in_posting_order = thirds(sorted(FEED, key=lambda row: row["posted_at"]))
-    job = run_in_parts(spark, tmp_path, in_posting_order, HourlyStateRates)
+    job = run_in_parts(spark, tmp_path, thirds(FEED), HourlyStateRates)
     assert_matches_sql(job.result(), definition("stream_hourly_state_rates"), awkward_data)
     late = run_sql(awkward_data, "SELECT txn_id FROM timed WHERE posted_at > ts + INTERVAL 24 HOURS")
     assert_same_rows(job.late_rows().select("txn_id").collect(), late)
 
 
-def test_hourly_rates_fail_loudly_if_the_feed_is_out_of_posting_order(spark, tmp_path):
-    job = HourlyStateRates(spark, str(tmp_path / "job"))
-    write_file(tmp_path / "feed" / "june.parquet", [payment(datetime(2024, 6, 1))])
-    job.catch_up(parquet_feed(spark, str(tmp_path / "feed"), FEED_SCHEMA))
-    write_file(tmp_path / "feed" / "january.parquet", [payment(datetime(2024, 1, 1))])
-    with pytest.raises(RuntimeError, match="out of posting order"):
-        job.catch_up(parquet_feed(spark, str(tmp_path / "feed"), FEED_SCHEMA))
+def test_hourly_rates_are_the_same_with_one_file_per_batch_in_any_order(spark, tmp_path, awkward_data):
+    newest_first = sorted(FEED, key=lambda row: row["posted_at"], reverse=True)
+    for first in range(0, len(FEED), len(FEED) // 9):
+        write_file(tmp_path / "feed" / f"{first}.parquet", newest_first[first : first + len(FEED) // 9])
+    feed = parquet_feed(spark, str(tmp_path / "feed"), FEED_SCHEMA, batch_bytes=1)
+    job = HourlyStateRates(spark, str(tmp_path / "job")).catch_up(feed)
+    assert_matches_sql(job.result(), definition("stream_hourly_state_rates"), awkward_data)
+    assert len(list((tmp_path / "job" / "hourly_totals").iterdir())) < 5
 
 
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
@@ -117,6 +132,9 @@ def test_verdicts_match_whichever_side_comes_first(spark, tmp_path, awkward_data
         feeds += [parquet_feed(spark, str(tmp_path / "verdicts"), VERDICT_SCHEMA)]
         job = LabelMatch(spark, str(tmp_path / "job"))
         if number == 1:
+            for journal in ("purchases", "verdicts"):
+                with stop_while_writing(tmp_path / "job" / journal):
+                    job.catch_up(*feeds)
             fail_after_writing(job, *feeds)
         else:
             job.catch_up(*feeds)
@@ -140,16 +158,40 @@ def test_only_later_postings_are_scored(spark, awkward_data):
 
 def test_csv_ingest_takes_each_file_once_and_outlives_a_bad_one(spark, tmp_path, caplog):
     inbox = tmp_path / "inbox"
-    inbox.mkdir()
-    (inbox / "export_1.csv").write_text("\n".join(csv_lines(payments(3, 1))))
+
+    def deliver(name: str, lines: list[str]) -> None:
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_text("\n".join(lines))
+
+    deliver("2024-01-15.csv", csv_lines(payments(3, 1)))
     fail_after_writing(CsvIngest(spark, str(tmp_path / "job")), text_feed(spark, str(inbox)))
-    (inbox / "export_2.csv").write_text("\n".join(csv_lines(payments(9), SOURCE_COLUMNS[1:])))
-    (inbox / "2024_export_3.csv").write_text("\n".join(csv_lines(payments(2), SOURCE_COLUMNS[::-1])))
+    deliver("late [1]/2024-02-15.csv", csv_lines(payments(2), SOURCE_COLUMNS[::-1]))
+    deliver("empty.csv", [])
+    for part in range(2):
+        deliver(f"file_id=2/part={part}/lines.txt", csv_lines(payments(9), SOURCE_COLUMNS[1:]))
     with caplog.at_level(logging.WARNING, "tillwatch"):
         job = CsvIngest(spark, str(tmp_path / "job")).catch_up(text_feed(spark, str(inbox), batch_bytes=1))
-    assert sorted(job.result().collect()) == [(1, 3, 1, 60.0), (3, 2, 0, 40.0)]
+    assert sorted(job.result().drop("file_id").collect()) == [(2, 0, 40.0), (3, 1, 60.0)]
     assert job.refused_files().select("file_id", "missing").collect() == [(2, ["trans_date_trans_time"])]
-    assert "export_2.csv" in caplog.text
+    assert "file_id=2: missing" in caplog.text
+
+
+def test_late_events_are_looked_up_without_reading_their_whole_days(spark, tmp_path):
+    def events(first_id: int, count: int, second: str):
+        rows = spark.range(first_id, first_id + count, numPartitions=1)
+        return rows.selectExpr("id AS txn_id", "id % 9973 AS card_id", f"{second} AS second").coalesce(1)
+
+    journal = Journal(spark, str(tmp_path), "txn_id bigint, card_id bigint", key="txn_id", subject="card_id")
+    month = events(0, 300_000, "id div 10000 * 86400")
+    journal.admit(month, 0)
+    late = events(300_000, 30, "id % 30 * 86400")
+    arrivals = journal.admit(events(400_000, 1500, "31L * 86400").union(late).union(month.limit(1)), 1)
+    assert arrivals.count() == 1530
+
+    earlier = journal.earlier_events(1, arrivals, before=0, after=0).select("txn_id")
+    assert rows_scanned(earlier) < 300_000 / 10
+    needed = month.join(late, ["card_id", "second"], "left_semi").select("txn_id")
+    assert set(needed.collect()) <= set(earlier.collect())
 
 
 def test_a_batch_looks_back_only_at_the_days_it_can_affect():

@@ -12,62 +12,61 @@ from tillwatch.streaming.ingest import CleanIngest, CsvIngest
 from tillwatch.streaming.rates import CategoryRisk, HourlyStateRates
 from tillwatch.streaming.scoring import FraudScoring
 from tillwatch.streaming.verdicts import LabelMatch
-from tillwatch.workspace import new_folder
+from tillwatch.workspace import run_folder
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each CSV export's clean rows to a table as its files arrive, and total them by export."""
-    exports = catalog.export_archive(spark, data_dir).restore(new_folder(spark, "exports"))
-    return CsvIngest(spark, new_folder(spark, "csv-ingest")).catch_up(text_feed(spark, exports)).result()
+    with catalog.export_archive(spark, data_dir).restored() as exports:
+        return CsvIngest(spark, run_folder(spark, "csv-ingest")).catch_up(text_feed(spark, exports)).result()
 
 
 def stream_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the live feed and store each transaction once."""
-    job = CleanIngest(spark, new_folder(spark, "clean-ingest"))
+    job = CleanIngest(spark, run_folder(spark, "clean-ingest"))
     return job.catch_up(catalog.transaction_stream(spark, data_dir)).result()
 
 
 def stream_category_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the category risk table current as transactions arrive."""
-    job = CategoryRisk(spark, new_folder(spark, "category-risk"))
+    job = CategoryRisk(spark, run_folder(spark, "category-risk"))
     return job.catch_up(catalog.transaction_stream(spark, data_dir)).result()
 
 
 def stream_hourly_state_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's fraud rate per clock hour, without rows posted over a day late."""
-    job = HourlyStateRates(spark, new_folder(spark, "hourly-state-rates"))
-    # A stored table's files need not be in posting order. Within a single batch, no row can overtake another.
-    return job.catch_up(catalog.transaction_stream(spark, data_dir, batch_bytes=None)).result()
+    job = HourlyStateRates(spark, run_folder(spark, "hourly-state-rates"))
+    return job.catch_up(catalog.transaction_stream(spark, data_dir)).result()
 
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards with five or more purchases within a sliding hour."""
-    job = VelocityAlerts(spark, new_folder(spark, "velocity-alerts"))
+    job = VelocityAlerts(spark, run_folder(spark, "velocity-alerts"))
     return job.catch_up(catalog.transaction_stream(spark, data_dir)).result()
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's spending sessions, and the frauds in them."""
-    job = CardSessions(spark, new_folder(spark, "card-sessions"))
+    job = CardSessions(spark, run_folder(spark, "card-sessions"))
     return job.catch_up(catalog.transaction_stream(spark, data_dir)).result()
 
 
 def stream_card_testing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Large charges that follow a small trial charge within an hour."""
-    job = CardTestingAlerts(spark, new_folder(spark, "card-testing"))
+    job = CardTestingAlerts(spark, run_folder(spark, "card-testing"))
     return job.catch_up(catalog.transaction_stream(spark, data_dir)).result()
 
 
 def stream_label_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts matched to their transactions within a 60-day dispute period."""
     feeds = catalog.transaction_stream(spark, data_dir), catalog.label_update_stream(spark, data_dir)
-    return LabelMatch(spark, new_folder(spark, "label-match")).catch_up(*feeds).result()
+    return LabelMatch(spark, run_folder(spark, "label-match")).catch_up(*feeds).result()
 
 
 def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on what was posted earlier, and score the rest as a stream with the saved model."""
     is_past = F.col("posted_at").cast("date") < F.lit(TEST_FROM)
-    model_path = new_folder(spark, "model")
+    model_path = run_folder(spark, "model")
     classifier.train(catalog.transactions(spark, data_dir).where(is_past)).save(spark, model_path)
-    job = FraudScoring(spark, new_folder(spark, "fraud-scoring"), model_path)
+    job = FraudScoring(spark, run_folder(spark, "fraud-scoring"), model_path)
     return job.catch_up(catalog.transaction_stream(spark, data_dir).where(~is_past)).result()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.operators.cleaning import clean
 from tillwatch.schema import FEED_SCHEMA, VERDICT_SCHEMA
 from tillwatch.sources.archive import ExportArchive
-from tillwatch.sources.feeds import BATCH_BYTES, parquet_feed
+from tillwatch.sources.feeds import parquet_feed
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,9 +47,9 @@ def export_archive(spark: SparkSession, data_dir: str) -> ExportArchive:
     return ExportArchive(_table(spark, data_dir, "export_lines"))
 
 
-def transaction_stream(spark: SparkSession, data_dir: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+def transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw payment feed as a stream."""
-    return parquet_feed(spark, _stream_path(data_dir, "card_transactions"), FEED_SCHEMA, batch_bytes)
+    return parquet_feed(spark, _stream_path(data_dir, "card_transactions"), FEED_SCHEMA)
 
 
 def label_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:

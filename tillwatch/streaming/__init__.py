@@ -2,5 +2,5 @@
 
 The feed repeats rows and delivers some of them weeks late, so a watermark would lose data. Jobs whose state
 is small use Spark's state store. Jobs that must remember every transaction keep it in a table partitioned by
-time instead, and each batch reads only the days that it touches.
+time instead, and each batch reads only its own days and the pages that its late rows fall in.
 """

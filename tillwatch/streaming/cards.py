@@ -9,12 +9,11 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.money import BAND_EDGES
 from tillwatch.functions.rates import fraud_counts, sums
 from tillwatch.functions.times import HOUR, MINUTE, epoch_seconds, from_epoch_seconds
+from tillwatch.operators.cards import PROBE_OR_LARGE, card_testing
 from tillwatch.operators.cleaning import clean, timed
 from tillwatch.scaling.joins import skew_join
-from tillwatch.scaling.sequences import Sequences, max_before
 from tillwatch.sources.storage import BatchTable, newest_versions
 from tillwatch.streaming.job import StreamJob
 from tillwatch.streaming.journal import Journal
@@ -26,12 +25,13 @@ class CardMonitor(StreamJob):
 
     output_name: str
     output_schema: str
+    output_order = "batch"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         event = "txn_id bigint, card_id bigint, amount double, is_fraud int"
-        self._journal = Journal(spark, f"{folder}/journal", event, key="txn_id")
-        self._output = BatchTable(spark, f"{folder}/{self.output_name}", self.output_schema)
+        self._journal = Journal(spark, f"{folder}/journal", event, key="txn_id", subject="card_id")
+        self._output = BatchTable(spark, f"{folder}/{self.output_name}", self.output_schema, self.output_order)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         rows = timed(clean(feed).where("card_id IS NOT NULL"))
@@ -39,7 +39,7 @@ class CardMonitor(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = self._journal.admit(batch, batch_id)
-        self._output.write(self._changes(arrivals, batch_id), batch_id)
+        self._output.append(self._changes(arrivals, batch_id), batch_id)
 
     @abstractmethod
     def _changes(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
@@ -97,18 +97,13 @@ class CardTestingAlerts(CardMonitor):
     output_schema = "txn_id bigint, card_id bigint, amount double, probe_txn_id bigint, gap_seconds bigint"
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return super().prepare(feed).where(f"amount < {BAND_EDGES[0]} OR amount >= {BAND_EDGES[-1]}")
+        return super().prepare(feed).where(PROBE_OR_LARGE)
 
     def _changes(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
-        charges = self._with_neighbours(arrivals, batch_id, HOUR).selectExpr(
-            "txn_id", "card_id", "amount", "second", "is_new", f"amount >= {BAND_EDGES[-1]} AS is_large"
-        )
-        latest_probe = max_before(F.expr("if(is_large, NULL, struct(second, txn_id, is_new))"))
-        # Within one second the probes are ordered first, so a large charge sees them.
+        charges = self._with_neighbours(arrivals, batch_id, HOUR)
         return (
-            Sequences(charges, ["card_id"], ["second", "is_large", "txn_id"])
-            .with_running(charges, probe=latest_probe)
-            .where(f"is_large AND second - probe.second <= {HOUR} AND (is_new OR probe.is_new)")
+            card_testing(charges.select("txn_id", "card_id", "amount", "second", "is_new"), "is_new")
+            .where("is_new OR probe.is_new")
             .selectExpr("*", "probe.txn_id AS probe_txn_id", "second - probe.second AS gap_seconds")
         )
 
@@ -123,6 +118,7 @@ class CardSessions(CardMonitor):
     """
 
     output_name = "sessions"
+    output_order = "end_second"
     output_schema = """
         card_id bigint, start_second bigint, end_second bigint, transactions bigint, frauds bigint,
         total_amount double, absorbed boolean
@@ -141,10 +137,10 @@ class CardSessions(CardMonitor):
             F.sum("amount").alias("total_amount"),
         )
         pieces = slots.drop("slot").withColumn("is_new", F.lit(True))
-        if earlier := [number for number in self._output.batches() if number < batch_id]:
+        if batch_id > 0:
             # A session only ever grows, so this filter cannot keep an old version and drop the newest.
             (reachable,) = arrivals.agg(F.min("second") - self._max_gap).first()
-            recent = self._output.read(earlier).where(F.col("end_second") >= F.lit(reachable))
+            recent = self._output.read().where(f"batch < {batch_id}").where(F.col("end_second") >= F.lit(reachable))
             stored = _standing(recent.join(arrivals.select("card_id").distinct(), "card_id", "left_semi"))
             pieces = pieces.unionByName(stored.withColumn("is_new", F.lit(False)))
         # Written in this order, the sessions that a later batch cannot reach are skipped by their statistics.

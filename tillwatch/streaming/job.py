@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch import settings
+from tillwatch.workspace import releasing
 
-_CHECK_EVERY_SECONDS = 10
 _SMALL_STATE_PARTITIONS = 8
 
 
@@ -37,29 +37,28 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as it stands. It can be read while the stream runs."""
 
-    def start(self, *feeds: DataFrame, **trigger) -> list[StreamingQuery]:
+    def start(self, *feeds: DataFrame, **trigger) -> StreamingQuery:
         """Start in the background with a Spark trigger, such as ``processingTime="1 minute"``."""
-        writer = self.prepare(*feeds).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
-        return [writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")]
+        writer = self.prepare(*feeds).writeStream.outputMode(self.output_mode).foreachBatch(self._process_and_release)
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def run(self, *feeds: DataFrame, **trigger) -> Self:
-        """Like :meth:`start`, but wait for the end. Raises if a query fails or a watermark drops a row."""
-        queries = self.start(*feeds, **trigger)
+        """Like :meth:`start`, but wait for the end. Raises if the stream fails."""
+        query = self.start(*feeds, **trigger)
         try:
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(_CHECK_EVERY_SECONDS)]
-                for query in queries:
-                    _check_nothing_dropped(query)
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
         return self
 
     def catch_up(self, *feeds: DataFrame) -> Self:
         """Process everything that has arrived since the last run, then stop."""
         return self.run(*feeds, availableNow=True)
 
+    def _process_and_release(self, batch: DataFrame, batch_id: int) -> None:
+        with releasing(self.spark):
+            self.process(batch, batch_id)
+
 
 class SmallStateJob(StreamJob):
     """A job whose aggregate has few keys, however much data flows through it.
@@ -68,12 +67,6 @@ class SmallStateJob(StreamJob):
     sized for large shuffles would have thousands of nearly empty ones, so the stream starts with a few.
     """
 
-    def start(self, *feeds: DataFrame, **trigger) -> list[StreamingQuery]:
+    def start(self, *feeds: DataFrame, **trigger) -> StreamingQuery:
         with settings.overridden(self.spark, {"spark.sql.shuffle.partitions": str(_SMALL_STATE_PARTITIONS)}):
             return super().start(*feeds, **trigger)
-
-
-def _check_nothing_dropped(query: StreamingQuery) -> None:
-    operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
-    if any(operator.numRowsDroppedByWatermark for operator in operators):
-        raise RuntimeError("The feed was out of posting order, and rows behind the watermark were not counted")

@@ -7,7 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.times import DAY
-from tillwatch.sources.storage import MonthlyTable, distinct_days
+from tillwatch.sources.storage import Lookup, MonthlyTable
+
+# A late event is looked up in one page of its day, so pages are kept small.
+_PAGE_ROWS = 128
 
 
 def days_around(days: Iterable[date], before: int, after: int) -> set[date]:
@@ -18,19 +21,26 @@ def days_around(days: Iterable[date], before: int, after: int) -> set[date]:
 
 
 class Journal:
-    """Events with a time in ``second``, each ``key`` once, marked with the batch that first delivered them."""
+    """Events with a time in ``second``, each ``key`` once, marked with the batch that first delivered them.
+
+    Events concern each other only if they agree on the column ``subject``, by which each day is sorted.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, subject: str):
         schema = f"{schema}, second bigint, first_batch bigint, event_date date"
-        self._table = MonthlyTable(spark, path, schema, key, day="event_date", month="event_month")
+        self._table = MonthlyTable(spark, path, schema, key, "event_date", "event_month", subject, _PAGE_ROWS)
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record the batch's unseen events and return them. A replayed batch gets the same as its first attempt."""
         marks = (f"{batch_id}L AS first_batch", f"date_from_unix_date(floor(second / {DAY})) AS event_date")
-        days = self._table.append_new(batch.selectExpr("*", *marks))
-        return self._table.read(days).where(f"first_batch = {batch_id}")
+        self._table.segments.merge_small()
+        lookups = self._table.append_new(batch.selectExpr("*", *marks))
+        return self._table.read(lookups).where(f"first_batch = {batch_id}")
 
     def earlier_events(self, batch_id: int, near: DataFrame, before: int, after: int) -> DataFrame:
-        """The events of the batches before ``batch_id``, on the days :func:`days_around` the events ``near``."""
-        days = distinct_days(near, "event_date") if batch_id > 0 else ()
-        return self._table.read(days_around(days, before, after)).where(f"first_batch < {batch_id}")
+        """At least the events of earlier batches that share a subject with one ``near``, on the days around it."""
+        widened = []
+        for day, _, subjects in self._table.lookups(near) if batch_id > 0 else ():
+            days = days_around([day], before, after)
+            widened.append(Lookup(min(days), max(days), subjects))
+        return self._table.read(widened).where(f"first_batch < {batch_id}")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.rates import label_totals, pooled_label_totals
 from tillwatch.functions.times import DAY, HOUR, epoch_seconds, from_epoch_seconds
@@ -10,8 +9,9 @@ from tillwatch.operators.cleaning import clean, timed
 from tillwatch.operators.profiles import MIN_CATEGORY_ROWS, fraud_rate_by, with_fraud_rate
 from tillwatch.operators.ranking import with_risk_level
 from tillwatch.scaling.sequences import Sequences, position
-from tillwatch.sources.storage import BatchTable, newest_versions
-from tillwatch.streaming.job import SmallStateJob
+from tillwatch.schema import CANONICAL_SCHEMA
+from tillwatch.sources.storage import BatchTable
+from tillwatch.streaming.job import SmallStateJob, StreamJob
 from tillwatch.workspace import materialize
 
 
@@ -35,57 +35,39 @@ class CategoryRisk(SmallStateJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rates = materialize(batch.withColumn("safety", -F.col("fraud_rate_percent")))
         ranked = Sequences(rates, [], ["safety", "merchant_category"]).with_running(rates, rank=position())
-        self._snapshots.write(ranked.withColumn("rank", F.col("rank").cast("int")), batch_id)
+        self._snapshots.append(ranked.withColumn("rank", F.col("rank").cast("int")), batch_id)
 
     def result(self) -> DataFrame:
         return self._snapshots.latest()
 
 
-class HourlyStateRates(SmallStateJob):
-    """Each state's fraud rate per clock hour of purchase time. The feed must come in posting order.
+class HourlyStateRates(StreamJob):
+    """Each state's fraud rate per clock hour of purchase time.
 
-    A row posted more than ``max_delay`` seconds after its purchase is not counted, and goes to a side table.
-    That rule, not the order of arrival, decides what is late. The watermark only frees the state of hours
-    that no punctual row can reach any more.
+    A row posted more than ``max_delay`` seconds after its purchase is not counted, and goes to a side table. That is
+    a property of the row, so the job needs neither a watermark nor state: each batch stores its own totals, and readers
+    add them up. The order of arrival and the size of the batches therefore change nothing.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, max_delay: int = DAY):
         super().__init__(spark, folder)
-        self._max_delay = max_delay
         self._is_late = f"posted_at - event_time > INTERVAL {max_delay} SECONDS"
-        self._late_path = f"{folder}/late_rows"
-        schema = "state string, hour_no bigint, clock bigint, total_transactions bigint, fraud_transactions bigint"
-        self._totals = BatchTable(spark, f"{folder}/hourly_totals", schema)
+        totals = "state string, window_start timestamp_ntz, total_transactions bigint, fraud_transactions bigint"
+        late = f"txn_id bigint, card_id bigint, event_time timestamp_ntz, posted_at timestamp_ntz, {CANONICAL_SCHEMA}"
+        self._totals = BatchTable(spark, f"{folder}/hourly_totals", totals, sorted_by="window_start")
+        self._late = BatchTable(spark, f"{folder}/late_rows", late)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        # A purchase dated after its own posting must not push the watermark ahead of the feed.
-        clock = F.timestamp_seconds(epoch_seconds(F.least("event_time", "posted_at"))).alias("clock")
-        hour_no = F.floor(epoch_seconds("event_time") / HOUR).alias("hour_no")
-        return (
-            timed(clean(feed))
-            .where(f"NOT {self._is_late}")
-            .select("state", hour_no, clock, "is_fraud")
-            .withWatermark("clock", f"{self._max_delay} seconds")
-            .groupBy("state", "hour_no", F.window("clock", "1 hour"))
-            .agg(*label_totals())
-        )
+        return timed(clean(feed))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark commits the state only as the batch is read, so a batch that was already written is read too.
-        self._totals.write(materialize(batch.withColumn("clock", F.unix_seconds("window.start"))), batch_id)
-
-    def start(self, feed: DataFrame, **trigger) -> list[StreamingQuery]:
-        late = timed(clean(feed)).where(self._is_late).writeStream.trigger(**trigger)
-        late = late.start(self._late_path, "parquet", checkpointLocation=f"{self.folder}/late_checkpoint")
-        return [*super().start(feed, **trigger), late]
+        hour = from_epoch_seconds(F.floor(epoch_seconds("event_time") / HOUR) * HOUR).alias("window_start")
+        self._totals.append(batch.where(f"NOT {self._is_late}").groupBy("state", hour).agg(*label_totals()), batch_id)
+        self._late.append(batch.where(self._is_late), batch_id)
 
     def result(self) -> DataFrame:
-        totals = newest_versions(self._totals.read(), "state", "hour_no", "clock")
-        window_start = from_epoch_seconds(F.col("hour_no") * HOUR).alias("window_start")
-        return with_fraud_rate(totals.groupBy("state", window_start).agg(*pooled_label_totals()))
+        return with_fraud_rate(self._totals.read().groupBy("state", "window_start").agg(*pooled_label_totals()))
 
     def late_rows(self) -> DataFrame:
         """The clean transactions that were posted too late to be counted."""
-        return self.spark.read.parquet(self._late_path)
+        return self._late.read().drop("batch")

@@ -25,8 +25,8 @@ class LabelMatch(StreamJob):
         purchase = "txn_id bigint, merchant_category string, amount double, original_label int"
         verdict = "update_id bigint, txn_id bigint, reported_label int, reported_at timestamp_ntz"
         match = f"update_id bigint, {purchase}, reported_label int, delay_seconds bigint"
-        self._purchases = Journal(spark, f"{folder}/purchases", purchase, key="txn_id")
-        self._verdicts = Journal(spark, f"{folder}/verdicts", verdict, key="update_id")
+        self._purchases = Journal(spark, f"{folder}/purchases", purchase, key="txn_id", subject="txn_id")
+        self._verdicts = Journal(spark, f"{folder}/verdicts", verdict, key="update_id", subject="txn_id")
         self._matches = BatchTable(spark, f"{folder}/matches", match)
 
     def prepare(self, feed: DataFrame, updates: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ class LabelMatch(StreamJob):
         older_purchases = self._purchases.earlier_events(batch_id, verdicts, before=self._period, after=0)
         older_verdicts = self._verdicts.earlier_events(batch_id, purchases, before=0, after=self._period)
         matches = self._match(verdicts, purchases.union(older_purchases)).union(self._match(older_verdicts, purchases))
-        self._matches.write(matches, batch_id)
+        self._matches.append(matches, batch_id)
 
     def _match(self, verdicts: DataFrame, purchases: DataFrame) -> DataFrame:
         bought_at = from_epoch_seconds("second").alias("bought_at")
