@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch import settings
 from tillwatch.operators.cleaning import each_once, fraud_only
 from tillwatch.scaling.components import with_component
 from tillwatch.scaling.joins import SkewedSide, skew_join
@@ -11,6 +12,11 @@ from tillwatch.workspace import materialize
 
 _HAS_BOTH_ENDS = "card_id IS NOT NULL AND merchant_id IS NOT NULL"
 
+# Paths are far cheaper than sorted rows, so a group may hold this many for each row of a slice.
+_PATHS_PER_SLICE_ROW = 20
+_GROUPS_PER_TASK = 32
+_MAX_TASKS = 100_000
+
 
 def fraud_rings(transactions: DataFrame) -> DataFrame:
     """Defrauded cards grouped into rings. Two cards are linked if their frauds share at least two merchants."""
@@ -29,35 +35,62 @@ def _ring_links(visits: DataFrame, visit_count: int) -> DataFrame:
 
     Two such cards and merchants form a four-cycle. Each cycle is found only from its busiest corner (Chiba
     and Nishizeki, 1985), so a marketplace with a million victims is walked once per victim, and its victims
-    are never paired with each other. The same holds for the merchants of a very busy card.
+    are never paired with each other. The same holds for the merchants of a very busy card. Cards with exactly
+    the same merchants are linked at once, and only one of them is walked.
     """
-    edges = visits.select("card_id", "merchant_id")
-    for side in ("card", "merchant"):
-        degrees = visits.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_degree"))
-        edges = skew_join(edges, degrees.where(f"{side}_degree >= 2"), [f"{side}_id"], "inner", max_rows=visit_count)
-    edges = materialize(edges)
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "merchant_id")).alias(f"digest_{seed}") for seed in (0, 1)]
+    cards = visits.groupBy("card_id").agg(F.count("*").alias("card_degree"), *digests).where("card_degree >= 2")
+    merchant_set = ["card_degree", "digest_0", "digest_1"]
+    firsts = cards.groupBy(*merchant_set).agg(F.min("card_id").alias("twin"))
+    cards = materialize(skew_join(cards, firsts, merchant_set, "inner", max_rows=visit_count))
+
+    walked = cards.where("card_id = twin").select("card_id", "card_degree")
+    edges = skew_join(visits.select("card_id", "merchant_id"), walked, ["card_id"], "inner", max_rows=visit_count)
+    degrees = edges.groupBy("merchant_id").agg(F.count("*").alias("merchant_degree")).where("merchant_degree >= 2")
+    edges = materialize(skew_join(edges, degrees, ["merchant_id"], "inner", max_rows=visit_count))
 
     from_cards = _paths_from_busiest(edges, "card", "merchant", visit_count)
     direct = from_cards.groupBy("start", "end").count().where("count >= 2").select("start", "end")
 
-    # All cards between the same two merchants are linked, which a star around the smallest expresses.
+    # All cards between the same two merchants are linked, which a star around the smallest expresses. The paths
+    # are generated again for that, which costs far less than storing or shuffling them.
     from_merchants = _paths_from_busiest(edges, "merchant", "card", visit_count)
     hubs = from_merchants.groupBy("start", "end").agg(F.min("via").alias("hub"), F.count("*").alias("cards"))
     hubs = materialize(hubs.where("cards >= 2").drop("cards"))
-    return direct.union(skew_join(from_merchants, hubs, ["start", "end"], "inner").select("via", "hub"))
+    stars = skew_join(from_merchants, hubs, ["start", "end"], "inner").select("via", "hub")
+    return direct.union(stars).union(cards.select("card_id", "twin"))
 
 
 def _paths_from_busiest(edges: DataFrame, side: str, other: str, edge_count: int) -> DataFrame:
-    """Two-step paths ``start``, ``via``, ``end`` that begin on ``side``, at the busiest of their three nodes."""
+    """Two-step paths ``start``, ``via``, ``end`` that begin on ``side``, at the busiest of their three nodes.
+
+    A few edges can make very many paths, so the work is divided by the paths to come and not by the rows that go in.
+    """
 
     def standing(kind: str) -> str:
         return f"struct({kind}_degree AS degree, {kind == 'card'} AS is_card, {kind}_id AS id)"
 
-    first_steps = edges.where(f"{standing(side)} > {standing(other)}")
-    first_steps = first_steps.selectExpr(f"{other}_id AS via", f"{side}_id AS start", f"{side}_degree AS start_degree")
+    outward = edges.where(f"{standing(side)} > {standing(other)}")
+    first_steps = outward.selectExpr(f"{other}_id AS via", f"{side}_id AS start", f"{side}_degree AS start_degree")
     second_steps = edges.selectExpr(f"{other}_id AS via", f"{side}_id AS end", f"{side}_degree AS end_degree")
-    paths = skew_join(second_steps, first_steps, ["via"], "inner", max_rows=edge_count)
-    return paths.where("struct(end_degree, `end`) < struct(start_degree, start)").select("start", "via", "end")
+    per_group = _PATHS_PER_SLICE_ROW * settings.slice_rows(edges.sparkSession)
+    total = outward.agg(F.sum(f"{other}_degree")).first()[0] or 0
+    if total <= per_group:
+        paths = skew_join(second_steps, first_steps, ["via"], "inner", max_rows=edge_count)
+    else:
+        ways = outward.groupBy(F.col(f"{other}_id").alias("via"))
+        ways = materialize(ways.agg(F.ceil(F.sum(f"{other}_degree") / per_group).alias("ways")))
+        cores = edges.sparkSession.sparkContext.defaultParallelism
+        tasks = min(max(total // (_GROUPS_PER_TASK * per_group), 2 * cores), _MAX_TASKS)
+
+        def dealt(steps: DataFrame, way: str) -> DataFrame:
+            salted = skew_join(steps, ways, ["via"], "inner", max_rows=edge_count).withColumn("way", F.expr(way))
+            return salted.repartition(tasks, "via", "way")
+
+        copies = dealt(first_steps, "explode(sequence(0, ways - 1))")
+        paths = dealt(second_steps, "pmod(hash(`end`), ways)").join(copies.hint("merge"), ["via", "way"])
+    is_less_busy = "end_degree < start_degree OR end_degree = start_degree AND `end` < start"
+    return paths.where(is_less_busy).select("start", "via", "end")
 
 
 def fraud_risk_propagation(transactions: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:
