@@ -4,10 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.jobs.intake import load_exports
 from tillwatch.operators import report
 from tillwatch.operators.amounts import amount_bands, stats_of_counts
 from tillwatch.operators.cleaning import clean
-from tillwatch.operators.profiles import Profiles
+from tillwatch.operators.comparison import compare_rates
+from tillwatch.operators.profiles import Profiles, overview
 from tillwatch.operators.sampling import check_fraction, sample
 from tillwatch.sources.exports import read_exports
 from tillwatch.sources.storage import write_tables
@@ -56,6 +58,7 @@ def report_on_exports(
     layouts.log_findings()
     tables = build_report(clean(records), sample_fraction)
     written = write_tables({**tables, "refused_files": layouts.refused()}, output_folder, file_format)
+    log.info("Analysed %d transactions, of which %d are frauds (%.2f%%)", *written["overview"].first())
     log.info("Wrote %d report tables to %s", len(written), output_folder)
     return written
 
@@ -63,3 +66,10 @@ def report_on_exports(
 def export_charts(transactions: DataFrame, output_folder: str, file_format: str = "parquet") -> dict[str, DataFrame]:
     """Write the series behind the four charts, one table each, and return them as written."""
     return write_tables(report.chart_series(Profiles.of(transactions)), output_folder, file_format)
+
+
+def compare_with_exports(feed: DataFrame, input_folder: str, output_folder: str) -> DataFrame:
+    """Load another issuer's CSV exports into ``output_folder``, and test their fraud rates against the clean feed's."""
+    exports = load_exports(feed.sparkSession, input_folder, output_folder)
+    log.info("The feed has %d rows, of which %d are frauds (%.2f%%)", *overview(feed).first())
+    return compare_rates(export=exports, feed=feed)

@@ -1,8 +1,11 @@
 """Late verdicts from chargebacks, cardholders and analysts, and what they do to the fraud figures."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import constant
 from tillwatch.functions.rates import rate_percent, risk_level
 from tillwatch.functions.times import month_of
 from tillwatch.operators.cleaning import each_once, fraud_only, timed
@@ -79,3 +82,32 @@ def verdict_reliability(updates: DataFrame) -> DataFrame:
         )
         .withColumn("overturned_percent", rate_percent("overturned", "verdicts"))
     )
+
+
+def fraud_loss_projection(transactions: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each category's monthly loss to reported fraud, and what it will be once all reports are in.
+
+    This is the chain-ladder method. Months old enough to tell show how much the reported loss grows from one month of
+    lag to the next, over all categories, and a younger month's loss is multiplied by the growth still ahead of it.
+    """
+    reports = materialize(fraud_only(updates).groupBy("txn_id").agg(F.min("reported_at").alias("first_report")))
+    reported = timed(skew_join(transactions, reports, ["txn_id"], "inner"))
+
+    def months_until(time: Column) -> Column:
+        return F.greatest(F.months_between(month_of(time), month_of("event_time")).cast("int"), F.lit(0))
+
+    age, lag = months_until(updates.agg(F.max("reported_at")).scalar()), months_until(F.col("first_report"))
+    keys = ("merchant_category", "txn_month", "age")
+    reported = reported.withColumns({"txn_month": month_of("event_time"), "age": age, "lag": lag})
+    cells = each_once(reported, *keys, "lag", "amount").groupBy(*keys, "lag")
+    cells = materialize(cells.agg(F.sum("amount").alias("loss")))
+
+    # The triangle has a cell for each pair of months at most, however many rows there are.
+    triangle = cells.groupBy("age", "lag").agg(F.sum("loss").alias("loss")).collect()
+    growth = {}
+    for step in {cell.lag - 1 for cell in triangle}:
+        before, after = (sum(it.loss for it in triangle if it.age > step and it.lag <= end) for end in (step, step + 1))
+        growth[step] = after / before if before else 1.0
+    ahead = {it.age: math.prod(factor for step, factor in growth.items() if step >= it.age) for it in triangle}
+    projected = F.sum("loss") * constant(ahead, "map<string, double>")[F.col("age").cast("string")]
+    return cells.groupBy(*keys).agg(F.sum("loss").alias("reported_loss"), projected.alias("projected_loss")).drop("age")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.plans import (
     amounts,
     cards,
+    casework,
     detection,
     factors,
     geography,
@@ -22,7 +23,8 @@ from tillwatch.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (intake, reports, amounts, trends, geography, factors, cards, merchants, stores, detection, streams)
+_ANALYSES = (intake, reports, amounts, trends, geography, factors, cards, merchants)
+_JOBS = (stores, detection, casework, streams)
 _SQL = resources.files("tillwatch.plans") / "sql"
 
 
@@ -30,7 +32,7 @@ def all_queries() -> dict[str, Query]:
     """Every public function of the query modules, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in (*_ANALYSES, *_JOBS)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

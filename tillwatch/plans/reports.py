@@ -8,24 +8,24 @@ from tillwatch.operators.sampling import TRIAL_FRACTION
 from tillwatch.scaling.small import stacked
 from tillwatch.sources import catalog
 from tillwatch.sources.storage import write_tables
-from tillwatch.workspace import new_folder
+from tillwatch.workspace import run_folder
 
 
 def full_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job: read the CSV exports, write every report table, and return the headline figures."""
-    exports = catalog.export_archive(spark, data_dir).restore(new_folder(spark, "exports"))
-    return report.digest(reporting.report_on_exports(spark, exports, new_folder(spark, "report")))
+    with catalog.export_archive(spark, data_dir).restored() as exports:
+        return report.digest(reporting.report_on_exports(spark, exports, run_folder(spark, "report")))
 
 
 def sampled_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trial run: write the report for a random tenth of the feed, and return its rates."""
     tables = reporting.build_report(catalog.transactions(spark, data_dir), TRIAL_FRACTION)
-    return write_tables(tables, new_folder(spark, "trial-report"))["rates_by_dimension"]
+    return write_tables(tables, run_folder(spark, "trial-report"))["rates_by_dimension"]
 
 
 def chart_series_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the report's four charts, as written to one table per chart."""
-    return stacked(reporting.export_charts(catalog.transactions(spark, data_dir), new_folder(spark, "charts")).values())
+    return stacked(reporting.export_charts(catalog.transactions(spark, data_dir), run_folder(spark, "charts")).values())
 
 
 def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +86,10 @@ def peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, exact median and count of fraudulent and of legitimate amounts."""
     return report.amount_summary(amounts.amount_stats(catalog.transactions(spark, data_dir), exact=True))
+
+
+def issuer_risk_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the fraud rates of the CSV exports differ from those of the feed by more than chance."""
+    feed = catalog.transactions(spark, data_dir)
+    with catalog.export_archive(spark, data_dir).restored() as exports:
+        return reporting.compare_with_exports(feed, exports, run_folder(spark, "loaded-exports"))

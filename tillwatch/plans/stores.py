@@ -2,30 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.jobs.addresses import AddressHistory
 from tillwatch.jobs.deliveries import ProfileStore, TransactionStore
 from tillwatch.jobs.labels import LabelStore
 from tillwatch.operators import verdicts
 from tillwatch.sources import catalog
-from tillwatch.workspace import new_folder
+from tillwatch.workspace import run_folder
 
 
 def monthly_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivery into a store laid out by purchase month, and describe each month."""
-    store = TransactionStore(spark, new_folder(spark, "transaction-store"))
+    store = TransactionStore(spark, run_folder(spark, "transaction-store"))
     store.load_all(catalog.transactions(spark, data_dir))
     return store.summary()
 
 
 def incremental_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every delivery into stored totals, and return the profiles after each."""
-    store = ProfileStore(spark, new_folder(spark, "profile-store"))
+    store = ProfileStore(spark, run_folder(spark, "profile-store"))
     store.refresh_all(catalog.transactions(spark, data_dir))
     return store.history()
 
 
 def merge_label_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the transactions, merge the verdicts in, and return each one's standing label."""
-    store = LabelStore(spark, new_folder(spark, "label-store"))
+    store = LabelStore(spark, run_folder(spark, "label-store"))
     store.add_transactions(catalog.raw_transactions(spark, data_dir))
     store.merge(catalog.label_updates(spark, data_dir))
     return store.read().select("txn_id", "original_label", "is_fraud", "changed", "update_id", "reported_at")
@@ -45,3 +46,22 @@ def label_delay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def verdict_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the verdicts of cardholders, chargebacks and analysts are overturned."""
     return verdicts.verdict_reliability(catalog.label_updates(spark, data_dir))
+
+
+def fraud_loss_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly fraud loss as reported so far, and as projected once all reports are in."""
+    return verdicts.fraud_loss_projection(catalog.transactions(spark, data_dir), catalog.label_updates(spark, data_dir))
+
+
+def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the store day by day, merge the small files that this leaves, and describe each month."""
+    store = TransactionStore(spark, run_folder(spark, "transaction-store"))
+    store.load_days(catalog.transactions(spark, data_dir))
+    return store.compact()
+
+
+def cardholder_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every delivery to the stored history of each card's home addresses, and return that history."""
+    history = AddressHistory(spark, run_folder(spark, "address-history"), catalog.state_regions(spark, data_dir))
+    history.apply_all(catalog.transactions(spark, data_dir))
+    return history.read()
