@@ -1,5 +1,5 @@
 """Ready-made queries: each function takes a session and a data folder, and wires the tables to an operator or job.
 
-Queries that write tables put them in a new folder under ``spark.checkpoint.dir``. To choose the folder, or to
+Queries that write tables put them in a temporary folder under ``spark.checkpoint.dir``. To choose the folder, or to
 keep a table from one run to the next, call the job in ``tillwatch.jobs`` or ``tillwatch.streaming`` directly.
 """
