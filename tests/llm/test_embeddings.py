@@ -56,11 +56,12 @@ def test_a_crowd_of_near_copies_is_split_and_each_link_counted_once(spark, large
     random = np.random.default_rng(3)
     units = unit_rows(random.normal(size=(200, 32)))
     chain = [np.cos(angle) * units[2] + np.sin(angle) * units[3] for angle in np.arange(0.1, 1.5, 0.3)]
-    vectors = np.vstack([units, turned(units[[0] * 150], 0.995, random), units[[0, 1] * 40], chain])
+    tight, loose = turned(units[[0] * 150], 0.995, random), turned(units[[0] * 90], 0.968, random)
+    vectors = np.vstack([units, tight, loose, units[[0, 1] * 40], chain])
     links = brute_force.cosine_links(vectors, 0.9)
     components = brute_force.smallest_reachable(range(len(vectors)), np.argwhere(links))
     expected = [(at, links[at].sum(), smallest, at == smallest) for at, smallest in enumerate(components)]
-    found = embedding_groups(table(spark, enumerate(vectors.tolist())), recall=0.9999, stripe_rows=40)
+    found = embedding_groups(table(spark, enumerate(vectors.tolist())), recall=0.9999, stripe_rows=30)
     assert sorted(found.collect()) == expected
 
 

@@ -21,6 +21,10 @@ _LINK_SCHEMA = "node bigint, other bigint, links bigint"
 # A cell number holds the key in its low bits, then the table, then the length of the vectors.
 _MAX_KEY_BITS, _TABLE_BITS = 32, 8
 
+# This many near copies in the sample make a crowd. The margin keeps rounding from admitting a vector to its clique.
+_CROWD_SAMPLES = 16
+_CLIQUE_MARGIN = 1e-9
+
 
 def embedding_groups(
     vectors: DataFrame,
@@ -40,7 +44,9 @@ def embedding_groups(
     are found with about the probability ``recall``, closer ones more surely, and equal vectors always.
 
     The codes are learned from at most ``sample_rows`` vectors, and every vector is indexed. Keys lengthen as the table
-    grows, so that about ``cell_rows`` vectors share one; a crowded cell is searched in stripes of ``stripe_rows``.
+    grows, so that about ``cell_rows`` vectors share one; a crowded cell is searched in stripes of ``stripe_rows``. The
+    vectors within half the threshold's angle of a crowd's centre are all linked by the triangle inequality, so their
+    links are counted without comparing them.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and vectors of
     different lengths never link. Repeated rows link with each other. A null id never names a group that has another.
@@ -58,8 +64,9 @@ def embedding_groups(
         nodes = settle(nodes.withColumn("node", F.monotonically_increasing_id()), "vectors", scratch)
         if count := nodes.count():
             key_bits = min((count // cell_rows).bit_length(), _MAX_KEY_BITS)
-            index = fit_index(_sample(nodes, sample_rows, seed), key_bits, min_cosine, recall, seed)
-            found = settle(_search(nodes, index, min_cosine, stripe_rows, scratch), "links", scratch)
+            sample = _sample(nodes, sample_rows, seed)
+            index, centres = fit_index(sample, key_bits, min_cosine, recall, seed), _crowd_centres(sample, min_cosine)
+            found = settle(_search(nodes, index, centres, min_cosine, stripe_rows, scratch), "links", scratch)
         else:
             found = local_table(vectors.sparkSession, [], _LINK_SCHEMA)
         groups = (
@@ -96,21 +103,44 @@ def _units(vectors: pa.ListArray, width: int) -> np.ndarray:
     return unit_rows(values.reshape(-1, width))
 
 
-def _search(nodes: DataFrame, index: CodeIndex, min_cosine: float, stripe_rows: int, scratch: str) -> DataFrame:
+def _crowd_centres(sample: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The mean directions of the groups of near copies that are large enough to show in the sample."""
+    near = np.vstack([block @ sample.T >= min_cosine for block in np.array_split(sample, 16)])
+    centres, is_free = [], np.ones(len(sample), bool)
+    for row in np.argsort(-near.sum(axis=1), kind="stable"):
+        crowd = near[row] & is_free
+        if crowd.sum() >= _CROWD_SAMPLES:
+            centres.append(sample[crowd].mean(axis=0))
+            is_free &= ~crowd
+    return unit_rows(np.reshape(centres, (-1, sample.shape[1])))
+
+
+def _search(
+    nodes: DataFrame, index: CodeIndex, centres: np.ndarray, min_cosine: float, stripe_rows: int, scratch: str
+) -> DataFrame:
     """Rows that tie a ``node`` to an ``other`` of its group. A node's ``links`` sum to the rows linked with it."""
     inputs = nodes.select("node", "weight", "vector")
-    schema = f"node bigint, weight bigint, vector {inputs.dtypes[2][1]}, code array<bigint>, cells array<bigint>"
-    coded = settle(map_batches(inputs, partial(_encode, index), schema), "codes", scratch)
+    schema = f"{inputs.schema.toDDL()}, clique int, code array<bigint>, cells array<bigint>"
+    half_angle = np.sqrt((1 + min_cosine) / 2) + _CLIQUE_MARGIN
+    coded = settle(map_batches(inputs, partial(_encode, index, centres, half_angle), schema), "codes", scratch)
+
     members = coded.withColumn("cell", F.explode("cells")).drop("cells")
-    return search_tiles(members, partial(_links_by_codes, index, min_cosine), _LINK_SCHEMA, stripe_rows, scratch)
+    compared = search_tiles(members, partial(_links_by_codes, index, min_cosine), _LINK_SCHEMA, stripe_rows, scratch)
+    # There are fewer cliques than rows in the sample.
+    cliques = F.broadcast(coded.groupBy("clique").agg(F.min("node").alias("other"), F.sum("weight").alias("total")))
+    return compared.union(coded.join(cliques, "clique").selectExpr("node", "other", "total - weight"))
 
 
-def _encode(index: CodeIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _encode(
+    index: CodeIndex, centres: np.ndarray, clique_cosine: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     for batch in batches:
-        codes = index.encode(_units(batch["vector"], len(index.centre)))
-        lengths = batch["vector"].value_lengths().to_numpy().astype(np.int64)
+        units = _units(batch["vector"], len(index.centre))
+        codes, lengths = index.encode(units), batch["vector"].value_lengths().to_numpy().astype(np.int64)
         cells = (lengths[:, None] << _TABLE_BITS | np.arange(index.tables)) << _MAX_KEY_BITS | index.keys(codes)
-        yield *batch.columns, list(codes.view(np.int64)), list(cells)
+        within = (units @ centres.T >= clique_cosine) & (lengths[:, None] == len(index.centre))
+        cliques = (within * np.arange(1, len(centres) + 1)).max(axis=1, initial=0)
+        yield *batch.columns, np.ma.masked_equal(cliques, 0), list(codes.view(np.int64)), list(cells)
 
 
 def _links_by_codes(
@@ -118,13 +148,13 @@ def _links_by_codes(
 ) -> Iterator[Columns]:
     nodes, weights, cells = (batch[name].to_numpy() for name in ("node", "weight", "cell"))
     codes = batch["code"].flatten().to_numpy().view(np.uint64).reshape(len(batch), -1)
-    keys = index.keys(codes)
+    keys, cliques = index.keys(codes), batch["clique"].to_numpy(zero_copy_only=False)
     for tile in tiles:
         width, table = divmod(int(cells[tile.left.start]) >> _MAX_KEY_BITS, 1 << _TABLE_BITS)
         differing = (np.bitwise_count(word[tile.left, None] ^ word[tile.right]) for word in codes.T)
         first, second = tile.pairs(sum(differing, np.uint16(0)) <= index.radius)
-        # A pair counts only in the first table that brings it together.
-        for earlier in keys.T[:table]:
+        # A pair counts only outside a clique, and in the first table that brings it together.
+        for earlier in (cliques, *keys.T[:table]):
             if len(first):
                 new = earlier[first] != earlier[second]
                 first, second = first[new], second[new]

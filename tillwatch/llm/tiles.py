@@ -53,14 +53,34 @@ Search = Callable[[pa.RecordBatch, Iterable[Tile]], Iterable[Columns]]
 
 
 def search_tiles(members: DataFrame, search: Search, schema: str, stripe_rows: int, scratch: str) -> DataFrame:
-    """Run ``search`` over the tiles of ``members``, which has a ``cell`` and a ``node`` (both bigint) in every row."""
-    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / stripe_rows).alias("stripes"))
-    crowded = settle(sizes.where("stripes > 1"), "crowded-cells", scratch)
+    """Run ``search`` over the tiles of ``members``, which has a ``cell`` and a ``node`` (both bigint) in every row.
+
+    Members that share a ``clique``, if there is such a column, need not meet. The largest clique of a crowded cell, its
+    core, gets stripes that meet only those of the other members, so its cost is linear however large it is.
+    """
+    clique = F.col("clique") if "clique" in members.columns else F.lit(None).cast("int")
+    crowded = (
+        members.groupBy("cell", clique.alias("clique"))
+        .agg(F.count("*").alias("size"))
+        .groupBy("cell")
+        .agg(F.sum("size").alias("size"), F.expr("max(struct(size, clique)) FILTER (WHERE clique IS NOT NULL) AS core"))
+        .where(F.col("size") > stripe_rows)
+        .selectExpr(
+            "cell",
+            "core.clique AS core",
+            f"ceil(core.size / {stripe_rows}) AS core_stripes",
+            f"ceil((size - coalesce(core.size, 0)) / {stripe_rows}) AS stripes",
+        )
+    )
+    own = "if(in_core, stripes + pmod(xxhash64(node), core_stripes), pmod(xxhash64(node), stripes))"
     places = ["least(own, other) AS low_stripe", "greatest(own, other) AS high_stripe", "own > other AS on_right"]
     tiled = (
-        skew_join(members, crowded, ["cell"])
-        .withColumn("own", F.expr("pmod(xxhash64(node), coalesce(stripes, 1))"))
-        .withColumn("other", F.expr("explode(sequence(0, coalesce(stripes, 1) - 1))"))
+        skew_join(members, settle(crowded, "crowded-cells", scratch), ["cell"])
+        .fillna({"stripes": 1, "core_stripes": 0})
+        .where("stripes > 0")
+        .withColumn("in_core", clique == F.col("core"))
+        .withColumn("own", F.expr(own))
+        .withColumn("other", F.expr("explode(sequence(0, stripes + if(in_core, 0, core_stripes) - 1))"))
         .selectExpr(*members.columns, *places)
         .repartition(*_TILE_KEY)
         .sortWithinPartitions(*_TILE_KEY, "on_right")
