@@ -33,8 +33,8 @@ def test_the_excess_of_full_sources_is_shared_until_all_fit(spark):
 
 def test_a_budget_beyond_all_caps_fills_every_source(spark):
     docs = documents(spark, [(1, "a b", "aa", "one"), (2, "c", "aa", None)])
-    mixed = with_mix(docs, named_weights({"one": 1, None: 9}), budget_share=10, max_epochs=2)
-    assert sorted(mixed.select("target", "copies").collect()) == [(2, 2), (4, 2)]
+    mixed = with_mix(docs, named_weights({"one": 1, None: 9}), budget_share=10, max_epochs=2, size="n_chars")
+    assert sorted(mixed.select("target", "copies").collect()) == [(2, 2), (6, 2)]
 
 
 def test_odd_rows_and_many_sources_mix_alike_under_any_partitioning(spark, large_scale_plans):

@@ -51,6 +51,7 @@ def with_mix(
     budget_share: float = 1.0,
     max_epochs: float = 4.0,
     seed: int = 0,
+    size: str | None = None,
     doc_id: str = "doc_id",
     text: str = "text",
     source: str = "source",
@@ -65,12 +66,14 @@ def with_mix(
     twice and not shuffled, unless there are too many sources to broadcast. A null text has size 0, and null is a source
     of its own. Rows equal in id and text each count, but are drawn together, as if they were one longer document. A
     source with no words or no positive weight gets nothing. The result does not depend on the partitioning.
+
+    To mix by tokens or any other unit instead of words, name a ``size`` column. Null and negative sizes count as 0.
     """
     rows = set_aside(
         docs,
         source=F.col(source).cast("string"),
         key=_source_key(source),
-        size=word_count(text),
+        size=word_count(text) if size is None else F.greatest(F.col(size).cast("long"), F.lit(0)),
         draw=uniform_draw(seed, doc_id, text_or_empty(text)),
     )
     with scratch_folder(docs.sparkSession) as scratch:
