@@ -6,9 +6,9 @@ counts once it holds a ``_SUCCESS`` marker, and from then on hides any segment w
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -58,15 +58,15 @@ class Segment(NamedTuple):
 class Segments:
     """The segments of the table at ``path``, which lie in the folders matching ``partitions``, or else at its top.
 
-    Their files have the columns of ``schema``, sorted by ``order``, and are written with the Parquet ``options``.
+    Their files have the columns of ``schema``, sorted by ``order`` once merged, in pages of ``page_rows`` rows.
     """
 
     spark: SparkSession
     path: str
     schema: str
     order: Sequence[str]
+    page_rows: int
     partitions: str = ""
-    options: Mapping[str, int] = field(default_factory=dict)
 
     def live(self) -> list[Segment]:
         """The finished segments that no other hides, by partition and then oldest first."""
@@ -122,8 +122,8 @@ class Segments:
 
     def write(self, rows: DataFrame, folder: str, *partition_by: str) -> None:
         """Write rows into an :meth:`attempt`, without Spark's own marker."""
-        writer = rows.write.options(**self.options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.partitionBy(*partition_by).parquet(folder)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.option("parquet.page.row.count.limit", self.page_rows).partitionBy(*partition_by).parquet(folder)
 
     def merge_small(self) -> None:
         """Merge runs of like-sized segments. Called before every append, it keeps their number logarithmic.

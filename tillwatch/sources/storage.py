@@ -76,11 +76,14 @@ class Lookup(NamedTuple):
     def condition(self, day: str, column: str) -> str:
         """The lookup as a filter that reaches the Parquet reader."""
         days = f"BETWEEN DATE '{self.first_day}' AND DATE '{self.last_day}'" if self.first_day else "IS NULL"
+        return f"{day} {days} AND {self.among(column)}"
+
+    def among(self, column: str) -> str:
+        """The part of the filter that asks for the values."""
         if self.values is None:
-            return f"{day} {days}"
+            return "true"
         lists = (self.values[at : at + _VALUES_PER_LIST] for at in range(0, len(self.values), _VALUES_PER_LIST))
-        listed = " OR ".join(f"{column} IN ({', '.join(f'{value}L' for value in part)})" for part in lists)
-        return f"{day} {days} AND ({listed})"
+        return "(" + " OR ".join(f"{column} IN ({', '.join(f'{value}L' for value in part)})" for part in lists) + ")"
 
 
 @dataclass(frozen=True)
@@ -108,8 +111,7 @@ class MonthlyTable:
     def segments(self) -> Segments:
         """The table's folders, through which it is compacted."""
         order = [self.day, self.sorted_by or self.key, self.key]
-        options = {"parquet.page.row.count.limit": self.page_rows}
-        return Segments(self.spark, self.path, self.schema, order, f"{self.month}=*/", options)
+        return Segments(self.spark, self.path, self.schema, order, self.page_rows, f"{self.month}=*/")
 
     def read(self, lookups: Collection[Lookup] | None = None) -> DataFrame:
         """All stored rows, or those that the lookups ask for; none if nothing was written yet."""
@@ -172,19 +174,21 @@ class BatchTable:
     """A Parquet table written in numbered batches, each in its own ``batch=<number>`` folder.
 
     Readers never see half of a batch, and writing a finished batch again does nothing. If the batches are numbered
-    without gaps, old ones can be merged, and are then sorted by ``sorted_by``. A table takes one writer at a time.
+    without gaps, old ones can be merged. Filters on the columns that the files are ``sorted_by`` skip pages of
+    ``page_rows`` rows. A table takes one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    sorted_by: str = "batch"
+    sorted_by: Sequence[str] = ()
+    page_rows: int = 20_000
 
     @property
     def segments(self) -> Segments:
         """The table's folders, through which old batches are merged."""
-        first_column = self.schema.split()[0]
-        return Segments(self.spark, self.path, f"{self.schema}, batch bigint", [self.sorted_by, first_column])
+        order = self.sorted_by or ["batch", self.schema.split()[0]]
+        return Segments(self.spark, self.path, f"{self.schema}, batch bigint", order, self.page_rows)
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
@@ -194,6 +198,8 @@ class BatchTable:
         """Write ``rows`` as the given batch, unless it is finished already."""
         if not any(batch in segment.batches for segment in self.segments.live()):
             numbered = rows.select(*StructType.fromDDL(self.schema).names, F.lit(batch).cast("long").alias("batch"))
+            if self.sorted_by:
+                numbered = numbered.sortWithinPartitions(*self.sorted_by)
             with self.segments.attempt() as attempt:
                 self.segments.write(numbered, attempt)
                 self.segments.publish(attempt, self.path, batch, batch)

@@ -5,18 +5,20 @@ events are either sliced or reduced to slots of the calendar first, so a very bu
 """
 
 from abc import abstractmethod
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.rates import fraud_counts, sums
-from tillwatch.functions.times import HOUR, MINUTE, epoch_seconds, from_epoch_seconds
+from tillwatch.functions.times import DAY, HOUR, MINUTE, epoch_seconds, from_epoch_seconds
 from tillwatch.operators.cards import PROBE_OR_LARGE, card_testing
 from tillwatch.operators.cleaning import clean, timed
 from tillwatch.scaling.joins import skew_join
 from tillwatch.sources.storage import BatchTable, newest_versions
 from tillwatch.streaming.job import StreamJob
-from tillwatch.streaming.journal import Journal
+from tillwatch.streaming.journal import PAGE_ROWS, Journal
 from tillwatch.workspace import materialize
 
 
@@ -25,13 +27,14 @@ class CardMonitor(StreamJob):
 
     output_name: str
     output_schema: str
-    output_order = "batch"
+    output_order: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         event = "txn_id bigint, card_id bigint, amount double, is_fraud int"
         self._journal = Journal(spark, f"{folder}/journal", event, key="txn_id", subject="card_id")
-        self._output = BatchTable(spark, f"{folder}/{self.output_name}", self.output_schema, self.output_order)
+        output = f"{folder}/{self.output_name}"
+        self._output = BatchTable(spark, output, self.output_schema, self.output_order, PAGE_ROWS)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         rows = timed(clean(feed).where("card_id IS NOT NULL"))
@@ -118,10 +121,10 @@ class CardSessions(CardMonitor):
     """
 
     output_name = "sessions"
-    output_order = "end_second"
+    output_order = ("end_day", "card_id")
     output_schema = """
         card_id bigint, start_second bigint, end_second bigint, transactions bigint, frauds bigint,
-        total_amount double, absorbed boolean
+        total_amount double, absorbed boolean, end_day bigint
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_gap: int = 30 * MINUTE):
@@ -138,13 +141,22 @@ class CardSessions(CardMonitor):
         )
         pieces = slots.drop("slot").withColumn("is_new", F.lit(True))
         if batch_id > 0:
-            # A session only ever grows, so this filter cannot keep an old version and drop the newest.
-            (reachable,) = arrivals.agg(F.min("second") - self._max_gap).first()
-            recent = self._output.read().where(f"batch < {batch_id}").where(F.col("end_second") >= F.lit(reachable))
-            stored = _standing(recent.join(arrivals.select("card_id").distinct(), "card_id", "left_semi"))
+            stored = self._within_reach(arrivals).where(f"batch < {batch_id}")
+            stored = _standing(stored.join(arrivals.select("card_id").distinct(), "card_id", "left_semi"))
             pieces = pieces.unionByName(stored.withColumn("is_new", F.lit(False)))
-        # Written in this order, the sessions that a later batch cannot reach are skipped by their statistics.
-        return self._join_up(pieces).sortWithinPartitions("end_second")
+        return self._join_up(pieces).withColumn("end_day", F.floor(F.col("end_second") / DAY))
+
+    def _within_reach(self, arrivals: DataFrame) -> DataFrame:
+        """At least the stored sessions that the arrivals can join.
+
+        A session keeps its start and only ever grows, so this filter cannot keep an old version and drop the newest.
+        """
+        conditions = ["false"]
+        for lookup in self._journal.lookups(arrivals):
+            midnight = (lookup.first_day - date(1970, 1, 1)).days * DAY
+            overlaps = f"end_second >= {midnight - self._max_gap} AND start_second <= {midnight + DAY + self._max_gap}"
+            conditions.append(f"{overlaps} AND {lookup.among('card_id')}")
+        return self._output.read().where(" OR ".join(conditions))
 
     def _join_up(self, pieces: DataFrame) -> DataFrame:
         """Merge pieces that come within the gap. The first piece of a session stands for it and absorbs the rest."""
@@ -172,4 +184,5 @@ class CardSessions(CardMonitor):
 
 
 def _standing(session_versions: DataFrame) -> DataFrame:
-    return newest_versions(session_versions, "card_id", "start_second").where("NOT absorbed").drop("absorbed")
+    newest = newest_versions(session_versions, "card_id", "start_second")
+    return newest.where("NOT absorbed").drop("absorbed", "end_day")

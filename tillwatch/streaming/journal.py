@@ -10,7 +10,7 @@ from tillwatch.functions.times import DAY
 from tillwatch.sources.storage import Lookup, MonthlyTable
 
 # A late event is looked up in one page of its day, so pages are kept small.
-_PAGE_ROWS = 128
+PAGE_ROWS = 128
 
 
 def days_around(days: Iterable[date], before: int, after: int) -> set[date]:
@@ -28,7 +28,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, subject: str):
         schema = f"{schema}, second bigint, first_batch bigint, event_date date"
-        self._table = MonthlyTable(spark, path, schema, key, "event_date", "event_month", subject, _PAGE_ROWS)
+        self._table = MonthlyTable(spark, path, schema, key, "event_date", "event_month", subject, PAGE_ROWS)
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record the batch's unseen events and return them. A replayed batch gets the same as its first attempt."""
@@ -37,10 +37,14 @@ class Journal:
         lookups = self._table.append_new(batch.selectExpr("*", *marks))
         return self._table.read(lookups).where(f"first_batch = {batch_id}")
 
+    def lookups(self, events: DataFrame) -> list[Lookup]:
+        """The days of some admitted events, with their subjects on the days that have only a few."""
+        return self._table.lookups(events)
+
     def earlier_events(self, batch_id: int, near: DataFrame, before: int, after: int) -> DataFrame:
         """At least the events of earlier batches that share a subject with one ``near``, on the days around it."""
         widened = []
-        for day, _, subjects in self._table.lookups(near) if batch_id > 0 else ():
+        for day, _, subjects in self.lookups(near) if batch_id > 0 else ():
             days = days_around([day], before, after)
             widened.append(Lookup(min(days), max(days), subjects))
         return self._table.read(widened).where(f"first_batch < {batch_id}")

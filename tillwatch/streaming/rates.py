@@ -54,7 +54,7 @@ class HourlyStateRates(StreamJob):
         self._is_late = f"posted_at - event_time > INTERVAL {max_delay} SECONDS"
         totals = "state string, window_start timestamp_ntz, total_transactions bigint, fraud_transactions bigint"
         late = f"txn_id bigint, card_id bigint, event_time timestamp_ntz, posted_at timestamp_ntz, {CANONICAL_SCHEMA}"
-        self._totals = BatchTable(spark, f"{folder}/hourly_totals", totals, sorted_by="window_start")
+        self._totals = BatchTable(spark, f"{folder}/hourly_totals", totals, sorted_by=["window_start", "state"])
         self._late = BatchTable(spark, f"{folder}/late_rows", late)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
