@@ -8,6 +8,10 @@ from tillwatch.plans.index import all_queries, definition, has_definition
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if has_definition(name)]
 ORDERED = {"fraud_by_category", "fraud_by_state", "fraud_by_hour", "hourly_report", "amount_bands"}
+ROWS_WITHOUT_DATA = {
+    "sampled_fraud_report": [("overall", "all", 0, 0, 0.0)],
+    "spending_limit_replay": [(limit, 0, 0, 0, 0, 0) for limit in (500, 1000, 2000, 5000)],
+}
 
 
 def check(spark, name: str, data_dir: str) -> None:
@@ -32,5 +36,4 @@ def test_on_empty_tables(spark, empty_data, name):
     if name in DEFINED:
         check(spark, name, empty_data)
     else:
-        expected = [("overall", "all", 0, 0, 0.0)] if name == "sampled_fraud_report" else []
-        assert QUERIES[name](spark, empty_data).collect() == expected
+        assert sorted(QUERIES[name](spark, empty_data).collect()) == ROWS_WITHOUT_DATA.get(name, [])

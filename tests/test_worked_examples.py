@@ -76,7 +76,8 @@ def test_rarer_spellings_point_at_the_commonest(spark, tmp_path):
 
 def test_lines_repeat_within_an_export_or_from_an_earlier_one(spark, tmp_path):
     exports = lines(["h", "a", "a", "b", ""], ["h", "b", "b", "c"])
-    assert sorted(run(spark, tmp_path, "repeated_export_lines", export_lines=exports)) == [(1, 3, 1, 0), (2, 3, 1, 1)]
+    found = run(spark, tmp_path, "repeated_export_lines", export_lines=exports)
+    assert sorted(found) == [(1, 3, 1, 0, 2), (2, 3, 1, 1, 1)]
 
 
 def test_a_verdict_is_overturned_by_a_later_one_that_differs(spark, tmp_path):

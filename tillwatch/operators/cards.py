@@ -16,6 +16,7 @@ from tillwatch.operators.geography import located_stores
 from tillwatch.scaling.joins import skew_join
 from tillwatch.scaling.sequences import Sequences, max_before, sum_before, sum_through
 from tillwatch.scaling.trailing import Trailing, with_trailing_totals
+from tillwatch.workspace import stage
 
 PROBE_OR_LARGE = f"amount < {BAND_EDGES[0]} OR amount >= {BAND_EDGES[-1]}"
 
@@ -66,8 +67,8 @@ def impossible_travel(
     transactions: DataFrame, merchants: DataFrame, min_km: float = 500, max_kmh: float = 900
 ) -> DataFrame:
     """Consecutive store purchases on one card that lie over ``min_km`` apart and imply more than ``max_kmh``."""
-    rows = skew_join(transactions, located_stores(merchants), ["merchant_id"], "inner")
-    rows = events(rows, "card_id", "merch_lat", "merch_long")
+    rows = events(transactions.where("merchant_id IS NOT NULL"), "card_id", "merchant_id")
+    rows = stage(skew_join(rows, located_stores(merchants), ["merchant_id"], "inner"), "store-visits")
     legs = Sequences(rows, ["card_id"], _TIME_ORDER).with_previous(
         rows, previous_txn_id="txn_id", left_at="second", from_lat="merch_lat", from_long="merch_long"
     )

@@ -6,7 +6,6 @@ read in one scan, and large files are split over tasks as usual.
 """
 
 import logging
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
