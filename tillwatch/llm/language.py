@@ -15,8 +15,8 @@ from tillwatch.workspace import materialize
 
 UNDETERMINED = "und"
 
-# A longer text is labelled as several chains, one after another, which bounds the working arrays.
-_CHAIN_CHARS = 1 << 19
+# Characters times languages that are scored at once. A longer text is labelled as several chains, one after another.
+_SCORES_AT_ONCE = 1 << 21
 
 _SCHEMA = "lang_pred string, score double, lang_spans array<struct<start: bigint, end: bigint, lang: string>>"
 
@@ -65,14 +65,15 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
     A text that is null or has no letter is ``und`` with score 0 and no spans, as is every text if the model knows no
     language. Repeated rows are each labelled.
     """
-    return with_text_columns(docs, text, partial(_label, model), _SCHEMA)
+    chain_chars = _SCORES_AT_ONCE // max(len(model.languages), 4)
+    return with_text_columns(docs, text, partial(_label, model, chain_chars), _SCHEMA, slab_bytes=chain_chars)
 
 
-def _label(model: LanguageModel, texts: list[bytes]) -> Columns:
+def _label(model: LanguageModel, chain_chars: int, texts: list[bytes]) -> Columns:
     decoded = [text.decode(errors="replace") for text in texts]
     letters, spans = np.zeros((len(texts), len(model.languages))), [[] for _ in texts]
-    for offset in range(0, max(map(len, decoded)), _CHAIN_CHARS):
-        words = Words([text[offset : offset + _CHAIN_CHARS] for text in decoded])
+    for offset in range(0, max(map(len, decoded)), chain_chars):
+        words = Words([text[offset : offset + chain_chars] for text in decoded])
         if not len(words.text) or not model.languages:
             continue
         opens = np.diff(words.text, prepend=-1) != 0

@@ -23,7 +23,9 @@ SLAB_BYTES = 1 << 19
 Columns = Sequence[Sequence]
 
 
-def with_text_columns(docs: DataFrame, text: str, measure: Callable[[list[bytes]], Columns], schema: str) -> DataFrame:
+def with_text_columns(
+    docs: DataFrame, text: str, measure: Callable[[list[bytes]], Columns], schema: str, slab_bytes: int = SLAB_BYTES
+) -> DataFrame:
     """Add the columns of ``schema``, which ``measure`` computes from a list of UTF-8 texts. Nothing is shuffled."""
     _ship_library(docs.sparkSession)
     added = StructType.fromDDL(schema)
@@ -31,7 +33,8 @@ def with_text_columns(docs: DataFrame, text: str, measure: Callable[[list[bytes]
 
     @F.arrow_udf(added)
     def measure_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_as_batch(measure(slab), layout).to_struct_array() for slab in slabs(texts)])
+        batches = (_as_batch(measure(slab), layout) for slab in slabs(texts, slab_bytes))
+        return pa.concat_arrays([batch.to_struct_array() for batch in batches])
 
     # Unlike a projection, a generator is not copied into a later filter, so each text is measured once.
     return docs.drop(*added.names).select("*", F.inline(F.array(measure_texts(text_bytes(text)))))
@@ -51,13 +54,13 @@ def map_batches(
     return rows.mapInArrow(run, struct)
 
 
-def slabs(texts: pa.Array) -> Iterator[list[bytes]]:
-    """The values of a binary array, in lists of about :data:`SLAB_BYTES`. A longer text stays whole."""
+def slabs(texts: pa.Array, slab_bytes: int = SLAB_BYTES) -> Iterator[list[bytes]]:
+    """The values of a binary array, in lists of about ``slab_bytes``. A longer text stays whole."""
     slab, size = [], 0
     for value in texts:
         slab.append(value.as_py())
         size += len(slab[-1])
-        if size >= SLAB_BYTES:
+        if size >= slab_bytes:
             yield slab
             slab, size = [], 0
     if slab:
