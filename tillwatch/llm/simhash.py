@@ -84,7 +84,9 @@ def drop_near_duplicates(
     grouped = _grouped(docs, shingle_words, max_distance, pivots, stripe_rows, doc_id, text)
     first = grouped.where("key.id <=> component_id").groupBy("root", "component_id").agg(F.min("key.digest"))
     keepers = settle(first.toDF("root", "id", "digest").select(F.struct("digest", "id").alias("key")), "keepers")
-    return restore(set_aside(docs, key=row_key(doc_id, text)).dropDuplicates(["key"]).join(keepers, "key"))
+    # With keys of exactly one type, the join reuses the shuffle that removes repeated rows.
+    key = row_key(doc_id, text).cast(keepers.schema["key"].dataType)
+    return restore(set_aside(docs, key=key).dropDuplicates(["key"]).join(keepers, "key"))
 
 
 def cell_masks(fingerprints: int, max_distance: int) -> list[int]:
@@ -117,8 +119,8 @@ def _grouped(
         masks = np.array(cell_masks(nodes.count(), max_distance), np.uint64).view(np.int64).tolist()
         cells = F.array(*(F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(F.lit(mask))) for mask in masks))
         members = nodes.select(F.explode(cells).alias("cell"), "node")
-        references = np.random.default_rng(0).integers(0, 1 << BITS, pivots, np.uint64)
-        search = partial(_links_by_pivots, references, max_distance)
+        pivot_bits = np.random.default_rng(0).integers(0, 1 << BITS, pivots, np.uint64)
+        search = partial(_links_by_pivots, pivot_bits, max_distance)
         links = search_tiles(members, search, "node bigint, other bigint", stripe_rows, scratch)
         groups = settle(with_smallest_id(nodes, links, scratch), "fingerprint-groups")
     return salted_join(rows, groups, ["node"])
