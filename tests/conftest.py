@@ -25,6 +25,9 @@ def spark(tmp_path_factory) -> SparkSession:
             # A zone with daylight saving shows up any use of the session's time zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
+            # Creating files is a large part of the cost of a tiny job, so tests make few and skip their checksums.
+            "spark.default.parallelism": "4",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

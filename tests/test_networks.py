@@ -13,6 +13,7 @@ def test_rings_equal_those_from_comparing_all_pairs_of_cards(spark, either_plan)
     visited |= {card: set(pick.sample(range(400, 440), pick.randint(1, 4))) for card in range(80, 160)}
     visited[160] = set(range(300, 415))
     visited |= {card: set(pick.sample(range(500, 530), 25)) for card in range(161, 190)}
+    visited |= {card: {0, card} for card in range(500, 530)}
     ring_of = {card: card for card in visited}
     for one, other in combinations(visited, 2):
         if len(visited[one] & visited[other]) >= 2:
@@ -35,6 +36,6 @@ def test_busy_merchants_and_cards_are_never_expanded_into_pairs(spark):
 
 @pytest.mark.parametrize("kept", ["true", "pmod(xxhash64(id), 10) > 0"])
 def test_a_dense_group_is_one_ring_with_or_without_gaps(spark, kept):
-    visits = ("id div 200 AS card_id", "id % 200 AS merchant_id")
-    frauds = spark.range(200 * 200).where(kept).selectExpr("id AS txn_id", *visits, "1D AS amount", "1 AS is_fraud")
-    assert fraud_rings(frauds).drop("card_id").distinct().collect() == [(0, 200, frauds.count())]
+    visits = ("id div 1000 AS card_id", "id % 1000 AS merchant_id")
+    frauds = spark.range(1000**2).where(kept).selectExpr("id AS txn_id", *visits, "1D AS amount", "1 AS is_fraud")
+    assert fraud_rings(frauds).drop("card_id").distinct().collect() == [(0, 1000, frauds.count())]

@@ -62,6 +62,11 @@ def test_shares_of_amount_ranges_add_up_in_numeric_order(spark, tmp_path):
     assert_same_rows(run(spark, tmp_path, "amount_distribution", feed), expected)
 
 
+def test_a_lift_of_exactly_two_makes_a_hotspot(spark, tmp_path):
+    feed = payments(30, 2) + payments(31, 2, city="Port") + payments(59, city=None)
+    assert_same_rows(run(spark, tmp_path, "city_hotspots", feed), [("AA", "Town", 30, 2, 100 / 15, 2.0, 1)])
+
+
 def test_feed_health_counts_each_fault_once_per_transaction(spark, tmp_path):
     late = payment(NOON - 24 * HOUR - SECOND, posted_at=NOON)
     feed = [late, late, payment(NOON - 24 * HOUR, posted_at=NOON), payment("soon", posted_at=NOON, amt=0.0)]

@@ -16,6 +16,7 @@ _HAS_BOTH_ENDS = "card_id IS NOT NULL AND merchant_id IS NOT NULL"
 _PATHS_PER_SLICE_ROW = 20
 _GROUPS_PER_TASK = 32
 _MAX_TASKS = 100_000
+_NAMED_PAIRS = 12
 
 
 def fraud_rings(transactions: DataFrame) -> DataFrame:
@@ -35,33 +36,68 @@ def _ring_links(visits: DataFrame, visit_count: int) -> DataFrame:
 
     Two such cards and merchants form a four-cycle. Each cycle is found only from its busiest corner (Chiba
     and Nishizeki, 1985), so a marketplace with a million victims is walked once per victim, and its victims
-    are never paired with each other. The same holds for the merchants of a very busy card. Cards with exactly
-    the same merchants are linked at once, and only one of them is walked.
+    are never paired with each other. The same holds for the merchants of a very busy card.
     """
-    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "merchant_id")).alias(f"digest_{seed}") for seed in (0, 1)]
-    cards = visits.groupBy("card_id").agg(F.count("*").alias("card_degree"), *digests).where("card_degree >= 2")
-    merchant_set = ["card_degree", "digest_0", "digest_1"]
-    firsts = cards.groupBy(*merchant_set).agg(F.min("card_id").alias("twin"))
-    cards = materialize(skew_join(cards, firsts, merchant_set, "inner", max_rows=visit_count))
+    edges, links = _with_degrees(visits, visit_count), []
+    if (paths := _path_count(edges)) > _paths_per_group(edges):
+        remaining, evident = _without_dense_groups(edges, visit_count)
+        edges, links = _with_degrees(remaining, visit_count), [evident]
+        paths = _path_count(edges)
 
-    walked = cards.where("card_id = twin").select("card_id", "card_degree")
-    edges = skew_join(visits.select("card_id", "merchant_id"), walked, ["card_id"], "inner", max_rows=visit_count)
-    degrees = edges.groupBy("merchant_id").agg(F.count("*").alias("merchant_degree")).where("merchant_degree >= 2")
-    edges = materialize(skew_join(edges, degrees, ["merchant_id"], "inner", max_rows=visit_count))
-
-    from_cards = _paths_from_busiest(edges, "card", "merchant", visit_count)
-    direct = from_cards.groupBy("start", "end").count().where("count >= 2").select("start", "end")
+    from_cards = _paths_from_busiest(edges, "card", "merchant", visit_count, paths)
+    links.append(from_cards.groupBy("start", "end").count().where("count >= 2").select("start", "end"))
 
     # All cards between the same two merchants are linked, which a star around the smallest expresses. The paths
     # are generated again for that, which costs far less than storing or shuffling them.
-    from_merchants = _paths_from_busiest(edges, "merchant", "card", visit_count)
+    from_merchants = _paths_from_busiest(edges, "merchant", "card", visit_count, paths)
     hubs = from_merchants.groupBy("start", "end").agg(F.min("via").alias("hub"), F.count("*").alias("cards"))
     hubs = materialize(hubs.where("cards >= 2").drop("cards"))
-    stars = skew_join(from_merchants, hubs, ["start", "end"], "inner").select("via", "hub")
-    return direct.union(stars).union(cards.select("card_id", "twin"))
+    links.append(skew_join(from_merchants, hubs, ["start", "end"], "inner").select("via", "hub"))
+    return stacked(part.toDF("card_id", "other") for part in links)
+
+
+def _with_degrees(visits: DataFrame, visit_count: int) -> DataFrame:
+    """The visits whose card and merchant both have another, with their ``card_degree`` and ``merchant_degree``."""
+    edges = visits.select("card_id", "merchant_id")
+    for side in ("card", "merchant"):
+        degrees = visits.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_degree"))
+        edges = skew_join(edges, degrees.where(f"{side}_degree >= 2"), [f"{side}_id"], "inner", max_rows=visit_count)
+    return materialize(edges)
+
 
+def _path_count(edges: DataFrame) -> int:
+    return edges.agg(F.sum(F.least("card_degree", "merchant_degree"))).first()[0] or 0
 
-def _paths_from_busiest(edges: DataFrame, side: str, other: str, edge_count: int) -> DataFrame:
+
+def _paths_per_group(edges: DataFrame) -> int:
+    return _PATHS_PER_SLICE_ROW * settings.slice_rows(edges.sparkSession)
+
+
+def _without_dense_groups(edges: DataFrame, edge_count: int) -> tuple[DataFrame, DataFrame]:
+    """Find the evident links in linear time. Returns the visits that could still add to them, and those links.
+
+    Each card names a few pairs of its merchants, by a rule that makes similar cards name the same, and its whole set.
+    Cards that name the same are linked. Of cards with one set only one needs walking, and a merchant whose cards are
+    all in one ring already can link no others.
+    """
+    lot = F.pmod(F.hash("merchant_id"), _NAMED_PAIRS)
+    lowest = F.array(*(F.min(F.when(lot == number, F.col("merchant_id"))) for number in range(_NAMED_PAIRS)))
+    digests = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "merchant_id")) for seed in (0, 1)))
+    pairs = ", ".join(f"false, lowest[{at}], lowest[{(at + 1) % _NAMED_PAIRS}]" for at in range(_NAMED_PAIRS))
+    names = f"stack({_NAMED_PAIRS + 1}, true, digests[0], digests[1], {pairs}) AS (is_set, one, other)"
+    name = ["is_set", "one", "other"]
+    named = edges.groupBy("card_id").agg(lowest.alias("lowest"), digests.alias("digests"), F.count("*").alias("size"))
+    named = materialize(named.where("size >= 2").selectExpr("card_id", names).dropna())
+    named = materialize(skew_join(named, named.groupBy(*name).agg(F.min("card_id").alias("hub")), name, "inner"))
+
+    links, walked = named.select("card_id", "hub"), named.where("is_set AND card_id = hub").select("card_id")
+    rings = with_component(walked, "card_id", links, "ring")
+    visits = stage(skew_join(edges, rings, ["card_id"], "inner", max_rows=edge_count), "visits")
+    mixed = visits.groupBy("merchant_id").agg(F.expr("min(ring) < max(ring) AS is_mixed")).where("is_mixed")
+    return skew_join(visits, mixed, ["merchant_id"], "inner", max_rows=edge_count), links
+
+
+def _paths_from_busiest(edges: DataFrame, side: str, other: str, edge_count: int, path_count: int) -> DataFrame:
     """Two-step paths ``start``, ``via``, ``end`` that begin on ``side``, at the busiest of their three nodes.
 
     A few edges can make very many paths, so the work is divided by the paths to come and not by the rows that go in.
@@ -73,15 +109,14 @@ def _paths_from_busiest(edges: DataFrame, side: str, other: str, edge_count: int
     outward = edges.where(f"{standing(side)} > {standing(other)}")
     first_steps = outward.selectExpr(f"{other}_id AS via", f"{side}_id AS start", f"{side}_degree AS start_degree")
     second_steps = edges.selectExpr(f"{other}_id AS via", f"{side}_id AS end", f"{side}_degree AS end_degree")
-    per_group = _PATHS_PER_SLICE_ROW * settings.slice_rows(edges.sparkSession)
-    total = outward.agg(F.sum(f"{other}_degree")).first()[0] or 0
-    if total <= per_group:
+    per_group = _paths_per_group(edges)
+    if path_count <= per_group:
         paths = skew_join(second_steps, first_steps, ["via"], "inner", max_rows=edge_count)
     else:
         ways = outward.groupBy(F.col(f"{other}_id").alias("via"))
         ways = materialize(ways.agg(F.ceil(F.sum(f"{other}_degree") / per_group).alias("ways")))
         cores = edges.sparkSession.sparkContext.defaultParallelism
-        tasks = min(max(total // (_GROUPS_PER_TASK * per_group), 2 * cores), _MAX_TASKS)
+        tasks = min(max(path_count // (_GROUPS_PER_TASK * per_group), 2 * cores), _MAX_TASKS)
 
         def dealt(steps: DataFrame, way: str) -> DataFrame:
             salted = skew_join(steps, ways, ["via"], "inner", max_rows=edge_count).withColumn("way", F.expr(way))

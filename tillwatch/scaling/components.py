@@ -11,7 +11,7 @@ from tillwatch.scaling.joins import skew_join
 from tillwatch.workspace import materialize, stage
 
 # Checkpoints are quicker, but only staging resets the size estimate that every pass multiplies.
-_STAGE_EVERY = 4
+_STAGE_EVERY = 3
 
 
 def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
@@ -26,7 +26,7 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) ->
 def _star_forest(links: DataFrame) -> DataFrame:
     """Rewire the links until every node but a component's smallest (``low``) points straight at it."""
     links = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    links = materialize(links.distinct())
+    links = stage(links.distinct(), "links")
     remaining = moved = links.count()
     passes = 0
     while moved:
