@@ -124,8 +124,11 @@ def _search(
     half_angle = np.sqrt((1 + min_cosine) / 2) + _CLIQUE_MARGIN
     coded = settle(map_batches(inputs, partial(_encode, index, centres, half_angle), schema), "codes", scratch)
 
-    members = coded.withColumn("cell", F.explode("cells")).drop("cells")
-    compared = search_tiles(members, partial(_links_by_codes, index, min_cosine), _LINK_SCHEMA, stripe_rows, scratch)
+    # Only the short codes go to every table. A vector follows only to the cells in which it has a candidate.
+    entries = coded.select(F.explode("cells").alias("cell"), "node", "clique", "code")
+    retrieved = search_tiles(entries, partial(_retrieve, index), "cell bigint, node bigint", stripe_rows, scratch)
+    members = settle(retrieved.distinct().join(coded.drop("cells"), "node"), "candidates", scratch)
+    compared = search_tiles(members, partial(_rerank, index, min_cosine), _LINK_SCHEMA, stripe_rows, scratch)
     # There are fewer cliques than rows in the sample.
     cliques = F.broadcast(coded.groupBy("clique").agg(F.min("node").alias("other"), F.sum("weight").alias("total")))
     return compared.union(coded.join(cliques, "clique").selectExpr("node", "other", "total - weight"))
@@ -143,25 +146,36 @@ def _encode(
         yield *batch.columns, np.ma.masked_equal(cliques, 0), list(codes.view(np.int64)), list(cells)
 
 
-def _links_by_codes(
-    index: CodeIndex, min_cosine: float, batch: pa.RecordBatch, tiles: Iterable[Tile]
-) -> Iterator[Columns]:
-    nodes, weights, cells = (batch[name].to_numpy() for name in ("node", "weight", "cell"))
+def _candidates(
+    index: CodeIndex, batch: pa.RecordBatch, tiles: Iterable[Tile]
+) -> Iterator[tuple[Tile, np.ndarray, np.ndarray]]:
+    """The tiles that have pairs within the index's Hamming radius, with the row numbers of those pairs."""
     codes = batch["code"].flatten().to_numpy().view(np.uint64).reshape(len(batch), -1)
     keys, cliques = index.keys(codes), batch["clique"].to_numpy(zero_copy_only=False)
+    tables = (batch["cell"].to_numpy() >> _MAX_KEY_BITS) % (1 << _TABLE_BITS)
     for tile in tiles:
-        width, table = divmod(int(cells[tile.left.start]) >> _MAX_KEY_BITS, 1 << _TABLE_BITS)
         differing = (np.bitwise_count(word[tile.left, None] ^ word[tile.right]) for word in codes.T)
         first, second = tile.pairs(sum(differing, np.uint16(0)) <= index.radius)
         # A pair counts only outside a clique, and in the first table that brings it together.
-        for earlier in (cliques, *keys.T[:table]):
+        for earlier in (cliques, *keys.T[: tables[tile.left.start]]):
             if len(first):
                 new = earlier[first] != earlier[second]
                 first, second = first[new], second[new]
-        if not len(first):
-            continue
+        if len(first):
+            yield tile, first, second
+
+
+def _retrieve(index: CodeIndex, batch: pa.RecordBatch, tiles: Iterable[Tile]) -> Iterator[Columns]:
+    cells, nodes = batch["cell"].to_numpy(), batch["node"].to_numpy()
+    for _, first, second in _candidates(index, batch, tiles):
+        rows = np.union1d(first, second)
+        yield cells[rows], nodes[rows]
+
 
-        left, right = (_units(batch["vector"][side], width) for side in tile)
+def _rerank(index: CodeIndex, min_cosine: float, batch: pa.RecordBatch, tiles: Iterable[Tile]) -> Iterator[Columns]:
+    nodes, weights, vectors = batch["node"].to_numpy(), batch["weight"].to_numpy(), batch["vector"]
+    for tile, first, second in _candidates(index, batch, tiles):
+        left, right = (_units(vectors[side], len(vectors[side.start])) for side in tile)
         close = (left @ right.T)[first - tile.left.start, second - tile.right.start] >= min_cosine
         first, second = first[close], second[close]
         linked, roots = tile.stars(first, second)
