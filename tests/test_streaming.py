@@ -15,7 +15,7 @@ from tillwatch.models import classifier
 from tillwatch.plans import streams
 from tillwatch.plans.index import definition
 from tillwatch.schema import FEED_SCHEMA, SOURCE_COLUMNS, VERDICT_SCHEMA
-from tillwatch.sources import catalog
+from tillwatch.sources import catalog, storage
 from tillwatch.sources.feeds import parquet_feed, text_feed
 from tillwatch.streaming.cards import CardSessions, CardTestingAlerts, VelocityAlerts
 from tillwatch.streaming.ingest import CleanIngest, CsvIngest
@@ -81,7 +81,9 @@ def run_in_parts(spark, folder: Path, parts: list[list[dict]], job_class: type[S
         (CardTestingAlerts, "stream_card_testing_alerts"),
     ],
 )
-def test_arrival_order_and_restarts_do_not_matter(spark, tmp_path, awkward_data, job, name):
+def test_arrival_order_and_restarts_do_not_matter(spark, tmp_path, awkward_data, job, name, monkeypatch):
+    # Look rows up by card, as in a journal of realistic size.
+    monkeypatch.setattr(storage, "_ROW_BYTES", 0)
     finished = run_in_parts(spark, tmp_path, thirds(FEED), job)
     assert_matches_sql(finished.result(), definition(name), awkward_data)
 

@@ -85,6 +85,11 @@ class Segments:
             grouped[segment.partition].append(segment)
         return grouped
 
+    def size(self, segments: Sequence[Segment]) -> int:
+        """The bytes in the files of some segments."""
+        folders = (hadoop_path(self.spark, segment.path) for segment in segments)
+        return sum(file_system.getContentSummary(path).getLength() for file_system, path in folders)
+
     def leftovers(self) -> list[str]:
         """The folders that no reader uses: replaced segments, and whatever stopped writers left half done."""
         folders = matching_paths(self.spark, self.path, f"{self.partitions}batch=*")

@@ -17,8 +17,10 @@ from tillwatch.sources.segments import Segment, Segments
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Up to this many rows of a batch are looked up one by one. The days of the others are read whole.
+# Up to this many rows of a batch are looked up one by one, if a page for each is less than their months hold at about
+# this many bytes a row. The days of the other rows are read whole.
 _MAX_LOOKUPS = 1000
+_ROW_BYTES = 16
 
 # Parquet skips pages value by value only for lists up to this length.
 _VALUES_PER_LIST = 10
@@ -115,9 +117,8 @@ class MonthlyTable:
 
     def read(self, lookups: Collection[Lookup] | None = None) -> DataFrame:
         """All stored rows, or those that the lookups ask for; none if nothing was written yet."""
-        live, schema = self.segments.live(), f"{self.schema}, {self.month} date"
-        if lookups is not None:
-            live = [it for it in live if any(lookup.reaches(_month_of(it)) for lookup in lookups)]
+        live = self.segments.live() if lookups is None else self._reached(lookups)
+        schema = f"{self.schema}, {self.month} date"
         if not live:
             return local_table(self.spark, [], schema)
         reader = self.spark.read.schema(f"{schema}, batch string").option("basePath", self.path)
@@ -133,7 +134,8 @@ class MonthlyTable:
         totals = accumulate(count for _, count in days)
         sparse = [Lookup(day, day) for (day, _), total in zip(days, totals, strict=True) if total <= _MAX_LOOKUPS]
         values = {}
-        if sparse:
+        pages_at_most = sum(count for _, count in days[: len(sparse)])
+        if self.segments.size(self._reached(sparse)) > pages_at_most * self.page_rows * _ROW_BYTES:
             few = rows.where(" OR ".join(lookup.condition(self.day, column) for lookup in sparse))
             listed = F.when(F.every(F.isnotnull(column)), F.collect_set(column))
             values = dict(few.groupBy(self.day).agg(listed).collect())
@@ -164,6 +166,9 @@ class MonthlyTable:
             concurrently(self.spark, lambda move: self.segments.publish(*move), moves)
         return lookups
 
+    def _reached(self, lookups: Collection[Lookup]) -> list[Segment]:
+        return [it for it in self.segments.live() if any(lookup.reaches(_month_of(it)) for lookup in lookups)]
+
 
 def _month_of(segment: Segment) -> str:
     return segment.partition.rpartition("=")[2]
