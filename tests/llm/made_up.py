@@ -51,3 +51,18 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def runs_python(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return any(node in plan for node in ("EvalPython", "InArrow", "InPandas"))
+
+
+def shuffled_rows(collected: DataFrame, column: str) -> int:
+    """How many rows with this column went through a shuffle when the DataFrame was collected."""
+    total, waiting = 0, [collected._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif node.nodeName() == "Exchange" and column in node.schema().fieldNames():
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        waiting += [node.children().apply(place) for place in range(node.children().size())]
+    return total

@@ -10,10 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.made_up import odd_rows, prose, texts, with_clashing_columns
+from tests.llm.made_up import odd_rows, prose, shuffled_rows, texts, with_clashing_columns
 from tillwatch.llm import queries
 from tillwatch.llm.packing import assemble_sequences, fullest_subset, minimum_slack_patterns, pack_documents
 from tillwatch.llm.tokenizing import encoder, tokenizer_file
+from tillwatch.settings import BROADCAST_BYTES, overridden
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +75,7 @@ def test_ids_are_those_of_the_tokenizers_library(name):
 
 def test_every_id_of_odd_rows_lands_once(spark, path, either_plan):
     rows = odd_rows() + [(n, prose(n % 40, n)) for n in range(200)] + [(n, "same length") for n in range(200, 400)]
-    packed = pack_documents(with_clashing_columns(texts(spark, rows)), path, capacity=64)
+    packed = pack_documents(with_clashing_columns(texts(spark, rows)), path, capacity=64, pool_ids=64 * 50)
     pieces = packed.collect()
     found = Counter((it.doc_id, it.start, it.doc_tokens, it.ids) for it in pieces)
     assert found == Counter(expected_pieces(rows, path, 64))
@@ -86,6 +87,20 @@ def test_every_id_of_odd_rows_lands_once(spark, path, either_plan):
         assert np.frombuffer(row.ids, "<u4")[sum(row.piece_lengths) :].tolist() == [7] * (64 - sum(row.piece_lengths))
 
 
+def test_pieces_without_a_partner_in_their_pool_find_one_in_another(spark, path):
+    rows = [(n, " a" * (39 if n < 60 else 23)) for n in range(120)]
+    assert filled_lengths(pack_documents(texts(spark, rows), path, capacity=64, pool_ids=64 * 5).collect()) == [64] * 60
+
+
+def test_few_pieces_are_shuffled_when_their_counts_outgrow_a_broadcast(spark, path):
+    rows = [(n, " a" * (n * 7 % 150)) for n in range(3000)]
+    with overridden(spark, {BROADCAST_BYTES: "120", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        packed = pack_documents(texts(spark, rows), path, capacity=64, pool_ids=64 * 400)
+        pieces = packed.collect()
+    assert 0 < shuffled_rows(packed, "ids") < 0.05 * len(pieces)
+    assert np.mean(filled_lengths(pieces)) > 0.99 * 64
+
+
 def test_no_documents_give_no_pieces(spark, path):
     assert pack_documents(texts(spark, []), path).collect() == []
 

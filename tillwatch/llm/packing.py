@@ -1,13 +1,17 @@
 """Packing documents into fixed-length training sequences by minimum bin slack (Gupta and Ho, 1999).
 
-Pieces of equal length are interchangeable, so the packing is planned on a histogram of their lengths. It has at
-most ``capacity`` rows however large the corpus is, and each piece then finds its place from its rank among equals.
+Pieces of equal length are interchangeable, so a packing is planned on a histogram of their lengths, which has at most
+``capacity`` rows however many pieces there are. That happens at two levels. Each task plans for the pieces that it has
+just cut, and ties those that fill a sequence exactly into a *parcel*. Any other piece is a parcel by itself. One plan
+for the whole corpus then places the parcels, each by its rank among those of the same ``span``.
 """
 
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import accumulate, islice
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +20,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.llm.frames import settle, text_bytes
-from tillwatch.llm.tasks import Columns, map_batches, slabs
+from tillwatch.llm.tasks import SLAB_BYTES, Columns, map_batches
 from tillwatch.llm.tokenizing import encoder
 from tillwatch.scaling.joins import skew_join
-from tillwatch.scaling.small import local_table
+from tillwatch.scaling.small import local_table, stacked
 
 _ID_BYTES = 4
-_PIECE_SCHEMA = "start bigint, length bigint, doc_tokens bigint, ids binary, rank_in_block bigint"
-_SLOT_SCHEMA = "length bigint, first_rank bigint, end_rank bigint, first_sequence bigint, sequences bigint, at bigint"
+_PIECE_SCHEMA = "start bigint, length bigint, doc_tokens bigint, ids binary"
+_PARCEL_SCHEMA = "span bigint, rank_in_block bigint, offset_in_parcel bigint"
+_SLOT_SCHEMA = "span bigint, first_rank bigint, end_rank bigint, first_sequence bigint, sequences bigint, at bigint"
+
+
+class _Piece(NamedTuple):
+    id: object
+    start: int
+    length: int
+    doc_tokens: int
+    ids: bytes
 
 
 def pack_documents(
@@ -31,6 +44,7 @@ def pack_documents(
     tokenizer_path: str,
     capacity: int = 1024,
     end_id: int = 0,
+    pool_ids: int = 1 << 24,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -38,6 +52,8 @@ def pack_documents(
 
     A document is its ids followed by ``end_id``. It is cut into full sequences and one shorter remainder, and the
     remainders share sequences. ``tokenizer_path`` is a ``tokenizers`` JSON file, which the executors need not have.
+    A task holds at most ``pool_ids`` ids while it looks for exact fits. The sequences that it completes are numbered
+    through one row per task, so their ids stay where they are for as long as those rows fit a broadcast.
 
     Returns one row per piece: the document's id, ``start`` and ``length`` within the document, ``doc_tokens``,
     ``sequence_id`` (dense, from 0), ``offset`` in that sequence (gapless, from 0) and ``ids`` (little-endian unsigned
@@ -46,19 +62,25 @@ def pack_documents(
     """
     texts = docs.select(F.col(doc_id).alias("id"), text_bytes(text).alias("text"))
     cut = partial(_cut_pieces, Path(tokenizer_path).read_text(encoding="utf-8"), capacity, end_id)
-    pieces = map_batches(texts, cut, StructType([texts.schema["id"], *StructType.fromDDL(_PIECE_SCHEMA)]))
+    schema = StructType([texts.schema["id"], *StructType.fromDDL(f"{_PIECE_SCHEMA}, {_PARCEL_SCHEMA}")])
+    pieces = map_batches(texts, partial(_tie_parcels, cut, capacity, max(pool_ids // capacity, 1)), schema)
     pieces = settle(pieces.withColumn("block", F.spark_partition_id()), "pieces")
 
-    # Pieces are ranked through counts per block, so that the many pieces of one length never meet in a task.
-    earlier = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = pieces.groupBy("length", "block").agg(F.count("*").alias("pieces"))
-    blocks = settle(blocks.withColumn("ranked", F.coalesce(F.sum("pieces").over(earlier), F.lit(0))), "piece-counts")
-    histogram = dict(blocks.groupBy("length").agg(F.sum("pieces")).collect())
+    # Parcels are ranked through counts per block, so that the many parcels of one span never meet in a task.
+    earlier = Window.partitionBy("span").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = pieces.where("offset_in_parcel = 0").groupBy("span", "block").agg(F.count("*").alias("parcels"))
+    blocks = settle(blocks.withColumn("ranked", F.coalesce(F.sum("parcels").over(earlier), F.lit(0))), "parcel-counts")
+    histogram = dict(blocks.groupBy("span").agg(F.sum("parcels")).collect())
     slots = local_table(docs.sparkSession, list(_slots(histogram, capacity)), _SLOT_SCHEMA)
+    # Full parcels have nearly all of the ids but few of the counts, so they are joined apart from the others.
+    ranked = [
+        skew_join(pieces.where(kind), blocks.where(kind).drop("parcels"), ["span", "block"], "inner")
+        for kind in (F.col("span") == capacity, F.col("span") < capacity)
+    ]
     return (
-        skew_join(pieces, blocks.drop("pieces"), ["length", "block"], "inner")
+        stacked(ranked)
         .withColumn("rank", F.col("ranked") + F.col("rank_in_block"))
-        .join(F.broadcast(slots), "length")
+        .join(F.broadcast(slots), "span")
         .where("rank >= first_rank AND rank < end_rank")
         .select(
             F.col("id").alias(doc_id),
@@ -66,7 +88,7 @@ def pack_documents(
             "length",
             "doc_tokens",
             F.expr("first_sequence + (rank - first_rank) % sequences AS sequence_id"),
-            F.expr("at + (rank - first_rank) div sequences * length AS offset"),
+            F.expr("at + (rank - first_rank) div sequences * span + offset_in_parcel AS offset"),
             "ids",
         )
     )
@@ -88,7 +110,7 @@ def fullest_subset(stock: Mapping[int, int], room: int) -> Counter[int]:
     an exact fit, which saves the short ones for later gaps.
     """
     reachable, within_room, offers = 1, (2 << room) - 1, []
-    for length in sorted((length for length in stock if length <= room), reverse=True):
+    for length in filter(stock.get, range(room, 0, -1)):
         # Bundles of 1, 2, 4, ... pieces can make up any count.
         left, bundle = min(stock[length], room // length), 1
         while left:
@@ -113,14 +135,16 @@ def minimum_slack_patterns(histogram: Mapping[int, int], capacity: int) -> Itera
     Each holds the longest piece left, since long pieces are the hardest to place, and is repeated until one of its
     lengths runs short. The number of patterns therefore follows ``capacity`` and not the number of pieces.
     """
-    stock = +Counter(histogram)
-    while stock:
-        longest = max(stock)
-        pattern = fullest_subset({**stock, longest: stock[longest] - 1}, capacity - longest)
-        pattern[longest] += 1
-        sequences = min(stock[length] // count for length, count in pattern.items())
-        yield pattern, sequences
-        stock -= Counter({length: count * sequences for length, count in pattern.items()})
+    stock = Counter(histogram)
+    for longest in sorted(stock, reverse=True):
+        while stock[longest]:
+            stock[longest] -= 1
+            pattern = fullest_subset(stock, capacity - longest)
+            stock[longest] += 1
+            pattern[longest] += 1
+            sequences = min(stock[length] // count for length, count in pattern.items())
+            yield pattern, sequences
+            stock.subtract({length: count * sequences for length, count in pattern.items()})
 
 
 def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
@@ -135,18 +159,42 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, .
         first_sequence += sequences
 
 
-def _cut_pieces(definition: str, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    seen = Counter()
+def _cut_pieces(definition: str, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
     for batch in batches:
-        encode, row = encoder(definition), 0
-        for slab in slabs(batch["text"]):
-            pieces = []
-            for text in slab:
-                ids = np.append(encode(text.decode(errors="replace")), end_id).astype("<u4")
-                for start in range(0, len(ids), capacity):
-                    piece = ids[start : start + capacity]
-                    pieces.append((row, start, len(piece), len(ids), piece.tobytes(), seen[len(piece)]))
-                    seen[len(piece)] += 1
-                row += 1
-            rows, *columns = zip(*pieces, strict=True)
-            yield batch["id"].take(np.array(rows)), *columns
+        encode = encoder(definition)
+        for doc_id, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
+            ids = np.append(encode(text.as_py().decode(errors="replace")), end_id).astype("<u4")
+            for start in range(0, len(ids), capacity):
+                piece = ids[start : start + capacity]
+                yield _Piece(doc_id, start, len(piece), len(ids), piece.tobytes())
+
+
+def _tie_parcels(
+    cut: Callable[..., Iterator[_Piece]], capacity: int, pool_pieces: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    """Every piece of a block, with its parcel's span and rank and its own offset there."""
+    pieces, seen = cut(batches), Counter()
+    batch_rows = max(SLAB_BYTES // capacity, 1)
+    while pool := list(islice(pieces, pool_pieces)):
+        rows = []
+        for parcel in _parcels(pool, capacity):
+            *offsets, span = accumulate((piece.length for piece in parcel), initial=0)
+            rows += [(*piece, span, seen[span], offset) for piece, offset in zip(parcel, offsets, strict=True)]
+            seen[span] += 1
+            if len(rows) >= batch_rows:
+                yield list(zip(*rows, strict=True))
+                rows = []
+        if rows:
+            yield list(zip(*rows, strict=True))
+        pool.clear()
+
+
+def _parcels(pool: Sequence[_Piece], capacity: int) -> Iterator[list[_Piece]]:
+    """The groups of pieces that fill a sequence exactly, and then each of the other pieces alone."""
+    by_length = defaultdict(list)
+    for piece in pool:
+        by_length[piece.length].append(piece)
+    for pattern, sequences in minimum_slack_patterns(Counter(piece.length for piece in pool), capacity):
+        if sum(pattern.elements()) == capacity:
+            yield from ([by_length[length].pop() for length in pattern.elements()] for _ in range(sequences))
+    yield from ([piece] for left in by_length.values() for piece in left)
