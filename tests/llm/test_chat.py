@@ -1,7 +1,7 @@
 """Every chat turn in this file is made up for the tests."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from tests.llm.made_up import runs_python, with_clashing_columns
 from tillwatch.llm import queries
@@ -62,6 +62,14 @@ def test_a_huge_dialogue_continues_in_parts_without_losing_a_turn(spark, large_s
     assert said[:900] == [f"line {n}" for n in range(900)] and len(set(said)) == 1000
 
 
+def test_short_dialogues_stay_whole_beside_long_ones_and_copies_open_no_part(spark, either_plan):
+    lengths = {1: 4, 2: 5, None: 2}
+    rows = [(conv_id, n, "al", f"line {n}") for conv_id, length in lengths.items() for n in range(length)]
+    views = rotate_perspectives(turns(spark, rows + [(3, 0, "al", "again")] * 50), part_turns=4).collect()
+    expected = [(1, 0, 4), (2, 0, 4), (2, 1, 1), (3, 0, 1), (None, 0, 2)]
+    assert Counter((row.conv_id, row.part, row.n_turns) for row in views) == Counter(expected)
+
+
 def test_no_turns_give_no_rows(spark):
     assert rotate_perspectives(turns(spark, [])).collect() == []
 

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.frames import settle, text_or_empty
+from tillwatch.scaling.joins import skew_join
 from tillwatch.scaling.sequences import Sequences, position
 
 UNKNOWN_SPEAKER = "unknown"
 
+_ORDER = ("turn", "speaker", "tie")
 _PROGRESS = "struct<length: bigint, spans: array<struct<start: bigint, end: bigint>>>"
 
 
@@ -51,7 +53,7 @@ def rotate_perspectives(
     so a dialogue in which nobody else speaks gives no row.
 
     A dialogue of over ``part_turns`` turns continues in further parts, numbered from 0 and each rendered for those who
-    speak in it, so that no dialogue has to fit one task.
+    speak in it, so that no dialogue has to fit one task. The text of all other dialogues is shuffled once.
 
     Turns are ordered by number, with null last, and ties by speaker and a hash of the content. Exact copies of a turn
     count once. A null text is empty, a null or blank speaker is ``unknown``, and rows with a null id form one dialogue.
@@ -63,12 +65,10 @@ def rotate_perspectives(
         template.defused(F.coalesce(F.nullif(name, F.lit("")), F.lit(UNKNOWN_SPEAKER))).alias("speaker"),
         template.defused(text_or_empty(text)).alias("content"),
     )
-    spoken = settle(spoken.distinct().withColumn("tie", F.xxhash64("turn", "speaker", "content")), "turns")
     views = (
-        Sequences(spoken.drop("content"), ["dialogue"], ["turn", "speaker", "tie"])
-        .with_running(spoken, place=position())
-        .groupBy("dialogue", F.expr(f"(place - 1) div {part_turns} AS part"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "speaker", "content"))).alias("turns"))
+        _with_part(spoken.withColumn("tie", F.xxhash64("turn", "speaker", "content")), part_turns)
+        .groupBy("dialogue", "part")
+        .agg(F.sort_array(F.collect_set(F.struct(*_ORDER, "content"))).alias("turns"))
         .withColumn("perspective", F.explode(F.array_remove(F.array_distinct("turns.speaker"), system_speaker)))
         .withColumn("messages", F.transform("turns", lambda it: _message(it, template, system_speaker)))
         .withColumn("loss_spans", _loss_spans(F.col("messages")))
@@ -86,6 +86,21 @@ def rotate_perspectives(
     )
 
 
+def _with_part(spoken: DataFrame, part_turns: int) -> DataFrame:
+    """Add each turn's ``part``. Only the turns of dialogues that may need several are numbered to find it."""
+    sizes = spoken.groupBy("dialogue").agg(F.count("*").alias("rows"))
+    oversized = settle(sizes.where(F.col("rows") > part_turns), "long-dialogues")
+    in_one_part = spoken.withColumn("part", F.lit(0).cast("long"))
+    if oversized.isEmpty():
+        return in_one_part
+
+    marked = skew_join(in_one_part, oversized, ["dialogue"])
+    long = settle(marked.where("rows IS NOT NULL").select(spoken.columns).distinct(), "turns")
+    numbered = Sequences(long.drop("content"), ["dialogue"], _ORDER).with_running(long, place=position())
+    in_parts = numbered.select(*spoken.columns, F.expr(f"(place - 1) div {part_turns} AS part"))
+    return marked.where("rows IS NULL").drop("rows").unionByName(in_parts)
+
+
 def _message(turn: Column, template: ChatTemplate, system_speaker: str) -> Column:
     """A turn as the row's ``perspective`` sees it: the ``head`` that introduces it and the ``body`` that is said."""
     is_own = turn["speaker"] == F.col("perspective")
