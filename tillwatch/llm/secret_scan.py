@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm import spans
 from tillwatch.llm.frames import restore, set_aside, settle, text_bytes, text_or_empty
-from tillwatch.scaling.joins import skew_join
+from tillwatch.scaling.joins import fits_broadcast, skew_join
 from tillwatch.sources.storage import BatchTable
 
 _FINDING = "struct<start: bigint, end: bigint, byte_start: bigint, byte_end: bigint, version: string>"
@@ -62,7 +62,7 @@ class SecretLedger:
     """The record of past scans, as a Parquet table at ``path``. It holds positions and never the secrets themselves.
 
     Each scan adds one batch, which counts only once it is complete, so an interrupted scan can simply be run again.
-    A ledger takes one writer at a time.
+    Old batches are merged, so that they stay few. A ledger takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Sequence[Rule] = DEFAULT_RULES):
@@ -77,21 +77,31 @@ class SecretLedger:
         exclusive. They are ordered by start, then by the order of the rules, and different kinds may overlap. A null
         text counts as empty and has none. Every row comes back once, whatever its other columns hold.
         """
-        blob = F.unhex(F.sha2(text_bytes(text), 256))
-        self._record(files.select(blob.alias("blob"), text_or_empty(text).alias("text")))
+        self._record(self.pending(files, text))
         found = settle(self._findings(), "findings")
-        joined = skew_join(set_aside(files, blob=blob), found, ["blob"])
+        joined = skew_join(set_aside(files, blob=_address(text)), found, ["blob"])
         return restore(joined, findings=F.coalesce("findings", F.array().cast(found.schema["findings"].dataType)))
 
-    def _record(self, blobs: DataFrame) -> None:
-        """Scan each distinct blob with the rules that it has not met, and append the outcome as one batch."""
+    def pending(self, files: DataFrame, text: str = "text") -> DataFrame:
+        """What a scan would do: each distinct ``blob``, with its ``text`` and the rule ``versions`` it has not met.
+
+        A ledger with a past is first asked by address alone. If the addresses that are due fit a broadcast, as after a
+        small change to a large history, the texts of all others never leave the task that reads them.
+        """
+        blobs = files.select(_address(text).alias("blob"), text_or_empty(text).alias("text"))
+        if not self.table.batches():
+            return blobs.dropDuplicates(["blob"]).withColumn("versions", self._versions)
+
         met = self.table.read().groupBy("blob").agg(F.flatten(F.collect_list("versions")).alias("met"))
-        pending = (
-            blobs.dropDuplicates(["blob"])
-            .join(met, "blob", "left")
-            .withColumn("versions", F.coalesce(F.array_except(self._versions, "met"), self._versions))
-            .where("size(versions) > 0")
-        )
+        unmet = F.coalesce(F.array_except(self._versions, "met"), self._versions).alias("versions")
+        due = blobs.select("blob").distinct().join(met, "blob", "left").select("blob", unmet)
+        due = settle(due.where("size(versions) > 0"), "due")
+        if fits_broadcast(due.select("blob")):
+            blobs = blobs.join(F.broadcast(due.select("blob")), "blob", "left_semi")
+        return blobs.dropDuplicates(["blob"]).join(due, "blob")
+
+    def _record(self, pending: DataFrame) -> None:
+        """Scan the :meth:`pending` pairs, and append the outcome as one batch."""
         matches = F.flatten(F.array_compact(F.array(*map(_matches, self._rules))))
         # Spark cannot tell where a match lies, but the lengths of the matches and the gaps before them add up to it.
         so_far = Window.partitionBy("blob", "version").orderBy("number")
@@ -103,7 +113,7 @@ class SecretLedger:
             .groupBy("blob", "versions")
             .agg(F.collect_list("finding").alias("findings"))
         )
-        self.table.write(scanned, max(self.table.batches(), default=-1) + 1)
+        self.table.append(scanned, max(self.table.batches(), default=-1) + 1)
 
     def _findings(self) -> DataFrame:
         """The ordered findings of the present rules, for each blob that has any."""
@@ -127,6 +137,10 @@ def redacted(text: str = "text", findings: str = "findings", marker: str = "[RED
     return F.when(F.size(found) > 0, spans.join_ranges(whole, clean, marker).cast("string")).otherwise(F.col(text))
 
 
+def _address(text: str) -> Column:
+    return F.unhex(F.sha2(text_bytes(text), 256))
+
+
 def _matches(rule: Rule) -> Column:
     """The sizes of the rule's matches in ``text`` and of the gaps before them; null if it is not due or finds none."""
     pattern = F.lit(rule.pattern)
