@@ -184,3 +184,23 @@ def test_reading_merged_labels_neither_sorts_nor_shuffles_the_transactions(spark
     store.merge(frame(spark, disputed[1], "label_updates"))
     plan = store.read()._jdf.queryExecution().executedPlan().toString()
     assert "Sort" not in plan and " Exchange" not in plan
+
+
+def test_folding_changes_no_label_and_later_verdicts_still_apply(spark, tmp_path, disputed):
+    store, table = LabelStore(spark, str(tmp_path)), tmp_path / "transactions"
+    store.add_transactions(frame(spark, disputed[0]))
+    store.merge(frame(spark, disputed[1], "label_updates"))
+    before = store.read().collect()
+    with stop_while_writing(table):
+        store.fold()
+    assert_same_rows(store.read().collect(), before)
+
+    store.fold()
+    files = sorted(table.glob("batch=*/*.parquet"))
+    store.fold()
+    assert sorted(table.glob("batch=*/*.parquet")) == files and spark.read.parquet(*map(str, files)).count() == 3
+    assert_same_rows(store.read().collect(), before)
+
+    newer, older = verdict(1, 0, datetime(2024, 5, 1), update_id=70), verdict(2, 1, datetime(2024, 3, 1), update_id=80)
+    store.merge(frame(spark, [newer, older], "label_updates"))
+    assert labels_of(store) == [(1, 0, 0, False, 70), (2, None, 0, True, 40), (3, 1, 1, False, None)]

@@ -9,6 +9,9 @@ from tillwatch.schema import FEED_SCHEMA, VERDICT_SCHEMA
 from tillwatch.sources.storage import BatchTable, MonthlyTable, newest_versions
 from tillwatch.workspace import materialize
 
+# The stored rows that overlay an earlier row of their transaction.
+_IS_CHANGE = "(update_id IS NOT NULL AND folded IS NULL)"
+
 
 class LabelStore:
     """Raw transactions, each once, in which ``is_fraud`` follows the standing verdict.
@@ -18,7 +21,7 @@ class LabelStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = f"{FEED_SCHEMA}, original_label int, update_id bigint, reported_at timestamp_ntz"
+        schema = f"{FEED_SCHEMA}, original_label int, update_id bigint, reported_at timestamp_ntz, folded boolean"
         self._transactions = BatchTable(spark, f"{folder}/transactions", schema)
         self._set_aside = MonthlyTable(
             spark,
@@ -57,15 +60,25 @@ class LabelStore:
         Only the changed rows are reduced to their newest versions. While those fit a broadcast, the others stay put.
         """
         stored, verdict = self._transactions.read(), ("is_fraud", "update_id", "reported_at")
-        changes = stored.where("update_id IS NOT NULL").select("txn_id", "batch", F.struct(*verdict).alias("newest"))
-        delivered = stored.where("update_id IS NULL").drop("batch")
-        overlaid = skew_join(delivered, materialize(newest_versions(changes, "txn_id")), ["txn_id"])
+        changes = stored.where(_IS_CHANGE).select("txn_id", "batch", F.struct(*verdict).alias("newest"))
+        base = stored.where(f"NOT {_IS_CHANGE}").drop("batch", "folded")
+        overlaid = skew_join(base, materialize(newest_versions(changes, "txn_id")), ["txn_id"])
         current = overlaid.withColumns({name: F.coalesce(f"newest.{name}", name) for name in verdict}).drop("newest")
         return current.withColumn("changed", F.expr("NOT is_fraud <=> original_label"))
 
+    def fold(self) -> None:
+        """Rewrite the table with its changes applied, so that readers have none left to lay over it.
+
+        It is worth its one pass once the changes outgrow a broadcast. A table without changes is left alone, and a
+        stopped fold leaves the table as it was.
+        """
+        if not self._transactions.read().where(_IS_CHANGE).isEmpty():
+            self._transactions.rewrite(self.read().withColumn("folded", F.lit(True)))
+
     def unmatched_updates(self) -> DataFrame:
         """The updates whose transaction was unknown when they came. Merge them again once it has been added."""
         return self._set_aside.read().drop("reported_date", "reported_month")
 
     def _commit(self, rows: DataFrame) -> None:
-        self._transactions.write(rows, max(self._transactions.batches(), default=-1) + 1)
+        unfolded = rows.withColumn("folded", F.lit(None).cast("boolean"))
+        self._transactions.write(unfolded, max(self._transactions.batches(), default=-1) + 1)

@@ -202,12 +202,13 @@ class BatchTable:
     def write(self, rows: DataFrame, batch: int) -> None:
         """Write ``rows`` as the given batch, unless it is finished already."""
         if not any(batch in segment.batches for segment in self.segments.live()):
-            numbered = rows.select(*StructType.fromDDL(self.schema).names, F.lit(batch).cast("long").alias("batch"))
-            if self.sorted_by:
-                numbered = numbered.sortWithinPartitions(*self.sorted_by)
-            with self.segments.attempt() as attempt:
-                self.segments.write(numbered, attempt)
-                self.segments.publish(attempt, self.path, batch, batch)
+            self._write(rows, batch, batch)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Write ``rows`` as the next batch, which takes the place of all earlier ones at the moment it is finished."""
+        batches = self.batches()
+        self._write(rows, min(batches, default=0), max(batches, default=-1) + 1)
+        self.segments.release_replaced()
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """:meth:`write` the next batch of an endless series, after merging old ones so that they stay few."""
@@ -223,6 +224,14 @@ class BatchTable:
         newest = self.segments.live()[-1:]
         return self._read(newest).where(F.col("batch").isin([it.last for it in newest])).drop("batch")
 
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        numbered = rows.select(*StructType.fromDDL(self.schema).names, F.lit(last).cast("long").alias("batch"))
+        if self.sorted_by:
+            numbered = numbered.sortWithinPartitions(*self.sorted_by)
+        with self.segments.attempt() as attempt:
+            self.segments.write(numbered, attempt)
+            self.segments.publish(attempt, self.path, first, last)
+
     def _read(self, segments: Sequence[Segment]) -> DataFrame:
         return self.segments.read(segments) if segments else local_table(self.spark, [], self.segments.schema)
 
