@@ -86,11 +86,12 @@ class SecretLedger:
         """What a scan would do: each distinct ``blob``, with its ``text`` and the rule ``versions`` it has not met.
 
         A ledger with a past is first asked by address alone. If the addresses that are due fit a broadcast, as after a
-        small change to a large history, the texts of all others never leave the task that reads them.
+        small change to a large history, the texts of all others never leave the task that reads them. In a new ledger
+        everything is due, and only texts that have copies need to move.
         """
         blobs = files.select(_address(text).alias("blob"), text_or_empty(text).alias("text"))
         if not self.table.batches():
-            return blobs.dropDuplicates(["blob"]).withColumn("versions", self._versions)
+            return _each_once(blobs).withColumn("versions", self._versions)
 
         met = self.table.read().groupBy("blob").agg(F.flatten(F.collect_list("versions")).alias("met"))
         unmet = F.coalesce(F.array_except(self._versions, "met"), self._versions).alias("versions")
@@ -141,6 +142,21 @@ def _address(text: str) -> Column:
     return F.unhex(F.sha2(text_bytes(text), 256))
 
 
+def _each_once(blobs: DataFrame) -> DataFrame:
+    """One row for each ``blob``. Texts without a copy stay where they are, if the others' hashes fit a broadcast.
+
+    A short hash is enough to tell them apart: texts that share one by chance are merely shuffled, and then both kept.
+    """
+    hashed = blobs.withColumn("hash", F.xxhash64("text"))
+    repeated = settle(hashed.groupBy("hash").count().where("count > 1").select("hash"), "repeated-texts")
+    if not fits_broadcast(repeated):
+        return blobs.dropDuplicates(["blob"])
+    if repeated.isEmpty():
+        return blobs
+    single, copies = (hashed.join(F.broadcast(repeated), "hash", how).drop("hash") for how in ("anti", "semi"))
+    return single.unionByName(copies.dropDuplicates(["blob"]))
+
+
 def _matches(rule: Rule) -> Column:
     """The sizes of the rule's matches in ``text`` and of the gaps before them; null if it is not due or finds none."""
     pattern = F.lit(rule.pattern)
