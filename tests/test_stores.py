@@ -6,6 +6,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.made_up import cleaned, frame, payment, payments, verdict
 from tests.stopping import stop_while_writing
+from tillwatch import settings
 from tillwatch.jobs.deliveries import ProfileStore, TransactionStore
 from tillwatch.jobs.labels import LabelStore
 from tillwatch.sources import segments
@@ -204,3 +205,21 @@ def test_folding_changes_no_label_and_later_verdicts_still_apply(spark, tmp_path
     newer, older = verdict(1, 0, datetime(2024, 5, 1), update_id=70), verdict(2, 1, datetime(2024, 3, 1), update_id=80)
     store.merge(frame(spark, [newer, older], "label_updates"))
     assert labels_of(store) == [(1, 0, 0, False, 70), (2, None, 0, True, 40), (3, 1, 1, False, None)]
+
+
+def test_a_merge_folds_changes_that_outgrow_a_broadcast_and_lets_readers_finish(spark, tmp_path, disputed):
+    store, table = LabelStore(spark, str(tmp_path)), tmp_path / "transactions"
+    store.add_transactions(frame(spark, disputed[0]))
+    room_for_one_change = {settings.BROADCAST_BYTES: "60", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings.overridden(spark, room_for_one_change):
+        store.merge(frame(spark, disputed[1][:3], "label_updates"))
+        assert sorted(path.name for path in table.glob("batch=*")) == ["batch=0", "batch=1"]
+
+        earlier_reader = store.read()
+        store.merge(frame(spark, disputed[1], "label_updates"))
+        assert earlier_reader.where("changed").count() == 1
+        assert " Exchange" not in store.read()._jdf.queryExecution().executedPlan().toString()
+
+        store.merge(frame(spark, disputed[1], "label_updates"))
+    assert len(list(table.glob("batch=*"))) == 1
+    assert labels_of(store) == [(1, 0, 1, True, 20), (2, None, 0, True, 40), (3, 1, 1, False, None)]

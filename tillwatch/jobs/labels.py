@@ -4,20 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.verdicts import latest_verdicts
-from tillwatch.scaling.joins import skew_join
+from tillwatch.scaling.joins import fits_broadcast, skew_join
 from tillwatch.schema import FEED_SCHEMA, VERDICT_SCHEMA
 from tillwatch.sources.storage import BatchTable, MonthlyTable, newest_versions
 from tillwatch.workspace import materialize
 
 # The stored rows that overlay an earlier row of their transaction.
 _IS_CHANGE = "(update_id IS NOT NULL AND folded IS NULL)"
+_VERDICT = ("is_fraud", "update_id", "reported_at")
 
 
 class LabelStore:
     """Raw transactions, each once, in which ``is_fraud`` follows the standing verdict.
 
     Verdicts touch a few rows in every file, so a merge does not rewrite the table. It writes the changed rows
-    as one new batch, which readers lay over the earlier ones. A stopped merge leaves the table as it was.
+    as one new batch, which readers lay over the earlier ones. Only when the changes outgrow a broadcast, and every
+    reader would have to shuffle the table, does a merge fold them in. A stopped merge applies all its verdicts or none.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -39,7 +41,10 @@ class LabelStore:
         self._commit(new.selectExpr("*", "is_fraud AS original_label", *unjudged))
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply the verdicts that are newer than the stored ones, and set aside those for unknown transactions."""
+        """Apply the verdicts that are newer than the stored ones, and set aside those for unknown transactions.
+
+        The files that a merge replaces by folding are released by the next one, which gives readers time to finish.
+        """
         mentioned = materialize(updates.select("txn_id").distinct())
         touched = skew_join(self._transactions.read(), mentioned, ["txn_id"], "inner")
         touched = materialize(newest_versions(touched, "txn_id"))
@@ -54,31 +59,43 @@ class LabelStore:
         if not changed.isEmpty():
             self._commit(changed)
 
+        self._transactions.segments.release_replaced()
+        if not fits_broadcast(_newest_changes(self._transactions.read())):
+            self._rewrite()
+
     def read(self) -> DataFrame:
         """The transactions as they stand. ``changed`` tells whether the label differs from the delivered one.
 
         Only the changed rows are reduced to their newest versions. While those fit a broadcast, the others stay put.
         """
-        stored, verdict = self._transactions.read(), ("is_fraud", "update_id", "reported_at")
-        changes = stored.where(_IS_CHANGE).select("txn_id", "batch", F.struct(*verdict).alias("newest"))
+        stored = self._transactions.read()
         base = stored.where(f"NOT {_IS_CHANGE}").drop("batch", "folded")
-        overlaid = skew_join(base, materialize(newest_versions(changes, "txn_id")), ["txn_id"])
-        current = overlaid.withColumns({name: F.coalesce(f"newest.{name}", name) for name in verdict}).drop("newest")
-        return current.withColumn("changed", F.expr("NOT is_fraud <=> original_label"))
+        overlaid = skew_join(base, materialize(_newest_changes(stored)), ["txn_id"])
+        current = overlaid.withColumns({name: F.coalesce(f"newest_{name}", name) for name in _VERDICT})
+        return current.select(*base.columns, F.expr("NOT is_fraud <=> original_label AS changed"))
 
     def fold(self) -> None:
         """Rewrite the table with its changes applied, so that readers have none left to lay over it.
 
-        It is worth its one pass once the changes outgrow a broadcast. A table without changes is left alone, and a
-        stopped fold leaves the table as it was.
+        A table without changes is left alone, and a stopped fold leaves the table as it was.
         """
         if not self._transactions.read().where(_IS_CHANGE).isEmpty():
-            self._transactions.rewrite(self.read().withColumn("folded", F.lit(True)))
+            self._rewrite()
+            self._transactions.segments.release_replaced()
 
     def unmatched_updates(self) -> DataFrame:
         """The updates whose transaction was unknown when they came. Merge them again once it has been added."""
         return self._set_aside.read().drop("reported_date", "reported_month")
 
+    def _rewrite(self) -> None:
+        self._transactions.rewrite(self.read().withColumn("folded", F.lit(True)))
+
     def _commit(self, rows: DataFrame) -> None:
         unfolded = rows.withColumn("folded", F.lit(None).cast("boolean"))
         self._transactions.write(unfolded, max(self._transactions.batches(), default=-1) + 1)
+
+
+def _newest_changes(stored: DataFrame) -> DataFrame:
+    """The standing verdict of each transaction that has changed since the last fold."""
+    verdict = (F.col(name).alias(f"newest_{name}") for name in _VERDICT)
+    return newest_versions(stored.where(_IS_CHANGE).select("txn_id", "batch", *verdict), "txn_id")

@@ -208,7 +208,6 @@ class BatchTable:
         """Write ``rows`` as the next batch, which takes the place of all earlier ones at the moment it is finished."""
         batches = self.batches()
         self._write(rows, min(batches, default=0), max(batches, default=-1) + 1)
-        self.segments.release_replaced()
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """:meth:`write` the next batch of an endless series, after merging old ones so that they stay few."""
