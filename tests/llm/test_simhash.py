@@ -6,7 +6,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.made_up import odd_rows, prose, texts, with_clashing_columns
 from tillwatch import settings
-from tillwatch.llm import queries
+from tillwatch.llm import queries, simhash, tiles
 from tillwatch.llm.simhash import cell_masks, drop_near_duplicates, simhash_groups
 
 
@@ -36,6 +36,22 @@ def test_crowded_cells_and_odd_rows_give_the_groups_of_comparing_all_pairs(spark
     assert Counter(map(tuple, found)) == brute_force.simhash_groups(rows)
 
 
+def test_a_crowd_is_mostly_connected_before_the_full_search_and_loses_no_link(spark, monkeypatch):
+    # Longer endings stray further, so the crowd has a dense middle, a fringe, and variants that link with nothing.
+    rows = [(n, f"{prose(150, 2)} {prose(2 + n % 6 if n % 10 else 25, n + 10)}") for n in range(1500)]
+    connected_shares = []
+
+    def watched_search(members, *arguments):
+        if "clique" in members.columns:
+            connected_shares.append(members.selectExpr("count(clique) / count(*)").first()[0])
+        return tiles.search_tiles(members, *arguments)
+
+    monkeypatch.setattr(simhash, "search_tiles", watched_search)
+    found = simhash_groups(texts(spark, rows), stripe_rows=16).collect()
+    assert Counter(map(tuple, found)) == brute_force.simhash_groups(rows)
+    assert len({row.component_id for row in found}) > 20 and connected_shares[0] > 0.5
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = [*odd_rows(), (7, prose(500, 5)), (5, prose(500, 5).upper()), (None, prose(500, 5))]
     docs = with_clashing_columns(texts(spark, rows))

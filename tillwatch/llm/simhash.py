@@ -4,6 +4,9 @@ By the triangle inequality, two fingerprints are at least as far apart as their
 whose rows of the pivot table differ too much somewhere are discarded, and only the survivors are verified. That saves
 a constant share of the work and no more, so fingerprints are first dealt into cells by blocks of their bits, in such a
 way that any two within reach share a cell. Each task builds the pivot table for the cells that it holds.
+
+A large group of near copies crowds its cells. Such cells are first searched in small random stripes, at linear cost,
+which connects most of the group. Fingerprints that are connected already need not be compared in the full search.
 """
 
 import math
@@ -17,10 +20,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.frames import restore, row_key, set_aside, settle
+from tillwatch.llm.frames import restore, row_key, set_aside, settle, uniform_draw
 from tillwatch.llm.tasks import Columns, with_text_columns
-from tillwatch.llm.tiles import Tile, search_tiles, with_smallest_id
-from tillwatch.scaling.joins import salted_join
+from tillwatch.llm.tiles import Search, Tile, search_tiles, with_smallest_id
+from tillwatch.scaling.components import with_component
+from tillwatch.scaling.joins import salted_join, skew_join
 from tillwatch.workspace import scratch_folder
 
 BITS = 64
@@ -28,6 +32,11 @@ _HASH_SEED = 42
 _VOTES_AT_ONCE = 30_000
 _CELL_ROWS = 128
 _MAX_MASKS = 128
+_LINK_SCHEMA = "node bigint, other bigint"
+
+# A cell of about this many stripes is a crowd. Crowds are spotted in a sample with this many members of each stripe.
+_CROWD_STRIPES = 16
+_SAMPLES_PER_STRIPE = 4
 
 
 def fingerprint(text: bytes, shingle_words: int = 4) -> int:
@@ -116,16 +125,42 @@ def _grouped(
     with scratch_folder(docs.sparkSession) as scratch:
         # Copies share a fingerprint, so a group of them is searched as one.
         nodes = settle(rows.groupBy("node").agg(F.min("key.id").alias("id")), "nodes", scratch)
-        masks = np.array(cell_masks(nodes.count(), max_distance), np.uint64).view(np.int64).tolist()
-        cells = F.array(*(F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(F.lit(mask))) for mask in masks))
-        members = nodes.select(F.explode(cells).alias("cell"), "node")
-        pivot_bits = np.random.default_rng(0).integers(0, 1 << BITS, pivots, np.uint64)
-        search = partial(_links_by_pivots, pivot_bits, max_distance)
-        links = search_tiles(members, search, "node bigint, other bigint", stripe_rows, scratch)
+        links = _links(nodes.select("node"), max_distance, pivots, stripe_rows, scratch)
         groups = settle(with_smallest_id(nodes, links, scratch), "fingerprint-groups")
     return salted_join(rows, groups, ["node"])
 
 
+def _links(nodes: DataFrame, max_distance: int, pivots: int, stripe_rows: int, scratch: str) -> DataFrame:
+    """Rows that tie a ``node`` to an ``other`` of its group, enough to connect every two that are within reach."""
+    masks = np.array(cell_masks(nodes.count(), max_distance), np.uint64).view(np.int64).tolist()
+    cells = F.array(*(F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(F.lit(mask))) for mask in masks))
+    cell = F.explode(cells).alias("cell")
+    pivot_bits = np.random.default_rng(0).integers(0, 1 << BITS, pivots, np.uint64)
+    search = partial(_links_by_pivots, pivot_bits, max_distance)
+
+    share = min(_SAMPLES_PER_STRIPE / stripe_rows, 1.0)
+    sampled = nodes.where(uniform_draw(0, "node") < share).select(cell)
+    sizes = sampled.groupBy("cell").agg((F.count("*") / share).alias("size"))
+    crowds = settle(sizes.where(F.col("size") >= _CROWD_STRIPES * stripe_rows), "crowds", scratch)
+    if crowds.isEmpty():
+        return search_tiles(nodes.select(cell, "node"), search, _LINK_SCHEMA, stripe_rows, scratch)
+
+    early = _links_within_stripes(nodes.select(cell, "node"), crowds, search, stripe_rows, scratch)
+    known = with_component(nodes, "node", early, "root").select("node", F.nullif("root", "node").alias("clique"))
+    known = settle(known, "connected", scratch)
+    late = search_tiles(known.select(cell, "node", "clique"), search, _LINK_SCHEMA, stripe_rows, scratch)
+    return late.union(known.dropna())
+
+
+def _links_within_stripes(
+    members: DataFrame, crowds: DataFrame, search: Search, stripe_rows: int, scratch: str
+) -> DataFrame:
+    """Some of the links in crowded cells: those within random stripes, dealt anew in each cell and half filled."""
+    stripe = F.pmod(F.xxhash64("cell", "node"), F.ceil(2 * F.col("size") / stripe_rows))
+    striped = skew_join(members, crowds, ["cell"], "inner").select(F.xxhash64("cell", stripe).alias("cell"), "node")
+    return search_tiles(striped, search, _LINK_SCHEMA, stripe_rows, scratch)
+
+
 def _fingerprints(shingle_words: int, texts: list[bytes]) -> Columns:
     return [np.array([fingerprint(text, shingle_words) for text in texts], np.uint64).view(np.int64)]
 
