@@ -25,13 +25,15 @@ _LEDGER_SCHEMA = f"blob binary, versions array<string>, findings array<{_FINDING
 class Rule:
     """Finds the leftmost non-overlapping matches of a Java ``pattern``, which must not match the empty text.
 
-    A match is reported, whole, if its ``group`` has at least ``min_length`` characters.
+    A match is reported, whole, if its ``group`` has at least ``min_length`` characters. A ``hint`` is a cheaper pattern
+    that every text with a match contains; texts without it are passed over.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    hint: str | None = None
 
     @property
     def version(self) -> str:
@@ -40,10 +42,12 @@ class Rule:
 
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+# Looking back from the few colons and equals signs is far cheaper than trying five names at every letter.
+_ASSIGNMENT_HINT = r"""[:=](?<=(?i:password|passwd|secret|token|key|["'\x20]).)"""
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", _ASSIGNMENT, group=2, min_length=6),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=6, hint=_ASSIGNMENT_HINT),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -175,5 +179,7 @@ def _matches(rule: Rule) -> Column:
         )
 
     is_due = F.array_contains("versions", rule.version)
+    if rule.hint:
+        is_due &= F.col("text").rlike(rule.hint)
     matched = F.filter(pieces, lambda piece: piece["match"].isNotNull())
     return F.when(is_due & F.col("text").rlike(rule.pattern), F.transform(matched, sizes))
