@@ -55,13 +55,31 @@ def test_a_huge_dialogue_continues_in_parts_without_losing_a_turn(spark, large_s
     rows = [(None, n // 2 if n < 900 else None, "ab"[n % 2], f"line {n}") for n in range(1000)] + [(1, 0, "a", "other")]
     views = rotate_perspectives(turns(spark, rows), part_turns=64).where("conv_id IS NULL").orderBy("part").collect()
     # The turns without a number come last, by speaker, so "a" is silent in the final part.
-    assert [row.part for row in views if row.perspective == "a"] == list(range(15))
+    assert [row.part for row in views if row.perspective == "a"] == list(range(16))
+    assert [row.part for row in views if row.perspective == "a" and row.loss_spans] == list(range(15))
     parts = [row for row in views if row.perspective == "b"]
     said = [content for row in parts for _, content in messages(row)]
     assert [row.n_turns for row in parts] == [64] * 15 + [40]
     assert said[:900] == [f"line {n}" for n in range(900)] and len(set(said)) == 1000
 
 
+def test_the_parts_of_every_participant_join_up_to_the_unsplit_dialogue(spark, either_plan):
+    # Made-up turns: one part is all system, "al" leaves early and "cy" first speaks in the last part.
+    roles = {None: ["system"] * 4 + ["al", "bo"] * 2 + ["bo"] * 4 + ["cy"], 1: ["di"] * 7 + [None], 2: ["system"] * 9}
+    rows = [(conv_id, n, role, f"line {n}") for conv_id, said in roles.items() for n, role in enumerate(said)]
+    dialogues = turns(spark, rows * 2 + [(3, 0, "ed", "short")])
+    unsplit = {(row.conv_id, row.perspective): row for row in rotate_perspectives(dialogues).collect()}
+    split = defaultdict(list)
+    for row in sorted(rotate_perspectives(dialogues, part_turns=4).collect(), key=lambda it: it.part):
+        split[row.conv_id, row.perspective].append(row)
+
+    assert split.keys() == unsplit.keys()
+    for key, whole in unsplit.items():
+        assert "".join(row.text for row in split[key]) == whole.text
+        assert [said for row in split[key] for said in trained(row)] == trained(whole)
+    assert [(row.part, trained(row)) for row in split[None, "cy"]] == [(0, []), (1, []), (2, []), (3, ["line 12"])]
+
+
 def test_short_dialogues_stay_whole_beside_long_ones_and_copies_open_no_part(spark, either_plan):
     lengths = {1: 4, 2: 5, None: 2}
     rows = [(conv_id, n, "al", f"line {n}") for conv_id, length in lengths.items() for n in range(length)]

@@ -52,8 +52,9 @@ def rotate_perspectives(
     points with the end exclusive. ``system_speaker`` stays the system from every perspective and has none of its own,
     so a dialogue in which nobody else speaks gives no row.
 
-    A dialogue of over ``part_turns`` turns continues in further parts, numbered from 0 and each rendered for those who
-    speak in it, so that no dialogue has to fit one task. The text of all other dialogues is shuffled once.
+    A dialogue of over ``part_turns`` turns continues in further parts, numbered from 0, so that no dialogue has to fit
+    one task. Every participant gets every part, with no spans where they are silent, so their parts joined in order
+    are the whole dialogue. The text of all other dialogues is shuffled once.
 
     Turns are ordered by number, with null last, and ties by speaker and a hash of the content. Exact copies of a turn
     count once. A null text is empty, a null or blank speaker is ``unknown``, and rows with a null id form one dialogue.
@@ -66,10 +67,7 @@ def rotate_perspectives(
         template.defused(text_or_empty(text)).alias("content"),
     )
     views = (
-        _with_part(spoken.withColumn("tie", F.xxhash64("turn", "speaker", "content")), part_turns)
-        .groupBy("dialogue", "part")
-        .agg(F.sort_array(F.collect_set(F.struct(*_ORDER, "content"))).alias("turns"))
-        .withColumn("perspective", F.explode(F.array_remove(F.array_distinct("turns.speaker"), system_speaker)))
+        _views(spoken.withColumn("tie", F.xxhash64("turn", "speaker", "content")), part_turns, system_speaker)
         .withColumn("messages", F.transform("turns", lambda it: _message(it, template, system_speaker)))
         .withColumn("loss_spans", _loss_spans(F.col("messages")))
     )
@@ -86,19 +84,39 @@ def rotate_perspectives(
     )
 
 
-def _with_part(spoken: DataFrame, part_turns: int) -> DataFrame:
-    """Add each turn's ``part``. Only the turns of dialogues that may need several are numbered to find it."""
+def _views(spoken: DataFrame, part_turns: int, system_speaker: str) -> DataFrame:
+    """The ``turns`` of each ``part``, once for each ``perspective``. Only dialogues that may be split are numbered."""
     sizes = spoken.groupBy("dialogue").agg(F.count("*").alias("rows"))
     oversized = settle(sizes.where(F.col("rows") > part_turns), "long-dialogues")
-    in_one_part = spoken.withColumn("part", F.lit(0).cast("long"))
     if oversized.isEmpty():
-        return in_one_part
+        return _whole_views(spoken, system_speaker)
 
-    marked = skew_join(in_one_part, oversized, ["dialogue"])
+    marked = skew_join(spoken, oversized, ["dialogue"])
     long = settle(marked.where("rows IS NOT NULL").select(spoken.columns).distinct(), "turns")
+    whole = _whole_views(marked.where("rows IS NULL"), system_speaker)
+    return whole.unionByName(_split_views(long, part_turns, system_speaker))
+
+
+def _whole_views(short: DataFrame, system_speaker: str) -> DataFrame:
+    participants = F.array_remove(F.array_distinct("turns.speaker"), system_speaker)
+    return _gathered(short.withColumn("part", F.lit(0).cast("long"))).withColumn("perspective", F.explode(participants))
+
+
+def _split_views(long: DataFrame, part_turns: int, system_speaker: str) -> DataFrame:
     numbered = Sequences(long.drop("content"), ["dialogue"], _ORDER).with_running(long, place=position())
-    in_parts = numbered.select(*spoken.columns, F.expr(f"(place - 1) div {part_turns} AS part"))
-    return marked.where("rows IS NULL").drop("rows").unionByName(in_parts)
+    parts = _gathered(numbered.withColumn("part", F.expr(f"(place - 1) div {part_turns}")))
+
+    participants = long.where(F.col("speaker") != system_speaker).select("dialogue", "speaker").distinct()
+    lengths = long.groupBy("dialogue").agg(F.expr(f"(count(*) - 1) div {part_turns} AS last_part"))
+    wanted = skew_join(participants, lengths, ["dialogue"], "inner")
+    wanted = wanted.selectExpr("dialogue", "explode(sequence(0, last_part)) AS part", "speaker AS perspective")
+    # Parts are too few to count as a hot key, so a join by dialogue alone could bring all its text to one task.
+    return parts.join(wanted.hint("merge"), ["dialogue", "part"])
+
+
+def _gathered(spoken: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_set(F.struct(*_ORDER, "content")))
+    return spoken.groupBy("dialogue", "part").agg(in_order.alias("turns"))
 
 
 def _message(turn: Column, template: ChatTemplate, system_speaker: str) -> Column:
