@@ -2,6 +2,7 @@
 
 import json
 import logging
+import random
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 from tests.made_up import cleaned, frame, payment, verdict
 from tests.stopping import stop_while_writing
+from tillwatch import settings
 from tillwatch.jobs import release
 from tillwatch.jobs.addresses import AddressHistory
 from tillwatch.jobs.limits import LIMITS, replay_limits
@@ -84,6 +86,49 @@ def test_the_replay_equals_deciding_each_purchase_in_turn(spark, awkward_data, l
     assert sorted(casework.spending_limit_replay(spark, awkward_data).collect()) == expected
 
 
+def test_a_card_that_never_pauses_is_replayed_only_around_its_doubts(spark, tmp_path, monkeypatch):
+    # Made-up purchases: $10 every hour, a rush of two $200 ones every 100 hours, and one that no limit allows.
+    spent = [(hour, 10.0) for hour in range(600)] + [(hour, 200.0) for hour in range(50, 600, 100)] * 2 + [(90, 6000.0)]
+    feed = [payment(NOON + hour * DAY / 24, txn_id=n, amt=amount) for n, (hour, amount) in enumerate(spent)]
+    transactions = cleaned(spark, feed)
+    map_in_arrow, task_rows = type(transactions).mapInArrow, []
+
+    def counting(rows, *arguments):
+        task_rows.extend(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(transactions), "mapInArrow", counting)
+    with settings.overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        replay_limits(transactions, str(tmp_path), (500, 5000))
+    declined = spark.read.parquet(f"{tmp_path}/declined").select("limit_dollars", "txn_id")
+    assert sorted(declined.collect()) == [(500, n) for n in range(606, 613)] + [(5000, 612)]
+    # Each rush is replayed with the 23 hours before it and the 23 after it, which it leaves in doubt.
+    assert sum(task_rows) == 6 * (23 + 3 + 23) and len(task_rows) > 1
+
+
+def test_ties_lapses_and_refunds_are_decided_as_in_turn(spark, tmp_path, either_plan):
+    # Made-up purchases on a grid of six hours, give or take a second, so that many tie or lie just a day apart.
+    draw, amounts = random.Random(0), (0, 5, 5, 50, 100, 250, 250, 500, 501, 1000, 1200, -300)
+    times = sorted(NOON + draw.randrange(240) * DAY / 4 + draw.choice((-1, 0, 0, 1)) * SECOND for _ in range(400))
+    spent = [(draw.choice((1, 1, 1, 2)), at, draw.choice(amounts)) for at in times]
+    feed = [payment(at, txn_id=n, card_id=card, amt=amount + 1000.0) for n, (card, at, amount) in enumerate(spent)]
+    transactions = cleaned(spark, feed).withColumn("amount", F.col("amount") - 1000)
+
+    for lowest in (0, -300):
+        approved, expected = defaultdict(list), []
+        for limit in (500, 1000):
+            for n, (card, at, amount) in enumerate(spent):
+                if amount < lowest:
+                    continue
+                if amount + sum(earlier for then, earlier in approved[card, limit] if at - then < DAY) > limit:
+                    expected.append((limit, n))
+                else:
+                    approved[card, limit].append((at, amount))
+        replay_limits(transactions.where(F.col("amount") >= lowest), str(tmp_path), (500, 1000))
+        declined = spark.read.parquet(f"{tmp_path}/declined").select("limit_dollars", "txn_id")
+        assert sorted(declined.collect()) == expected
+
+
 def test_rare_traits_are_hidden_step_by_step(spark, tmp_path, caplog):
     traits = [("AA", "F", 1981), ("AA", "F", 1989), ("AA", "F", 1990), ("AA", "F", 1970), ("AA", "M", 1970)]
     traits += [("AA", None, 1970), ("BB", "F", 1981)]

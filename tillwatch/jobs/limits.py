@@ -4,16 +4,17 @@ from collections import deque
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import cents
 from tillwatch.functions.times import DAY
 from tillwatch.operators.cleaning import events
-from tillwatch.scaling.sequences import Sequences, sum_through
+from tillwatch.scaling.joins import skew_join
 from tillwatch.scaling.small import local_table
+from tillwatch.scaling.trailing import Trailing, with_trailing_totals
 from tillwatch.sources.storage import write_tables
-from tillwatch.workspace import releasing
+from tillwatch.workspace import releasing, stage
 
 LIMITS = (500, 1000, 2000, 5000)
 
@@ -44,32 +45,76 @@ def replay_limits(transactions: DataFrame, output_folder: str, limits: Sequence[
 def _declined(purchases: DataFrame, limits: Sequence[int]) -> DataFrame:
     """One row for each purchase and limit that declines it.
 
-    Each decision depends on the ones before, which no window function can express. But a pause of a day clears a
-    card's slate, so its spells of activity are replayed apart. A spell streams through its task, which remembers
-    only the approved purchases of the last day.
+    A purchase is surely declined if it is too large by itself, and surely approved if it fits even with all the others
+    of the last day. Any other decision depends on the ones before, which no window function can express. Those are
+    replayed, each stretch of a card under each limit apart.
     """
-    by_card = Sequences(purchases, ["card_id"], ["second", "txn_id"])
-    paused = F.expr(f"int(coalesce(second - previous_second >= {DAY}, true))")
-    spells = by_card.with_running(by_card.with_previous(purchases, previous_second="second"), spell=sum_through(paused))
+    # Cleaning leaves no negative amounts. Where a caller keeps them, they can make room for more than the limit.
+    refunded = purchases.where("cents < 0").agg(F.sum(-F.col("cents"))).first()[0] or 0
+    limits = sorted(set(limits))
+    too_large = F.col("cents") > 100 * F.col("limit_dollars").cast("long") + refunded
+    each_limit = F.explode(F.lit(limits).cast("array<int>"))
+    surely_declined = purchases.withColumn("limit_dollars", each_limit).where(too_large)
+
+    days = F.expr(f"explode(sequence(since div {DAY}, until div {DAY}))")
+    stretches = stage(_doubtful_stretches(purchases, limits, refunded).withColumn("day", days), "stretches")
+    in_doubt = (
+        skew_join(purchases.withColumn("day", F.expr(f"second div {DAY}")), stretches, ["card_id", "day"], "inner")
+        .where(F.col("second").between(F.col("since"), F.col("until")) & ~too_large)
+        .repartition("card_id", "limit_dollars", "since")
+        .sortWithinPartitions("card_id", "limit_dollars", "second", "txn_id")
+        .select(surely_declined.columns)
+    )
+    return surely_declined.unionByName(_declined_in_turn(in_doubt))
+
+
+def _doubtful_stretches(purchases: DataFrame, limits: Sequence[int], refunded: int) -> DataFrame:
+    """The seconds from ``since`` through ``until`` that must be replayed, for each card and limit.
+
+    A second is in doubt if the day that ends with it would exceed the limit were everything approved that could be.
+    Doubts less than a day apart share a stretch, which opens with the day before the first of them. All that can be
+    approved in that day is, so a stretch needs nothing from another, and they never overlap.
+    """
+    possible = {f"now_{limit}": F.expr(f"if(cents <= {100 * limit + refunded}, cents, NULL)") for limit in limits}
+    at_most = (F.sum(F.when(amount < 0, 0).otherwise(amount)).alias(name) for name, amount in possible.items())
+    # Trailing totals leave out an event's own second, so the purchases of a second are taken as one event.
+    seconds = purchases.groupBy("card_id", "second").agg(F.min("txn_id").alias("txn_id"), *at_most)
+    before = {f"before_{limit}": Trailing(F.col(f"now_{limit}"), DAY - 1) for limit in limits}
+    exceeded = [F.when(F.col(f"before_{limit}") + F.col(f"now_{limit}") > 100 * limit, limit) for limit in limits]
+
+    # With one row a day, even the busiest card is short enough for a plain window.
+    by_day = Window.partitionBy("card_id", "limit_dollars").orderBy("day")
+    opens = F.coalesce(F.col("since") > F.lag("until").over(by_day), F.lit(True))
+    return (
+        with_trailing_totals(stage(seconds, "seconds"), "card_id", **before)
+        .withColumn("limit_dollars", F.explode(F.array(*exceeded).cast("array<int>")))
+        .where("limit_dollars IS NOT NULL")
+        .groupBy("card_id", "limit_dollars", F.expr(f"second div {DAY} AS day"))
+        .agg((F.min("second") - (DAY - 1)).alias("since"), F.max("second").alias("until"))
+        .withColumn("since", F.max(F.when(opens, F.col("since"))).over(by_day))
+        .groupBy("card_id", "limit_dollars", "since")
+        .agg(F.max("until").alias("until"))
+    )
+
+
+def _declined_in_turn(ordered: DataFrame) -> DataFrame:
+    """The declined among purchases sorted by card, limit and time. A task remembers only a day of approved ones."""
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        card, approved, spent = None, {}, {}
+        current, recent, spent = None, deque(), 0
         for batch in batches:
-            rows, declining = [], []
-            columns = (batch[name].to_numpy().tolist() for name in ("card_id", "second", "cents"))
-            for row, (card_id, second, amount) in enumerate(zip(*columns, strict=True)):
-                if card_id != card:
-                    card, approved, spent = card_id, {limit: deque() for limit in limits}, dict.fromkeys(limits, 0)
-                for limit, recent in approved.items():
-                    while recent and recent[0][0] <= second - DAY:
-                        spent[limit] -= recent.popleft()[1]
-                    if spent[limit] + amount > 100 * limit:
-                        rows.append(row)
-                        declining.append(limit)
-                    elif amount:
-                        recent.append((second, amount))
-                        spent[limit] += amount
-            yield batch.take(pa.array(rows, pa.int64())).append_column("limit_dollars", pa.array(declining, pa.int32()))
-
-    ordered = spells.repartition("card_id", "spell").sortWithinPartitions("card_id", "second", "txn_id")
-    return ordered.select(purchases.columns).mapInArrow(replay, purchases.withColumn("limit_dollars", F.lit(0)).schema)
+            declined = []
+            columns = (batch[name].to_numpy().tolist() for name in ("card_id", "limit_dollars", "second", "cents"))
+            for row, (card_id, limit, second, amount) in enumerate(zip(*columns, strict=True)):
+                if (card_id, limit) != current:
+                    current, recent, spent = (card_id, limit), deque(), 0
+                while recent and recent[0][0] <= second - DAY:
+                    spent -= recent.popleft()[1]
+                if spent + amount > 100 * limit:
+                    declined.append(row)
+                elif amount:
+                    recent.append((second, amount))
+                    spent += amount
+            yield batch.take(pa.array(declined, pa.int64()))
+
+    return ordered.mapInArrow(replay, ordered.schema)
