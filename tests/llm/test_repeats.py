@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.made_up import odd_rows, prose, texts, with_clashing_columns
-from tillwatch.llm import queries
+from tillwatch.llm import queries, repeats
 from tillwatch.llm.repeats import with_repeats_removed
 from tillwatch.llm.suffix_sort import common_prefixes, sort_suffixes
 
@@ -50,6 +50,36 @@ def test_crowded_passages_copies_and_periodic_text(spark, large_scale_plans):
     check(spark, list(enumerate(rows)), 400, group_segments=4)
 
 
+def runs_joined(docs) -> int:
+    """How many runs of windows are matched to an anchor in all passes. The result is checked on the way."""
+    join, counts = repeats.salted_join, []
+
+    def counting(*arguments):
+        joined = join(*arguments)
+        counts.append(joined.count())
+        return joined
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(repeats, "salted_join", counting)
+        found = with_repeats_removed(docs, 400, group_segments=4).collect()
+    expected = brute_force.without_repeats([row.text for row in found], 400)
+    assert [(row.kept_bytes, list(map(tuple, row.removed))) for row in found] == expected
+    assert len(found) == docs.count()
+    return sum(counts)
+
+
+def test_copies_in_many_tasks_cost_no_more_than_copies_in_one(spark):
+    passage = prose(150, 1)
+    rows = [(n if n % 2 else None, passage) for n in range(24)] + [(100, f"<{passage[100:520]}>")]
+    docs = texts(spark, rows)
+    assert runs_joined(docs.repartition(12)) == runs_joined(docs.coalesce(1)) < 3 * len(passage)
+
+
+def test_crowded_periodic_text_is_not_dealt_byte_by_byte(spark):
+    rows = [(n, f"{prose(20, n)} {'to and fro ' * (60 + n)}{prose(20, 100 + n)}") for n in range(20)]
+    assert runs_joined(texts(spark, rows)) < 100 * len(rows)
+
+
 @pytest.mark.parametrize("window", [1, 13])
 def test_random_texts_over_two_letters(spark, window):
     pick = random.Random(window)
