@@ -1,6 +1,7 @@
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows
@@ -115,6 +116,25 @@ def test_compaction_keeps_the_old_files_if_the_new_ones_differ(fragmented, monke
     assert fragmented.read().count() == 6 and fragmented.leftovers() == []
 
 
+def test_a_month_of_many_bytes_is_merged_by_several_tasks_and_only_once(spark, tmp_path):
+    days = cleaned(spark, [payment(datetime(2024, 1, day), category="x" * 2500) for day in range(1, 5)])
+    numbers = spark.range(30_000, numPartitions=2)
+    rows = numbers.crossJoin(days).withColumn("txn_id", days.txn_id * 30_000 + numbers.id)
+    store = TransactionStore(spark, str(tmp_path))
+    store.load_days(rows)
+    (month,) = store.compact().collect()
+    assert (month.transactions, month.posting_days, month.files_after) == (120_000, 4, 2)
+    files = sorted(tmp_path.rglob("*.parquet"))
+    assert max(pq.read_metadata(path).num_rows for path in files) < 80_000
+    store.compact()
+    assert sorted(tmp_path.rglob("*.parquet")) == files
+
+
+def test_a_month_of_few_rows_takes_one_file_however_wide_they_are(fragmented, monkeypatch):
+    monkeypatch.setattr(segments, "BYTES_PER_FILE", 1)
+    assert [month.files_after for month in fragmented.compact().collect()] == [1, 1, 1]
+
+
 def test_profile_totals_count_each_delivery_once_and_resume(spark, tmp_path):
     january, march = cleaned(spark, payments(4, 1)), cleaned(spark, payments(6, 3) + [payment(None, state="BB")])
     store = ProfileStore(spark, str(tmp_path))
